@@ -6,8 +6,9 @@ its marker file exists. Readers take the newest finished version of each partiti
 A table allows one writer at a time.
 """
 
+import re
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,9 +107,7 @@ class PartitionedTable(_VersionedTable):
 
     def replace_partition(self, rows: DataFrame, **partition: object) -> None:
         """Make ``rows`` the whole content of the named partition, even if there are none."""
-        subfolder = "/".join(
-            f"{name}={quote(str(partition[name]), safe=' ')}" for name in self.partition_by
-        )
+        subfolder = "/".join(f"{name}={_escaped(partition[name])}" for name in self.partition_by)
         stored = {name: kind for name, kind in self.schema.items() if name not in partition}
         self._write(rows.selectExpr(*casts(stored)), subfolder=subfolder)
 
@@ -189,6 +188,11 @@ class KeyedTable(_VersionedTable):
         return [version for version in self._versions() if version >= since]
 
 
+def _escaped(value: object) -> str:
+    """A partition value as part of a folder name. Spark decodes only ASCII from such escapes."""
+    return re.sub(r"[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", str(value))
+
+
 def _version_of(folder: str) -> str:
     return folder.split("/")[0]
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,9 +13,16 @@ from costloom.sources.tables import STRICT_READ
 
 
 def read_usage_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder, spread over the executors with one row per file."""
-    files = spark.read.format("binaryFile").options(**STRICT_READ).load(folder)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    """The files of a folder, spread over the executors with one row per file.
+
+    Spark's scan skips files of no bytes. They are added from its listing, to be reported too.
+    """
+    scan = spark.read.format("binaryFile").options(**STRICT_READ).load(folder)
+    files = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    empty = listed.join(files, "file_name", "anti").selectExpr("file_name", "X'' AS content")
+    return files.unionByName(empty)
 
 
 def write_usage_folder(files: DataFrame, folder: str) -> int:
