@@ -12,33 +12,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_OPEN_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_BARE_TEXT}'
-_CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
-_NEXT_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_OPEN_FIELD}(?:,{_OPEN_FIELD})*+)"
+_OPENING_QUOTE = r'(?<![^,\n])"'
+_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_IN_QUOTES}"?+|"|\r(?!\n))++'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+
+
+def utf8_text(content: str) -> Column:
+    """Bytes as text without byte order mark; null unless they are valid UTF-8."""
+    bare = f"if(startswith({content}, X'EFBBBF'), substr({content}, 4), {content})"
+    return F.expr(f"try_validate_utf8(string({bare}))")
 
 
 def split_records(text: str) -> Column:
-    """The records, without byte order mark and empty lines.
+    """The records, without empty lines.
 
     A quote that is never closed takes the rest of the text into the last record.
     """
-    return F.expr(f"regexp_extract_all({text}, r'{_NEXT_RECORD}', 1)")
+    return F.expr(f"regexp_extract_all({text}, r'{_RECORD}', 0)")
 
 
 def quotes_are_closed(record: str) -> Column:
     """Whether every quoted field of the record ends."""
-    return F.expr(rf"{record} RLIKE r'\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z'")
+    return F.expr(rf"{record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'")
 
 
 def split_fields(record: str) -> Column:
     """The fields of one record, still in their quotes."""
-    return F.expr(f"regexp_extract_all(concat(',', {record}), r',({_CLOSED_FIELD})', 1)")
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field from ``split_fields``."""
-    quoted = rf'(?s)\A"({_IN_QUOTES})"(.*)'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    text = F.concat(inside, F.regexp_extract(field, quoted, 2))
-    return F.when(field.startswith('"'), text).otherwise(field)
+    return F.expr(f"""
+        if(contains({record}, '"'),
+           regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1),
+           split({record}, ','))
+    """)
+
+
+def field_text(field: str) -> str:
+    """SQL for the text of one of the ``split_fields``; null if it is empty."""
+    return f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN startswith({field}, '"') THEN regexp_replace(substr({field}, 2), '"("?)', '$1')
+             ELSE {field} END
+    """

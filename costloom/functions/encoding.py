@@ -1,22 +1,27 @@
 """URL-safe base64, the encoding of mail attachments."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java tests a class of single characters by table lookup, several times faster than ranges.
+_ALPHABET = f"{string.ascii_letters}{string.digits}_-"
+
 
-def is_urlsafe_base64(text: str) -> Column:
-    """Whether the text can be decoded. Padding is optional."""
+def base64_status(text: str) -> Column:
+    """``missing`` for null, ``ok`` if the text decodes, padded or not, else ``undecodable``."""
     return F.expr(rf"""
-        {text} RLIKE r'\A[A-Za-z0-9_-]*+=*+\z'
-        AND octet_length(trim(TRAILING '=' FROM {text})) % 4 != 1
+        CASE WHEN {text} IS NULL THEN 'missing'
+             WHEN {text} RLIKE r'\A[{_ALPHABET}]*+=*+\z'
+                  AND octet_length(replace({text}, '=')) % 4 != 1 THEN 'ok'
+             ELSE 'undecodable' END
     """)
 
 
 def decode_urlsafe_base64(text: str) -> Column:
-    """The bytes of text that passes ``is_urlsafe_base64``.
+    """The bytes of text whose ``base64_status`` is ``ok``.
 
     ``unbase64`` skips ``-`` and ``_`` without complaint, so they are mapped back first.
     """
-    return F.expr(
-        f"unbase64(replace(replace(trim(TRAILING '=' FROM {text}), '-', '+'), '_', '/'))"
-    )
+    return F.expr(f"unbase64(replace(replace(replace({text}, '='), '-', '+'), '_', '/'))")

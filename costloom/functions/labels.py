@@ -1,17 +1,31 @@
-"""Expressions that put a label on a row."""
+"""Expressions that test a row against lists of text values, or put a label on it.
 
-from collections.abc import Mapping
+Lists go to Spark as one SQL expression, since every Column call is a trip to the JVM.
+"""
+
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_label(conditions: Mapping[str, Column], default: str | None = None) -> Column:
-    """The label of the first condition that holds, else ``default``."""
-    chain = None
-    for label, condition in conditions.items():
-        chain = F.when(condition, label) if chain is None else chain.when(condition, label)
-    return F.lit(default).cast("string") if chain is None else chain.otherwise(default)
+def quoted(text: str) -> str:
+    """The text as a SQL string literal."""
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def in_list(value: str, choices: Iterable[str]) -> str:
+    """SQL for whether the column or expression ``value`` is one of ``choices``."""
+    listed = ", ".join(map(quoted, choices))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
+def first_label(conditions: Mapping[str, str], default: str | None = None) -> Column:
+    """The label of the first SQL condition that holds, else ``default``."""
+    cases = " ".join(f"WHEN {test} THEN {quoted(label)}" for label, test in conditions.items())
+    fallback = "string(NULL)" if default is None else quoted(default)
+    return F.expr(f"CASE {cases} ELSE {fallback} END" if cases else fallback)
 
 
 def relabel(column: str, labels: Mapping[str, str]) -> Column:
@@ -19,5 +33,4 @@ def relabel(column: str, labels: Mapping[str, str]) -> Column:
     values_of: dict[str, list[str]] = {}
     for value, label in labels.items():
         values_of.setdefault(label, []).append(value)
-    source = F.col(column)
-    return first_label({label: source.isin(values) for label, values in values_of.items()})
+    return first_label({label: in_list(column, values) for label, values in values_of.items()})

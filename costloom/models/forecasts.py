@@ -12,7 +12,7 @@ from costloom.functions.numbers import total, totals
 from costloom.operators.billing import billing_filter, cost_total, usage_month
 from costloom.operators.cost_scopes import USAGE_CHARGES
 from costloom.operators.customers import CUSTOMER
-from costloom.operators.usage import is_paying
+from costloom.operators.usage import IS_PAYING
 from costloom.session import materialize
 
 _CLOSING_DAYS = 14
@@ -26,7 +26,7 @@ def storage_growth_forecast(history: DataFrame, target: date, min_points: int =
     Days are counted from the target, which makes the intercept the forecast.
     """
     return (
-        history.where(is_paying() & F.expr("used_storage_gb > 0"))
+        history.where(f"{IS_PAYING} AND used_storage_gb > 0")
         .withColumn("day", F.datediff("snapshot_date", F.lit(target)))
         .groupBy(*CUSTOMER)
         .agg(
@@ -46,7 +46,8 @@ def account_cost_forecast(billing: DataFrame, month: date) -> DataFrame:
     prediction and of ``naive_cost``, last month's daily cost continued, which guards against a
     fit to a short history.
     """
-    lines = billing_filter(billing, USAGE_CHARGES).where(F.col("usage_date") < month_start(month, 1))
+    end = month_start(month, 1)
+    lines = billing_filter(billing, USAGE_CHARGES).where(F.col("usage_date") < end)
     closing = f"datediff(last_day(usage_date), usage_date) < {_CLOSING_DAYS}"
     monthly = materialize(
         lines.groupBy("linked_account", usage_month()).agg(
@@ -59,7 +60,7 @@ def account_cost_forecast(billing: DataFrame, month: date) -> DataFrame:
     first_usable = monthly.agg(F.add_months(F.min("usage_month"), 2)).scalar()
     rate = _fit_daily_rate(months.where(is_past & (F.col("usage_month") >= first_usable)))
 
-    days = (month_start(month, 1) - month).days
+    days = (end - month).days
     naive = F.col("last_rate") * days
     forecast = F.greatest((naive + rate * days) / 2, F.lit(0.0))
     results = {"actual_cost": F.col("cost"), "naive_cost": naive, "forecast_cost": forecast}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.numbers import ratio
-from costloom.operators.customers import CUSTOMER
+from costloom.operators.customers import BY_CUSTOMER, CUSTOMER
 from costloom.session import materialize
 
 _MIN_EXAMPLES_PER_OUTCOME = 20
@@ -58,11 +58,12 @@ def score_customers(history: DataFrame, cut: date, outcome: Outcome) -> DataFram
 
 def _described_snapshots(history: DataFrame, cut: date, outcome: Outcome) -> DataFrame:
     """The comparable rows up to the cut, with features from the past and the next event's date."""
-    in_order = Window.partitionBy(*CUSTOMER).orderBy("snapshot_date")
+    in_order = Window.partitionBy(*BY_CUSTOMER).orderBy("snapshot_date")
     later = in_order.rowsBetween(1, Window.unboundedFollowing)
     event_date = F.expr(f"if({outcome.event}, snapshot_date, NULL)")
+    activity = F.coalesce(ratio("active_users", "licensed_users"), F.lit(0))
     return (
-        history.withColumn("activity", F.coalesce(ratio("active_users", "licensed_users"), F.lit(0)))
+        history.withColumn("activity", activity)
         .withColumn("use", F.expr("least(greatest(activity, 0D), 1D)"))
         .withColumns(
             {

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.numbers import total, totals
+from costloom.functions.numbers import totals
 from costloom.operators.footprint import STORAGE_WORKLOADS
 from costloom.operators.licenses import TENANT
 from costloom.operators.relational import literal_rows
@@ -30,11 +30,11 @@ class Segmentation:
 def storage_profiles(footprint: DataFrame) -> DataFrame:
     """Each customer's ``stored_bytes``, and a column per workload with its share of them."""
     shares = [
-        (total(f"if(workload = '{name}', stored_bytes, NULL)").cast("double") / F.sum("stored_bytes"))
-        .alias(name)
+        F.expr(f"double(sum(if(workload = '{name}', stored_bytes, 0))) / sum(stored_bytes) {name}")
         for name in STORAGE_WORKLOADS
     ]
-    return footprint.where("stored_bytes > 0").groupBy(*TENANT).agg(*totals("stored_bytes"), *shares)
+    customers = footprint.where("stored_bytes > 0").groupBy(*TENANT)
+    return customers.agg(*totals("stored_bytes"), *shares)
 
 
 def segment_tenants(
@@ -45,8 +45,10 @@ def segment_tenants(
     A center is the mean of its members. The search ends when at most a ``tolerance`` share of the
     customers is nearer to another center than to its own.
     """
-    profiles = materialize(storage_profiles(footprint), "segments")
-    seeds, means, sizes = _settle(profiles, _add_centers(profiles, [], segments), tolerance, max_steps)
+    # No share is null; saying so keeps the generated distance code small enough to be compiled.
+    profiles = materialize(storage_profiles(footprint), "segments").fillna(0, STORAGE_WORKLOADS)
+    first_centers = _add_centers(profiles, [], segments)
+    seeds, means, sizes = _settle(profiles, first_centers, tolerance, max_steps)
     members = profiles.withColumn("segment", _nearest(seeds)).select(
         *TENANT,
         "stored_bytes",

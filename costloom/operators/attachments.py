@@ -9,8 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.encoding import decode_urlsafe_base64, is_urlsafe_base64
-from costloom.functions.labels import first_label
+from costloom.functions.encoding import base64_status, decode_urlsafe_base64
 from costloom.operators.mail import report_messages
 from costloom.operators.relational import literal_rows, union_all
 from costloom.operators.skew import broadcast_if_small
@@ -29,8 +28,7 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 
 def _decode(encoded: DataFrame) -> DataFrame:
-    conditions = {"missing": F.isnull("data"), "ok": is_urlsafe_base64("data")}
-    decoded = encoded.withColumn("status", first_label(conditions, "undecodable")).withColumn(
+    decoded = encoded.withColumn("status", base64_status("data")).withColumn(
         "content", F.when(F.expr("status = 'ok'"), decode_urlsafe_base64("data"))
     )
     return fingerprint(decoded.drop("data"))
@@ -130,9 +128,10 @@ def delivery_gaps(
     first_monday = first_day - timedelta(days=first_day.weekday())
     weeks = (last_day - first_monday).days // 7 + 1
     mondays = [first_monday + timedelta(weeks=week) for week in range(weeks)]
+    families = settings.report_phrases
     expected = literal_rows(
         messages.sparkSession,
-        [{"family": name, "week_start": day} for name in settings.report_phrases for day in mondays],
+        [{"family": family, "week_start": day} for family in families for day in mondays],
         "family string, week_start date",
     )
     dated = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.catalog import OWNED_KINDS, PRODUCTS
+from costloom.functions.labels import in_list
 from costloom.operators import workloads
 from costloom.operators.customers import customer_history
 from costloom.operators.endpoints import USER, endpoint_customers
@@ -18,7 +19,7 @@ from costloom.operators.licenses import (
 )
 from costloom.operators.relational import literal_rows, totals_on_grid, union_all, with_each
 from costloom.operators.skew import broadcast_if_small, lookup_join
-from costloom.operators.usage import is_paying, with_snapshot
+from costloom.operators.usage import IS_PAYING, with_snapshot
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.schemas import SCHEMAS, SHARDED_TABLES
 from costloom.sources.tables import Tables
@@ -75,7 +76,7 @@ def _with_users_customer(tables: Tables, how: str) -> DataFrame:
 def referential_failures(tables: Tables) -> DataFrame:
     """Every row that fails one of ``REFERENTIAL_CHECKS``, once per check, as JSON in ``record``.
 
-    Identical license rows are listed once; ``failing`` is the number of rows that a line stands for.
+    Identical license rows are listed once, and ``failing`` says how many of them fail.
     """
 
     def listed(rows: DataFrame, table: str, check: str, failing: str = "1") -> DataFrame:
@@ -93,10 +94,7 @@ def referential_failures(tables: Tables) -> DataFrame:
         "user_without_tenant": ("tenant_user", tables.tenant_user),
         "consumption_without_tenant": ("seat_consumption", tables.seat_consumption),
         "device_without_tenant": ("device", tables.device),
-        "resource_without_tenant": (
-            "app_resource",
-            resources.where(F.col("kind").isin(*OWNED_KINDS)),
-        ),
+        "resource_without_tenant": ("app_resource", resources.where(in_list("kind", OWNED_KINDS))),
     }
     failures = [
         listed(lookup_join(rows, tenants, TENANT, "anti"), table, f"'{check}'")
@@ -149,22 +147,22 @@ def usage_license_reconciliation(
     files = usage.where("customerid IS NOT NULL").select("file_name").distinct()
     latest_files = (
         with_snapshot(files, settings)
-        .where(F.col("deployment").isin(*settings.shards))
+        .where(in_list("deployment", settings.shards))
         .groupBy("deployment")
         .agg(F.max_by("file_name", "snapshot_date").alias("file_name"))
         .select("file_name")
     )
     latest_rows = usage.join(broadcast_if_small(latest_files), "file_name", "semi")
-    listed = customer_history(latest_rows, settings).select(
-        F.col("deployment").alias("shard"),
+    listed = customer_history(latest_rows, settings).selectExpr(
+        "deployment AS shard",
         "customerid",
         "customer_state",
         "customer_type",
-        is_paying().alias("paying"),
+        f"{IS_PAYING} AS paying",
     )
     licensed = (
         commercial_licenses(licenses, as_of, PRODUCTS)
-        .where(F.col("shard").isin(*settings.shards) & F.isnotnull("customerid"))
+        .where(f"{in_list('shard', settings.shards)} AND customerid IS NOT NULL")
         .groupBy(*TENANT)
         .agg(F.lit(True).alias("licensed"))
     )

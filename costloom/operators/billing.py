@@ -6,15 +6,15 @@ Identical lines are separate charges, so nothing here removes repeats.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.catalog import SERVICE_BUCKETS
 from costloom.functions.dates import month_start
+from costloom.functions.labels import in_list, quoted
 from costloom.functions.numbers import total, totals
+from costloom.operators.relational import union_all
 from costloom.settings import DEFAULTS, Settings
 
 DIMENSIONS = (
@@ -40,14 +40,14 @@ class Slice:
     exclude: Mapping[str, Sequence[str]] = field(default_factory=dict)
     tags: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
-    def condition(self) -> Column:
-        """The slice as a predicate whose column tests reach the file scan."""
-        tests = [F.col(name).isin(*values) for name, values in self.include.items()]
+    def condition(self) -> str:
+        """The slice as a SQL predicate whose column tests reach the file scan."""
+        tests = [in_list(name, values) for name, values in self.include.items()]
         for name, values in self.exclude.items():
-            column = F.col(name)
-            tests.append(column.isNull() | ~column.isin(*values))
-        tests += [tag_value(key).isin(*values) for key, values in self.tags.items()]
-        return reduce(and_, tests) if tests else F.lit(True)
+            tests.append(f"({name} IS NULL OR NOT {in_list(name, values)})")
+        for key, values in self.tags.items():
+            tests.append(in_list(f"try_element_at(tags, {quoted(key)})", values))
+        return " AND ".join(tests) or "true"
 
 
 def tag_value(key: str) -> Column:
@@ -79,13 +79,10 @@ def by_service_bucket(
     amount: str, service: str = "service", buckets: Iterable[str] = tuple(SERVICE_BUCKETS)
 ) -> list[Column]:
     """A column per bucket that holds ``amount`` on the rows of that bucket's service."""
-    name, value = F.col(service), F.col(amount)
-    return [F.when(name == SERVICE_BUCKETS[bucket], value).alias(bucket) for bucket in buckets]
-
-
-def in_period(start: date, end: date) -> Column:
-    """Whether a line is dated from ``start``, inclusive, to ``end``, exclusive."""
-    return F.expr(f"usage_date >= DATE '{start:%Y-%m-%d}' AND usage_date < DATE '{end:%Y-%m-%d}'")
+    return [
+        F.expr(f"if({service} = {quoted(SERVICE_BUCKETS[bucket])}, {amount}, NULL) AS {bucket}")
+        for bucket in buckets
+    ]
 
 
 def billing_period(billing: DataFrame, start: date, end: date | None = None) -> DataFrame:
@@ -94,10 +91,12 @@ def billing_period(billing: DataFrame, start: date, end: date | None = None) ->
     On a table stored by ``usage_month``, only the folders of these months are read.
     """
     end = end or month_start(start, 1)
+    first_days = {"usage_date": start}
     if "usage_month" in billing.columns:
-        month = F.col("usage_month")
-        billing = billing.where((month >= month_start(start)) & (month < end))
-    return billing.where(in_period(start, end))
+        first_days["usage_month"] = month_start(start)
+    for name, first in first_days.items():
+        billing = billing.where(f"{name} >= DATE '{first}' AND {name} < DATE '{end}'")
+    return billing
 
 
 def billing_filter(billing: DataFrame, lines: Slice) -> DataFrame:
@@ -120,15 +119,19 @@ def billing_by_month(
 ) -> DataFrame:
     """Monthly quantity and cost by each of ``dimensions`` in turn; missing values become ''.
 
-    Lines are summed once by all dimensions together, and only those sums are fanned out.
+    Lines are first summed by several dimensions together, and only those sums are fanned out.
+    Accounts are summed apart: they are so many that their combinations with the other dimensions,
+    which come from the provider's price list, would hardly shrink the bill before the shuffle.
     """
-    cells = (
-        with_service_tag(billing, settings)
-        .groupBy(usage_month(), *dimensions)
+    lines = with_service_tag(billing, settings)
+    apart = [name for name in dimensions if name == "linked_account"]
+    together = [name for name in dimensions if name not in apart]
+    sums = union_all(
+        lines.groupBy(usage_month(), *names)
         .agg(quantity_total(), cost_total())
+        .unpivot(["usage_month", "quantity", "cost"], names, "dimension", "value")
+        for names in (apart, together)
+        if names
     )
-    return (
-        cells.unpivot(["usage_month", "quantity", "cost"], list(dimensions), "dimension", "value")
-        .groupBy("usage_month", "dimension", F.expr("coalesce(value, '') AS dimension_value"))
-        .agg(*totals("quantity", "cost"))
-    )
+    value = F.expr("coalesce(value, '') AS dimension_value")
+    return sums.groupBy("usage_month", "dimension", value).agg(*totals("quantity", "cost"))

@@ -33,7 +33,9 @@ def shared_cost_chargeback(
     """
     shares = materialize(_shares(billing, month, settings, targets_per_task), "chargeback")
     accounts = shares.where("source = target")
-    balances = accounts.selectExpr("source", "pieces", "double(direct_cost) AS moving", "0D AS kept")
+    balances = accounts.selectExpr(
+        "source", "pieces", "double(direct_cost) AS moving", "0D AS kept"
+    )
     for step in range(1, steps + 1):
         balances = _pass_on(balances, shares)
         if step % _STEPS_PER_JOB == 0 and step < steps:
@@ -53,7 +55,8 @@ def _shares(billing: DataFrame, month: date, settings: Settings, piece_size: int
         "chargeback",
     )
     accounts = tagged.groupBy("source").agg(
-        F.expr("sum(cost) AS direct_cost"), F.expr(f"int(ceil(count(*) / {piece_size:d})) AS pieces")
+        F.expr("sum(cost) AS direct_cost"),
+        F.expr(f"int(ceil(count(*) / {piece_size:d})) AS pieces"),
     )
     known = accounts.selectExpr("source AS target", "true AS is_known")
     routed = lookup_join(tagged, known, ["target"], "left", spread_by=["source"]).selectExpr(
@@ -78,7 +81,7 @@ def _pass_on(balances: DataFrame, shares: DataFrame) -> DataFrame:
     return (
         balances.selectExpr("source", "moving", "kept", "explode(sequence(0, pieces - 1)) AS piece")
         .join(shares, ["source", "piece"])
-        .selectExpr("target", "source = target AS stays", "moving * share AS part", "kept", "pieces")
+        .selectExpr("*", "source = target AS stays", "moving * share AS part")
         .groupBy(F.expr("target AS source"))
         .agg(
             F.expr("max(if(stays, pieces, 1)) AS pieces"),

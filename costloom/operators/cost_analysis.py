@@ -59,12 +59,13 @@ def cost_movers(billing: DataFrame, count: int = 10) -> DataFrame:
     both_roles = """inline(array(
         struct(usage_month, cost, NULL AS previous_cost),
         struct(add_months(usage_month, 1) AS usage_month, NULL AS cost, cost AS previous_cost)))"""
+    delta = total("coalesce(cost, -previous_cost)").alias("delta")
     changes = (
         charges.groupBy(usage_month(), *pair)
         .agg(cost_total())
         .selectExpr(*pair, both_roles)
         .groupBy("usage_month", *pair)
-        .agg(*totals("previous_cost", "cost"), total("coalesce(cost, -previous_cost)").alias("delta"))
+        .agg(*totals("previous_cost", "cost"), delta)
         .where("delta != 0")
         .withColumn("direction", F.expr("if(delta > 0, 'up', 'down')"))
     )
@@ -90,20 +91,26 @@ def daily_cost_anomalies(
     """Days on which an account's usage cost for a service far exceeds its recent median.
 
     The baseline is the lower median of the days with cost among the ``window_days`` before. A
-    window partition has one row per calendar day, and a frame at most ``window_days`` rows.
+    window partition has one row per calendar day, and a frame at most ``window_days`` rows. No
+    median is below the series' cheapest day, so only days that jump above that day need one.
     """
     series = ["linked_account", "service"]
     daily = billing_filter(billing, USAGE_CHARGES).groupBy(*series, "usage_date").agg(cost_total())
-    recent = (
-        Window.partitionBy(*series)
-        .orderBy(F.unix_date("usage_date"))
-        .rangeBetween(-window_days, -1)
-    )
-    # Arithmetic on 38 digits would drop decimal places; 34 leave room for the factor.
-    baseline = "CAST(baseline AS decimal(34,10))"
+    own_days = Window.partitionBy(*series).orderBy(F.unix_date("usage_date"))
+    all_days = own_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def jumps(cost: str, level: str) -> str:
+        # Arithmetic on 38 digits would drop decimal places; 34 leave room for the factor.
+        level = f"CAST({level} AS decimal(34,10))"
+        return f"{cost} > {factor:d} * {level} AND {cost} >= {level} + {min_excess:d}"
+
     return (
-        daily.withColumn("history", F.collect_list("cost").over(recent))
-        .where(f"size(history) >= {min_history_days:d}")
+        daily.withColumns(
+            {"highest": F.max("cost").over(all_days), "lowest": F.min("cost").over(all_days)}
+        )
+        .where(jumps("highest", "lowest"))
+        .withColumn("history", F.collect_list("cost").over(own_days.rangeBetween(-window_days, -1)))
+        .where(f"size(history) >= {min_history_days:d} AND {jumps('cost', 'lowest')}")
         .selectExpr(
             *series,
             "usage_date",
@@ -111,7 +118,7 @@ def daily_cost_anomalies(
             "get(sort_array(history), int((size(history) - 1) div 2)) AS baseline",
             "size(history) AS history_days",
         )
-        .where(f"cost > {factor:d} * {baseline} AND cost >= {baseline} + {min_excess:d}")
+        .where(jumps("cost", "baseline"))
     )
 
 

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import month_start
+from costloom.functions.labels import quoted
 from costloom.functions.numbers import total, totals
 from costloom.operators.billing import billing_filter, billing_period, with_service_tag
 from costloom.operators.cost_scopes import CHARGES
@@ -21,6 +20,8 @@ DIMENSIONS = ("linked_account", "region_code", "service", "usage_type", "service
 # One digit is left free, so that differences keep all ten decimal places.
 _COST = "decimal(37,10)"
 
+_PAGE_SIZE = 2_000
+
 
 def explain_cost_change(
     billing: DataFrame,
@@ -38,14 +39,7 @@ def explain_cost_change(
     The rows' deltas add up to the whole change.
     """
     cube = materialize(_slices(billing, month, settings, dimensions), "cost-change")
-    candidates = cube.where("fixed > 0 AND score > 0")
-    best_first = [F.desc("score"), F.desc("fixed"), *dimensions]
-    taken = []
-    while len(taken) < max_slices and (best := candidates.orderBy(*best_first).first()):
-        taken.append({**best.asDict(), "place": len(taken) + 1})
-        differs = [F.col(name) != best[name] for name in dimensions if best[name] is not None]
-        candidates = candidates.where(reduce(or_, differs))
-
+    taken = _best_disjoint(cube.where("fixed > 0 AND score > 0"), dimensions, max_slices)
     described = ", ".join(f"{name} string" for name in dimensions)
     slices = literal_rows(
         billing.sparkSession, taken, f"place int, {described}, previous_cost {_COST}, cost {_COST}"
@@ -68,6 +62,32 @@ def explain_cost_change(
     )
 
 
+def _best_disjoint(slices: DataFrame, dimensions: Sequence[str], count: int) -> list[dict]:
+    """Take up to ``count`` slices by score, passing over those that overlap a taken one.
+
+    Slices are fetched a page at a time. All of a page are taken or overlap a taken one, so the
+    next page is simply the best of those that do not.
+    """
+    taken: list[dict] = []
+
+    def fixed_values(row: dict) -> dict[str, str]:
+        return {name: row[name] for name in dimensions if row[name] is not None}
+
+    def overlap(one: dict, other: dict) -> bool:
+        return all(other[name] in (None, value) for name, value in fixed_values(one).items())
+
+    while page := slices.orderBy(F.desc("score"), F.desc("fixed"), *dimensions).take(_PAGE_SIZE):
+        for row in map(Row.asDict, page):
+            if any(overlap(row, earlier) for earlier in taken):
+                continue
+            taken.append({**row, "place": len(taken) + 1})
+            if len(taken) == count:
+                return taken
+            differs = (f"{name} != {quoted(value)}" for name, value in fixed_values(row).items())
+            slices = slices.where(" OR ".join(differs))
+    return taken
+
+
 def _slices(
     billing: DataFrame, month: date, settings: Settings, dimensions: Sequence[str]
 ) -> DataFrame:

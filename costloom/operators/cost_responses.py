@@ -86,15 +86,10 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses that must be fetched again, with the reason."""
-    return (
-        _parsed(responses)
-        .where("NOT readable")
-        .selectExpr(
-            "response_id",
-            "linked_account",
-            "fetched_at",
-            "if(body IS NULL, 'no body', 'not one complete JSON object') AS reason",
-        )
+    reasons = """CASE WHEN body IS NULL THEN array('no body')
+                      WHEN NOT readable THEN array('not one complete JSON object') END"""
+    return _parsed(responses).selectExpr(
+        "response_id", "linked_account", "fetched_at", f"explode({reasons}) AS reason"
     )
 
 

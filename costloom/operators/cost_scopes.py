@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom import catalog
-from costloom.functions.labels import first_label
+from costloom.functions.labels import first_label, in_list
 from costloom.functions.numbers import total, totals
 from costloom.operators.billing import (
     Slice,
@@ -135,11 +135,11 @@ def cost_scope_bridge(billing: DataFrame, settings: Settings = DEFAULTS) -> Data
     reported = [*settings.gov_accounts, *settings.public_accounts, *settings.separate_accounts]
     category = first_label(
         {
-            "credit_or_refund": F.col("record_type").isin(*catalog.CREDITS),
+            "credit_or_refund": in_list("record_type", catalog.CREDITS),
             "gov": gov_lines(settings).condition(),
             "public": public_lines(settings).condition(),
             "account": separate_account_lines(settings).condition(),
-            "excluded": F.col("linked_account").isin(reported),
+            "excluded": in_list("linked_account", reported),
         },
         default="unreported",
     )
@@ -153,7 +153,7 @@ def archive_usage_type_gaps(billing: DataFrame, settings: Settings = DEFAULTS) -
     archive = _object_storage(settings, operation_name=[catalog.ARCHIVE_OPERATION])
     unlisted = Slice(exclude={"usage_type": catalog.ARCHIVE_USAGE_TYPES})
     return (
-        billing.where(archive.condition() & unlisted.condition())
+        billing_filter(billing_filter(billing, archive), unlisted)
         .groupBy(usage_month(), F.expr("coalesce(usage_type, '') AS usage_type"))
         .agg(line_count(), quantity_total(), cost_total())
     )

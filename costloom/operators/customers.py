@@ -11,10 +11,12 @@ from costloom.catalog import USAGE_MEASURES
 from costloom.functions.numbers import total
 from costloom.operators.relational import values_at_max
 from costloom.operators.skew import broadcast_if_small
-from costloom.operators.usage import coerce_measures, is_live, is_paying, with_snapshot
+from costloom.operators.usage import IS_LIVE, IS_PAYING, coerce_measures, with_snapshot
 from costloom.settings import DEFAULTS, Settings
 
 CUSTOMER = ["deployment", "customerid"]
+# Spark sorts fastest when the first key tells most rows apart.
+BY_CUSTOMER = ["customerid", "deployment"]
 _STATUS = ["customer_state", "customer_type"]
 
 
@@ -28,11 +30,11 @@ def customer_history(usage: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """One typed row per customer and snapshot date; of several in a file, the last counts."""
     latest = (
         _listings(usage, settings)
-        .groupBy(*CUSTOMER, "snapshot_date")
+        .groupBy(*BY_CUSTOMER, "snapshot_date")
         .agg(*values_at_max("row_id", *_STATUS, *USAGE_MEASURES))
     )
-    return coerce_measures(latest).select(
-        *CUSTOMER, "snapshot_date", *_STATUS, is_live().alias("is_live"), *USAGE_MEASURES
+    return coerce_measures(latest).selectExpr(
+        *CUSTOMER, "snapshot_date", *_STATUS, f"{IS_LIVE} AS is_live", *USAGE_MEASURES
     )
 
 
@@ -55,9 +57,9 @@ def customer_movements(history: DataFrame) -> DataFrame:
     of dates. Whether the earlier date is the deployment's previous snapshot is then decided on
     these few sums, which saves joining the history to a calendar or to itself.
     """
-    own_rows = Window.partitionBy(*CUSTOMER).orderBy("snapshot_date")
+    own_rows = Window.partitionBy(*BY_CUSTOMER).orderBy("snapshot_date")
     steps = (
-        history.withColumn("seats", F.when(is_paying(), F.col("licensed_users")))
+        history.withColumn("seats", F.expr(f"if({IS_PAYING}, licensed_users, NULL)"))
         .withColumn("seats_then", F.lag("seats").over(own_rows))
         .withColumn("date_then", F.lag("snapshot_date").over(own_rows))
         .groupBy(
@@ -142,10 +144,10 @@ def _single_day_runs(history: DataFrame) -> DataFrame:
 
 def _join_runs(runs: DataFrame) -> DataFrame:
     """Join adjacent runs of equal status into spells, in one shuffle by customer."""
-    in_order = Window.partitionBy(*CUSTOMER).orderBy("run_start")
+    in_order = Window.partitionBy(*BY_CUSTOMER).orderBy("run_start")
     status = F.struct(*_STATUS)
     starts_spell = ~status.eqNullSafe(F.lag(status).over(in_order))
-    next_start = F.lead("valid_from").over(Window.partitionBy(*CUSTOMER).orderBy("valid_from"))
+    next_start = F.lead("valid_from").over(Window.partitionBy(*BY_CUSTOMER).orderBy("valid_from"))
     return (
         runs.withColumn("run_start", F.array_min("snapshot_dates"))
         .withColumn("spell_start", F.when(starts_spell, F.col("run_start")))
@@ -174,7 +176,7 @@ def eval_conversion_cohorts(history: DataFrame) -> DataFrame:
         .agg(
             F.min("snapshot_date").alias("first_seen"),
             F.expr("min_by(customer_type <=> 'Eval', snapshot_date) AS is_trial"),
-            F.min(F.when(is_paying(), F.col("snapshot_date"))).alias("first_paid"),
+            F.expr(f"min(if({IS_PAYING}, snapshot_date, NULL)) AS first_paid"),
         )
         .where("is_trial")
         .selectExpr(

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.catalog import ENDPOINT_PLATFORMS
+from costloom.functions.labels import in_list
 from costloom.functions.numbers import byte_total, gibibytes, total, totals
 from costloom.operators.licenses import TENANT, endpoint_licenses
 from costloom.operators.skew import lookup_join
 from costloom.sources.tables import Tables
 
-USER = ["shard", "user_id"]
+USER = ["user_id", "shard"]
 ENDPOINT_MEASURES = ("tenants", "licensed_users", "active_users", "active_devices", "gib")
 
 
 def endpoint_devices(devices: DataFrame) -> DataFrame:
     """The computers and phones, disabled or not."""
-    return devices.where(F.col("cplatform").isin(*ENDPOINT_PLATFORMS))
+    return devices.where(in_list("cplatform", ENDPOINT_PLATFORMS))
 
 
 def endpoint_users(tables: Tables) -> DataFrame:

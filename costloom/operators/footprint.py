@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from costloom.catalog import APP_PLATFORMS, ENDPOINT, ENDPOINT_PLATFORMS, OWNED_KINDS, PRODUCTS
 from costloom.functions.dates import epoch_seconds
-from costloom.functions.labels import relabel
+from costloom.functions.labels import in_list, relabel
 from costloom.functions.numbers import byte_total, ratio, totals
 from costloom.operators.endpoints import endpoint_users
 from costloom.operators.licenses import (
@@ -23,6 +23,7 @@ from costloom.operators.licenses import (
     with_has_tenant,
 )
 from costloom.operators.relational import top_per_group, union_all
+from costloom.operators.skew import broadcast_if_small
 from costloom.operators.workloads import with_product
 from costloom.sources.tables import Tables
 
@@ -35,14 +36,14 @@ _SECONDS_PER_DAY = 86_400
 def stored_items(tables: Tables) -> DataFrame:
     """Every device and resource that has a customer, with its ``workload`` and ``bytes``."""
     devices = (
-        tables.device.where(F.col("cplatform").isin(*_PLATFORM_WORKLOADS))
+        tables.device.where(in_list("cplatform", _PLATFORM_WORKLOADS))
         .withColumn("workload", relabel("cplatform", _PLATFORM_WORKLOADS))
         .selectExpr(
             *TENANT, "workload", "if(workload = 'endpoint', total_data_usage, fstotalu) AS bytes"
         )
     )
     resources = (
-        tables.app_resource.where(F.col("kind").isin(*OWNED_KINDS))
+        tables.app_resource.where(in_list("kind", OWNED_KINDS))
         .withColumn("workload", relabel("kind", OWNED_KINDS))
         .selectExpr(*TENANT, "workload", "fstotalu AS bytes")
     )
@@ -70,12 +71,15 @@ def top_tenants(tables: Tables, count: int = 20) -> DataFrame:
     sizes = storage_footprint(tables).where("stored_bytes > 0").drop("item_count")
     largest = top_per_group(sizes, ["workload"], [F.desc("stored_bytes"), *TENANT], count)
     workload_sizes = sizes.groupBy("workload").agg(F.expr("sum(stored_bytes) AS workload_bytes"))
-    names = tables.tenant.selectExpr("shard", "id AS customerid", "tenant_name")
     so_far = F.sum("stored_bytes").over(Window.partitionBy("workload").orderBy("place"))
+    ranked = broadcast_if_small(
+        largest.withColumn("bytes_so_far", so_far).join(workload_sizes, "workload")
+    )
+    names = tables.tenant.selectExpr("shard", "id AS customerid", "tenant_name")
     return (
-        largest.withColumn("bytes_so_far", so_far)
-        .join(F.broadcast(workload_sizes), "workload")
-        .join(names, TENANT, "left")
+        union_all([ranked, names.join(ranked, TENANT)])
+        .groupBy(*ranked.columns)
+        .agg(F.expr("max(tenant_name) AS tenant_name"))
         .select(
             "workload",
             "place",

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     for seed in count():
         if edges.isEmpty():
             break
-        state = materialize(_contract(edges, members, within, seed), "components")
+        state = materialize(_shrink(edges, members, within, seed), "components")
         edges = state.where("other IS NOT NULL").select(*node, "other")
         members = state.where("is_open").select(*node, "member", "neighbors")
         settled.append(state.where("NOT is_open").select(*members.columns))
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
 
 
-def _contract(edges: DataFrame, members: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, members: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
     """One pass: the remaining edges and the relabeled members, stacked to be stored together."""
     node = [*within, "node"]
     lowest = f"""least(

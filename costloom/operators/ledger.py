@@ -78,9 +78,12 @@ def complete_period(entries: DataFrame, fresh: DataFrame, period: date) -> DataF
 
 def pivot_periods(entries: DataFrame, periods: Sequence[date]) -> DataFrame:
     """A row per series and a column per period, named like ``m2024_02``; nothing is carried."""
-    period, amount = F.col("period_start"), F.col("amount")
-    columns = [F.max(F.when(period == day, amount)).alias(f"m{day:%Y_%m}") for day in periods]
-    return current_entries(entries.where(period.isin(*periods))).groupBy(*SERIES).agg(*columns)
+    shown = current_entries(entries.where(F.col("period_start").isin(*periods)))
+    columns = (
+        F.expr(f"max(if(period_start = DATE '{day}', amount, NULL)) AS m{day:%Y_%m}")
+        for day in periods
+    )
+    return shown.groupBy(*SERIES).agg(*columns)
 
 
 def collapse_reruns(entries: DataFrame) -> DataFrame:

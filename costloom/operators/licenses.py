@@ -98,7 +98,7 @@ def commercial_tenants(
 
 def used_seats(consumption: DataFrame, products: Sequence[Product] = APP_PRODUCTS) -> DataFrame:
     """One row per seat and cloud-app product that it is in use for."""
-    in_use = {product.name: F.expr(f"{product.seat_state_column} = 1") for product in products}
+    in_use = {product.name: f"{product.seat_state_column} = 1" for product in products}
     return with_each_match(consumption, "product", in_use).select(*HOLDING, "id")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costloom.catalog import USAGE_FILE_INFIX
 from costloom.functions.dates import MONTH_NAMES, utc_date
-from costloom.functions.labels import first_label
+from costloom.functions.labels import first_label, quoted
 from costloom.operators.relational import top_per_group
 from costloom.settings import DEFAULTS, Settings
 
@@ -38,12 +38,14 @@ def with_report_labels(messages: DataFrame, settings: Settings = DEFAULTS) -> Da
     markers do not, so the two can differ. ``file_name`` bears the day of receipt, not the
     ``report_date``.
     """
-    subject = F.col("subject")
     phrases = {
-        family: subject.rlike(f"(?i){re.escape(phrase)}")
+        family: f"subject RLIKE {quoted('(?i)' + re.escape(phrase))}"
         for family, phrase in settings.report_phrases.items()
     }
-    markers = {name: subject.contains(text) for name, text in settings.deployment_markers.items()}
+    markers = {
+        deployment: f"contains(subject, {quoted(marker)})"
+        for deployment, marker in settings.deployment_markers.items()
+    }
     labels = {
         "family": first_label(phrases),
         "deployment": first_label(markers, settings.default_deployment),

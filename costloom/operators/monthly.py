@@ -130,9 +130,10 @@ def close_figures(
     """
     months = [{"period_start": period} for period in periods]
     lines = billing_period(billing, min(periods), month_start(max(periods), 1))
-    usage = None if mailed is None else mailed.withColumn("period_start", F.add_months("anchor", -1))
+    if mailed is not None:
+        mailed = mailed.withColumn("period_start", F.add_months("anchor", -1))
     grid = literal_rows(billing.sparkSession, months, "period_start date")
-    return scope_figures(grid, lines, usage, settings, scopes)
+    return scope_figures(grid, lines, mailed, settings, scopes)
 
 
 def _with_labels(figures: DataFrame, run_date: date) -> DataFrame:

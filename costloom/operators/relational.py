@@ -3,11 +3,11 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costloom.functions.labels import quoted
 from costloom.functions.numbers import totals
 
 
@@ -41,12 +41,12 @@ def with_each(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
-def with_each_match(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
-    """Repeat every row once for each condition that it meets, with that condition's label."""
-    labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
+def with_each_match(rows: DataFrame, name: str, conditions: Mapping[str, str]) -> DataFrame:
+    """Repeat every row once for each SQL condition that it meets, with that condition's label."""
+    labels = ", ".join(f"if({test}, {quoted(label)}, NULL)" for label, test in conditions.items())
     return (
-        rows.where(reduce(or_, conditions.values()))
-        .withColumn(name, F.explode(labels))
+        rows.where(" OR ".join(f"({test})" for test in conditions.values()))
+        .withColumn(name, F.expr(f"explode(array({labels}))"))
         .where(f"{name} IS NOT NULL")
     )
 

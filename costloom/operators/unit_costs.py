@@ -71,7 +71,9 @@ def _figures_by_month(
     return scope_figures(months, billing, month_end_usage(usage, settings), settings, scopes)
 
 
-def unit_cost_trend(billing: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def unit_cost_trend(
+    billing: DataFrame, usage: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Monthly cloud cost per licensed user and per stored gigabyte, for both scopes."""
     return _figures_by_month(billing, usage, settings, list(settings.scopes)).select(
         "scope",

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.labels import in_list
 from costloom.functions.numbers import BYTES_PER_GIB, GIB, byte_total, gibibytes
 from costloom.operators.endpoints import endpoint_holders
 from costloom.operators.licenses import TENANT, commercial_tenants
@@ -21,7 +22,7 @@ def unscoped_usage(tables: Tables) -> DataFrame:
     devices = tables.device.where("device_disabled = 0").selectExpr(
         "shard", "'device' AS subject", "true AS is_active", "fstotalu"
     )
-    resources = tables.app_resource.where(F.col("kind").isin(*_RESOURCE_KINDS)).selectExpr(
+    resources = tables.app_resource.where(in_list("kind", _RESOURCE_KINDS)).selectExpr(
         "shard", "kind AS subject", "configured = 1 AS is_active", "fstotalu"
     )
     by_shard = count_and_size(

@@ -1,5 +1,6 @@
 """Counting and totaling the customer rows of usage files."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,20 +8,17 @@ from pyspark.sql import functions as F
 
 from costloom.catalog import LIVE_STATES, USAGE_FILE_INFIX, USAGE_MEASURES, USAGE_TOTALS
 from costloom.functions.dates import ISO_DATE, extract_date
+from costloom.functions.labels import in_list, quoted
 from costloom.functions.numbers import MEASURE, number_or_zero, parse_decimal, total, totals
 from costloom.operators.relational import literal_rows, totals_on_grid, with_each, with_each_match
 from costloom.operators.skew import broadcast_if_small
 from costloom.settings import DEFAULTS, Settings
 
+COUNTED_TYPES = ("Paid", "Eval")
 
-def is_live() -> Column:
-    """Whether the row's state is a live one. Case and spaces matter, and null is not live."""
-    return F.col("customer_state").isin(*LIVE_STATES).eqNullSafe(True)
-
-
-def is_paying() -> Column:
-    """Whether the row is that of a live, paid customer."""
-    return is_live() & F.expr("customer_type <=> 'Paid'")
+# Case and spaces matter, and a null fails the test.
+IS_LIVE = f"({in_list('customer_state', LIVE_STATES)}) IS TRUE"
+IS_PAYING = f"({IS_LIVE} AND customer_type <=> 'Paid')"
 
 
 def creation_date() -> Column:
@@ -30,10 +28,12 @@ def creation_date() -> Column:
 
 def with_snapshot(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``deployment`` and ``snapshot_date``; the date is null unless the name is regular."""
-    deployment = F.substring_index("file_name", USAGE_FILE_INFIX, 1)
-    dated = extract_date("file_name", rf"\A(?>.*?{USAGE_FILE_INFIX})({ISO_DATE})\.csv\z")
-    known = deployment.isin(*settings.deployments)
-    return rows.withColumns({"deployment": deployment, "snapshot_date": F.when(known, dated)})
+    deployments = "|".join(map(re.escape, settings.deployments))
+    regular = rf"\A(?:{deployments}){USAGE_FILE_INFIX}({ISO_DATE})\.csv\z"
+    # Behind a generator, a filter on the date uses the parsed value instead of parsing again.
+    dated = F.explode(F.array(extract_date("file_name", regular))).alias("snapshot_date")
+    deployment = F.expr(f"substring_index(file_name, '{USAGE_FILE_INFIX}', 1) AS deployment")
+    return rows.select("*", deployment, dated)
 
 
 def coerce_measures(usage: DataFrame, measures: Sequence[str] = USAGE_MEASURES) -> DataFrame:
@@ -41,10 +41,10 @@ def coerce_measures(usage: DataFrame, measures: Sequence[str] = USAGE_MEASURES)
     return usage.withColumns({name: number_or_zero(name, MEASURE) for name in measures})
 
 
-def live_customers(usage: DataFrame, types: Sequence[str] = ("Paid", "Eval")) -> DataFrame:
+def live_customers(usage: DataFrame, types: Sequence[str] = COUNTED_TYPES) -> DataFrame:
     """The rows of live customers of the given types, with numeric measures."""
-    wanted = F.col("customer_state").isin(*LIVE_STATES) & F.col("customer_type").isin(*types)
-    return coerce_measures(usage.where(wanted))
+    live = usage.where(in_list("customer_state", LIVE_STATES))
+    return coerce_measures(live.where(in_list("customer_type", types)))
 
 
 def scope_files(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,12 +52,11 @@ def scope_files(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     A row is repeated if the name fits both scopes and dropped if it fits neither.
     """
-    name = F.lower("file_name")
-    conditions = {}
-    for scope, deployments in settings.scopes.items():
-        conditions[scope] = F.lit(False)
-        for deployment in deployments:
-            conditions[scope] |= name.contains(deployment.lower())
+    conditions = {
+        scope: " OR ".join(f"contains(lower(file_name), {quoted(name.lower())})" for name in names)
+        for scope, names in settings.scopes.items()
+        if names
+    }
     return with_each_match(rows, "scope", conditions)
 
 
@@ -68,7 +67,7 @@ def total_usage(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     paid = F.expr("live_type = 'Paid'")
     return (
-        usage.withColumn("live_type", F.when(is_live(), F.col("customer_type")))
+        usage.withColumn("live_type", F.expr(f"if({IS_LIVE}, customer_type, NULL)"))
         .groupBy(*keys)
         .agg(
             F.expr("count_if(live_type = 'Eval') AS eval_count"),
@@ -125,16 +124,15 @@ def usage_quality_audit(usage: DataFrame) -> DataFrame:
     and negative cells are counted in the measures of the paying rows.
     """
 
-    def loosely_in(column: str, values: Sequence[str]) -> Column:
-        return F.col(column).rlike(rf"(?i)\A *+(?:{'|'.join(values)}) *+\z")
+    def loosely_in(column: str, values: Sequence[str]) -> str:
+        return rf"{column} RLIKE r'(?i)\A *+(?:{'|'.join(values)}) *+\z'"
 
     def cells_where(test: str) -> str:
         return " + ".join(f"int(({test.format(name)}) IS TRUE)" for name in USAGE_MEASURES)
 
-    counted = is_live() & F.expr("(customer_type IN ('Paid', 'Eval')) IS TRUE")
-    similar = loosely_in("customer_state", LIVE_STATES) & loosely_in(
-        "customer_type", ["Paid", "Eval"]
-    )
+    near_miss = f"""({IS_LIVE} AND {in_list("customer_type", COUNTED_TYPES)}) IS NOT TRUE
+        AND {loosely_in("customer_state", LIVE_STATES)}
+        AND {loosely_in("customer_type", COUNTED_TYPES)}"""
     paying = F.col("paying")
     numbers = {
         f"{name}_number": F.when(paying, parse_decimal(name, MEASURE)) for name in USAGE_MEASURES
@@ -146,7 +144,7 @@ def usage_quality_audit(usage: DataFrame) -> DataFrame:
         "negative_cells": cells_where("{0}_number < 0"),
     }
     return (
-        usage.withColumns({"paying": is_paying(), "near_miss": ~counted & similar})
+        usage.withColumns({"paying": F.expr(IS_PAYING), "near_miss": F.expr(near_miss)})
         .withColumns(numbers)
         .groupBy("file_name", "customerid")
         .agg(

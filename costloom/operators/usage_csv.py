@@ -10,46 +10,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.catalog import USAGE_HEADERS
-from costloom.functions.csv_text import quotes_are_closed, split_fields, split_records, unquote
+from costloom.functions import csv_text
+from costloom.functions.labels import quoted
 from costloom.operators.usage import total_usage
 
+_REQUIRED = f"array({', '.join(map(quoted, USAGE_HEADERS.values()))})"
+_REASON = f"""
+    CASE WHEN records IS NULL THEN 'invalid UTF-8'
+         WHEN size(records) = 0 THEN 'empty file'
+         WHEN NOT is_closed THEN 'unclosed quote'
+         ELSE 'missing header: ' || nullif(array_join(array_except({_REQUIRED}, header), ', '), '')
+    END
+"""
+
 
 def _inspected(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each file's ``records``, the ``positions`` of the required headers, and any ``reason``."""
-    required = F.lit(list(USAGE_HEADERS.values()))
-    header = F.col("header")
-    missing = F.array_join(F.array_except(required, header), ", ")
-    reason = (
-        F.when(F.expr("NOT is_utf8"), "invalid UTF-8")
-        .when(F.expr("size(records) = 0"), "empty file")
-        .when(~quotes_are_closed("try_element_at(records, -1)"), "unclosed quote")
-        .when(missing != "", F.concat(F.lit("missing header: "), missing))
-    )
-    positions = F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1)
     return (
-        files.withColumn("is_utf8", F.expr("is_valid_utf8(string(content))"))
-        .withColumn("records", split_records("if(is_utf8, string(content), NULL)"))
-        .withColumn("header", F.transform(split_fields("get(records, 0)"), unquote))
-        .select(*keys, "records", positions.alias("positions"), reason.alias("reason"))
+        files.withColumn("text", csv_text.utf8_text("content"))
+        .withColumn("records", csv_text.split_records("text"))
+        .withColumn("is_closed", csv_text.quotes_are_closed("try_element_at(records, -1)"))
+        .withColumn("header", csv_text.split_fields("get(records, 0)"))
+        .withColumn("header", F.expr(f"transform(header, name -> {csv_text.field_text('name')})"))
+        .selectExpr(
+            *keys,
+            "records",
+            f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS positions",
+            f"{_REASON} AS reason",
+        )
     )
 
 
 def _lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per record, and one without values for each header and each rejected file."""
     lines = "posexplode_outer(if(reason IS NULL, records, NULL)) AS (record_no, record)"
-    picked = [
-        f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(USAGE_HEADERS)
-    ]
-    texts = {
-        name: F.when(F.expr(f"""{name} NOT IN ('', '""')"""), unquote(F.col(name)))
-        for name in USAGE_HEADERS
-    }
+    picked = (
+        f"if(record_no > 0, get(fields, positions[{index}]), NULL) AS {name}"
+        for index, name in enumerate(USAGE_HEADERS)
+    )
+    texts = (f"{csv_text.field_text(name)} AS {name}" for name in USAGE_HEADERS)
     return (
         _inspected(files, keys)
         .selectExpr(*keys, "reason", "positions", lines)
-        .withColumn("fields", split_fields("if(record_no > 0, record, NULL)"))
-        .selectExpr(*keys, "reason", "bigint(record_no) AS record_no", *picked)
-        .withColumns(texts)
+        .withColumn("fields", csv_text.split_fields("record"))
+        .selectExpr(*keys, "reason", "record_no", *picked)
+        .selectExpr(*keys, "reason", "bigint(record_no) AS record_no", *texts)
     )
 
 

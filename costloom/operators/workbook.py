@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costloom.catalog import APP_WORKLOADS
 from costloom.operators.endpoints import ENDPOINT_MEASURES
@@ -73,7 +72,9 @@ def monthly_layout(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFr
     for block, account in enumerate(settings.separate_accounts):
         for row, field in ACCOUNT_ROWS.items():
             cell = str(row + block * ACCOUNT_BLOCK_HEIGHT)
-            places.append({"report": "account_cost", "entity": account, "field": field, "cell": cell})
+            places.append(
+                {"report": "account_cost", "entity": account, "field": field, "cell": cell}
+            )
     return literal_rows(spark, places, "report string, entity string, field string, cell string")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.catalog import APP_PLATFORMS, APP_WORKLOADS, ENDPOINT, GROUP_STAT_KINDS, OWNED_KINDS
-from costloom.functions.labels import relabel
+from costloom.functions.labels import in_list, relabel
 from costloom.functions.numbers import byte_total, gibibytes, total
 from costloom.operators.licenses import HOLDING, TENANT, commercial_tenants, entitlements
 from costloom.operators.skew import lookup_join
@@ -43,14 +43,14 @@ def count_and_size(rows: DataFrame, keys: list[str], active: Column, size: str)
 def app_devices(devices: DataFrame, workloads: Collection[str] = DEVICE_WORKLOADS) -> DataFrame:
     """The mailboxes and drives whose backup has begun, with their ``workload``."""
     platforms = {name: load for name, load in APP_PLATFORMS.items() if load in workloads}
-    begun = devices.where("backup_initiated = 1").where(F.col("cplatform").isin(*platforms))
+    begun = devices.where("backup_initiated = 1").where(in_list("cplatform", platforms))
     return begun.withColumn("workload", relabel("cplatform", platforms))
 
 
 def owned_app_devices(tables: Tables, workloads: Collection[str] = DEVICE_WORKLOADS) -> DataFrame:
     """The ``app_devices`` whose user belongs to the customer that they are booked on."""
     users = tables.tenant_user.selectExpr(*TENANT, "id AS user_id")
-    return lookup_join(app_devices(tables.device, workloads), users, [*TENANT, "user_id"], "semi")
+    return lookup_join(app_devices(tables.device, workloads), users, ["user_id", *TENANT], "semi")
 
 
 def licensed_app_devices(
@@ -132,7 +132,7 @@ def teams_usage(tables: Tables, as_of: date) -> DataFrame:
 def groups_usage(resources: DataFrame) -> DataFrame:
     """Configured groups and the storage of all groups by shard; groups have no license test."""
     return count_and_size(
-        resources.where(F.col("kind").isin("group", *GROUP_STAT_KINDS)),
+        resources.where(in_list("kind", ["group", *GROUP_STAT_KINDS])),
         ["shard"],
         F.expr("count_if(kind = 'group' AND configured = 1)"),
         "if(kind = 'group', NULL, fstotalu)",

@@ -1,6 +1,7 @@
 """Jobs that turn raw exports into typed tables and set aside what does not fit."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from costloom.operators.cost_responses import flatten_responses, unreadable_resp
 from costloom.operators.mail import with_envelope
 from costloom.operators.usage import creation_date
 from costloom.operators.usage_csv import file_problems, usage_records
-from costloom.session import materialize
+from costloom.session import concurrently, materialize
 from costloom.sources.billing_export import read_billing_export
 from costloom.sources.mail_archive import read_mail_archive
-from costloom.sources.schemas import SCHEMAS, SHARDED_TABLES
+from costloom.sources.schemas import SHARDED_TABLES
 from costloom.sources.shards import ShardMap, read_sharded
-from costloom.sources.stored import PartitionedTable, save_table
+from costloom.sources.stored import save_table
+from costloom.sources.tables import billing_table
 from costloom.sources.usage_folder import read_usage_folder
 
 log = logging.getLogger(__name__)
@@ -30,12 +32,6 @@ def set_aside(rows: DataFrame, path: str) -> None:
         log.warning("%d rows were set aside in %s", size.get["n"], path)
 
 
-def billing_table(spark: SparkSession, output: str) -> PartitionedTable:
-    """The typed billing lines, kept by ``usage_month``."""
-    schema = {**SCHEMAS["billing_line"], "usage_month": "date"}
-    return PartitionedTable(spark, f"{output}/billing_line", schema, ["usage_month"])
-
-
 def load_billing_export(
     spark: SparkSession, export: str, output: str, *, multi_line: bool = True
 ) -> DataFrame:
@@ -59,8 +55,11 @@ def combine_shards(spark: SparkSession, shards: ShardMap, output: str) -> dict[s
 
     Every location is opened and checked before the first table is written.
     """
-    tables = {name: read_sharded(spark, shards, name) for name in SHARDED_TABLES}
-    return {name: save_table(rows, f"{output}/{name}") for name, rows in tables.items()}
+    writes = [
+        partial(save_table, read_sharded(spark, shards, name), f"{output}/{name}")
+        for name in SHARDED_TABLES
+    ]
+    return dict(zip(SHARDED_TABLES, concurrently(spark, *writes), strict=True))
 
 
 def index_mail_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:

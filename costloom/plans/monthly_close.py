@@ -3,21 +3,26 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import as_utc, month_range, month_start, previous_month
+from costloom.functions.labels import in_list
 from costloom.operators.cost_scopes import ACCOUNT_METRICS, account_cost
 from costloom.operators.ledger import complete_period
 from costloom.operators.monthly import REPORTS, close_figures, ledger_figures, report_fields
 from costloom.plans.mail_ingest import ingest_usage_mail
+from costloom.session import concurrently
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.ledger import Ledger
 from costloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_IS_REPORTED = in_list("report", REPORTS)
+
 
 def ledger_in(spark: SparkSession, output: str) -> Ledger:
     """The ledger of an output folder."""
@@ -53,11 +58,14 @@ def close_month(
     """
     period = previous_month(run_date)
     ledger = ledger_in(spark, output)
-    ledger.import_history(tables.ledger_entry)
-    fresh = _fresh_figures(spark, tables, [period], run_date, output, settings)
-    reported = F.col("report").isin(*REPORTS)
-    ledger.write(_stamped(complete_period(ledger.read().where(reported), fresh, period), run_date))
-    return ledger.read().where(reported & (F.col("period_start") == period))
+    _, fresh = concurrently(
+        spark,
+        partial(ledger.import_history, tables.ledger_entry),
+        partial(_fresh_figures, spark, tables, [period], run_date, output, settings),
+    )
+    entries = complete_period(ledger.read().where(_IS_REPORTED), fresh, period)
+    ledger.write(_stamped(entries, run_date))
+    return ledger.read(period_start=period).where(_IS_REPORTED)
 
 
 def backfill(
@@ -75,20 +83,19 @@ def backfill(
     """Compute the figures of the months ``first`` to ``last``; returns them as read back.
 
     Nothing is carried. Each step does ``months_per_step`` months with one scan of the inputs and
-    one ledger write. Months that already have all reports are kept, unless ``rebuild`` is set, so
-    a stopped run continues where it left off.
+    one ledger write. Months that a job has already written are kept, unless ``rebuild`` is set,
+    so a stopped run continues where it left off.
     """
     ledger = ledger_in(spark, output)
     periods = month_range(first, last)
-    done = set() if rebuild else ledger.blocks()
-    pending = [p for p in periods if any((report, str(p)) not in done for report in REPORTS)]
+    done = set() if rebuild else ledger.computed_periods(REPORTS)
+    pending = [period for period in periods if period not in done]
     log.info("backfilling %d of %d months", len(pending), len(periods))
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
         fresh = _fresh_figures(spark, tables, step, run_date, output, settings)
         ledger.write(_stamped(fresh, run_date))
-    wanted = F.col("report").isin(*REPORTS) & F.col("period_start").isin(*periods)
-    return ledger.read().where(wanted)
+    return ledger.read().where(_IS_REPORTED).where(F.col("period_start").isin(*periods))
 
 
 def record_account_costs(

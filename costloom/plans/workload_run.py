@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costloom.functions.dates import MONTH_NAMES, epoch_seconds, month_start
 from costloom.functions.numbers import GIB
@@ -48,7 +47,7 @@ def run_workload_figures(
     """
     table, run_time = figures_table(spark, output, settings), epoch_seconds(as_of)
     table.replace_partition(workload_figures(tables, as_of, settings.shards), run_time=run_time)
-    return table.read().where(F.col("run_time") == run_time).drop("run_time")
+    return table.read(run_time=run_time).drop("run_time")
 
 
 def publish_snapshot(
@@ -63,4 +62,4 @@ def publish_snapshot(
     cells = workload_cells(workload_figures(tables, as_of), workload_layout(spark))
     table = snapshots_table(spark, output)
     table.replace_partition(fill_template(template, cells), snapshot_name=name)
-    return table.read().where(F.col("snapshot_name") == name)
+    return table.read(snapshot_name=name)

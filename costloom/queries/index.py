@@ -18,7 +18,18 @@ from costloom.queries import (
     workloads,
 )
 
-_MODULES = monthly, workloads, figures, drilldown, billing, mail, usage, ledger, tenants, predictions
+_MODULES = (
+    monthly,
+    workloads,
+    figures,
+    drilldown,
+    billing,
+    mail,
+    usage,
+    ledger,
+    tenants,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

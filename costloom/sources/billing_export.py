@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from costloom.functions.dates import extract_date
 from costloom.functions.labels import first_label
 from costloom.functions.numbers import AMOUNT, parse_decimal
+from costloom.sources.filesystem import STRICT_READ
 from costloom.sources.schemas import SCHEMAS, ddl
-from costloom.sources.tables import STRICT_READ
 
 _COLUMNS = SCHEMAS["billing_line"]
 _REQUIRED = ("linked_account", "usage_date", "service", "record_type", "posted_at")
@@ -44,7 +44,7 @@ def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = Tr
     return (
         text.withColumn("raw", F.struct(*_COLUMNS))
         .withColumns(typed)
-        .withColumn("problem", first_label({name: F.expr(test) for name, test in tests.items()}))
+        .withColumn("problem", first_label(tests))
         .selectExpr(
             *_COLUMNS,
             "problem",

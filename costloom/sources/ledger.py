@@ -1,8 +1,12 @@
 """The stored ledger, kept by report and period."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.functions.labels import in_list
 from costloom.operators.skew import broadcast_if_small
 from costloom.sources.schemas import SCHEMAS
 from costloom.sources.stored import PartitionedTable
@@ -21,10 +25,10 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = PartitionedTable(spark, path, _SCHEMA, _BLOCK)
 
-    def read(self) -> DataFrame:
-        """All stored entries."""
+    def read(self, **partition: object) -> DataFrame:
+        """All stored entries, or those of the given ``report`` or ``period_start``."""
         # An empty partition value reads back as null, and a report's name is never null.
-        return self.table.read().fillna("", ["report"])
+        return self.table.read(**partition).fillna("", ["report"])
 
     def write(self, entries: DataFrame) -> None:
         """Replace every report and period that ``entries`` has rows for, in one step."""
@@ -33,14 +37,34 @@ class Ledger:
         self.table.replace(entries.withColumns(absent))
 
     def import_history(self, entries: DataFrame) -> None:
-        """Take over the workbook's entries for the reports and periods not yet stored."""
+        """Take over the workbook's periods that are new or have gained or lost entries.
+
+        A period of a report that a job has written stays as the job wrote it.
+        """
         if self.table.partitions():
-            stored = broadcast_if_small(self.read().select(*_BLOCK).distinct())
-            entries = entries.join(stored, _BLOCK, "anti")
+            stored = _fingerprints(self.read()).toDF(*_BLOCK, "stored")
+            outdated = "stored IS NULL OR stored.last_id IS NOT NULL AND stored != fingerprint"
+            blocks = _fingerprints(entries).join(stored, _BLOCK, "left").where(outdated)
+            blocks = broadcast_if_small(blocks.select(*_BLOCK))
+            entries = entries.join(blocks, _BLOCK, "semi")
             if entries.isEmpty():
                 return
         self.write(entries)
 
-    def blocks(self) -> set[tuple[str, ...]]:
-        """The stored pairs of report and period, the period as yyyy-MM-dd."""
-        return self.table.partitions()
+    def computed_periods(self, reports: Collection[str]) -> set[date]:
+        """The periods for which a job has written all of ``reports``."""
+        if not self.table.partitions():
+            return set()
+        complete = (
+            self.read()
+            .where(f"entry_id IS NULL AND {in_list('report', reports)}")
+            .groupBy("period_start")
+            .agg(F.count_distinct("report").alias("written"))
+            .where(f"written = {len(reports)}")
+        )
+        return {row.period_start for row in complete.collect()}
+
+
+def _fingerprints(entries: DataFrame) -> DataFrame:
+    fingerprint = "struct(count(*) AS entries, max(entry_id) AS last_id) AS fingerprint"
+    return entries.groupBy(*_BLOCK).agg(F.expr(fingerprint))

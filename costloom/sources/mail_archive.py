@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.sources.filesystem import STRICT_READ
 from costloom.sources.schemas import SCHEMAS, ddl
-from costloom.sources.tables import STRICT_READ
 
 _COLUMNS = SCHEMAS["mail_message"]
 

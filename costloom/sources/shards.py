@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.operators.relational import union_all
-from costloom.sources.schemas import SCHEMAS, casts
-from costloom.sources.tables import STRICT_READ, InputError, Tables, open_checked
+from costloom.sources.filesystem import STRICT_READ
+from costloom.sources.schemas import SCHEMAS, casts, ddl
+from costloom.sources.tables import InputError, Tables, open_checked
+
+# These formats match a declared schema by name. The others are cast to it after reading.
+_BOUND_BY_NAME = ("parquet", "orc", "json")
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ def read_sharded(spark: SparkSession, shards: ShardMap, table: str) -> DataFrame
     if not shards:
         raise InputError("no shard is configured")
     schema = SCHEMAS[table]
-    stored_columns = [name for name in schema if name != "shard"]
+    stored_columns = {name: kind for name, kind in schema.items() if name != "shard"}
     parts = []
     for shard, locations in shards.items():
         if table not in locations:
@@ -57,6 +61,8 @@ def read_sharded(spark: SparkSession, shards: ShardMap, table: str) -> DataFrame
         location = locations[table]
         reader = spark.read.format(location.format).options(**{**location.options, **STRICT_READ})
         rows = open_checked(reader.load, stored_columns, f"{table} of shard {shard}")
+        if location.format in _BOUND_BY_NAME:
+            rows = reader.schema(ddl(stored_columns)).load()
         parts.append(rows.withColumn("shard", F.lit(shard)).selectExpr(*casts(schema)))
     return union_all(parts)
 

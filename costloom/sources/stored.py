@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.operators.relational import literal_rows, top_per_group
-from costloom.sources.filesystem import Folder
+from costloom.sources.filesystem import STRICT_READ, Folder
 from costloom.sources.schemas import Schema, casts, ddl
-from costloom.sources.tables import STRICT_READ
 
 _FINISHED = "_FINISHED"
 _COMPACTED = "_FINISHED_WHOLE"
@@ -28,9 +27,8 @@ class _VersionedTable:
         self.schema = schema
         self.folder = Folder(spark, path)
 
-    def _versions(self, marker: str = f"{_FINISHED}*") -> list[str]:
-        """The version folders that hold ``marker``, oldest first."""
-        return [path.split("/")[0] for path in self.folder.glob(f"version=*/{marker}")]
+    def _versions(self) -> list[str]:
+        return _finished_versions(self.folder)
 
     def _write(
         self,
@@ -77,12 +75,17 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def has_finished_write(spark: SparkSession, path: str) -> bool:
+    """Whether a table of any kind has been stored at ``path``."""
+    return bool(_finished_versions(Folder(spark, path)))
+
+
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows that ``save_table`` last stored at ``path``."""
-    finished = Folder(spark, path).glob(f"version=*/{_FINISHED}")
+    finished = _finished_versions(Folder(spark, path))
     if not finished:
         raise FileNotFoundError(f"no finished table at {path}")
-    return spark.read.options(**STRICT_READ).parquet(f"{path}/{_version_of(finished[-1])}")
+    return spark.read.options(**STRICT_READ).parquet(f"{path}/{finished[-1]}")
 
 
 class PartitionedTable(_VersionedTable):
@@ -116,13 +119,15 @@ class PartitionedTable(_VersionedTable):
         current, _ = self._partition_folders()
         return {_partition_values(folder) for folder in current}
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the partition columns prune folders."""
+    def read(self, **partition: object) -> DataFrame:
+        """The current rows, or only those with the given partition values."""
         current, superseded = self._partition_folders()
-        partly_current = {_version_of(folder) for folder in superseded}
+        names = {f"{name}={value}" for name, value in partition.items()}
+        wanted = {folder for folder in current if names <= set(map(unquote, folder.split("/")))}
+        partly_wanted = {_version_of(folder) for folder in (current | superseded) - wanted}
         roots = {
-            folder if _version_of(folder) in partly_current else _version_of(folder)
-            for folder in current
+            folder if _version_of(folder) in partly_wanted else _version_of(folder)
+            for folder in wanted
         }
         return self._scan(sorted(roots)).select(*self.schema)
 
@@ -184,10 +189,15 @@ class KeyedTable(_VersionedTable):
         return [f"{self.folder.path}/{name}" for name in self._versions() if name not in live]
 
     def _live_versions(self) -> list[str]:
-        since = max(self._versions(_COMPACTED), default="")
+        since = max(_finished_versions(self.folder, _COMPACTED), default="")
         return [version for version in self._versions() if version >= since]
 
 
+def _finished_versions(table: Folder, marker: str = f"{_FINISHED}*") -> list[str]:
+    """The version folders that hold ``marker``, oldest first."""
+    return [_version_of(path) for path in table.glob(f"version=*/{marker}")]
+
+
 def _escaped(value: object) -> str:
     """A partition value as part of a folder name. Spark decodes only ASCII from such escapes."""
     return re.sub(r"[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", str(value))

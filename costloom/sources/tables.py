@@ -3,14 +3,13 @@
 from collections.abc import Callable, Iterable
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from py4j.protocol import Py4JJavaError
 
+from costloom.sources.filesystem import STRICT_READ, Folder
 from costloom.sources.schemas import SCHEMAS, ddl
-
-# A cluster may be set up to skip damaged files. A report must fail instead of coming out low.
-STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+from costloom.sources.stored import PartitionedTable, has_finished_write, load_table
 
 
 class InputError(RuntimeError):
@@ -35,7 +34,7 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, *, validate: bool = False) -> Self:
-        """Read ``<folder>/<table>.parquet`` with the declared schemas.
+        """Read ``<folder>/<table>.parquet`` with its declared schema, or what a load job stored.
 
         Parquet fills a declared column that the files lack with nulls. With ``validate``, the
         files' own schema is checked first, so that such a table raises ``InputError``.
@@ -43,6 +42,8 @@ class Tables:
 
         def read(name: str) -> DataFrame:
             path = f"{folder}/{name}.parquet"
+            if not Folder(spark, path).exists() and Folder(spark, f"{folder}/{name}").exists():
+                return _loaded(spark, folder, name)
             if validate:
                 open_checked(lambda: spark.read.parquet(path), SCHEMAS[name], f"{name} at {path}")
             return spark.read.schema(ddl(SCHEMAS[name])).options(**STRICT_READ).parquet(path)
@@ -50,6 +51,20 @@ class Tables:
         return cls(read)
 
 
+def billing_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The typed billing lines that loads keep in a folder, by ``usage_month``."""
+    schema = {**SCHEMAS["billing_line"], "usage_month": "date"}
+    return PartitionedTable(spark, f"{folder}/billing_line", schema, ["usage_month"])
+
+
+def _loaded(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if not has_finished_write(spark, f"{folder}/{name}"):
+        raise InputError(f"no load of {name} into {folder} has finished")
+    if name == "billing_line":
+        return billing_table(spark, folder).read()
+    return load_table(spark, f"{folder}/{name}")
+
+
 def open_checked(load: Callable[[], DataFrame], columns: Iterable[str], label: str) -> DataFrame:
     """Open a table, raising ``InputError`` if that fails or one of ``columns`` is missing."""
     try:

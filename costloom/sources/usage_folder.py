@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.sources.filesystem import Folder
-from costloom.sources.tables import STRICT_READ
+from costloom.sources.filesystem import STRICT_READ, Folder
 
 
 def read_usage_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from costloom.sources.filesystem import STRICT_READ
 from costloom.sources.schemas import SCHEMAS, ddl
-from costloom.sources.tables import STRICT_READ
 
 
 def read_stream(

@@ -6,8 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costloom.catalog import USAGE_MEASURES
 from costloom.functions.numbers import MEASURE
-from costloom.operators.attachments import last_received_first, latest_files
+from costloom.operators.attachments import decodable_attachments, last_received_first
 from costloom.operators.customers import CUSTOMER, latest_customers
+from costloom.operators.mail import report_messages
+from costloom.operators.relational import top_per_group
+from costloom.operators.skew import broadcast_if_small
 from costloom.operators.usage_csv import file_totals
 from costloom.plans.mail_ingest import TOTALS_SCHEMA
 from costloom.settings import DEFAULTS, Settings
@@ -52,7 +55,12 @@ def track_mail_usage(
     status = F.expr("if(reason IS NULL, 'ok', 'rejected')")
 
     def land(batch: DataFrame) -> None:
-        landed = payloads.upsert(latest_files(batch, stored, settings))
+        reports = report_messages(batch, settings)
+        ids = broadcast_if_small(reports.select("message_id"))
+        files = decodable_attachments(
+            reports, stored.join(ids, "message_id", "semi"), "file_name", "internal_date_ms"
+        )
+        landed = payloads.upsert(top_per_group(files, ["file_name"], last_received_first()))
         totals.upsert(file_totals(landed, list(_FILE_SCHEMA)).withColumn("status", status))
 
     return start(messages, land, output, "mail_usage", interval)

@@ -94,8 +94,9 @@ def test_a_resumed_backfill_keeps_finished_months(spark, tmp_path, monkeypatch):
 
 
 def test_account_costs_replace_the_whole_block_and_nothing_else(spark, tmp_path):
+    inputs = close_inputs(spark)
     for _ in range(2):
-        ledger = monthly_close.record_account_costs(spark, close_inputs(spark), AS_OF, str(tmp_path))
+        ledger = monthly_close.record_account_costs(spark, inputs, AS_OF, str(tmp_path))
     assert ledger.count() == 10
     february = ledger.where("period_start = '2024-02-01' AND amount > 0")
     assert rows_of(february, "report", "metric", "amount") == [

@@ -56,8 +56,9 @@ def test_null_is_an_amount_of_its_own_when_reruns_are_compared(spark):
 def test_one_percent_off_still_matches(spark):
     recorded = {"edge": 99, "beyond": "98.9999999999", "idle": 1, "blank": None}
     history = entries(spark, *(entry(FEBRUARY, x, entity=name) for name, x in recorded.items()))
-    bill = [line(100, linked_account=name) for name in ("edge", "beyond", "new")]
-    compared = ledger.reconcile_with_billing(history, table(spark, "billing_line", bill), [FEBRUARY])
+    accounts = ("edge", "beyond", "new")
+    bill = table(spark, "billing_line", [line(100, linked_account=name) for name in accounts])
+    compared = ledger.reconcile_with_billing(history, bill, [FEBRUARY])
     assert rows_of(compared, "account", "status", "difference") == [
         ("beyond", "differs", Decimal("1.0000000001")),
         ("edge", "match", 1),

@@ -90,7 +90,8 @@ def test_a_shard_can_be_a_database(spark, tmp_path):
     original.drop("shard").write.jdbc(url, "customers")
     ranges = {"partitionColumn": "id", "lowerBound": 0, "upperBound": 9, "numPartitions": 3}
     location = Location("jdbc", {"url": url, "dbtable": "customers", **ranges})
-    assert rows_of(read_sharded(spark, {"us0": {"tenant": location}}, "tenant")) == rows_of(original)
+    read = read_sharded(spark, {"us0": {"tenant": location}}, "tenant")
+    assert rows_of(read) == rows_of(original)
 
 
 def test_an_unreadable_or_incomplete_shard_is_an_error(spark, tmp_path):
