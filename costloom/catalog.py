@@ -21,14 +21,28 @@ DISCOUNTS = ("Enterprise Discount Program Discount",)
 # How the bill labels standard and instant-retrieval archive storage.
 STANDARD_STORAGE_GROUPS = ("S3: Storage - Standard", "S3: Storage - Standard Infrequent Access")
 ARCHIVE_OPERATION = "GlacierInstantRetrievalStorage"
-ARCHIVE_REGION_PREFIXES = (
-    "AFS1 APE1 APN1 APN2 APS1 APS2 APS3 CAN1 EU EUC1 EUN1 EUW2 EUW3 SAE1 UGW1 USE2 USW1 USW2"
-).split()
 ARCHIVE_USAGE_TYPES = (
+    "AFS1-TimedStorage-GIR-ByteHrs",
+    "APE1-TimedStorage-GIR-ByteHrs",
+    "APN1-TimedStorage-GIR-ByteHrs",
+    "APN2-TimedStorage-GIR-ByteHrs",
+    "APS1-TimedStorage-GIR-ByteHrs",
+    "APS2-TimedStorage-GIR-ByteHrs",
+    "APS3-TimedStorage-GIR-ByteHrs",
+    "CAN1-TimedStorage-GIR-ByteHrs",
+    "EU-TimedStorage-GIR-ByteHrs",
+    "EUC1-TimedStorage-GIR-ByteHrs",
+    "EUN1-TimedStorage-GIR-ByteHrs",
+    "EUW2-TimedStorage-GIR-ByteHrs",
+    "EUW3-TimedStorage-GIR-ByteHrs",
+    "SAE1-TimedStorage-GIR-ByteHrs",
     "TimedStorage-GIR-ByteHrs",
-    *(f"{prefix}-TimedStorage-GIR-ByteHrs" for prefix in ARCHIVE_REGION_PREFIXES),
     "TimedStorage-GIR-SmObjects",
+    "UGW1-TimedStorage-GIR-ByteHrs",
+    "USE2-TimedStorage-GIR-ByteHrs",
     "USE2-TimedStorage-GIR-SmObjects",
+    "USW1-TimedStorage-GIR-ByteHrs",
+    "USW2-TimedStorage-GIR-ByteHrs",
 )
 
 # The headers that a usage file must have, by the column that each one becomes.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import as_utc, month_start
 from costloom.operators.load_totals import billing_control_totals, shard_control_totals
+from costloom.operators.usage import usage_scope_totals
 from costloom.operators.workbook import blank_workload_sheet
 from costloom.plans import (
     customer_history,
@@ -23,7 +24,9 @@ from costloom.queries.index import all_queries
 from costloom.session import build_session
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.shards import load_shard_map, sharded_tables
+from costloom.sources.stored import save_table
 from costloom.sources.tables import InputError, Tables
+from costloom.sources.usage_folder import write_usage_folder
 from costloom.streaming import billing, cost_responses, usage
 from costloom.streaming.runner import read_stream
 
@@ -90,10 +93,31 @@ def snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load_billing(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a CSV export of billing lines, replacing the months in it."""
-    lines = loads.load_billing_export(spark, args.export, args.output)
+    multi_line = not args.single_line
+    lines = loads.load_billing_export(spark, args.export, args.output, multi_line=multi_line)
     return billing_control_totals(lines, args.settings)
 
 
+def index_mail(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a flat index of a mail archive, and its unreadable lines."""
+    index = loads.index_mail_archive(spark, args.archive, args.output)
+    return save_table(index, f"{args.output}/mail_index")
+
+
+def land_mail(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the last received attachment of every report file name."""
+    landed = mail_ingest.land_attachments(spark, _tables(spark, args), args.output, args.settings)
+    if args.files_to:
+        write_usage_folder(landed, args.files_to)
+    return landed.drop("content")
+
+
+def scan_usage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the records of a folder of usage CSV files, and total them by scope."""
+    records = loads.scan_usage_folder(spark, args.files, args.output)
+    return usage_scope_totals(save_table(records, f"{args.output}/usage_records"), args.settings)
+
+
 def load_shards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the operational tables of all shards into combined tables."""
     if not args.shards:
@@ -172,8 +196,9 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
         raise InputError("this command needs --input")
     result = function(spark, args.input, **options)
     if args.save:
-        result.write.parquet(args.save)
-        return spark.read.parquet(args.save)
+        text_options = {"header": True, "escape": '"', "multiLine": args.format == "csv"}
+        result.write.options(**text_options).save(args.save, args.format)
+        return spark.read.options(**text_options).load(args.save, args.format, result.schema)
     return result
 
 
@@ -187,6 +212,12 @@ def moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def spark_option(text: str) -> tuple[str, str]:
+    """A Spark option written as key=value."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _STREAM = ("--inbox", "--output", "--interval")
 COMMANDS: dict[Command, Sequence[str]] = {
     close: ("--input", "--output", "--as-of"),
@@ -195,7 +226,10 @@ COMMANDS: dict[Command, Sequence[str]] = {
     ingest_mail: ("--input", "--output", "--as-of"),
     workloads: ("--input", "--shards", "--output", "--as-of"),
     snapshot: ("--input", "--shards", "--output", "--as-of", "--template"),
-    load_billing: ("--export", "--output"),
+    load_billing: ("--export", "--output", "--single-line"),
+    index_mail: ("--archive", "--output"),
+    land_mail: ("--input", "--output", "--files-to"),
+    scan_usage: ("--files", "--output"),
     load_shards: ("--shards", "--output"),
     load_usage: ("--input", "--output"),
     audit: ("--input", "--shards", "--output"),
@@ -206,7 +240,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     stream_mail: ("--input", *_STREAM),
     stream_customers: _STREAM,
     stream_responses: _STREAM,
-    query: ("name", "--input", "--as-of", "--save"),
+    query: ("name", "--input", "--as-of", "--save", "--format"),
 }
 
 
@@ -217,9 +251,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--input": {"help": "folder with the input tables as <table>.parquet"},
         "--shards": {"help": "TOML file with each shard's table locations, in place of --input"},
         "--export": {"required": True, "help": "file or folder of CSV billing lines"},
+        "--single-line": {"action": "store_true", "help": "no field has a line break: split files"},
+        "--archive": {"required": True, "help": "file or folder of mails as JSON lines"},
+        "--files": {"required": True, "help": "folder of usage CSV files"},
+        "--files-to": {"help": "new folder to save the payloads in as files"},
         "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
         "--output": {"required": True, "help": "folder for the stored tables"},
-        "--save": {"help": "new folder to write the result to as Parquet"},
+        "--save": {"help": "new folder to write the result to"},
+        "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
         "--as-of": {"type": moment, "default": datetime.now(UTC), "help": "run date or time"},
         "--first": {"type": month, "required": True, "help": "first month, as yyyy-MM"},
         "--last": {"type": month, "required": True, "help": "last month, as yyyy-MM"},
@@ -227,6 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--template": {"help": "CSV file with the columns cell and cell_text"},
         "--interval": {"help": "keep running, with a batch every interval, such as '5 minutes'"},
         "--settings": {"type": Settings.from_toml, "default": DEFAULTS, "help": "TOML file"},
+        "--conf": {"type": spark_option, "action": "append", "default": [], "help": "KEY=VALUE"},
         "--show": {"type": int, "default": 50, "help": "rows of the result to print"},
     }
     parser = argparse.ArgumentParser(prog="costloom", description="Cloud cost and usage reports.")
@@ -237,7 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.__name__.replace("_", "-"), help=summary, description=summary
         )
         sub.set_defaults(command=command)
-        for name in (*names, "--settings", "--show"):
+        for name in (*names, "--settings", "--conf", "--show"):
             sub.add_argument(name, **options[name])
     return parser
 
@@ -247,7 +287,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("costloom").setLevel(logging.INFO)
-    spark = build_session(f"costloom {args.command.__name__}")
+    spark = build_session(f"costloom {args.command.__name__}", dict(args.conf))
     try:
         result = args.command(spark, args)
     except InputError as error:

@@ -1,6 +1,7 @@
 """Forecasts of customers' storage and of accounts' cloud cost."""
 
 from datetime import date
+from math import isfinite
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -110,4 +111,7 @@ def _fit_daily_rate(months: DataFrame) -> Column:
         model = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight").fit(examples)
     finally:
         examples.unpersist()
-    return sum(F.col(name) * float(weight) for name, weight in zip(_RATES, model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    if not all(map(isfinite, weights)):
+        return F.col("last_rate")
+    return sum(F.col(name) * weight for name, weight in zip(_RATES, weights, strict=True))

@@ -1,7 +1,7 @@
 """Customer segments by the mix of workloads in their storage.
 
 This is k-means, with one aggregation per step. Spark ML's version draws its first centers per
-partition and may end with empty clusters; here the draws are hashes of the profiles, so the
+partition and may end with empty clusters; here the draws are hashes of customer ids, so the
 grouping does not depend on how the input is split, and no segment is left empty.
 """
 

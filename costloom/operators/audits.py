@@ -42,7 +42,7 @@ def overcount_audit(tables: Tables, as_of: date) -> DataFrame:
     """Each reported count beside the count of distinct things that its name suggests."""
     endpoint = """inline(array(
         struct('endpoint_tenants' AS figure, license_rows AS reported,
-               bigint(customerid IS NOT NULL) AS corrected),
+               bigint(license_rows > 0 AND customerid IS NOT NULL) AS corrected),
         struct('endpoint_devices' AS figure, users AS reported, devices AS corrected)))"""
     parts = [
         commercial_tenants(tables, as_of).selectExpr(

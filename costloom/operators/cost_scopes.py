@@ -92,6 +92,15 @@ def archive_storage_usage(
     return with_service_tag(lines, settings).groupBy(tag).agg(quantity_total())
 
 
+def last_tag_quantity(by_tag: DataFrame) -> DataFrame:
+    """One row with the quantity of the last tag, which older reports showed, and that of all."""
+    return by_tag.agg(
+        F.expr("max(tag) AS last_tag"),
+        F.expr("coalesce(max_by(quantity, tag), 0) AS last_quantity"),
+        total("quantity").alias("all_quantity"),
+    )
+
+
 def cost_breakdown(lines: DataFrame, buckets: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The ``total`` cost of the lines and the cost of each service bucket, by ``keys``."""
     cost = "net_amortized_cost"

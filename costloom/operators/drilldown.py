@@ -57,12 +57,14 @@ def tenant_devices(tables: Tables, as_of: date) -> DataFrame:
 def licensed_endpoint_users(tables: Tables, as_of: date) -> DataFrame:
     """The users behind the endpoint user counts, with the number of devices of each."""
     holders = endpoints.endpoint_holders(tables.tenant_license, as_of)
-    users = endpoints.endpoint_users(tables)
+    users = endpoints.endpoint_users(tables.tenant_user, tables.device)
     return lookup_join(users, holders, TENANT, "semi", spread_by=["user_id"])
 
 
 def endpoint_usage_rows(tables: Tables, as_of: date) -> DataFrame:
     """The devices behind the endpoint storage figure."""
     holders = endpoints.endpoint_holders(tables.tenant_license, as_of)
-    counted = lookup_join(endpoints.enabled_users_devices(tables), holders, TENANT)
+    enabled = tables.tenant_user.where("user_disabled = 0").selectExpr("shard", "id AS user_id")
+    used = lookup_join(endpoints.endpoint_devices(tables.device), enabled, endpoints.USER, "semi")
+    counted = lookup_join(used, holders, TENANT)
     return counted.selectExpr(*_DEVICE, "total_data_usage", "license_rows")

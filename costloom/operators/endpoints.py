@@ -5,7 +5,7 @@ A device finds its user by id alone, even if the two are booked on different cus
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.catalog import ENDPOINT_PLATFORMS
@@ -24,16 +24,11 @@ def endpoint_devices(devices: DataFrame) -> DataFrame:
     return devices.where(in_list("cplatform", ENDPOINT_PLATFORMS))
 
 
-def endpoint_users(tables: Tables) -> DataFrame:
-    """The users who have endpoint devices, with the number of ``devices``."""
-    counts = endpoint_devices(tables.device).groupBy(*USER).agg(F.expr("count(*) AS devices"))
-    return tables.tenant_user.withColumnRenamed("id", "user_id").join(counts, USER)
-
-
-def enabled_users_devices(tables: Tables) -> DataFrame:
-    """The endpoint devices whose user exists and is not disabled."""
-    enabled = tables.tenant_user.where("user_disabled = 0").selectExpr("shard", "id AS user_id")
-    return lookup_join(endpoint_devices(tables.device), enabled, USER, "semi")
+def endpoint_users(users: DataFrame, devices: DataFrame, *measures: Column) -> DataFrame:
+    """The users who have endpoint devices, with the number of ``devices`` and their measures."""
+    per_user = endpoint_devices(devices).groupBy(*USER)
+    summed = per_user.agg(F.expr("count(*) AS devices"), *measures)
+    return users.withColumnRenamed("id", "user_id").join(summed, USER)
 
 
 def endpoint_holders(licenses: DataFrame, as_of: date) -> DataFrame:
@@ -43,23 +38,27 @@ def endpoint_holders(licenses: DataFrame, as_of: date) -> DataFrame:
 
 
 def endpoint_customers(tables: Tables, as_of: date) -> DataFrame:
-    """The ``endpoint_holders`` with their users, those users' devices and their booked bytes."""
+    """What each customer adds to the endpoint figures.
+
+    Users count if their own customer is licensed, but ``bytes`` by the licenses of the customer
+    that the device is booked on. Weighting the devices first lets one join to the users serve both.
+    """
+    holders = endpoint_holders(tables.tenant_license, as_of)
+    weighted = lookup_join(endpoint_devices(tables.device), holders, TENANT, "left")
+    size = byte_total("CAST(total_data_usage AS decimal(19,0)) * license_rows").alias("bytes")
     users = (
-        endpoint_users(tables)
+        endpoint_users(tables.tenant_user, weighted, size)
         .groupBy(*TENANT)
         .agg(
             F.expr("count(*) AS users"),
             F.expr("count_if(user_disabled = 0) AS enabled_users"),
             *totals("devices"),
+            total("if(user_disabled = 0, bytes, NULL)").alias("bytes"),
         )
     )
-    usage = (
-        enabled_users_devices(tables)
-        .groupBy(*TENANT)
-        .agg(byte_total("total_data_usage").alias("bytes"))
-    )
-    holders = endpoint_holders(tables.tenant_license, as_of)
-    return holders.join(users, TENANT, "left").join(usage, TENANT, "left")
+    counts = ("users", "enabled_users", "devices")
+    licensed_only = {name: F.expr(f"if(license_rows > 0, {name}, NULL)") for name in counts}
+    return holders.join(users, TENANT, "full").withColumns(licensed_only)
 
 
 def endpoint_figures(tables: Tables, as_of: date) -> DataFrame:
@@ -76,7 +75,7 @@ def endpoint_figures(tables: Tables, as_of: date) -> DataFrame:
             total("seats").alias("licensed_users"),
             total("enabled_users").alias("active_users"),
             total("users").alias("active_devices"),
-            byte_total("bytes * license_rows").alias("bytes"),
+            *totals("bytes"),
         )
         .withColumn("gib", gibibytes("bytes"))
         .drop("bytes")

@@ -23,7 +23,6 @@ from costloom.operators.licenses import (
     with_has_tenant,
 )
 from costloom.operators.relational import top_per_group, union_all
-from costloom.operators.skew import broadcast_if_small
 from costloom.operators.workloads import with_product
 from costloom.sources.tables import Tables
 
@@ -72,14 +71,13 @@ def top_tenants(tables: Tables, count: int = 20) -> DataFrame:
     largest = top_per_group(sizes, ["workload"], [F.desc("stored_bytes"), *TENANT], count)
     workload_sizes = sizes.groupBy("workload").agg(F.expr("sum(stored_bytes) AS workload_bytes"))
     so_far = F.sum("stored_bytes").over(Window.partitionBy("workload").orderBy("place"))
-    ranked = broadcast_if_small(
-        largest.withColumn("bytes_so_far", so_far).join(workload_sizes, "workload")
-    )
     names = tables.tenant.selectExpr("shard", "id AS customerid", "tenant_name")
+    # Each broadcast holds at most ``count`` rows for each of the nine workloads.
+    their_names = names.join(F.broadcast(largest), TENANT, "semi")
     return (
-        union_all([ranked, names.join(ranked, TENANT)])
-        .groupBy(*ranked.columns)
-        .agg(F.expr("max(tenant_name) AS tenant_name"))
+        largest.withColumn("bytes_so_far", so_far)
+        .join(F.broadcast(workload_sizes), "workload")
+        .join(F.broadcast(their_names), TENANT, "left")
         .select(
             "workload",
             "place",
@@ -144,7 +142,7 @@ def seat_utilization(tables: Tables, as_of: date) -> DataFrame:
         .agg(*totals("seats"))
     )
     endpoint_seats = (
-        endpoint_users(tables)
+        endpoint_users(tables.tenant_user, tables.device)
         .where("user_disabled = 0")
         .select(*TENANT, F.lit(ENDPOINT.name).alias("product"))
     )

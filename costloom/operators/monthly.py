@@ -21,7 +21,7 @@ from costloom.operators.billing import (
     quantity_total,
     usage_month,
 )
-from costloom.operators.relational import literal_rows, totals_on_grid, with_each_match
+from costloom.operators.relational import literal_rows, totals_by, with_each_match
 from costloom.settings import DEFAULTS, Settings
 
 SCOPES = ("public", "gov", "account")
@@ -105,7 +105,7 @@ def scope_figures(
     ]
     listed = F.array(*entities).cast("array<struct<scope: string, entity: string>>")
     grid = periods.select("period_start", F.inline(listed))
-    parts = [grid.withColumn("wanted", F.lit(1)), _billed(billing, scopes, settings)]
+    parts = [grid.withColumn("on_grid", F.lit(1)), _billed(billing, scopes, settings)]
     if usage is not None:
         scope_of = {name: scope for scope, names in settings.scopes.items() for name in names}
         scoped = usage.withColumn("scope", relabel("deployment", scope_of))
@@ -114,7 +114,7 @@ def scope_figures(
                 "period_start", "scope", "'all' AS entity", "1 AS file_count", *USAGE_TOTALS
             )
         )
-    return totals_on_grid(grid.limit(0), *parts).where("wanted > 0").drop("wanted")
+    return totals_by(grid.columns, *parts).where("on_grid > 0").drop("on_grid")
 
 
 def close_figures(

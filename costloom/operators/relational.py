@@ -25,15 +25,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def totals_by(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Stack ``parts`` and sum all their other columns by ``keys``; a sum of nothing is 0."""
+    rows = union_all(parts)
+    return rows.groupBy(*keys).agg(*totals(*(name for name in rows.columns if name not in keys)))
+
+
 def totals_on_grid(grid: DataFrame, *parts: DataFrame) -> DataFrame:
-    """Sum the other columns of ``parts`` by the columns of ``grid``.
+    """The ``totals_by`` the columns of ``grid``, with zeros for grid rows that have no figures.
 
-    Every row of the grid is in the result, with zeros if it has no figures. The grid joins the
-    aggregation as rows without values, which costs no join.
+    The grid enters the aggregation as rows without values, which costs no join.
     """
-    rows = union_all([grid, *parts])
-    keys = grid.columns
-    return rows.groupBy(*keys).agg(*totals(*(name for name in rows.columns if name not in keys)))
+    return totals_by(grid.columns, grid, *parts)
 
 
 def with_each(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame:

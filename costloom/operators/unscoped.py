@@ -9,7 +9,7 @@ from costloom.functions.labels import in_list
 from costloom.functions.numbers import BYTES_PER_GIB, GIB, byte_total, gibibytes
 from costloom.operators.endpoints import endpoint_holders
 from costloom.operators.licenses import TENANT, commercial_tenants
-from costloom.operators.relational import literal_rows, totals_on_grid, union_all
+from costloom.operators.relational import literal_rows, totals_by, totals_on_grid, union_all
 from costloom.operators.workloads import count_and_size
 from costloom.sources.tables import Tables
 
@@ -60,7 +60,7 @@ def unmatched_figures(tables: Tables, as_of: date) -> DataFrame:
             "shard", "devices", "bytes * license_rows AS bytes"
         ),
     ]
-    shards = totals_on_grid(literal_rows(seated.sparkSession, [], "shard string"), *parts)
+    shards = totals_by(["shard"], *parts)
     # Bytes times users may pass 38 digits when the GiB do not, so whole GiB are split off first.
     odd_bytes = f"bytes % {BYTES_PER_GIB}"
     whole_gib = f"CAST((bytes - {odd_bytes}) / {BYTES_PER_GIB} AS decimal(33,0)) * users"

@@ -65,6 +65,14 @@ def mailed_usage_table(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/mailed_usage", schema, ["anchor"])
 
 
+def missing_usage(spark: SparkSession, output: str) -> DataFrame:
+    """The closed months for which a family's file was missing or rejected, with the reason."""
+    unusable = mailed_usage_table(spark, output).read().where("status != 'ok'")
+    return unusable.selectExpr(
+        "add_months(anchor, -1) AS period_start", "family", "message_id", "status", "reason"
+    )
+
+
 def land_attachments(
     spark: SparkSession, tables: Tables, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -54,7 +54,8 @@ def close_month(
 
     The workbook's history is imported first, as far as the ledger lacks it. A series that the
     close does not compute, such as a budget, is carried over from its last amount. The four
-    reports are replaced in one step, so the job can be repeated or rerun after a stop.
+    reports are replaced in one step, so the job can be repeated or rerun after a stop. A missing
+    or rejected usage file adds 0; it is logged, and ``missing_usage`` lists it.
     """
     period = previous_month(run_date)
     ledger = ledger_in(spark, output)
@@ -84,7 +85,8 @@ def backfill(
 
     Nothing is carried. Each step does ``months_per_step`` months with one scan of the inputs and
     one ledger write. Months that a job has already written are kept, unless ``rebuild`` is set,
-    so a stopped run continues where it left off.
+    so a stopped run continues where it left off. ``missing_usage`` lists the months that lack a
+    usable usage file.
     """
     ledger = ledger_in(spark, output)
     periods = month_range(first, last)

@@ -87,6 +87,13 @@ def archive_storage_usage(
     return cost_scopes.archive_storage_usage(_lines(spark, folder), previous_month(as_of), settings)
 
 
+def archive_last_tag_usage(
+    spark: SparkSession, folder: str, as_of: date = SAMPLE_AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Last month's archive storage as older reports gave it, for one tag only, beside all of it."""
+    return cost_scopes.last_tag_quantity(archive_storage_usage(spark, folder, as_of, settings))
+
+
 def public_cost(
     spark: SparkSession, folder: str, as_of: date = SAMPLE_AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the billing queries, stated in DuckDB SQL."""
 
+from costloom.catalog import ARCHIVE_USAGE_TYPES
 from costloom.queries.common_sql import IN_FEBRUARY, USAGE_MONTH, added, number
 
 _SERVICES = {
@@ -13,9 +14,7 @@ _NOT_GOV = "region_code IS DISTINCT FROM 'us-gov-west-1'"
 _STORAGE = f"""linked_account IN ('A', 'B', 'C') AND {_NOT_GOV} AND {_NO_CREDIT}
     AND service = 'Amazon Simple Storage Service'"""
 _ARCHIVED = f"{_STORAGE} AND operation_name = 'GlacierInstantRetrievalStorage'"
-_REGIONS = "AFS1|APE1|APN[12]|APS[123]|CAN1|EU|EUC1|EUN1|EUW[23]|SAE1|UGW1|USE2|USW[12]"
-_LISTED = f"""regexp_full_match(usage_type,
-    '(({_REGIONS})-)?TimedStorage-GIR-ByteHrs|(USE2-)?TimedStorage-GIR-SmObjects')"""
+_LISTED = f"(usage_type IN {ARCHIVE_USAGE_TYPES})"
 _COST = added("net_amortized_cost")
 _QUANTITY = added("usage_quantity")
 _DETAILS = """linked_account, usage_date, region_code, service, record_type, usage_type,
@@ -75,6 +74,13 @@ SELECT coalesce(tags['service'], '') AS tag, {_QUANTITY} AS quantity
 FROM billing_line WHERE {IN_FEBRUARY} AND {IS_ARCHIVE} GROUP BY 1
 """
 
+ARCHIVE_LAST_TAG_USAGE = f"""
+SELECT last(tag ORDER BY tag) AS last_tag,
+       coalesce(last(quantity ORDER BY tag), 0) AS last_quantity,
+       {added("quantity")} AS all_quantity
+FROM ({ARCHIVE_STORAGE_USAGE})
+"""
+
 PUBLIC_COST = f"""
 SELECT {buckets("s3", "dynamodb", "ec2")} FROM billing_line WHERE {IN_FEBRUARY} AND {IS_PUBLIC}
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.catalog import GOOGLE, M365, Product
 from costloom.operators import workloads
 from costloom.operators.endpoints import endpoint_figures
-from costloom.operators.licenses import license_figures
+from costloom.operators.licenses import endpoint_licenses, license_figures
 from costloom.operators.unscoped import unscoped_usage
 from costloom.operators.workload_figures import ITEM_MEASURES, add_shards
 from costloom.queries import SAMPLE_AS_OF
@@ -117,14 +117,16 @@ def shared_drive_usage(spark: SparkSession, folder: str, as_of: date = SAMPLE_AS
 
 def endpoint_tenants(spark: SparkSession, folder: str, as_of: date = SAMPLE_AS_OF) -> DataFrame:
     """Unexpired endpoint licenses."""
-    return _endpoint(spark, folder, as_of, "tenants")
+    licenses = endpoint_licenses(Tables.in_folder(spark, folder).tenant_license, as_of)
+    return licenses.selectExpr("count(*) AS tenants")
 
 
 def endpoint_licensed_users(
     spark: SparkSession, folder: str, as_of: date = SAMPLE_AS_OF
 ) -> DataFrame:
     """Seats on unexpired endpoint licenses."""
-    return _endpoint(spark, folder, as_of, "licensed_users")
+    licenses = endpoint_licenses(Tables.in_folder(spark, folder).tenant_license, as_of)
+    return add_shards(licenses.selectExpr("seats AS licensed_users"), "licensed_users")
 
 
 def endpoint_active_users(

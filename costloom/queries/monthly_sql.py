@@ -89,23 +89,25 @@ SELECT report, entity, metric, DATE '2024-02-01' AS period_start, DATE '2024-03-
 FROM fresh FULL JOIN earlier USING (report, entity, metric)
 """
 
-# The cells of each block's metrics, in the order of ``_METRICS``.
+# The workbook cell of every figure.
 _CELLS = {
-    ("public", "all"): "B C D E F G H I J K N O",
-    ("gov", "all"): "25 26 27 28 32 33 34 36 35",
-    ("gov_chart", "all"): "CW CX CZ CY DC DD DE DF DI DJ",
-    ("account_cost", "P1"): "66 67 68 69 74",
-    ("account_cost", "P2"): "83 84 85 86 91",
+    ("public", "all"): """B licensed_users, C active_users, D used_storage_gb, E s3_usage_gb,
+        F standard_gb, G archive_gb, H total, I s3, J dynamodb, K ec2, N eval_count,
+        O paid_count""",
+    ("gov", "all"): """25 dynamodb, 26 ec2, 27 rds, 28 s3, 32 total, 33 licensed_users,
+        34 active_users, 35 s3_usage_gb, 36 used_storage_gb""",
+    ("gov_chart", "all"): """CW licensed_users, CX active_users, CY s3_usage_gb,
+        CZ used_storage_gb, DC total, DD s3, DE dynamodb, DF ec2, DI eval_count, DJ paid_count""",
+    ("account_cost", "P1"): "66 dynamodb, 67 ec2, 68 rds, 69 s3, 74 total",
+    ("account_cost", "P2"): "83 dynamodb, 84 ec2, 85 rds, 86 s3, 91 total",
 }
 _LAYOUT = ", ".join(
-    str((report, entity, metric, cell))
-    for (report, entity), cells in _CELLS.items()
-    for metric, cell in zip(_METRICS[report].split(", "), cells.split(), strict=True)
+    str((*block, *place.split())) for block, places in _CELLS.items() for place in places.split(",")
 )
 
 REPORT_CELLS = f"""
 SELECT report, cell, metric AS field, NULL::TEXT AS label_text, amount
-FROM ({_FRESH}) JOIN (VALUES {_LAYOUT}) AS layout(report, entity, metric, cell)
+FROM ({_FRESH}) JOIN (VALUES {_LAYOUT}) AS layout(report, entity, cell, metric)
     USING (report, entity, metric)
 UNION ALL VALUES
     ('public', 'A', 'period_label', '02/2024', NULL),

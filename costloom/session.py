@@ -5,27 +5,40 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.sources.filesystem import Folder
 
-SESSION_DEFAULTS = {
+# Options that Spark reads once, at start.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Tuning for large inputs. No result depends on it.
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with ``SESSION_DEFAULTS``, overridden by ``conf``."""
-    settings = SparkConf().setAll([*SESSION_DEFAULTS.items(), *(conf or {}).items()])
-    return SparkSession.builder.config(conf=settings).appName(app_name).getOrCreate()
+    """Start or join a session; ``TUNING`` fills in what ``conf`` and the cluster leave unset."""
+    options = {**STARTUP_OPTIONS, **(conf or {})}
+    spark = SparkSession.builder.config(map=options).appName(app_name).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

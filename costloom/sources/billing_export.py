@@ -53,9 +53,13 @@ def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = Tr
     )
 
 
-def write_billing_export(billing: DataFrame, path: str) -> None:
-    """Write lines to a new folder in the form that ``read_billing_export`` restores exactly."""
-    billing.select(*_COLUMNS).withColumn("tags", F.to_json("tags")).write.csv(
+def write_billing_export(billing: DataFrame, path: str, lines_per_file: int = 500_000) -> None:
+    """Write lines to a new folder in the form that ``read_billing_export`` restores exactly.
+
+    Files are kept short, since a reader cannot split them.
+    """
+    text = billing.select(*_COLUMNS).withColumn("tags", F.to_json("tags"))
+    text.write.option("maxRecordsPerFile", lines_per_file).csv(
         path,
         header=True,
         escape='"',

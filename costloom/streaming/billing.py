@@ -65,7 +65,8 @@ def track_budgets(
     """Keep ``budget_alerts`` current against the budgets among the ledger's ``entries``.
 
     Every account month that a batch touches is judged afresh from all its days, so a late line
-    can move an alert to an earlier day and a negative one can withdraw it.
+    can move an alert to an earlier day and a negative one can withdraw it. Budgets are those that
+    ``entries`` held when the stream started.
     """
     spend = _spend_table(lines.sparkSession, output)
     status = _status_table(lines.sparkSession, output)

@@ -90,6 +90,9 @@ def test_a_resumed_backfill_keeps_finished_months(spark, tmp_path, monkeypatch):
     with pytest.raises(Stopped):
         public_totals(1, months_per_step=1)
     assert public_totals(2) == [(JANUARY, 1), (FEBRUARY, 2)]
+    assert rows_of(mail_ingest.missing_usage(spark, str(tmp_path)), "period_start", "family") == [
+        (period, family) for period in (JANUARY, FEBRUARY) for family in ("ap1", "gov")
+    ]
     assert public_totals(3, rebuild=True) == [(JANUARY, 3), (FEBRUARY, 3)]
 
 
@@ -106,6 +109,18 @@ def test_account_costs_replace_the_whole_block_and_nothing_else(spark, tmp_path)
     ]
 
 
+def test_later_workbook_entries_reach_only_periods_that_no_job_wrote(spark, tmp_path):
+    ledger = monthly_close.ledger_in(spark, str(tmp_path))
+    workbook = [entry(JANUARY, 1), entry(FEBRUARY, 2)]
+    ledger.import_history(builders.table(spark, "ledger_entry", workbook))
+    assert ledger.computed_periods(["account_cost"]) == set()
+    ledger.write(builders.table(spark, "ledger_entry", [entry(FEBRUARY, 3)]).drop("entry_id"))
+    workbook += [entry(JANUARY, 4, "budget"), entry(FEBRUARY, 5, "budget")]
+    ledger.import_history(builders.table(spark, "ledger_entry", workbook))
+    assert rows_of(ledger.read(), "amount") == [(1,), (3,), (4,)]
+    assert ledger.computed_periods(["account_cost"]) == {FEBRUARY}
+
+
 def test_landing_twice_leaves_one_copy(spark, tmp_path):
     once = rows_of(mail_ingest.land_attachments(spark, close_inputs(spark), str(tmp_path)))
     twice = rows_of(mail_ingest.land_attachments(spark, close_inputs(spark), str(tmp_path)))
