@@ -57,8 +57,8 @@ def tenant_devices(tables: Tables, as_of: date) -> DataFrame:
 def licensed_endpoint_users(tables: Tables, as_of: date) -> DataFrame:
     """The users behind the endpoint user counts, with the number of devices of each."""
     holders = endpoints.endpoint_holders(tables.tenant_license, as_of)
-    users = endpoints.endpoint_users(tables.tenant_user, tables.device)
-    return lookup_join(users, holders, TENANT, "semi", spread_by=["user_id"])
+    licensed = lookup_join(tables.tenant_user, holders, TENANT, "semi")
+    return endpoints.endpoint_users(licensed, tables.device)
 
 
 def endpoint_usage_rows(tables: Tables, as_of: date) -> DataFrame:

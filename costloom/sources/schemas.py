@@ -14,7 +14,9 @@ _MAIL_PAYLOAD = """struct<
 >"""
 
 SCHEMAS: dict[str, Schema] = {
+    # A customer.
     "tenant": {"id": "bigint", "shard": "string", "tenant_name": "string"},
+    # A customer's license for up to three products; expiries are epoch seconds. Rows may repeat.
     "tenant_license": {
         "customerid": "bigint",
         "shard": "string",
@@ -26,12 +28,14 @@ SCHEMAS: dict[str, Schema] = {
         "timelimit": "bigint",
         "total_device_users": "bigint",
     },
+    # A customer's user. Here and below, flags are 0 or 1, and any other value fails both tests.
     "tenant_user": {
         "id": "bigint",
         "shard": "string",
         "customerid": "bigint",
         "user_disabled": "int",
     },
+    # A cloud-app seat; state 1 means that it is in use for the product.
     "seat_consumption": {
         "id": "bigint",
         "shard": "string",
@@ -39,6 +43,8 @@ SCHEMAS: dict[str, Schema] = {
         "m365_license_state": "int",
         "google_license_state": "int",
     },
+    # A mailbox, drive, computer or phone. Sizes are bytes: fstotalu is reported for cloud apps and
+    # total_data_usage for endpoints.
     "device": {
         "id": "bigint",
         "shard": "string",
@@ -50,6 +56,7 @@ SCHEMAS: dict[str, Schema] = {
         "fstotalu": "bigint",
         "total_data_usage": "bigint",
     },
+    # Sites, teams, folders, shared drives, groups and their statistics, told apart by kind.
     "app_resource": {
         "id": "bigint",
         "shard": "string",
@@ -60,6 +67,7 @@ SCHEMAS: dict[str, Schema] = {
         "enabled": "int",
         "fstotalu": "bigint",
     },
+    # A cloud charge for one day, in dollars. It may be posted weeks after its usage date.
     "billing_line": {
         "linked_account": "string",
         "usage_date": "date",
@@ -75,12 +83,14 @@ SCHEMAS: dict[str, Schema] = {
         "net_amortized_cost": "decimal(28,10)",
         "posted_at": "timestamp",
     },
+    # A saved answer of the billing service, as JSON text.
     "cost_response": {
         "response_id": "bigint",
         "linked_account": "string",
         "fetched_at": "timestamp",
         "body": "string",
     },
+    # A row of a weekly usage file, with measures as the file has them; row_id rises within a file.
     "usage_snapshot": {
         "row_id": "bigint",
         "file_name": "string",
@@ -93,12 +103,15 @@ SCHEMAS: dict[str, Schema] = {
         "used_storage_gb": "string",
         "s3_usage_gb": "string",
     },
+    # A message of the report mailbox. Rows with the same id are copies.
     "mail_message": {
         "message_id": "string",
         "internal_date_ms": "bigint",
         "payload": _MAIL_PAYLOAD,
     },
+    # An attachment stored apart from its message, as URL-safe base64.
     "mail_attachment": {"message_id": "string", "attachment_id": "string", "data": "string"},
+    # A figure in the report workbook; a later entry of the same figure has a higher id.
     "ledger_entry": {
         "entry_id": "bigint",
         "report": "string",

@@ -1,5 +1,6 @@
 """A folder of usage CSV files, as a table of ``file_name`` and ``content``."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import unquote
@@ -32,7 +33,8 @@ def write_usage_folder(files: DataFrame, folder: str) -> int:
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    uri = target.uri()
+    # Arrow knows Hadoop's s3a scheme as s3.
+    uri = re.sub("^s3a:", "s3:", target.uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)

@@ -4,7 +4,8 @@ After a stop, Spark delivers the unfinished batch again. All streams here write
 that give the same table when repeated, so no input is lost or counted twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,22 @@ def read_stream(
     return reader.options(maxFilesPerTrigger=files_per_batch, **STRICT_READ).parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Split the state of the streams started in this block into ``count`` partitions.
+
+    A stream keeps for life the number of shuffle partitions that it first ran with, and each one
+    writes files in every batch, so the setting that suits batch jobs is often too high.
+    """
+    option = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(option)
+    spark.conf.set(option, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, usual)
+
+
 def start(
     stream: DataFrame,
     on_batch: Callable[[DataFrame], None],

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from costloom.queries.index import all_queries
+from tests.rough_tables import write_rough_tables
 from tests.support import assert_same_table, data_folder, run_sql
 
 QUERIES = all_queries()
@@ -14,21 +15,45 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# These show parts or other views of results that the remaining queries compute whole.
+VIEWS = {name for name, query in QUERIES.items() if query.__module__.endswith(".figures")} | {
+    "endpoint_report",
+    "gov_chart_report",
+    "gov_monthly_report",
+    "public_monthly_report",
+    "usage_gov",
+    "usage_public",
+    "workload_figures_run",
+    "workload_report",
+    "workload_snapshot_publish",
+}
+
+
+@pytest.fixture(scope="module")
+def rough_folder(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("rough"))
+    write_rough_tables(data_folder("sf0.001"), folder)
+    return folder
 
-def check(spark, name, size):
-    folder = data_folder(size)
+
+def check(spark, name, folder):
     assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_result_matches_sql(spark, configure, name):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
-    check(spark, name, "sf0.01")
+    check(spark, name, data_folder("sf0.01"))
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - VIEWS))
+def test_result_matches_sql_on_damaged_tables(spark, rough_folder, name):
+    check(spark, name, rough_folder)
 
 
 @pytest.mark.parametrize("name", ["shard_total", "referential_audit", "tenant_devices"])
 def test_result_is_the_same_without_broadcasts(spark, no_broadcast, name):
-    check(spark, name, "sf0.001")
+    check(spark, name, data_folder("sf0.001"))
 
 
 def test_only_iterative_and_estimating_queries_lack_sql():
