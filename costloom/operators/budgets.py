@@ -17,18 +17,22 @@ def daily_spend(billing: DataFrame) -> DataFrame:
     return charges.groupBy(usage_month(), "linked_account", "usage_date").agg(cost_total())
 
 
-def budget_status(spend: DataFrame, entries: DataFrame) -> DataFrame:
+def account_budgets(entries: DataFrame) -> DataFrame:
+    """The ledger's current budgets, each with the ``usage_month`` from which it holds."""
+    return (
+        current_entries(entries.where("report = 'account_cost' AND metric = 'budget'"))
+        .where("amount IS NOT NULL")
+        .selectExpr("entity AS linked_account", "period_start AS usage_month", "amount AS budget")
+    )
+
+
+def budget_status(spend: DataFrame, budgets: DataFrame) -> DataFrame:
     """Each account month of ``daily_spend`` with its ``budget``, ``cost`` and ``crossed_on``.
 
     A budget holds from its period until the next one is entered. Budgets and days are sorted into
     one timeline per account, which has a row per day and per budget, in place of a range join.
     ``crossed_on`` is the first day through which the month's cost is above budget.
     """
-    budgets = (
-        current_entries(entries.where("report = 'account_cost' AND metric = 'budget'"))
-        .where("amount IS NOT NULL")
-        .selectExpr("entity AS linked_account", "period_start AS usage_month", "amount AS budget")
-    )
     timeline = Window.partitionBy("linked_account").orderBy(
         "usage_month", F.asc_nulls_first("usage_date")
     )

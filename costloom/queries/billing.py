@@ -175,6 +175,11 @@ def cost_response_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return unnest_cost_responses(_responses(spark, folder), scratch_folder(spark, "responses"))
 
 
+def unreadable_cost_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved billing responses that must be fetched again, with the reason."""
+    return cost_responses.unreadable_responses(_responses(spark, folder))
+
+
 def cost_response_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved billing response's total and service buckets."""
     return cost_responses.response_buckets(_responses(spark, folder))

@@ -211,6 +211,12 @@ FROM items
 
 COST_RESPONSE_FLATTEN = RESPONSE_GROUPS
 
+UNREADABLE_COST_RESPONSES = f"""
+SELECT response_id, linked_account, fetched_at,
+       if(body IS NULL, 'no body', 'not one complete JSON object') AS reason
+FROM ({_RESPONSES}) WHERE document IS NULL
+"""
+
 _RESPONSE_BUCKETS = ", ".join(
     added("cost", f"group_key = '{service}'") + f" AS {name}" for name, service in _SERVICES.items()
 )

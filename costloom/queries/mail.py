@@ -8,6 +8,7 @@ from costloom.catalog import USAGE_TOTALS
 from costloom.functions.dates import month_range, month_start
 from costloom.operators import attachments, mail
 from costloom.operators.attachments import PART
+from costloom.operators.usage_csv import file_problems
 from costloom.plans.loads import scan_usage_folder
 from costloom.plans.mail_ingest import ingest_usage_mail, land_attachments, parse_mailed_files
 from costloom.queries import SAMPLE_AS_OF
@@ -55,6 +56,16 @@ def attachment_rows(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return parse_mailed_files(tables, scratch_folder(spark, "mailed-files"), settings)
 
 
+def unusable_usage_files(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The report attachments that give no customer row: rejected, or with only a header."""
+    tables = Tables.in_folder(spark, folder)
+    reports = mail.report_messages(tables.mail_message, settings)
+    files = attachments.decodable_attachments(reports, tables.mail_attachment, "file_name")
+    return file_problems(files, [*PART, "file_name"])
+
+
 def usage_csv_scan(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the mailed usage files into a folder and read their rows from there."""
     tables, output = Tables.in_folder(spark, folder), scratch_folder(spark, "usage-files")

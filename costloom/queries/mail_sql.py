@@ -133,6 +133,13 @@ SELECT file_name, message_id, part_pos, {_FINGERPRINT}, replaced FROM ({LANDED})
 
 ATTACHMENT_ROWS = f"SELECT * FROM ({RECORDS}) WHERE record_no > 0"
 
+FILES_WITHOUT_RECORDS = f"""
+SELECT message_id, part_pos, file_name,
+       if(count(record_no) = 0, 'rejected', 'header_only') AS status
+FROM ({_FILES}) LEFT JOIN ({RECORDS}) USING (message_id, part_pos)
+GROUP BY 1, 2, 3 HAVING count(record_no) <= 1
+"""
+
 USAGE_CSV_SCAN = f"""
 SELECT file_name, received_on AS creation_date, {", ".join(_HEADERS)}
 FROM ({LANDED}) JOIN ({ATTACHMENT_ROWS}) USING (message_id, part_pos)

@@ -5,10 +5,12 @@ is one sum per day and account, or account and service, and never holds the line
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costloom.operators.budgets import ACCOUNT_MONTH, budget_status, daily_spend
+from costloom.operators.budgets import ACCOUNT_MONTH, account_budgets, budget_status, daily_spend
 from costloom.operators.cost_analysis import daily_cost
+from costloom.session import materialize
 from costloom.sources.stored import KeyedTable
 from costloom.streaming.runner import start
 
@@ -70,9 +72,12 @@ def track_budgets(
     """
     spend = _spend_table(lines.sparkSession, output)
     status = _status_table(lines.sparkSession, output)
+    budgets = materialize(account_budgets(entries), "budgets")
 
     def judge(changed_days: DataFrame) -> None:
         touched = spend.upsert(changed_days).select(*ACCOUNT_MONTH)
-        status.upsert(budget_status(spend.read().join(touched, ACCOUNT_MONTH, "semi"), entries))
+        earliest = touched.agg(F.min("usage_month")).first()[0]
+        recent = spend.read().where(F.col("usage_month") >= earliest)
+        status.upsert(budget_status(recent.join(touched, ACCOUNT_MONTH, "semi"), budgets))
 
     return start(daily_spend(lines), judge, output, "budgets", interval)

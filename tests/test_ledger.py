@@ -2,7 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 from costloom.operators import ledger
-from costloom.operators.budgets import budget_status, daily_spend
+from costloom.operators.budgets import account_budgets, budget_status, daily_spend
 from tests.builders import FEBRUARY, JANUARY, MARCH, entry, line, table
 from tests.support import rows_of
 
@@ -77,7 +77,8 @@ def test_a_budget_holds_until_the_next_one_takes_effect(spark):
     )
     days = {"2023-12-01": 50, "2024-02-01": 10, "2024-02-09": 1, "2024-03-01": 50}
     spend = daily_spend(table(spark, "billing_line", [line(x, day) for day, x in days.items()]))
-    assert rows_of(budget_status(spend, budgets), "usage_month", "budget", "crossed_on") == [
+    status = budget_status(spend, account_budgets(budgets))
+    assert rows_of(status, "usage_month", "budget", "crossed_on") == [
         (DECEMBER, None, None),
         (FEBRUARY, 10, date(2024, 2, 9)),
         (MARCH, 99, None),

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from costloom.queries.index import all_queries
+from costloom.queries.mail_sql import FILES_WITHOUT_RECORDS
 from tests.rough_tables import write_rough_tables
 from tests.support import assert_same_table, data_folder, run_sql
 
@@ -56,7 +57,13 @@ def test_result_is_the_same_without_broadcasts(spark, no_broadcast, name):
     check(spark, name, data_folder("sf0.001"))
 
 
-def test_only_iterative_and_estimating_queries_lack_sql():
+def test_unusable_files_are_those_without_records(spark):
+    folder = data_folder("sf0.01")
+    listed = QUERIES["unusable_usage_files"](spark, folder).where("reason IS NOT NULL")
+    assert_same_table(listed.drop("reason").toArrow(), run_sql(FILES_WITHOUT_RECORDS, folder))
+
+
+def test_the_queries_without_a_full_statement_are_known():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "account_cost_forecast",
         "approx_device_size_quantiles",
@@ -66,4 +73,5 @@ def test_only_iterative_and_estimating_queries_lack_sql():
         "paid_churn_scores",
         "shared_cost_chargeback",
         "tenant_segments",
+        "unusable_usage_files",
     }
