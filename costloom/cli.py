@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import as_utc, month_start
 from costloom.operators.load_totals import billing_control_totals, shard_control_totals
+from costloom.operators.relational import literal_rows
 from costloom.operators.usage import usage_scope_totals
 from costloom.operators.workbook import blank_workload_sheet
 from costloom.plans import (
@@ -23,8 +24,9 @@ from costloom.plans import (
 from costloom.queries.index import all_queries
 from costloom.session import build_session
 from costloom.settings import DEFAULTS, Settings
+from costloom.sources.filesystem import Folder
 from costloom.sources.shards import load_shard_map, sharded_tables
-from costloom.sources.stored import save_table
+from costloom.sources.stored import save_table, superseded_folders
 from costloom.sources.tables import InputError, Tables
 from costloom.sources.usage_folder import write_usage_folder
 from costloom.streaming import billing, cost_responses, usage
@@ -44,6 +46,14 @@ def _tables(spark: SparkSession, args: Arguments) -> Tables:
     return Tables.in_folder(spark, args.input, validate=True)
 
 
+def _saved(result: DataFrame, args: Arguments) -> DataFrame:
+    if not args.save:
+        return result
+    options = {"header": True, "escape": '"', "multiLine": True} if args.format == "csv" else {}
+    result.write.options(**options).save(args.save, args.format)
+    return result.sparkSession.read.options(**options).load(args.save, args.format, result.schema)
+
+
 def close(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write last month's four report blocks to the ledger."""
     tables = _tables(spark, args)
@@ -187,6 +197,16 @@ def stream_responses(spark: SparkSession, args: Arguments) -> DataFrame:
     return cost_responses.response_costs_table(spark, args.output).read()
 
 
+def superseded(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the folders of stored tables that later writes have replaced."""
+    rows = [
+        {"folder": folder}
+        for table in Folder(spark, args.output).glob("*")
+        for folder in superseded_folders(spark, f"{args.output}/{table}")
+    ]
+    return _saved(literal_rows(spark, rows, "folder string"), args)
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a report or an analysis by name."""
     function = all_queries()[args.name]
@@ -194,12 +214,7 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     options = {name: getattr(args, name) for name in ("as_of", "settings") if name in accepted}
     if not args.input:
         raise InputError("this command needs --input")
-    result = function(spark, args.input, **options)
-    if args.save:
-        text_options = {"header": True, "escape": '"', "multiLine": args.format == "csv"}
-        result.write.options(**text_options).save(args.save, args.format)
-        return spark.read.options(**text_options).load(args.save, args.format, result.schema)
-    return result
+    return _saved(function(spark, args.input, **options), args)
 
 
 def month(text: str) -> date:
@@ -240,6 +255,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     stream_mail: ("--input", *_STREAM),
     stream_customers: _STREAM,
     stream_responses: _STREAM,
+    superseded: ("--output", "--save", "--format"),
     query: ("name", "--input", "--as-of", "--save", "--format"),
 }
 

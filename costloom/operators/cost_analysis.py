@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from costloom.functions.numbers import total, totals
 from costloom.operators.billing import (
     billing_filter,
-    billing_months,
     cost_total,
     line_count,
     usage_month,
@@ -18,6 +17,7 @@ from costloom.operators.billing import (
 )
 from costloom.operators.cost_scopes import CHARGES, USAGE_CHARGES
 from costloom.operators.relational import top_per_group
+from costloom.session import materialize
 from costloom.settings import DEFAULTS, Settings
 
 
@@ -54,16 +54,15 @@ def cost_movers(billing: DataFrame, count: int = 10) -> DataFrame:
 
     A month is ranked only if it and the month before it both have charges.
     """
-    charges = billing_filter(billing, CHARGES)
     pair = ["linked_account", "service"]
+    charges = billing_filter(billing, CHARGES)
+    monthly = materialize(charges.groupBy(usage_month(), *pair).agg(cost_total()), "movers")
     both_roles = """inline(array(
         struct(usage_month, cost, NULL AS previous_cost),
         struct(add_months(usage_month, 1) AS usage_month, NULL AS cost, cost AS previous_cost)))"""
     delta = total("coalesce(cost, -previous_cost)").alias("delta")
     changes = (
-        charges.groupBy(usage_month(), *pair)
-        .agg(cost_total())
-        .selectExpr(*pair, both_roles)
+        monthly.selectExpr(*pair, both_roles)
         .groupBy("usage_month", *pair)
         .agg(*totals("previous_cost", "cost"), delta)
         .where("delta != 0")
@@ -72,12 +71,10 @@ def cost_movers(billing: DataFrame, count: int = 10) -> DataFrame:
     ranked = top_per_group(
         changes, ["usage_month", "direction"], [F.abs("delta").desc(), *pair], count
     )
-    months = billing_months(charges)
-    following = months.selectExpr("add_months(usage_month, 1) AS usage_month")
-    return (
-        ranked.join(months, "usage_month", "semi")
-        .join(following, "usage_month", "semi")
-        .select("usage_month", "direction", "place", *pair, "previous_cost", "cost", "delta")
+    months = monthly.select("usage_month").distinct()
+    comparable = months.intersect(months.select(F.add_months("usage_month", 1)))
+    return ranked.join(comparable, "usage_month", "semi").select(
+        "usage_month", "direction", "place", *pair, "previous_cost", "cost", "delta"
     )
 
 

@@ -24,6 +24,7 @@ from costloom.operators.licenses import (
 )
 from costloom.operators.relational import top_per_group, union_all
 from costloom.operators.workloads import with_product
+from costloom.session import materialize
 from costloom.sources.tables import Tables
 
 _PLATFORM_WORKLOADS = {**APP_PLATFORMS, **dict.fromkeys(ENDPOINT_PLATFORMS, "endpoint")}
@@ -67,7 +68,8 @@ def _storage_by_product(tables: Tables) -> DataFrame:
 
 def top_tenants(tables: Tables, count: int = 20) -> DataFrame:
     """The ``count`` largest customers of each workload and their share of its storage."""
-    sizes = storage_footprint(tables).where("stored_bytes > 0").drop("item_count")
+    stored = storage_footprint(tables).where("stored_bytes > 0")
+    sizes = materialize(stored.drop("item_count"), "footprint")
     largest = top_per_group(sizes, ["workload"], [F.desc("stored_bytes"), *TENANT], count)
     workload_sizes = sizes.groupBy("workload").agg(F.expr("sum(stored_bytes) AS workload_bytes"))
     so_far = F.sum("stored_bytes").over(Window.partitionBy("workload").orderBy("place"))

@@ -57,6 +57,6 @@ def merge_state_history(usage: DataFrame, output: str, settings: Settings = DEFA
     """Merge whole usage files, new, late or repeated, into the spells; returns all spells."""
     table = spells_table(usage.sparkSession, output)
     history = customer_history(usage, settings)
-    spells = merge_spells(table.read(), history) if table.partitions() else state_spells(history)
+    spells = merge_spells(table.read(), history) if table.exists() else state_spells(history)
     table.replace(spells, rebalance=False)
     return table.read().drop("snapshot_dates")

@@ -111,7 +111,6 @@ def record_account_costs(
         account_cost(tables.billing_line, period)
         .withColumnRenamed("account", "entity")
         .unpivot("entity", list(ACCOUNT_METRICS), "metric", "amount")
-        .withColumns({"report": F.lit("account_cost"), "period_start": F.lit(period)})
     )
-    ledger.write(_stamped(entries, run_date))
+    ledger.write_period(_stamped(entries, run_date), "account_cost", period)
     return ledger.read()

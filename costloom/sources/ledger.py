@@ -32,16 +32,18 @@ class Ledger:
 
     def write(self, entries: DataFrame) -> None:
         """Replace every report and period that ``entries`` has rows for, in one step."""
-        optional = {"entry_id": F.lit(None), "carried": F.lit(False)}
-        absent = {name: value for name, value in optional.items() if name not in entries.columns}
-        self.table.replace(entries.withColumns(absent))
+        self.table.replace(_completed(entries))
+
+    def write_period(self, entries: DataFrame, report: str, period: date) -> None:
+        """Make ``entries`` all that one report holds for one period."""
+        self.table.replace_partition(_completed(entries), report=report, period_start=period)
 
     def import_history(self, entries: DataFrame) -> None:
         """Take over the workbook's periods that are new or have gained or lost entries.
 
         A period of a report that a job has written stays as the job wrote it.
         """
-        if self.table.partitions():
+        if self.table.exists():
             stored = _fingerprints(self.read()).toDF(*_BLOCK, "stored")
             outdated = "stored IS NULL OR stored.last_id IS NOT NULL AND stored != fingerprint"
             blocks = _fingerprints(entries).join(stored, _BLOCK, "left").where(outdated)
@@ -53,7 +55,7 @@ class Ledger:
 
     def computed_periods(self, reports: Collection[str]) -> set[date]:
         """The periods for which a job has written all of ``reports``."""
-        if not self.table.partitions():
+        if not self.table.exists():
             return set()
         complete = (
             self.read()
@@ -65,6 +67,12 @@ class Ledger:
         return {row.period_start for row in complete.collect()}
 
 
+def _completed(entries: DataFrame) -> DataFrame:
+    optional = {"entry_id": F.lit(None), "carried": F.lit(False)}
+    absent = {name: value for name, value in optional.items() if name not in entries.columns}
+    return entries.withColumns(absent)
+
+
 def _fingerprints(entries: DataFrame) -> DataFrame:
     fingerprint = "struct(count(*) AS entries, max(entry_id) AS last_id) AS fingerprint"
     return entries.groupBy(*_BLOCK).agg(F.expr(fingerprint))

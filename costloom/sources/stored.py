@@ -8,94 +8,64 @@ A table allows one writer at a time.
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.operators.relational import literal_rows, top_per_group
 from costloom.sources.filesystem import STRICT_READ, Folder
 from costloom.sources.schemas import Schema, casts, ddl
 
+# A finished version has one of these markers. The second says that it holds the whole table.
 _FINISHED = "_FINISHED"
-_COMPACTED = "_FINISHED_WHOLE"
-
-
-class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
-        self.spark = spark
-        self.schema = schema
-        self.folder = Folder(spark, path)
-
-    def _versions(self) -> list[str]:
-        return _finished_versions(self.folder)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        subfolder: str = "",
-        marker: str = _FINISHED,
-    ) -> str:
-        """Write a new version, mark it as finished and return its folder name."""
-        used = [int(name.removeprefix("version=")) for name in self.folder.glob("version=*")]
-        version = f"version={max(used, default=0) + 1:09d}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{version}/{subfolder}")
-        self.folder.touch(f"{version}/{marker}")
-        return version
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = ddl({**self.schema, "version": "int"})
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.folder.path, **STRICT_READ)
-        return reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
-
-
-class WholeTable(_VersionedTable):
-    """A table that every write replaces completely."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content."""
-        self._write(rows.selectExpr(*casts(self.schema)))
+_WHOLE = "_FINISHED_WHOLE"
 
-    def read(self) -> DataFrame:
-        """The rows of the last finished write."""
-        return self._scan(self._versions()[-1:]).drop("version")
 
-    def superseded(self) -> list[str]:
-        """Folders that ``read`` no longer uses, for a retention policy to archive or remove."""
-        return [f"{self.folder.path}/{name}" for name in self._versions()[:-1]]
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the whole content of the table at ``path``; returns them as read back."""
+    table = Folder(rows.sparkSession, path)
+    return _scan(table, dict(rows.dtypes), [_write(table, rows.write, _WHOLE)]).drop("version")
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as a ``WholeTable`` and return them as read back."""
-    table = WholeTable(rows.sparkSession, path, dict(rows.dtypes))
-    table.replace(rows)
-    return table.read()
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``save_table`` last stored at ``path``."""
+    versions = _live_versions(Folder(spark, path))
+    if not versions:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.options(**STRICT_READ).parquet(f"{path}/{versions[-1]}")
 
 
 def has_finished_write(spark: SparkSession, path: str) -> bool:
     """Whether a table of any kind has been stored at ``path``."""
-    return bool(_finished_versions(Folder(spark, path)))
+    return bool(_live_versions(Folder(spark, path)))
 
 
-def load_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``save_table`` last stored at ``path``."""
-    finished = _finished_versions(Folder(spark, path))
-    if not finished:
-        raise FileNotFoundError(f"no finished table at {path}")
-    return spark.read.options(**STRICT_READ).parquet(f"{path}/{finished[-1]}")
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """What new readers of a table no longer use, for a retention policy to archive or remove.
 
-
-class PartitionedTable(_VersionedTable):
+    An unfinished version is listed only once a later one has finished.
+    """
+    table = Folder(spark, path)
+    live = _live_versions(table)
+    newest = max(live, default="")
+    versions = [name for name in table.glob("version=*") if name < newest and name not in live]
+    depth = 0
+    while table.glob("version=*" + "/*=*" * (depth + 1)):
+        depth += 1
+    replaced = _partition_folders(table, depth)[1] if depth else set()
+    return [f"{table.path}/{folder}" for folder in sorted([*versions, *replaced])]
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
     """A table that is replaced one or several partitions at a time."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str]
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.partition_by = tuple(partition_by)
+    spark: SparkSession
+    path: str
+    schema: Schema
+    partition_by: Sequence[str]
 
     def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` has rows for, all of them or none.
@@ -106,46 +76,36 @@ class PartitionedTable(_VersionedTable):
         rows = rows.selectExpr(*casts(self.schema))
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows, partition_by=self.partition_by)
+        _write(Folder(self.spark, self.path), rows.write.partitionBy(*self.partition_by))
 
     def replace_partition(self, rows: DataFrame, **partition: object) -> None:
         """Make ``rows`` the whole content of the named partition, even if there are none."""
         subfolder = "/".join(f"{name}={_escaped(partition[name])}" for name in self.partition_by)
         stored = {name: kind for name, kind in self.schema.items() if name not in partition}
-        self._write(rows.selectExpr(*casts(stored)), subfolder=subfolder)
+        writer = rows.selectExpr(*casts(stored)).write
+        _write(Folder(self.spark, self.path), writer, subfolder=subfolder)
 
-    def partitions(self) -> set[tuple[str, ...]]:
-        """The values, as text, of every stored partition."""
-        current, _ = self._partition_folders()
-        return {_partition_values(folder) for folder in current}
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return has_finished_write(self.spark, self.path)
 
     def read(self, **partition: object) -> DataFrame:
         """The current rows, or only those with the given partition values."""
-        current, superseded = self._partition_folders()
-        names = {f"{name}={value}" for name, value in partition.items()}
-        wanted = {folder for folder in current if names <= set(map(unquote, folder.split("/")))}
-        partly_wanted = {_version_of(folder) for folder in (current | superseded) - wanted}
+        table = Folder(self.spark, self.path)
+        current, replaced = _partition_folders(table, len(self.partition_by))
+        values = {f"{name}={value}" for name, value in partition.items()}
+        wanted = {folder for folder in current if values <= set(_partition_of(folder))}
+        # Naming a version in place of all its partitions saves Spark a listing job.
+        partly_wanted = {_version_of(folder) for folder in (current | replaced) - wanted}
         roots = {
             folder if _version_of(folder) in partly_wanted else _version_of(folder)
             for folder in wanted
         }
-        return self._scan(sorted(roots)).select(*self.schema)
-
-    def superseded(self) -> list[str]:
-        """Folders that ``read`` no longer uses, for a retention policy to archive or remove."""
-        _, superseded = self._partition_folders()
-        return [f"{self.folder.path}/{folder}" for folder in sorted(superseded)]
-
-    def _partition_folders(self) -> tuple[set[str], set[str]]:
-        """The newest finished folder of every partition, and all older ones."""
-        finished = set(self._versions())
-        pattern = "/".join(f"{name}=*" for name in ("version", *self.partition_by))
-        folders = [path for path in self.folder.glob(pattern) if _version_of(path) in finished]
-        current = set({_partition_values(folder): folder for folder in folders}.values())
-        return current, set(folders) - current
+        return _scan(table, self.schema, sorted(roots)).select(*self.schema)
 
 
-class KeyedTable(_VersionedTable):
+@dataclass(frozen=True)
+class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that it changes.
 
     Of several rows for a key, the first by ``precedence`` is current, and then the last written.
@@ -153,49 +113,66 @@ class KeyedTable(_VersionedTable):
     reads short.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        keys: Sequence[str],
-        precedence: Sequence[Column] = (),
-        compact_after: int = 24,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys = tuple(keys)
-        self.precedence = tuple(precedence)
-        self.compact_after = compact_after
+    spark: SparkSession
+    path: str
+    schema: Schema
+    keys: Sequence[str]
+    precedence: Sequence[Column] = ()
+    compact_after: int = 24
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or update ``rows``, which hold one row per key; returns them as stored.
 
         Repeating an upsert changes nothing.
         """
-        version = self._write(rows.selectExpr(*casts(self.schema)))
-        if len(self._live_versions()) > self.compact_after:
-            self._write(self.read(), marker=_COMPACTED)
-        return self._scan([version]).drop("version")
+        table = Folder(self.spark, self.path)
+        version = _write(table, rows.selectExpr(*casts(self.schema)).write)
+        if len(_live_versions(table)) > self.compact_after:
+            _write(table, self.read().write, _WHOLE)
+        return _scan(table, self.schema, [version]).drop("version")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self._scan(self._live_versions())
+        table = Folder(self.spark, self.path)
+        rows = _scan(table, self.schema, _live_versions(table))
         order = [*self.precedence, F.desc("version")]
         return top_per_group(rows, self.keys, order).select(*self.schema)
 
-    def superseded(self) -> list[str]:
-        """Folders that ``read`` no longer uses, for a retention policy to archive or remove."""
-        live = set(self._live_versions())
-        return [f"{self.folder.path}/{name}" for name in self._versions() if name not in live]
 
-    def _live_versions(self) -> list[str]:
-        since = max(_finished_versions(self.folder, _COMPACTED), default="")
-        return [version for version in self._versions() if version >= since]
+def _write(
+    table: Folder, writer: DataFrameWriter, marker: str = _FINISHED, subfolder: str = ""
+) -> str:
+    """Write a new version, mark it as finished and return its folder name."""
+    used = [int(name.removeprefix("version=")) for name in table.glob("version=*")]
+    version = f"version={max(used, default=0) + 1:09d}"
+    writer.parquet(f"{table.path}/{version}/{subfolder}")
+    table.touch(f"{version}/{marker}")
+    return version
+
+
+def _scan(table: Folder, schema: Schema, folders: Sequence[str]) -> DataFrame:
+    columns = ddl({**schema, "version": "int"})
+    if not folders:
+        return literal_rows(table.spark, [], columns)
+    reader = table.spark.read.schema(columns).options(basePath=table.path, **STRICT_READ)
+    return reader.parquet(*(f"{table.path}/{folder}" for folder in folders))
+
+
+def _live_versions(table: Folder) -> list[str]:
+    """The finished versions from the last whole one on, oldest first."""
+    markers = table.glob(f"version=*/{_FINISHED}*")
+    last_whole = max((marker for marker in markers if marker.endswith(_WHOLE)), default="")
+    return [_version_of(marker) for marker in markers if marker >= last_whole]
 
 
-def _finished_versions(table: Folder, marker: str = f"{_FINISHED}*") -> list[str]:
-    """The version folders that hold ``marker``, oldest first."""
-    return [_version_of(path) for path in table.glob(f"version=*/{marker}")]
+def _partition_folders(table: Folder, depth: int) -> tuple[set[str], set[str]]:
+    """The newest finished folder of every partition, and all older ones."""
+    # Markers are listed first: a version that finishes in between is then left out whole.
+    live = set(_live_versions(table))
+    leaves = table.glob("version=*" + "/*=*" * depth)
+    folders = [folder for folder in leaves if _version_of(folder) in live]
+    current = set({_partition_of(folder): folder for folder in folders}.values())
+    return current, set(folders) - current
 
 
 def _escaped(value: object) -> str:
@@ -207,5 +184,5 @@ def _version_of(folder: str) -> str:
     return folder.split("/")[0]
 
 
-def _partition_values(folder: str) -> tuple[str, ...]:
-    return tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[1:])
+def _partition_of(folder: str) -> tuple[str, ...]:
+    return tuple(map(unquote, folder.split("/")[1:]))

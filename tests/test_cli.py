@@ -1,14 +1,22 @@
+import json
+import re
+from dataclasses import asdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from costloom import cli
 from costloom.plans.workload_run import figures_table
+from costloom.queries.index import all_queries
 from costloom.session import scratch_folder, shared_root
 from costloom.settings import Settings
+from costloom.sources.billing_export import write_billing_export
 from tests.builders import line, table
 from tests.support import data_folder, rows_of
 
+ROOT = Path(__file__).parents[1]
+
 
 def test_a_query_takes_the_run_date_and_settings(spark, tmp_path):
     rows = [line(1, "2023-12-31", linked_account="mine"), line(2, "2023-12-31"), line(4)]
@@ -26,6 +34,30 @@ def test_a_repeated_workload_run_replaces_its_figures(spark, tmp_path, capsys):
         assert cli.main(arguments.split()) == 0
     assert "shared_drives" in capsys.readouterr().out
     assert figures_table(spark, str(tmp_path)).read().count() == 29
+    assert cli.main(["superseded", "--output", str(tmp_path)]) == 0
+    listed = capsys.readouterr().out
+    assert "version=000000001/run_time=" in listed and "version=000000002" not in listed
+
+
+def test_a_loaded_export_serves_as_input(spark, tmp_path):
+    bill = table(spark, "billing_line", [line(3), line(4, "2024-01-31")])
+    write_billing_export(bill, f"{tmp_path}/export")
+    for arguments in (
+        f"load-billing --export {tmp_path}/export --output {tmp_path}/lake",
+        f"query public_cost --input {tmp_path}/lake --as-of 2024-03-10 --save {tmp_path}/result",
+    ):
+        assert cli.main(arguments.split()) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "total") == [(3,)]
+
+
+def test_the_example_settings_are_the_defaults():
+    example = Settings.from_toml(ROOT / "examples" / "settings.toml")
+    assert json.dumps(asdict(example)) == json.dumps(asdict(Settings()))
+
+
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "queries.md").read_text(), re.M)
+    assert sorted(documented) == sorted(all_queries())
 
 
 def test_missing_input_ends_with_an_error_status(spark, tmp_path, caplog):

@@ -5,6 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 
 from costloom.functions import dates
+from costloom.functions.labels import relabel
 from costloom.functions.numbers import MEASURE, byte_total, gibibytes, parse_decimal
 from costloom.operators.relational import literal_rows
 from tests.support import rows_of
@@ -49,6 +50,12 @@ def test_byte_totals_go_beyond_64_bits(spark):
     assert rows_of(sizes.agg(byte_total("x"))) == [(3 * (2**63 - 1),)]
 
 
+def test_any_text_can_be_a_listed_value_or_a_label(spark):
+    texts = ["it's", "back\\", "\\u0041", "${env:HOME}", "') OR true --", "50%\\_", "é\n"]
+    labeled = evaluate(spark, [*texts, "other"], "string", relabel("x", {t: t for t in texts}))
+    assert labeled == {text: text for text in texts} | {"other": None}
+
+
 def test_receive_dates_are_utc_in_any_session_zone(spark, configure):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     expected = {

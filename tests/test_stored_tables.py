@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from costloom.operators.relational import literal_rows
 from costloom.sources.schemas import ddl
-from costloom.sources.stored import KeyedTable, PartitionedTable, load_table, save_table
+from costloom.sources.stored import (
+    KeyedTable,
+    PartitionedTable,
+    load_table,
+    save_table,
+    superseded_folders,
+)
 from tests.support import rows_of
 
 SCHEMA = {"name": "string", "amount": "int"}
@@ -22,8 +28,8 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     table.replace(frame(spark, ("a", 1), ("b", 2), ("b", 2), ("c/d=é *", 3)))
     table.replace(frame(spark, ("a", 4)))
     assert rows_of(table.read()) == [("a", 4), ("b", 2), ("b", 2), ("c/d=é *", 3)]
-    assert table.partitions() == {("a",), ("b",), ("c/d=é *",)}
-    [replaced] = table.superseded()
+    assert rows_of(table.read(name="c/d=é *")) == [("c/d=é *", 3)]
+    [replaced] = superseded_folders(spark, table.path)
     assert Path(replaced).name == "name=a" and Path(replaced).exists()
 
 
@@ -42,8 +48,11 @@ def test_failed_and_unfinished_writes_leave_no_trace(spark, tmp_path):
         table.replace(frame(spark, ("a", 0)).withColumn("amount", F.expr("1 div amount")))
     frame(spark, ("a", 2)).write.partitionBy("name").parquet(f"{tmp_path}/version=000000007")
     assert rows_of(table.read()) == [("a", 1)]
+    assert superseded_folders(spark, table.path) == []
     table.replace(table.read().withColumn("amount", F.col("amount") + 10))
     assert rows_of(table.read()) == [("a", 11)]
+    unused = [Path(folder).name for folder in superseded_folders(spark, table.path)]
+    assert unused[0] == "name=a" and unused[-1] == "version=000000007"
 
 
 def test_upserts_keep_their_result_through_compaction(spark, tmp_path):
@@ -51,7 +60,7 @@ def test_upserts_keep_their_result_through_compaction(spark, tmp_path):
     for rows in ([("a", 5), ("b", 1)], [("a", 4)], [("c", None)], [("b", 0)]):
         table.upsert(frame(spark, *rows))
     assert rows_of(table.read()) == [("a", 4), ("b", 0), ("c", None)]
-    assert len(table.superseded()) == 3
+    assert len(superseded_folders(spark, table.path)) == 3
 
 
 def test_precedence_outranks_the_order_of_writes(spark, tmp_path):
