@@ -1,7 +1,8 @@
 """Usage files held as bytes in a ``content`` column, checked and read by header name.
 
-Files are spread over the executors and parsed there, inside the JVM. A file that is not UTF-8,
-has an unclosed quote or lacks a required header is rejected whole.
+One task must find where a file's records end, since quoted fields may hold line breaks. Fields are
+then read in chunks across the cluster, so that a very long file holds up only that first pass.
+A file that is not UTF-8, has an unclosed quote or lacks a required header is rejected whole.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from costloom.functions import csv_text
 from costloom.functions.labels import quoted
 from costloom.operators.usage import total_usage
 
+_RECORDS_PER_CHUNK = 20_000
 _REQUIRED = f"array({', '.join(map(quoted, USAGE_HEADERS.values()))})"
 _REASON = f"""
     CASE WHEN records IS NULL THEN 'invalid UTF-8'
@@ -41,20 +43,29 @@ def _inspected(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _chunks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Accepted files cut into runs of records and spread evenly; a rejected file has one row."""
+    size = _RECORDS_PER_CHUNK
+    runs = f"transform(sequence(1, size(records), {size}), start -> slice(records, start, {size}))"
+    chunks = f"posexplode_outer(if(reason IS NULL, {runs}, NULL)) AS (chunk_no, chunk)"
+    cut = _inspected(files, keys).selectExpr(*keys, "reason", "positions", chunks)
+    return cut.hint("rebalance")
+
+
 def _lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per record, and one without values for each header and each rejected file."""
-    lines = "posexplode_outer(if(reason IS NULL, records, NULL)) AS (record_no, record)"
     picked = (
         f"if(record_no > 0, get(fields, positions[{index}]), NULL) AS {name}"
         for index, name in enumerate(USAGE_HEADERS)
     )
     texts = (f"{csv_text.field_text(name)} AS {name}" for name in USAGE_HEADERS)
+    record_no = F.expr(f"bigint(chunk_no) * {_RECORDS_PER_CHUNK} + place")
     return (
-        _inspected(files, keys)
-        .selectExpr(*keys, "reason", "positions", lines)
-        .withColumn("fields", csv_text.split_fields("record"))
+        _chunks(files, keys)
+        .selectExpr("*", "posexplode_outer(chunk) AS (place, record)")
+        .withColumns({"record_no": record_no, "fields": csv_text.split_fields("record")})
         .selectExpr(*keys, "reason", "record_no", *picked)
-        .selectExpr(*keys, "reason", "bigint(record_no) AS record_no", *texts)
+        .selectExpr(*keys, "reason", "record_no", *texts)
     )
 
 

@@ -81,5 +81,7 @@ def test_long_files_and_long_fields_are_read_to_the_end(spark):
         long_field,
         F.repeat(F.lit("Active,Paid,1,0,0,0\n"), 50_000),
     )
-    totals = file_totals(spark.range(1).select(text.cast("binary").alias("content")), [])
+    long_file = spark.range(1).select(text.cast("binary").alias("content"))
+    assert rows_of(usage_records(long_file, []), "record_no") == [(n + 1,) for n in range(50_001)]
+    totals = file_totals(long_file, [])
     assert rows_of(totals, "reason", "paid_count", "licensed_users") == [(None, 50_001, 50_001)]
