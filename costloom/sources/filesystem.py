@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -48,3 +50,12 @@ class Folder:
         child.create()
         self._fs.deleteOnExit(self._to_path(child.path))
         return child
+
+    @contextmanager
+    def working_subfolder(self, name: str) -> Iterator[Self]:
+        """Create a new subfolder that is removed again when the ``with`` block ends."""
+        child = self.make_temporary(name)
+        try:
+            yield child
+        finally:
+            self._fs.delete(self._to_path(child.path), True)
