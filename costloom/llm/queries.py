@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from costloom.llm.bpe import Vocabulary, encode_texts
 from costloom.llm.jaccard import jaccard_components
+from costloom.llm.licenses import find_licenses
 from costloom.llm.mixing import Source, mix_sources
+from costloom.llm.neighbors import nearest_neighbors
 from costloom.llm.quality import apply_quality_rules
 from costloom.llm.repeats import remove_repeats
+from costloom.llm.toxicity import fit_toxicity, label_sentences, score_toxicity
 from costloom.sources.filesystem import STRICT_READ
 
 
@@ -50,6 +53,37 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 largest inner products of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licenses: the one most fully worded, all of them, and where they stand."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    fullest = "get(filter(findings, x -> x.matched_words = most), 0).license"
+    return (
+        find_licenses(docs)
+        .withColumn("most", F.array_max("findings.matched_words"))
+        .selectExpr(
+            "doc_id",
+            f"{fullest} AS license",
+            "sort_array(array_distinct(findings.license)) AS licenses",
+            "findings",
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of a held-out quarter."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.expr("crc32(cast(doc_id AS string)) % 4 <=> 2")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(label_sentences(docs, labels)), threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group under a Jaccard similarity of 0.85 on four-word shingles."""
     docs = read_table(spark, sf_dir, "documents")

@@ -110,3 +110,10 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
         if total > limit:
             return counts.where(level > found)
     return counts
+
+
+def bounded_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
+    """The ``limit`` rows whose ``key`` hashes lowest: the same rows under any partitioning."""
+    lot = F.xxhash64(*key)
+    share = min(1.0, (2 * limit + 100) / max(rows.count(), 1))
+    return rows.where(lot < (2 * share - 1) * 2.0**63).orderBy(lot, *key).limit(limit)
