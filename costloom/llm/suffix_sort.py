@@ -104,7 +104,8 @@ def _merge_sort(hashed: _HashedSuffixes, places: np.ndarray) -> np.ndarray:
             high[unsettled[before]] = middle[before]
             low[unsettled[~before]] = middle[~before] + 1
         merged = np.full(len(order), -1)
-        merged[low + step] = moving
+        # Colliding hashes can give answers that no order fits; no suffix may get lost over that.
+        merged[np.maximum.accumulate(low) + step] = moving
         merged[merged < 0] = order[~in_right_run]
         order = merged
     return order
