@@ -1,91 +1,104 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between words and a few landmarks.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between words and landmark words.
 
-Two words are alike if they hold the same three letters in the same order, next to each other or
-not; every letter skipped costs a factor of ``DECAY``. The edges of a word count as letters. The
-kernel is normalized, so a word scores 1 against itself.
+Two words are alike if they hold the same letters in the same order, next to each other or not.
+Every letter skipped costs a factor of ``DECAY``, and a subsequence skips ``MAX_SKIPS`` at most.
+Short subsequences survive misspelling, and long ones tell similar words apart. The edges of a word
+count as letters. The kernel is normalized, so a word scores 1 against itself.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from costloom.llm.arrays import places_within, run_starts, scramble
+
+LENGTHS = (3, 4)
+MAX_SKIPS = 2
 DECAY = 0.6
 
-# Edges, digits and a to z have symbols of their own. Other letters share the rest by code point.
-_SYMBOLS = 128
-_OWN_SYMBOLS = 37
-_VALUES_AT_ONCE = 1 << 19
+# Subsequences are hashed to this many bits.
+_CODE_BITS = 22
+_SKIP_BITS = MAX_SKIPS.bit_length()
+_WORDS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
-class KernelMap:
-    """Linear combinations of a word's kernel values against fixed landmark words."""
-
-    # The sorted subsequences that the landmarks hold, and what each adds to every combination.
-    subsequences: np.ndarray
-    loadings: np.ndarray
-
-    @classmethod
-    def to_landmarks(cls, landmarks: pa.Array) -> Self:
-        """The map that gives the plain kernel values, one for each landmark."""
-        found = [(rows, *_subsequences(symbols)) for rows, symbols in _by_length(landmarks, 1)]
-        known = np.unique(np.concatenate([codes.ravel() for _, codes, _ in found]))
-        loadings = np.zeros((len(known), len(landmarks)), np.float32)
-        for rows, codes, weights in found:
-            np.add.at(loadings, (np.searchsorted(known, codes), rows[:, None]), weights[None, :])
-        return cls(known, loadings / np.linalg.norm(loadings, axis=0))
-
-    def combined(self, coefficients: np.ndarray) -> Self:
-        """The map whose output is this one's times a matrix, at the cost of its own width only."""
-        return type(self)(self.subsequences, self.loadings @ coefficients.astype(np.float32))
+class KernelSum:
+    """A weighted sum of kernel values against landmarks, as one weight for each subsequence."""
+
+    codes: np.ndarray
+    weights: np.ndarray
 
     def __call__(self, words: pa.Array) -> np.ndarray:
-        """One row for each word. Words must not be empty, and cost the cube of their length."""
-        slots = np.zeros(_SYMBOLS**3, np.int32)
-        slots[self.subsequences] = np.arange(1, len(self.subsequences) + 1)
-        loadings = np.pad(self.loadings, ((1, 0), (0, 0)))
-        result = np.empty((len(words), loadings.shape[1]), np.float32)
-        for rows, symbols in _by_length(words, loadings.shape[1]):
-            codes, weights = _subsequences(symbols)
-            sums = weights @ loadings.take(slots.take(codes), axis=0)
-            result[rows] = sums / np.sqrt(_own_kernel(symbols))[:, None]
+        table = np.zeros(1 << _CODE_BITS, np.float32)
+        table[self.codes] = self.weights
+        result = np.zeros(len(words))
+        for rows, sizes, codes, values in _feature_vectors(words):
+            result[rows] = np.add.reduceat(table.take(codes) * values, np.cumsum(sizes) - sizes)
         return result
 
 
-def _by_length(words: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded groups of equally long words: their row numbers, and their symbols between edges."""
+class Landmarks:
+    """Some words, indexed by their subsequences."""
+
+    def __init__(self, words: pa.Array) -> None:
+        rows, sizes, codes, values = map(np.concatenate, zip(*_feature_vectors(words)))
+        order = np.argsort(codes)
+        self.count, self.owners = len(words), np.repeat(rows, sizes)[order]
+        self.codes, self.values = codes[order], values[order]
+
+    def kernel(self, words: pa.Array) -> np.ndarray:
+        """The kernel values, with a row for each word and a column for each landmark."""
+        result = np.zeros((len(words), self.count), np.float32)
+        for rows, sizes, codes, values in _feature_vectors(words):
+            firsts = np.searchsorted(self.codes, codes)
+            hits = np.searchsorted(self.codes, codes, side="right") - firsts
+            met = np.repeat(firsts, hits) + places_within(hits)
+            cells = np.arange(len(rows)).repeat(sizes).repeat(hits) * self.count + self.owners[met]
+            sums = np.bincount(cells, values.repeat(hits) * self.values[met], len(rows) * self.count)
+            result[rows] = sums.reshape(len(rows), -1)
+        return result
+
+    def weighted_sum(self, coefficients: np.ndarray) -> KernelSum:
+        """``kernel(words) @ coefficients``, at a cost that does not grow with the landmarks."""
+        firsts = np.flatnonzero(run_starts(self.codes))
+        weights = np.add.reduceat(self.values * coefficients[self.owners], firsts)
+        return KernelSum(self.codes[firsts], weights.astype(np.float32))
+
+
+def _feature_vectors(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sparse unit vectors of words that are not empty, a group of equally long words at a time.
+
+    Yields the words' rows, the size of each vector, and all codes and values end to end.
+    """
     lengths = pc.utf8_length(words).to_numpy()
+    by_skips = (DECAY ** np.arange(MAX_SKIPS + 1)).astype(np.float32)
     for length in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == length)
-        joined = "".join(words.take(rows).to_numpy(zero_copy_only=False))
-        points = np.frombuffer(joined.encode("utf-32-le"), np.int32).reshape(-1, length)
-        is_digit, is_ascii = points <= ord("9"), points <= ord("z")
-        own = np.where(is_digit, points - ord("0") + 1, points - ord("a") + 11) % _OWN_SYMBOLS
-        symbols = np.where(is_ascii, own, _OWN_SYMBOLS + points % (_SYMBOLS - _OWN_SYMBOLS))
-        symbols = np.pad(symbols, ((0, 0), (1, 1)))
-        step = max(16, 6 * _VALUES_AT_ONCE // ((length + 2) ** 3 * width))
-        for begin in range(0, len(rows), step):
-            yield rows[begin : begin + step], symbols[begin : begin + step]
-
-
-def _subsequences(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each word and choice of three places, and the weight of each choice."""
-    first, second, third = np.array(list(combinations(range(symbols.shape[1]), 3))).T
-    codes = (symbols * _SYMBOLS**2).take(first, 1) + (symbols * _SYMBOLS).take(second, 1)
-    return codes + symbols.take(third, 1), (DECAY ** (third - first - 2)).astype(np.float32)
-
-
-def _own_kernel(symbols: np.ndarray) -> np.ndarray:
-    """Each word's kernel with itself, by the recursion over subsequence lengths."""
-    places = np.arange(symbols.shape[1])
-    skips = np.tril(DECAY ** (places[:, None] - places - 1.0), -1).astype(np.float32)
-    equal = (symbols[:, :, None] == symbols[:, None, :]).astype(np.float32)
-    ending_here = equal
-    for _ in range(2):
-        ending_here = equal * (skips @ ending_here @ skips.T)
-    return ending_here.sum(axis=(1, 2))
+        group = np.flatnonzero(lengths == length)
+        for rows in np.split(group, range(_WORDS_AT_ONCE, len(group), _WORDS_AT_ONCE)):
+            joined = " " + "  ".join(words.take(rows).to_numpy(zero_copy_only=False)) + " "
+            letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32).reshape(len(rows), -1)
+            found = np.sort(_subsequences(letters))
+            codes = (found >> _SKIP_BITS).ravel()
+            is_new = run_starts(codes).reshape(found.shape)
+            is_new[:, 0] = True
+            firsts, sizes = np.flatnonzero(is_new), is_new.sum(axis=1)
+            values = np.add.reduceat(by_skips.take(found.ravel() % (1 << _SKIP_BITS)), firsts)
+            norms = np.sqrt(np.add.reduceat(values**2, np.cumsum(sizes) - sizes))
+            yield rows, sizes, codes[firsts], values / norms.repeat(sizes)
+
+
+def _subsequences(letters: np.ndarray) -> np.ndarray:
+    """For each word, every subsequence's code with the number of its skips in the low bits."""
+    by_turn = [scramble(letters.T, turn).astype(np.uint32, order="C") for turn in range(max(LENGTHS))]
+    found = []
+    for length in LENGTHS:
+        for steps in combinations(range(1, min(length + MAX_SKIPS, letters.shape[1])), length - 1):
+            starts = letters.shape[1] - steps[-1]
+            mixed = sum(by_turn[turn][at : at + starts] for turn, at in enumerate((0, *steps)))
+            found.append(mixed >> (32 - _CODE_BITS) << _SKIP_BITS | (steps[-1] + 1 - length))
+    return np.ascontiguousarray(np.concatenate(found).T)

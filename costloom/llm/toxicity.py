@@ -27,14 +27,14 @@ from costloom.llm.steps import (
     workspace,
     wrap,
 )
-from costloom.llm.string_kernel import KernelMap
+from costloom.llm.string_kernel import KernelSum, Landmarks
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 # A longer word is read in overlapping pieces of this many letters.
 _LONGEST_WORD = 20
-_MARKER_LETTERS = 5
+_STEM_LETTERS = (4, 5, 7)
 # A marker is this many times more common in toxic texts than in clean ones.
-_MARKER_RATIO = 20
+_MARKER_RATIO = 8
 _PASSES = 6
 _SVM_COST = 4.0
 
@@ -43,7 +43,7 @@ _SVM_COST = 4.0
 class ToxicityModel:
     """A word's SVM decision is ``kernel(word) + bias``; a sigmoid makes that a probability."""
 
-    kernel: KernelMap | None = None
+    kernel: KernelSum | None = None
     bias: float = -1.0
     slope: float = 4.0
     shift: float = 0.0
@@ -53,7 +53,7 @@ class ToxicityModel:
         decisions = np.full(len(texts), -1.0)
         if self.kernel:
             words = _plain_words(texts)
-            scores = self.kernel(words.distinct)[:, 0][words.ids] + self.bias
+            scores = self.kernel(words.distinct)[words.ids] + self.bias
             firsts = np.flatnonzero(run_starts(words.rows))
             decisions[words.rows[firsts]] = np.maximum.reduceat(scores, firsts)
         return pa.array(_sigmoid(self.slope * decisions + self.shift))
@@ -76,7 +76,7 @@ def label_sentences(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    documents_per_class: int = 1200,
+    documents_per_class: int = 2000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -104,7 +104,7 @@ def label_sentences(
 
 
 def fit_toxicity(
-    sentences: DataFrame, *, sentences_per_class: int = 40_000, landmarks: int = 320
+    sentences: DataFrame, *, sentences_per_class: int = 100_000, landmarks: int = 800
 ) -> ToxicityModel:
     """Fit on at most ``sentences_per_class`` distinct ``(text, toxic)`` rows of each class.
 
@@ -121,7 +121,8 @@ def fit_toxicity(
         witnesses = _marked_words(sample, store).groupBy("unit").agg(
             F.max(F.struct("evidence", "word"))["word"].alias("witness")
         )
-        rows = sample.join(witnesses, "unit", "left").drop("text").toArrow()
+        known = sample.drop("text").join(witnesses, "unit", "left")
+        rows = known.where("witness IS NOT NULL OR NOT toxic").toArrow()
     return _fit(rows.sort_by("unit").combine_chunks(), landmarks)
 
 
@@ -142,14 +143,17 @@ def _word_lists(text_col: str) -> Column:
 def _marked_words(sentences: DataFrame, store: Store) -> DataFrame:
     """The words of toxic units that hold a marker, with its ``evidence``.
 
-    A marker is a run of letters that toxic units hold far more often than clean ones. Its evidence
-    is how unlikely that is by chance. Weak markers count only in units that have no better one.
+    A marker is a word, or the start of one, that toxic units hold far more often than clean ones.
+    Its evidence is how unlikely that is by chance. It must exceed what the luckiest of all
+    candidates would reach or, where labels are too few for that, come close to the strongest. Beside
+    a much stronger one it is ignored, since near copies of a toxic text share harmless words too.
     """
-    runs = f"""explode(transform(sequence(1, greatest(1, length(word) + 3 - {_MARKER_LETTERS})),
-        at -> substr(concat(' ', word, ' '), at, {_MARKER_LETTERS})))"""
-    words = sentences.withColumn("word", F.explode("words")).withColumn("marker", F.expr(runs))
-    units = dict(sentences.groupBy("toxic").agg(F.count_distinct("unit")).collect())
-    n_toxic, n_clean = units.get(True, 0) + 1, units.get(False, 0) + 1
+    stems = (F.substring("word", 1, letters) for letters in _STEM_LETTERS)
+    words = sentences.withColumn("word", F.explode("words")).withColumn(
+        "marker", F.explode(F.array(*stems, F.concat("word", F.lit(" "))))
+    )
+    sizes = dict(sentences.groupBy("toxic").agg(F.sum(F.size("words"))).collect())
+    n_toxic, n_clean = sizes.get(True, 0) + 1, sizes.get(False, 0) + 1
     surprise = log((n_toxic + n_clean) / n_toxic)
     markers = store(
         words.select("marker", "unit", "toxic")
@@ -159,63 +163,59 @@ def _marked_words(sentences: DataFrame, store: Store) -> DataFrame:
         .where(f"hits * {n_clean} >= misses * {_MARKER_RATIO * n_toxic}")
         .selectExpr("marker", f"hits * hits / (hits + 4 * misses) * {surprise}D AS evidence")
     )
-    marked = store(words.where("toxic").drop("words").join(markers, "marker"))
+    bar = markers.selectExpr("least(ln(count(*)), 0.7D * max(evidence))").first()[0]
+    strong = markers.where(F.col("evidence") >= bar)
+    marked = store(words.where("toxic").drop("words").join(strong, "marker"))
     best = marked.groupBy("unit").agg(F.max("evidence").alias("best"))
-    beyond_chance = log(markers.count() + 1) + 3
-    return marked.join(best, "unit").where(f"evidence >= least(best, {beyond_chance}D)")
+    return marked.join(best, "unit").where("3 * evidence >= best")
 
 
 def _fit(sentences: pa.Table, n_landmarks: int) -> ToxicityModel:
     is_toxic = sentences["toxic"].to_numpy()
-    if is_toxic.all() or sentences["witness"].null_count == len(sentences):
+    if is_toxic.all() or not is_toxic.any():
         return ToxicityModel()
     coded = pc.list_flatten(sentences["words"]).combine_chunks().dictionary_encode()
+    words, ids = coded.dictionary, coded.indices.to_numpy()
     owners = pc.list_parent_indices(sentences["words"]).to_numpy()
-    words = Words(coded.dictionary, coded.indices.to_numpy(), owners)
-
-    def tally(ids: np.ndarray) -> np.ndarray:
-        return np.bincount(ids, minlength=len(words.distinct))
+    firsts = np.flatnonzero(run_starts(owners))
 
-    toxic = tally(pc.index_in(sentences["witness"].drop_null(), words.distinct).to_numpy())
-    in_clean = tally(words.ids[~is_toxic[words.rows]])
-    landmarks = words.distinct.take(_choose_landmarks(words.distinct, toxic, in_clean, n_landmarks))
-    features = _nystroem(landmarks)
+    def tally(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(chosen, minlength=len(words))
 
-    # Clean words enter as they come to head a clean sentence; the others constrain nothing.
-    is_hard = np.isin(np.arange(len(toxic)), pc.index_in(landmarks, words.distinct))
+    toxic = tally(pc.index_in(sentences["witness"].drop_null(), words).to_numpy())
+    clean = tally(ids[~is_toxic[owners]])
+    # A clean word takes part once it has come near the margin; the others constrain nothing.
+    danger = clean / clean.max() * 1e-3 * (clean >= np.sort(clean)[-min(50, len(clean))])
     for _ in range(_PASSES):
-        used = np.flatnonzero(is_hard | (toxic > 0))
-        solution = _fit_svm(features(words.distinct.take(used)), toxic[used], in_clean[used])
-        kernel, bias = features.combined(solution[:-1, None]), float(solution[-1])
-        scores = kernel(words.distinct)[:, 0] + bias
-        heads = words.ids[np.lexsort((-scores[words.ids], words.rows))[run_starts(words.rows)]]
+        landmarks = np.union1d(*(_largest(v, n_landmarks // 2) for v in (toxic, danger)))
+        used = np.flatnonzero(toxic + danger)
+        kernel, bias = _fit_svm(words.take(landmarks), words.take(used), toxic[used], clean[used])
+
+        scores = kernel(words) + bias
+        by_score = np.argsort(scores)
+        heads = by_score[np.maximum.reduceat(np.argsort(by_score)[ids], firsts)]
         toxic = tally(heads[is_toxic])
-        is_hard[heads[~is_toxic & (scores[heads] > -1)]] = True
+        worst = _largest((scores + 1) * (tally(heads[~is_toxic]) > 0), 2 * n_landmarks)
+        danger[worst] += (scores[worst] + 1) / (scores[worst].max(initial=0) + 1)
     return ToxicityModel(kernel, bias, *_fit_sigmoid(scores[heads], is_toxic))
 
 
-def _choose_landmarks(
-    words: pa.Array, toxic: np.ndarray, in_clean: np.ndarray, count: int
-) -> np.ndarray:
-    """The commonest toxic words, and as the other half the clean words most like them."""
-    common = np.argsort(-toxic, kind="stable")[: min(count // 2, np.count_nonzero(toxic))]
-    likeness = KernelMap.to_landmarks(words.take(common)).combined(np.sqrt(toxic[common, None]))
-    clean = np.flatnonzero((in_clean > 0) & (toxic == 0))
-    closest = np.argsort(-likeness(words.take(clean))[:, 0], kind="stable")
-    return np.concatenate([common, clean[closest[: count - len(common)]]])
+def _largest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of at most ``count`` values, the largest that are above 0."""
+    return np.argsort(-values, kind="stable")[: min(count, np.count_nonzero(values > 0))]
 
 
-def _nystroem(landmarks: pa.Array) -> KernelMap:
-    """Features whose inner products are the kernel, projected onto the span of the landmarks."""
-    kernel = KernelMap.to_landmarks(landmarks)
-    values, vectors = np.linalg.eigh(kernel(landmarks).astype(np.float64))
-    is_stable = values > 1e-3
-    return kernel.combined(vectors[:, is_stable] / np.sqrt(values[is_stable]))
+def _fit_svm(
+    landmark_words: pa.Array, words: pa.Array, toxic: np.ndarray, clean: np.ndarray
+) -> tuple[KernelSum, float]:
+    """Minimize the squared hinge loss, given each word's number of sentences of each class.
 
-
-def _fit_svm(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Weights and bias under the squared hinge loss, given each word's sentences of each class."""
-    design = np.column_stack([features, np.ones(len(features))])
+    The Nyström features are a word's coordinates in the span of the landmarks.
+    """
+    landmarks = Landmarks(landmark_words)
+    values, vectors = np.linalg.eigh(landmarks.kernel(landmark_words))
+    whitening = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
+    design = np.column_stack([landmarks.kernel(words) @ whitening, np.ones(len(words))])
 
     def objective(solution: np.ndarray) -> tuple[float, np.ndarray]:
         decisions, weights = design @ solution, np.append(solution[:-1], 0)
@@ -223,7 +223,8 @@ def _fit_svm(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.n
         loss = weights @ weights + _SVM_COST * (toxic @ short**2 + clean @ over**2)
         return loss / 2, weights + _SVM_COST * design.T @ (clean * over - toxic * short)
 
-    return minimize(objective, np.zeros(design.shape[1]), steps=300)
+    solution = minimize(objective, np.zeros(design.shape[1]), steps=200)
+    return landmarks.weighted_sum(whitening @ solution[:-1]), float(solution[-1])
 
 
 def _fit_sigmoid(decisions: np.ndarray, is_toxic: np.ndarray) -> list[float]:

@@ -69,8 +69,8 @@ def test_rows_and_columns_pass_through(spark):
     assert apply_quality_rules(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size", ["sf0.01"])
-def test_the_sample_corpus(spark, size):
+def test_the_sample_corpus(spark):
+    size = "sf0.01"
     found = {row["doc_id"]: row for row in records(quality_verdicts(spark, data_folder(size)))}
     for doc in sample_rows(size, "documents"):
         assert plain_figures(doc["text"]).items() <= found[doc["doc_id"]].items()
