@@ -9,7 +9,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from costloom.llm.arrays import Words, as_bytes, lists_of, offsets_of, packed, slices, struct_of
 from costloom.llm.steps import (
+    BATCH_BYTES,
     let,
     limit_batches,
     most_frequent,
@@ -36,8 +37,10 @@ from costloom.llm.steps import (
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LONGEST_SHARED_WORD = 48
-_RANKS_PER_BUCKET = 8
-_SLICE_BYTES = 4 << 20
+_SHORT_WORD = 64
+_BUCKETS = 20_011
+
+_Rank = Callable[[Column, Column], Column]
 
 
 class Vocabulary:
@@ -58,26 +61,25 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The ids of a binary word that is not empty.
 
-        Each step of the fold merges all pairs of the lowest rank, so even a very long word takes
-        no more steps than there are different merges in it.
+        The fold carries the word's ``ids`` and the ``ranks`` of their neighboring pairs, and each
+        step merges at the lowest rank.
         """
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+        ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
+        buckets, stride = self._merge_buckets()
 
-        def fold(buckets: Column) -> Column:
-            def rank(piece: Column) -> Column:
-                bucket = F.get(buckets, (F.crc32(piece) % F.size(buckets)).cast("int"))
-                return F.try_element_at(bucket, F.hex(piece))
+        def fold(rank_map: Column) -> Column:
+            def rank(left: Column, right: Column) -> Column:
+                pair = left.cast("long") * stride + right
+                return F.try_element_at(F.get(rank_map, (pair % len(buckets)).cast("int")), pair)
 
             def step(state: Column, _: Column) -> Column:
-                parts = state["parts"]
-                pairs = F.transform(parts, lambda part, at: F.concat(part, F.get(parts, at + 1)))
-                merged = let(F.transform(pairs, rank), lambda ranks: _merge_lowest(parts, ranks))
-                return F.when(state["done"], state).otherwise(merged)
+                return let(F.array_min(state["ranks"]), lambda lowest: _merge(state, lowest, rank))
 
-            places = F.sequence(F.lit(1), F.length(word))
-            start = _state(F.transform(places, lambda at: F.substring(word, at, 1)), done=False)
-            return F.aggregate(places, start, step, lambda end: F.transform(end["parts"], rank))
+            return let(ids, lambda start: F.aggregate(start, _ranked(start, rank), step)["ids"])
 
-        return let(self._rank_map(), fold)
+        return let(_literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>"), fold)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for; null for null. An unknown id is an error."""
@@ -90,12 +92,18 @@ class Vocabulary:
         found = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
         return F.array_join(found, "").cast("binary")
 
-    def _rank_map(self) -> Column:
-        """The ranks by hex piece. Spark searches a map key by key, so it is cut into buckets."""
-        buckets = [{} for _ in range(len(self.ranks) // _RANKS_PER_BUCKET)]
+    def _merge_buckets(self) -> tuple[list[dict[int, int]], int]:
+        """The rank of each pair of ids that makes a piece, under ``left * stride + right``.
+
+        Spark searches a map key by key, so this one is cut into small buckets.
+        """
+        buckets, stride = [{} for _ in range(_BUCKETS)], max(self.ranks.values()) + 1
         for piece, rank in self.ranks.items():
-            buckets[zlib.crc32(piece) % len(buckets)][piece.hex().upper()] = rank
-        return _literal(buckets, "array<map<string, int>>")
+            for cut in range(1, len(piece)):
+                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
+                    pair = self.ranks[piece[:cut]] * stride + self.ranks[piece[cut:]]
+                    buckets[pair % _BUCKETS][pair] = rank
+        return buckets, stride
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -103,28 +111,42 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _state(parts: Column, done: bool) -> Column:
-    return F.struct(parts.alias("parts"), F.lit(done).alias("done"))
-
+def _ranked(ids: Column, rank: _Rank) -> Column:
+    """The state of the fold. A pair that makes no piece has a null rank, as has the last id."""
+    ranks = F.transform(ids, lambda left, at: rank(left, F.get(ids, at + 1)))
+    return F.struct(ids.alias("ids"), ranks.alias("ranks"))
 
-def _merge_lowest(parts: Column, ranks: Column) -> Column:
-    """Merge the neighbors whose pair has the lowest of ``ranks``, from left to right."""
 
-    def merge(lowest: Column) -> Column:
-        marks = F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-"))
-        # Of two pairs that overlap, the left one takes the part that they share.
-        opens = F.split(F.replace(F.array_join(marks, ""), F.lit("xx"), F.lit("x-")), "")
-        merged = _state(let(opens, join_marked), done=False)
-        return F.when(lowest.isNull(), _state(parts, done=True)).otherwise(merged)
+def _merge(state: Column, lowest: Column, rank: _Rank) -> Column:
+    """Merge the first pair of the lowest rank, or in a long word all of them, left to right.
 
-    def join_marked(opens: Column) -> Column:
-        def joined(part: Column, at: Column) -> Column:
-            pair = F.when(F.get(opens, at) == "x", F.concat(part, F.get(parts, at + 1)))
-            return pair.when(F.get(opens, at - 1) == "x", None).otherwise(part)
-
-        return F.filter(F.transform(parts, joined), lambda part: part.isNotNull())
+    Both lead to the same ids. The second keeps a word of megabytes to a few steps.
+    """
+    ids, ranks = state["ids"], state["ranks"]
+
+    def merge_one(at: Column) -> Column:
+        rest = F.size(ids)
+        merged = F.concat(F.slice(ids, 1, at - 1), F.array(lowest), F.slice(ids, at + 2, rest))
+        before, after = rank(F.get(ids, at - 2), lowest), rank(lowest, F.get(ids, at + 1))
+        around = F.when(at > 1, F.array(before, after)).otherwise(F.array(after))
+        unchanged = F.slice(ranks, 1, F.greatest(at - 2, F.lit(0)))
+        updated = F.concat(unchanged, around, F.slice(ranks, at + 2, rest))
+        return F.struct(merged.alias("ids"), updated.alias("ranks"))
+
+    def merge_marked(marks: Column) -> Column:
+        return F.array_compact(
+            F.zip_with(ids, marks, lambda own, mark: F.when(mark == "-", own).when(mark == "[", lowest))
+        )
 
-    return let(F.array_min(ranks), merge)
+    # Of two pairs that overlap, the left one takes the id that they share.
+    pairs = F.array_join(F.transform(ranks, lambda r: F.when(r == lowest, "x").otherwise("-")), "")
+    merged = let(F.split(F.regexp_replace(pairs, "x.", "[]"), ""), merge_marked)
+    first = F.array_position(ranks, lowest).cast("int")
+    return (
+        F.when(lowest.isNull(), state)
+        .when(F.size(ids) <= _SHORT_WORD, let(first, merge_one))
+        .otherwise(let(merged, lambda shorter: _ranked(shorter, rank)))
+    )
 
 
 def encode_texts(
@@ -154,7 +176,7 @@ def encode_texts(
         lambda part: _look_up(part, *shared.value),
         "text",
         "array<struct<ids: array<int>, next_word: binary>>",
-        _SLICE_BYTES,
+        BATCH_BYTES,
     )
 
     def completed(run: Column) -> Column:
@@ -168,29 +190,38 @@ def encode_texts(
 def _split(texts: pa.Array) -> Words:
     """The matches of ``SPLIT_PATTERN`` in each text.
 
-    A space beside a visible ASCII character always opens a match. Texts are cut there first, and
-    the pattern runs only once over each distinct chunk.
+    A match always opens at a space beside a visible ASCII character, and at an ASCII character
+    that ends a run of ASCII letters. Texts are cut there first. Most chunks are then one plain
+    word, and the pattern runs once over each distinct other.
     """
     data, offsets = packed(texts)
     is_visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    opens = np.append((data == 0x20) & (is_visible[:-2] | is_visible[2:]), True)
+    is_letter = np.pad((data | 0x20) - ord("a") < 26, 1)
+    ends_letters = is_letter[:-2] & ~is_letter[1:-1] & (data < 0x80)
+    opens = np.append(ends_letters | (data == 0x20) & (is_visible[:-2] | is_visible[2:]), True)
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
 
+    distinct = chunks.dictionary
+    is_plain = pc.match_substring_regex(distinct, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
     find_all = regex.compile(SPLIT_PATTERN).findall
-    matches = [find_all(chunk.decode(errors="replace")) for chunk in as_bytes(chunks.dictionary)]
-    words = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
-    in_order = lists_of(words.indices, np.fromiter(map(len, matches), int)).take(chunks.indices)
-    sizes = np.diff(in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
-    rows = np.repeat(np.arange(len(texts)), sizes)
+    matches = [find_all(chunk.decode(errors="replace")) for chunk in as_bytes(distinct.filter(~is_plain))]
+    found = pa.array(list(chain.from_iterable(matches)), pa.binary())
+    words = pa.concat_arrays([distinct.filter(is_plain).cast(pa.binary()), found]).dictionary_encode()
+
+    sizes = np.append(np.ones(is_plain.sum(), int), np.fromiter(map(len, matches), int))
+    places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+    in_order = lists_of(words.indices, sizes).take(places).take(chunks.indices)
+    per_text = np.diff(in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+    rows = np.repeat(np.arange(len(texts)), per_text)
     return Words(words.dictionary, in_order.flatten().to_numpy(), rows)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in map(_split, slices(batch["text"], _SLICE_BYTES)):
+        for words in map(_split, slices(batch["text"], BATCH_BYTES)):
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.ids)})
 
 
