@@ -5,42 +5,32 @@ from pyspark.sql import functions as F
 
 from costloom.catalog import ENTERPRISE_SUPPORT, SERVICE_BUCKETS
 from costloom.functions.dates import extract_date
+from costloom.functions.json_text import is_one_object, parse_json
 from costloom.functions.numbers import AMOUNT, number_or_zero, total, totals
 from costloom.operators.billing import by_service_bucket
 from costloom.operators.relational import top_per_group
 from costloom.settings import DEFAULTS, Settings
 
-_PERIODS = """array<struct<
-    TimePeriod: struct<Start: string>,
-    Groups: array<struct<
-        Keys: array<string>,
-        Metrics: struct<
-            NetAmortizedCost: struct<Amount: string>,
-            UsageQuantity: struct<Amount: string>
-        >
-    >>
->>"""
+_BODY = "ResultsByTime array<string>"
+_PERIOD = "TimePeriod struct<Start: string>, Groups array<string>"
+_GROUP = """Keys array<string>,
+    Metrics struct<NetAmortizedCost: struct<Amount: string>, UsageQuantity: struct<Amount: string>>"""
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add ``readable``, true if the body is exactly one JSON object, and its ``periods``.
 
-    Spark's JSON parser stops at the end of the first value and ignores what follows. The body is
-    therefore parsed as the first element of a pair, whose second element is reached only if
-    nothing stands in between. Elements of the wrong type become null and spoil nothing else.
+    The elements of each list are parsed one by one, so that one of the wrong type keeps its place
+    and spoils nothing else.
     """
-    pair = "try_parse_json(concat('[', body, ',', octet_length(body), ']'))"
-    readable = r"""coalesce(
-        body RLIKE r'\A\s*+\{'
-        AND try_variant_get(pair, '$[1]', 'int') = octet_length(body)
-        AND try_variant_get(pair, '$[2]') IS NULL, false)"""
-    periods = f"if(readable, try_variant_get(pair, '$[0].ResultsByTime', '{_PERIODS}'), NULL)"
-    return (
-        responses.withColumn("pair", F.expr(pair))
-        .withColumn("readable", F.expr(readable))
-        .withColumn("periods", F.expr(periods))
-        .drop("pair")
-    )
+
+    def with_groups(period: Column) -> Column:
+        groups = F.transform(period["Groups"], lambda text: parse_json(text, _GROUP))
+        return F.struct(period["TimePeriod"].alias("TimePeriod"), groups.alias("Groups"))
+
+    texts = F.when(F.col("readable"), parse_json("body", _BODY)["ResultsByTime"])
+    periods = F.transform(F.transform(texts, lambda text: parse_json(text, _PERIOD)), with_groups)
+    return responses.withColumn("readable", is_one_object("body")).withColumn("periods", periods)
 
 
 def _groups(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from costloom import catalog
 from costloom.operators import cost_responses
 from tests.builders import FEBRUARY, answer, response, table
@@ -24,6 +26,22 @@ def test_only_one_complete_object_is_readable(spark):
     assert listed == [(n,) for n in unreadable]
 
 
+def test_repeated_keys_and_deep_nesting_are_readable(spark):
+    good = answer((catalog.S3, "5"))
+    extras = ['{"a": 1, "a": 2}', "[" * 1500 + "]" * 1500, "9" * 2000]
+    bodies = [f'{{"Meta": {extra}, {good[1:]}' for extra in extras]
+    bodies.append(good.replace('"Groups": [', '"Groups": [7, "x", [], {"Metrics": 1}, '))
+    buckets = cost_responses.response_buckets(responses(spark, *bodies))
+    assert rows_of(buckets, "status", "total") == [("ok", 5)] * 4
+
+
+def test_a_body_of_over_128_mib_is_readable(spark):
+    padding = F.repeat(F.lit('"' + "x" * 997 + '",'), (F.col("id") + 140_000).cast("int"))
+    body = F.concat(F.lit('{"Meta": ['), padding, F.lit("0], " + answer((catalog.S3, "5"))[1:]))
+    saved = spark.range(1).select(F.col("id").alias("response_id"), body.alias("body"))
+    assert rows_of(cost_responses.response_buckets(saved), "status", "total") == [("ok", 5)]
+
+
 def test_odd_elements_keep_their_place_and_spoil_nothing(spark):
     groups = [
         {"Keys": [], "Metrics": {"NetAmortizedCost": {"Amount": "1.5E-10"}}},
