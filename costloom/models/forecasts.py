@@ -1,15 +1,13 @@
 """Forecasts of customers' storage and of accounts' cloud cost."""
 
 from datetime import date
-from math import isfinite
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import month_start
 from costloom.functions.numbers import total, totals
+from costloom.models.regression import fit_regression
 from costloom.operators.billing import billing_filter, cost_total, usage_month
 from costloom.operators.cost_scopes import USAGE_CHARGES
 from costloom.operators.customers import CUSTOMER
@@ -18,7 +16,6 @@ from costloom.session import materialize
 
 _CLOSING_DAYS = 14
 _RATES = ("last_rate", "closing_rate", "earlier_rate")
-_MIN_EXAMPLES = 30
 
 
 def storage_growth_forecast(history: DataFrame, target: date, min_points: int = 4) -> DataFrame:
@@ -93,25 +90,14 @@ def _with_preceding_rates(monthly: DataFrame) -> DataFrame:
 
 
 def _fit_daily_rate(months: DataFrame) -> Column:
-    """An expression of ``_RATES`` for the coming daily cost; last month's if history is short.
+    """An expression of ``_RATES`` for the coming daily cost, shrunk toward last month's.
 
     Errors grow with an account's size, so each month is weighted by the inverse of its level.
     """
     level = " + ".join(f"abs({name})" for name in _RATES)
-    examples = months.where(f"{level} > 0").select(
-        array_to_vector(F.array(*_RATES)).alias("features"),
-        F.expr("double(cost) / day(last_day(usage_month)) AS label"),
-        F.expr(f"1 / ({level} + abs(double(cost)) / day(last_day(usage_month))) AS weight"),
+    examples = (
+        months.where(f"{level} > 0")
+        .withColumn("label", F.expr("double(cost) / day(last_day(usage_month))"))
+        .withColumn("weight", F.expr(f"1 / ({level} + abs(label))"))
     )
-    examples = examples.persist()
-    try:
-        size, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-        if size < _MIN_EXAMPLES or not spread:
-            return F.col("last_rate")
-        model = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight").fit(examples)
-    finally:
-        examples.unpersist()
-    weights = model.coefficients.toArray().tolist()
-    if not all(map(isfinite, weights)):
-        return F.col("last_rate")
-    return sum(F.col(name) * weight for name, weight in zip(_RATES, weights, strict=True))
+    return fit_regression(examples, {**dict.fromkeys(_RATES, 0.0), "last_rate": 1.0}, logistic=False)

@@ -8,16 +8,14 @@ only fill the outcome column, against which the scores can be judged.
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.numbers import ratio
+from costloom.models.regression import fit_regression
 from costloom.operators.customers import BY_CUSTOMER, CUSTOMER
 from costloom.session import materialize
 
-_MIN_EXAMPLES_PER_OUTCOME = 20
 _FEATURES = ("use", "usual_use", "is_expiring", "is_new", "log_seats")
 
 
@@ -39,8 +37,8 @@ CONVERSION = Outcome("converted", "Eval", "customer_type = 'Paid'", 42, rises_wi
 def score_customers(history: DataFrame, cut: date, outcome: Outcome) -> DataFrame:
     """Score, from 0 to 1, the customers whose last row up to ``cut`` is live and of the right type.
 
-    ``activity`` is that row's active over licensed users. With too few examples to learn from,
-    the score follows activity alone.
+    ``activity`` is that row's active over licensed users. The fit starts from the belief that
+    activity alone decides, and moves away from it as far as the examples warrant.
     """
     snapshots = materialize(_described_snapshots(history, cut, outcome), "scores")
     last_observable = cut - timedelta(days=outcome.horizon_days)
@@ -83,11 +81,6 @@ def _described_snapshots(history: DataFrame, cut: date, outcome: Outcome) -> Dat
 
 def _fit_score(examples: DataFrame, outcome: Outcome) -> Column:
     """An expression of ``_FEATURES`` for the probability of the event."""
-    rarer = examples.selectExpr("least(count_if(label = 1), count_if(label = 0))").first()[0]
-    if rarer < _MIN_EXAMPLES_PER_OUTCOME:
-        return F.expr("use" if outcome.rises_with_activity else "1 - use")
-    vectors = examples.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "label")
-    # The penalty makes the optimum unique and the tolerance reaches it, so that scores repeat.
-    model = LogisticRegression(regParam=0.01, tol=1e-12).fit(vectors)
-    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    direction = 1 if outcome.rises_with_activity else -1
+    prior = {**dict.fromkeys(_FEATURES, 0.0), "use": 4.0 * direction, "1D": -2.0 * direction}
+    return fit_regression(examples.withColumn("weight", F.lit(1.0)), prior, logistic=True)

@@ -42,7 +42,7 @@ def test_scores_hold_up_on_later_weeks_without_seeing_them(sample, outcome):
     np.testing.assert_allclose(blind.score, scored.score, rtol=0, atol=1e-6)
 
 
-def test_scores_fall_back_to_activity_without_examples(spark):
+def test_scores_start_from_activity_and_learn_from_a_single_example(spark):
     rows = [
         listing(1, "2024-01-01", licensed_users="4", active_users="1"),
         listing(1, "2024-02-01", "Expired"),
@@ -50,11 +50,19 @@ def test_scores_fall_back_to_activity_without_examples(spark):
         listing(3, "2023-12-01"),
         listing(3, "2024-01-01", "Suspended"),
     ]
-    history = customer_history(builders.table(spark, "usage_snapshot", rows))
-    assert rows_of(propensity.score_customers(history, CUT, propensity.CHURN)) == [
-        ("us0", 1, 0.25, True, 0.75),
-        ("us0", 2, 0, False, 1),
+
+    def scores(listings):
+        history = customer_history(builders.table(spark, "usage_snapshot", listings))
+        return rows_of(propensity.score_customers(history, CUT, propensity.CHURN))
+
+    untaught = scores(rows)
+    assert untaught == [
+        ("us0", 1, 0.25, True, pytest.approx(1 / (1 + np.exp(-1)))),
+        ("us0", 2, 0, False, pytest.approx(1 / (1 + np.exp(-2)))),
     ]
+    idle_but_loyal = listing(4, "2023-10-01")
+    assert scores([*rows, idle_but_loyal])[1][-1] < untaught[1][-1] - 0.1
+    assert scores([]) == []
 
 
 def test_the_cost_forecast_beats_last_month_without_seeing_this_one(sample):
@@ -69,7 +77,7 @@ def test_the_cost_forecast_beats_last_month_without_seeing_this_one(sample):
     np.testing.assert_allclose(blind.forecast_cost, result.forecast_cost, rtol=1e-9)
 
 
-def test_a_short_history_continues_last_months_daily_cost(spark):
+def test_the_forecast_starts_from_last_month_and_learns_from_a_single_example(spark):
     rows = [
         line(62, "2024-01-02"),
         line(5),
@@ -80,6 +88,11 @@ def test_a_short_history_continues_last_months_daily_cost(spark):
     result = forecasts.account_cost_forecast(builders.table(spark, "billing_line", rows), FEBRUARY)
     assert rows_of(result) == [("A", 5, 58, 58), ("dormant", 0, 0, 0), ("negative", 0, -29, 0)]
 
+    doubling = [line(31, "2023-12-02", linked_account="B"), line(62, "2024-01-02", linked_account="B")]
+    bill = builders.table(spark, "billing_line", [*rows, *doubling])
+    assert rows_of(forecasts.account_cost_forecast(bill, FEBRUARY))[0][-1] > 70
+    assert forecasts.account_cost_forecast(bill.limit(0), FEBRUARY).isEmpty()
+
 
 def test_perfectly_steady_accounts_are_forecast_to_stay_steady(spark):
     bill = spark.range(40 * 153).selectExpr(
