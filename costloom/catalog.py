@@ -54,6 +54,8 @@ USAGE_HEADERS = {
     "used_storage_gb": "Storage_Used_In_GB",
     "s3_usage_gb": "S3_Usage_In_GB",
 }
+# Headers that a usage file may have.
+CUSTOMER_HEADERS = {"id_text": "Customer ID", "customer_name": "Customer Name"}
 USAGE_MEASURES = ("licensed_users", "active_users", "used_storage_gb", "s3_usage_gb")
 USAGE_TOTALS = ("eval_count", "paid_count", *USAGE_MEASURES)
 LIVE_STATES = ("Expiring soon", "Active", "Created")

@@ -27,8 +27,9 @@ from costloom.settings import DEFAULTS, Settings
 from costloom.sources.filesystem import Folder
 from costloom.sources.shards import load_shard_map, sharded_tables
 from costloom.sources.stored import save_table, superseded_folders
-from costloom.sources.tables import InputError, Tables
+from costloom.sources.tables import Tables
 from costloom.sources.usage_folder import write_usage_folder
+from costloom.sources.validation import InputError
 from costloom.streaming import billing, cost_responses, usage
 from costloom.streaming.runner import read_stream
 
@@ -43,7 +44,7 @@ def _tables(spark: SparkSession, args: Arguments) -> Tables:
         return sharded_tables(spark, load_shard_map(args.shards))
     if not args.input:
         raise InputError("this command needs --input")
-    return Tables.in_folder(spark, args.input, validate=True)
+    return Tables.in_folder(spark, args.input)
 
 
 def _saved(result: DataFrame, args: Arguments) -> DataFrame:
@@ -56,8 +57,17 @@ def _saved(result: DataFrame, args: Arguments) -> DataFrame:
 
 def close(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write last month's four report blocks to the ledger."""
-    tables = _tables(spark, args)
-    return monthly_close.close_month(spark, tables, args.as_of, args.output, args.settings)
+    run = _tables(spark, args), args.as_of, args.output, args.settings
+    if args.mail:
+        return monthly_close.close_from_archive(spark, args.mail, *run)
+    return monthly_close.close_month(spark, *run)
+
+
+def workbook(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a range of the ledger's months at their workbook cells."""
+    ledger = monthly_close.ledger_in(spark, args.ledger or args.output)
+    cells = monthly_close.publish_workbook(ledger, args.first, args.last, args.output, args.settings)
+    return _saved(cells, args)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -114,6 +124,13 @@ def index_mail(spark: SparkSession, args: Arguments) -> DataFrame:
     return save_table(index, f"{args.output}/mail_index")
 
 
+def load_mail(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a mail archive's messages and attachments as input tables."""
+    if not args.mail:
+        raise InputError("this command needs --mail")
+    return loads.load_mail_archive(spark, args.mail, args.output)["mail_message"].drop("payload")
+
+
 def land_mail(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the last received attachment of every report file name."""
     landed = mail_ingest.land_attachments(spark, _tables(spark, args), args.output, args.settings)
@@ -128,6 +145,11 @@ def scan_usage(spark: SparkSession, args: Arguments) -> DataFrame:
     return usage_scope_totals(save_table(records, f"{args.output}/usage_records"), args.settings)
 
 
+def load_usage_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load a folder of usage CSV files into the customer history."""
+    return customer_history.load_usage_folder(spark, args.files, args.output, args.settings)
+
+
 def load_shards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the operational tables of all shards into combined tables."""
     if not args.shards:
@@ -235,7 +257,8 @@ def spark_option(text: str) -> tuple[str, str]:
 
 _STREAM = ("--inbox", "--output", "--interval")
 COMMANDS: dict[Command, Sequence[str]] = {
-    close: ("--input", "--output", "--as-of"),
+    close: ("--input", "--mail", "--output", "--as-of"),
+    workbook: ("--ledger", "--first", "--last", "--output", "--save", "--format"),
     backfill: ("--input", "--output", "--as-of", "--first", "--last", "--rebuild"),
     account_costs: ("--input", "--output", "--as-of"),
     ingest_mail: ("--input", "--output", "--as-of"),
@@ -243,8 +266,10 @@ COMMANDS: dict[Command, Sequence[str]] = {
     snapshot: ("--input", "--shards", "--output", "--as-of", "--template"),
     load_billing: ("--export", "--output", "--single-line"),
     index_mail: ("--archive", "--output"),
+    load_mail: ("--mail", "--output"),
     land_mail: ("--input", "--output", "--files-to"),
     scan_usage: ("--files", "--output"),
+    load_usage_files: ("--files", "--output"),
     load_shards: ("--shards", "--output"),
     load_usage: ("--input", "--output"),
     audit: ("--input", "--shards", "--output"),
@@ -269,6 +294,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--export": {"required": True, "help": "file or folder of CSV billing lines"},
         "--single-line": {"action": "store_true", "help": "no field has a line break: split files"},
         "--archive": {"required": True, "help": "file or folder of mails as JSON lines"},
+        "--mail": {"help": "archive with JSON lines in mail_message/ and mail_attachment/"},
+        "--ledger": {"help": "output folder of the close, if it is not --output"},
         "--files": {"required": True, "help": "folder of usage CSV files"},
         "--files-to": {"help": "new folder to save the payloads in as files"},
         "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},

@@ -30,6 +30,11 @@ def parse_decimal(value: str, data_type: str) -> Column:
     """)
 
 
+def parse_integer(value: str) -> Column:
+    """Read ASCII digits with optional sign and outer spaces; null unless they fit 64 bits."""
+    return F.expr(rf"if({value} RLIKE r'\A *+[+-]?+[0-9]++ *+\z', try_cast({value} AS bigint), NULL)")
+
+
 def number_or_zero(value: str, data_type: str) -> Column:
     """Like ``parse_decimal``, with 0 for blanks and junk."""
     return F.coalesce(parse_decimal(value, data_type), F.lit(0))
@@ -65,6 +70,29 @@ def gibibytes(value: str, data_type: str = GIB) -> Column:
     """)
 
 
+def in_proportion(amount: str, part: str, whole: str, places: int) -> Column:
+    """``amount * part / whole`` for three ``AMOUNT`` values, rounded once, half away from zero.
+
+    Their product can need 56 digits and a decimal holds 38, so it is divided nine digits at a time.
+    """
+
+    def digits(value: str) -> str:
+        return f"CAST({value} AS decimal(38,0))"
+
+    amount, part, whole = (digits(f"CAST({x} AS {AMOUNT}) * 1e10BD") for x in (amount, part, whole))
+    limbs = ", ".join(
+        digits(f"({amount} % 1e{low + 9}BD - {amount} % 1e{low}BD) / 1e{low}BD")
+        for low in (27, 18, 9, 0)
+    )
+    due = f"(done.rest * 1e9BD + limb * {part})"
+    quotient = f"done.quotient * 1e9BD + {digits(f'({due} - {due} % {whole}) / {whole}')}"
+    return F.expr(f"""aggregate(
+        array({limbs}),
+        struct({digits("0")} AS quotient, {digits("0")} AS rest),
+        (done, limb) -> struct({digits(quotient)} AS quotient, {due} % {whole} AS rest),
+        done -> CAST(round(done.quotient, {places - 10}) / 1e10BD AS decimal(36,10)))""")
+
+
 def ratio(numerator: str, denominator: str) -> Column:
     """The quotient as a double; null unless the denominator is above 0."""
     return F.expr(f"if({denominator} > 0, double({numerator}) / double({denominator}), NULL)")

@@ -78,6 +78,12 @@ def decodable_attachments(messages: DataFrame, stored: DataFrame, *carried: str)
     return extract_attachments(messages, stored, *carried).where("status = 'ok'")
 
 
+def stored_for(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` attachments of these messages, so that no others are decoded."""
+    ids = broadcast_if_small(messages.select("message_id").distinct())
+    return stored.join(ids, "message_id", "semi")
+
+
 def attachments_of(chosen: DataFrame, messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The decodable parts, with ``content``, of only the messages that ``chosen`` names."""
     ids = chosen.select("message_id")

@@ -9,7 +9,7 @@ from costloom.catalog import OWNED_KINDS, PRODUCTS
 from costloom.functions.labels import in_list
 from costloom.operators import workloads
 from costloom.operators.customers import customer_history
-from costloom.operators.endpoints import USER, endpoint_customers
+from costloom.operators.endpoints import USER, endpoint_customers, endpoint_holders
 from costloom.operators.graph import connected_components
 from costloom.operators.licenses import (
     TENANT,
@@ -50,7 +50,7 @@ def overcount_audit(tables: Tables, as_of: date) -> DataFrame:
             "seated_rows AS reported",
             "bigint(seated_rows > 0) AS corrected",
         ),
-        workloads.licensed_app_devices(tables, as_of).selectExpr(
+        workloads.licensed_app_devices(tables, commercial_tenants(tables, as_of)).selectExpr(
             "workload AS figure",
             "enabled_devices * license_rows AS reported",
             "enabled_devices AS corrected",
@@ -58,7 +58,9 @@ def overcount_audit(tables: Tables, as_of: date) -> DataFrame:
         workloads.team_conversations(tables, as_of)
         .where("is_configured")
         .selectExpr("'teams' AS figure", "conversations AS reported", "1L AS corrected"),
-        endpoint_customers(tables, as_of).selectExpr(endpoint),
+        endpoint_customers(tables, endpoint_holders(tables.tenant_license, as_of)).selectExpr(
+            endpoint
+        ),
     ]
     names = [f"{product.name}_tenants" for product in PRODUCTS]
     names += [*workloads.DEVICE_WORKLOADS, "teams", "endpoint_devices"]

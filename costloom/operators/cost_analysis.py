@@ -7,7 +7,7 @@ side and never reaches a join or a window at full size.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.numbers import total, totals
+from costloom.functions.numbers import in_proportion, total, totals
 from costloom.operators.billing import (
     billing_filter,
     cost_total,
@@ -16,7 +16,8 @@ from costloom.operators.billing import (
     with_service_tag,
 )
 from costloom.operators.cost_scopes import CHARGES, USAGE_CHARGES
-from costloom.operators.relational import top_per_group
+from costloom.operators.relational import top_per_group, totals_by
+from costloom.operators.skew import broadcast_if_small
 from costloom.session import materialize
 from costloom.settings import DEFAULTS, Settings
 
@@ -187,3 +188,45 @@ def heavy_cost_resources(billing: DataFrame, min_share: float = 0.001) -> DataFr
         F.expr("double(cost) AS cost_estimate"),
         costs.agg(F.sum("cost")).scalar().alias("total_cost"),
     ).where(F.col("cost_estimate") >= threshold)
+
+
+def rate_volume_split(billing: DataFrame) -> DataFrame:
+    """Split each month's change in charges, by account and service, into its causes.
+
+    An item is an account's service, region and usage type. If it was used in both months, its
+    ``volume_effect`` is the change in quantity at last month's rate, to four places, and its
+    ``rate_effect`` the rest. Otherwise its whole change is ``new``, ``ended`` or ``other``. A month
+    is compared only if it and the month before both have charges.
+    """
+    item = ["linked_account", "service", "region_code", "usage_type"]
+    used = total(f"if({USAGE_CHARGES.condition()}, usage_quantity, NULL)").alias("quantity")
+    charges = billing_filter(billing, CHARGES)
+    monthly = materialize(charges.groupBy(usage_month(), *item).agg(cost_total(), used), "effects")
+    months = monthly.select("usage_month")
+    compared = months.intersect(months.select(F.add_months("usage_month", 1)))
+    before = monthly.selectExpr(
+        "add_months(usage_month, 1) AS usage_month",
+        *item,
+        "cost AS previous_cost",
+        "quantity AS previous_quantity",
+    )
+    # Two digits are left free, so that the differences below keep all ten decimal places.
+    figures = ("cost", "previous_cost", "quantity", "previous_quantity")
+    items = (
+        totals_by(["usage_month", *item], monthly, before)
+        .join(broadcast_if_small(compared), "usage_month", "semi")
+        .withColumns({name: F.col(name).cast("decimal(36,10)") for name in figures})
+    )
+    volume = in_proportion("previous_cost", "quantity - previous_quantity", "previous_quantity", 4)
+    cause = """CASE WHEN quantity > 0 AND previous_quantity > 0 THEN 'rate'
+        WHEN quantity > 0 THEN 'new' WHEN previous_quantity > 0 THEN 'ended' ELSE 'other' END"""
+    effects = (
+        total(f"if(cause = '{name}', cost - previous_cost - volume_effect, 0)").alias(f"{name}_effect")
+        for name in ("rate", "new", "ended", "other")
+    )
+    return (
+        items.withColumn("cause", F.expr(cause))
+        .withColumn("volume_effect", F.when(F.col("cause") == "rate", volume).otherwise(0))
+        .groupBy("usage_month", "linked_account", "service")
+        .agg(*totals("previous_cost", "cost", "volume_effect"), *effects)
+    )

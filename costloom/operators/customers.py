@@ -4,6 +4,9 @@ A customer is a ``(deployment, customerid)``. The history has one row per custom
 every window over a customer is bounded by the calendar, however often a file repeats one.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +14,25 @@ from costloom.catalog import USAGE_MEASURES
 from costloom.functions.numbers import total
 from costloom.operators.relational import values_at_max
 from costloom.operators.skew import broadcast_if_small
-from costloom.operators.usage import IS_LIVE, IS_PAYING, coerce_measures, with_snapshot
+from costloom.operators.usage import (
+    COUNTED_TYPES,
+    IS_LIVE,
+    IS_PAYING,
+    coerce_measures,
+    with_snapshot,
+)
 from costloom.settings import DEFAULTS, Settings
 
 CUSTOMER = ["deployment", "customerid"]
 # Spark sorts fastest when the first key tells most rows apart.
 BY_CUSTOMER = ["customerid", "deployment"]
 _STATUS = ["customer_state", "customer_type"]
+_METERS = {
+    "seat_days": "licensed_users",
+    "active_user_days": "active_users",
+    "used_gb_days": "used_storage_gb",
+    "s3_gb_days": "s3_usage_gb",
+}
 
 
 def _listings(usage: DataFrame, settings: Settings) -> DataFrame:
@@ -26,15 +41,48 @@ def _listings(usage: DataFrame, settings: Settings) -> DataFrame:
     return dated.where("customerid IS NOT NULL AND snapshot_date IS NOT NULL")
 
 
-def customer_history(usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One typed row per customer and snapshot date; of several in a file, the last counts."""
+def customer_history(
+    usage: DataFrame, settings: Settings = DEFAULTS, *, details: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per customer and snapshot date; of several in a file, the last counts.
+
+    ``details`` names further columns to keep from that row.
+    """
     latest = (
         _listings(usage, settings)
         .groupBy(*BY_CUSTOMER, "snapshot_date")
-        .agg(*values_at_max("row_id", *_STATUS, *USAGE_MEASURES))
+        .agg(*values_at_max("row_id", *_STATUS, *USAGE_MEASURES, *details))
     )
     return coerce_measures(latest).selectExpr(
-        *CUSTOMER, "snapshot_date", *_STATUS, f"{IS_LIVE} AS is_live", *USAGE_MEASURES
+        *CUSTOMER, "snapshot_date", *_STATUS, f"{IS_LIVE} AS is_live", *USAGE_MEASURES, *details
+    )
+
+
+def meter_usage(history: DataFrame, until: date) -> DataFrame:
+    """Live paid and evaluation customers' days, and each measure times its days, by month.
+
+    A row holds until its deployment's next snapshot, or else until the day ``until``. Only that
+    short calendar is cut into months, so no row is ever expanded into days.
+    """
+    known = history.where(F.col("snapshot_date") < until)
+    following = F.lead("snapshot_date").over(Window.partitionBy("deployment").orderBy("snapshot_date"))
+    months = "sequence(trunc(snapshot_date, 'MM'), date_sub(ends, 1), INTERVAL 1 MONTH)"
+    days = "datediff(least(ends, add_months(usage_month, 1)), greatest(snapshot_date, usage_month))"
+    calendar = (
+        known.select("deployment", "snapshot_date")
+        .distinct()
+        .withColumn("ends", F.coalesce(following, F.lit(until)))
+        .withColumn("usage_month", F.expr(f"explode({months})"))
+        .withColumn("days", F.expr(days))
+    )
+    return (
+        known.where(F.col("is_live") & F.col("customer_type").isin(*COUNTED_TYPES))
+        .join(broadcast_if_small(calendar), ["deployment", "snapshot_date"])
+        .groupBy(*CUSTOMER, "usage_month", "customer_type")
+        .agg(
+            F.expr("int(sum(days)) AS live_days"),
+            *(total(f"{measure} * days").alias(name) for name, measure in _METERS.items()),
+        )
     )
 
 

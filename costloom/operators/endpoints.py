@@ -37,13 +37,12 @@ def endpoint_holders(licenses: DataFrame, as_of: date) -> DataFrame:
     return held.agg(F.expr("count(*) AS license_rows"), *totals("seats"))
 
 
-def endpoint_customers(tables: Tables, as_of: date) -> DataFrame:
-    """What each customer adds to the endpoint figures.
+def endpoint_customers(tables: Tables, holders: DataFrame) -> DataFrame:
+    """What each customer adds to the endpoint figures, given the ``endpoint_holders``.
 
     Users count if their own customer is licensed, but ``bytes`` by the licenses of the customer
     that the device is booked on. Weighting the devices first lets one join to the users serve both.
     """
-    holders = endpoint_holders(tables.tenant_license, as_of)
     weighted = lookup_join(endpoint_devices(tables.device), holders, TENANT, "left")
     size = byte_total("CAST(total_data_usage AS decimal(19,0)) * license_rows").alias("bytes")
     users = (
@@ -61,14 +60,17 @@ def endpoint_customers(tables: Tables, as_of: date) -> DataFrame:
     return holders.join(users, TENANT, "full").withColumns(licensed_only)
 
 
-def endpoint_figures(tables: Tables, as_of: date) -> DataFrame:
+def endpoint_figures(tables: Tables, as_of: date, holders: DataFrame | None = None) -> DataFrame:
     """The five endpoint figures by shard.
 
     ``tenants`` counts license rows, and ``gib`` counts a device once per license row.
-    ``active_devices`` keeps its published name but counts *users* who have a device.
+    ``active_devices`` keeps its published name but counts *users* who have a device. Pass
+    ``holders`` if the ``endpoint_holders`` are already at hand.
     """
+    if holders is None:
+        holders = endpoint_holders(tables.tenant_license, as_of)
     return (
-        endpoint_customers(tables, as_of)
+        endpoint_customers(tables, holders)
         .groupBy("shard")
         .agg(
             total("license_rows").alias("tenants"),

@@ -22,8 +22,8 @@ FIGURE = ["report", "period_start", "entity", "metric"]
 
 
 def current_entries(entries: DataFrame) -> DataFrame:
-    """The current ``run_date`` and ``amount`` of every figure."""
-    order = "coalesce(entry_id, 0)"
+    """The current ``run_date`` and ``amount`` of every figure; a job's entry has no id and wins."""
+    order = f"coalesce(entry_id, {2**63 - 1})"
     return entries.groupBy(*FIGURE).agg(*values_at_max(order, "run_date", "amount"))
 
 

@@ -9,6 +9,7 @@ Ids are local to a shard, so ``shard`` is part of every key.
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from costloom.catalog import APP_PRODUCTS, ENDPOINT, PRODUCTS, Product
 from costloom.functions.dates import epoch_seconds
 from costloom.functions.numbers import total
 from costloom.operators.relational import literal_rows, totals_on_grid, with_each_match
+from costloom.session import materialize
 from costloom.sources.tables import Tables
 
 TENANT = ["shard", "customerid"]
@@ -96,6 +98,41 @@ def commercial_tenants(
     )
 
 
+class Holders(NamedTuple):
+    """Who passes each license test, in the form that the operator of that test gives."""
+
+    # As ``commercial_tenants``.
+    commercial: DataFrame
+    # As ``entitlements``.
+    entitled: DataFrame
+    # As ``endpoint_holders``.
+    endpoint: DataFrame
+
+
+def summarize_holders(tables: Tables, as_of: date) -> Holders:
+    """Apply all license tests in one pass and store the result, for a report that needs them all."""
+    summary = (
+        unexpired_licenses(tables.tenant_license, as_of)
+        .groupBy(*HOLDING)
+        .agg(
+            F.expr(f"count_if({IS_COMMERCIAL}) AS license_rows"),
+            F.expr(f"count_if({IS_COMMERCIAL} AND seats > 0) AS seated_rows"),
+            total(f"if({IS_COMMERCIAL}, greatest(seats, 0), 0)").alias("seats"),
+            F.expr("count_if(seats != 0) AS nonzero_rows"),
+            total("seats").alias("all_seats"),
+        )
+    )
+    held = materialize(with_has_tenant(summary, tables.tenant), "licenses")
+    apps = held.where(f"product != '{ENDPOINT.name}'")
+    commercial = apps.where("license_rows > 0 AND has_tenant")
+    endpoint = held.where(f"product = '{ENDPOINT.name}' AND nonzero_rows > 0")
+    return Holders(
+        commercial.select(*HOLDING, "license_rows", "seated_rows", "seats"),
+        apps.select(*HOLDING),
+        endpoint.selectExpr(*TENANT, "nonzero_rows AS license_rows", "all_seats AS seats"),
+    )
+
+
 def used_seats(consumption: DataFrame, products: Sequence[Product] = APP_PRODUCTS) -> DataFrame:
     """One row per seat and cloud-app product that it is in use for."""
     in_use = {product.name: f"{product.seat_state_column} = 1" for product in products}
@@ -106,10 +143,14 @@ def license_figures(
     tables: Tables, as_of: date, products: Sequence[Product] = APP_PRODUCTS
 ) -> DataFrame:
     """Tenants, licensed seats and active seats by shard and product, each once per license row."""
-    in_use = used_seats(tables.seat_consumption, products).groupBy(*HOLDING).count()
+    commercial = commercial_tenants(tables, as_of, products)
+    return seat_figures(commercial, used_seats(tables.seat_consumption, products))
+
+
+def seat_figures(commercial: DataFrame, seats: DataFrame) -> DataFrame:
+    """The ``license_figures`` of given ``commercial_tenants`` and ``used_seats``."""
     return (
-        commercial_tenants(tables, as_of, products)
-        .join(in_use, HOLDING, "left")
+        commercial.join(seats.groupBy(*HOLDING).count(), HOLDING, "left")
         .groupBy("shard", "product")
         .agg(
             total("seated_rows").alias("tenants"),

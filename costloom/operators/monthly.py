@@ -25,7 +25,13 @@ from costloom.operators.relational import literal_rows, totals_by, with_each_mat
 from costloom.settings import DEFAULTS, Settings
 
 SCOPES = ("public", "gov", "account")
-_LABELS = ("period_label", "period_end", "run_label")
+
+# The date fields of the reports, as SQL over ``period_start`` and ``run_date``.
+LABELS = {
+    "period_label": "date_format(period_start, 'MM/yyyy')",
+    "period_end": "date_format(last_day(period_start), 'MM/dd/yyyy')",
+    "run_label": "date_format(run_date, 'MM/dd/yyyy')",
+}
 _MAIN_COSTS = ("total", "s3", "dynamodb", "ec2")
 _COUNTS = ("eval_count", "paid_count")
 
@@ -137,12 +143,8 @@ def close_figures(
 
 
 def _with_labels(figures: DataFrame, run_date: date) -> DataFrame:
-    return figures.selectExpr(
-        "*",
-        "date_format(period_start, 'MM/yyyy') AS period_label",
-        "date_format(last_day(period_start), 'MM/dd/yyyy') AS period_end",
-        f"'{as_utc(run_date):%m/%d/%Y}' AS run_label",
-    )
+    dated = figures.withColumn("run_date", F.lit(as_utc(run_date).date()))
+    return dated.selectExpr("*", *(f"{text} AS {name}" for name, text in LABELS.items()))
 
 
 def report_block(figures: DataFrame, name: str, run_date: date) -> DataFrame:
@@ -164,7 +166,7 @@ def report_fields(figures: DataFrame, run_date: date) -> DataFrame:
     """Every field of every report as a row, with either a ``label_text`` or an ``amount``."""
 
     def as_row(report: str, scope: str, field: str) -> str:
-        label, amount = (field, "NULL") if field in _LABELS else ("NULL", field)
+        label, amount = (field, "NULL") if field in LABELS else ("NULL", field)
         return f"""struct('{report}' AS report, '{scope}' AS shown_for, '{field}' AS field,
             string({label}) AS label_text, CAST({amount} AS decimal(38,10)) AS amount)"""
 
@@ -185,3 +187,23 @@ def ledger_figures(fields: DataFrame) -> DataFrame:
     """The numeric ``report_fields``, named as the ledger names them."""
     numbers = fields.where("amount IS NOT NULL")
     return numbers.selectExpr("period_start", "report", "entity", "field AS metric", "amount")
+
+
+def with_source_messages(
+    entries: DataFrame, mailed: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add to one period's fresh usage figures the ids of the mails whose files they add up.
+
+    ``mailed`` has the ``chosen_file_totals`` of that period. Other entries get null.
+    """
+    scope_of = {name: scope for scope, names in settings.scopes.items() for name in names}
+    sources = (
+        mailed.where("status = 'ok'")
+        .groupBy(relabel("deployment", scope_of).alias("scope"))
+        .agg(F.expr("array_join(sort_array(collect_list(message_id)), ',') AS ids"))
+    )
+    is_mailed = ~F.col("carried") & F.col("metric").isin(*USAGE_TOTALS)
+    scope = relabel("report", {name: report.scope for name, report in REPORTS.items()})
+    listed = F.when(is_mailed, F.coalesce("ids", F.lit(""))).alias("source_messages")
+    matched = entries.withColumn("scope", scope).join(F.broadcast(sources), "scope", "left")
+    return matched.select(*entries.columns, listed)

@@ -1,87 +1,137 @@
-"""Usage files held as bytes in a ``content`` column, checked and read by header name.
+"""Usage files, checked and read by header name.
 
-One task must find where a file's records end, since quoted fields may hold line breaks. Fields are
-then read in chunks across the cluster, so that a very long file holds up only that first pass.
+Mailed files are bytes in a ``content`` column: one task finds a file's records, and their fields
+are read in chunks across the cluster. Files of a folder come as records from ``csv_lines``.
 A file that is not UTF-8, has an unclosed quote or lacks a required header is rejected whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.catalog import USAGE_HEADERS
+from costloom.catalog import CUSTOMER_HEADERS, USAGE_HEADERS
 from costloom.functions import csv_text
 from costloom.functions.labels import quoted
+from costloom.operators.csv_lines import SplitFiles
 from costloom.operators.usage import total_usage
 
 _RECORDS_PER_CHUNK = 20_000
-_REQUIRED = f"array({', '.join(map(quoted, USAGE_HEADERS.values()))})"
-_REASON = f"""
-    CASE WHEN records IS NULL THEN 'invalid UTF-8'
-         WHEN size(records) = 0 THEN 'empty file'
-         WHEN NOT is_closed THEN 'unclosed quote'
-         ELSE 'missing header: ' || nullif(array_join(array_except({_REQUIRED}, header), ', '), '')
-    END
-"""
+_ALL_HEADERS = {**USAGE_HEADERS, **CUSTOMER_HEADERS}
+
 
+def _listed(names: Iterable[str]) -> str:
+    return f"array({', '.join(map(quoted, names))})"
 
-def _inspected(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each file's ``records``, the ``positions`` of the required headers, and any ``reason``."""
+
+def _judged(files: DataFrame, first_record: str, headers: Mapping[str, str]) -> DataFrame:
+    """Add the ``header``, the ``positions`` of ``headers`` in it, and any ``reason`` to reject."""
+    missing = f"array_join(array_except({_listed(USAGE_HEADERS.values())}, header), ', ')"
+    reason = f"""CASE WHEN NOT is_utf8 THEN 'invalid UTF-8' WHEN record_count = 0 THEN 'empty file'
+        WHEN NOT is_closed THEN 'unclosed quote' ELSE 'missing header: ' || nullif({missing}, '') END"""
+    positions = f"transform({_listed(headers.values())}, x -> int(array_position(header, x)) - 1)"
     return (
+        files.withColumn("header", csv_text.split_fields(first_record))
+        .withColumn("header", F.expr(f"transform(header, name -> {csv_text.field_text('name')})"))
+        .selectExpr("*", f"{positions} AS positions", f"{reason} AS reason")
+    )
+
+
+def _bound(records: DataFrame, kept: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
+    """The ``kept`` columns and the text under each of ``headers``; all null for a header row."""
+    picked = (
+        f"if(record_no > 0, get(fields, positions[{index}]), NULL) AS {name}"
+        for index, name in enumerate(headers)
+    )
+    texts = (f"{csv_text.field_text(name)} AS {name}" for name in headers)
+    return records.selectExpr(*kept, *picked).selectExpr(*kept, *texts)
+
+
+def _problem() -> Column:
+    return F.expr("""inline(CASE
+        WHEN reason IS NOT NULL THEN array(struct('rejected' AS status, reason))
+        WHEN record_count = 1 THEN array(struct('header_only' AS status, 'no records' AS reason))
+    END)""")
+
+
+def _inspected(files: DataFrame) -> DataFrame:
+    split = (
         files.withColumn("text", csv_text.utf8_text("content"))
         .withColumn("records", csv_text.split_records("text"))
         .withColumn("is_closed", csv_text.quotes_are_closed("try_element_at(records, -1)"))
-        .withColumn("header", csv_text.split_fields("get(records, 0)"))
-        .withColumn("header", F.expr(f"transform(header, name -> {csv_text.field_text('name')})"))
-        .selectExpr(
-            *keys,
-            "records",
-            f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS positions",
-            f"{_REASON} AS reason",
-        )
+        .selectExpr("*", "records IS NOT NULL AS is_utf8", "size(records) AS record_count")
     )
+    return _judged(split, "get(records, 0)", USAGE_HEADERS)
 
 
-def _chunks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+def file_chunks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Accepted files cut into runs of records and spread evenly; a rejected file has one row."""
     size = _RECORDS_PER_CHUNK
     runs = f"transform(sequence(1, size(records), {size}), start -> slice(records, start, {size}))"
     chunks = f"posexplode_outer(if(reason IS NULL, {runs}, NULL)) AS (chunk_no, chunk)"
-    cut = _inspected(files, keys).selectExpr(*keys, "reason", "positions", chunks)
+    cut = _inspected(files).selectExpr(*keys, "reason", "record_count", "positions", chunks)
     return cut.hint("rebalance")
 
 
-def _lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _lines(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per record, and one without values for each header and each rejected file."""
-    picked = (
-        f"if(record_no > 0, get(fields, positions[{index}]), NULL) AS {name}"
-        for index, name in enumerate(USAGE_HEADERS)
-    )
-    texts = (f"{csv_text.field_text(name)} AS {name}" for name in USAGE_HEADERS)
     record_no = F.expr(f"bigint(chunk_no) * {_RECORDS_PER_CHUNK} + place")
-    return (
-        _chunks(files, keys)
-        .selectExpr("*", "posexplode_outer(chunk) AS (place, record)")
-        .withColumns({"record_no": record_no, "fields": csv_text.split_fields("record")})
-        .selectExpr(*keys, "reason", "record_no", *picked)
-        .selectExpr(*keys, "reason", "record_no", *texts)
+    records = chunks.selectExpr("*", "posexplode_outer(chunk) AS (place, record)").withColumns(
+        {"record_no": record_no, "fields": csv_text.split_fields("record")}
     )
+    return _bound(records, [*keys, "reason", "record_no"], USAGE_HEADERS)
+
+
+def chunk_records(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``usage_records`` of files that are already cut by ``file_chunks``."""
+    return _lines(chunks, keys).where("record_no > 0").drop("reason")
+
+
+def chunk_problems(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``file_problems`` among ``file_chunks`` or ``folder_layouts``."""
+    return chunks.select(*keys, _problem())
 
 
 def usage_records(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The records of the accepted files as untrimmed text, numbered from 1; blanks are null."""
-    return _lines(files, keys).where("record_no > 0").drop("reason")
+    return chunk_records(file_chunks(files, keys), keys)
 
 
 def file_totals(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each file's customer counts and measures, or zeros and the ``reason`` for its rejection."""
-    return total_usage(_lines(files, keys), [*keys, "reason"])
+    return total_usage(_lines(file_chunks(files, keys), keys), [*keys, "reason"])
 
 
 def file_problems(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The files that give no record: ``rejected`` with a reason, or ``header_only``."""
-    problem = """CASE WHEN reason IS NOT NULL THEN array(struct('rejected' AS status, reason))
-                      WHEN size(records) = 1
-                      THEN array(struct('header_only' AS status, 'no records' AS reason)) END"""
-    return _inspected(files, keys).selectExpr(*keys, f"inline({problem})")
+    return _inspected(files).select(*keys, _problem())
+
+
+def folder_layouts(names: DataFrame, split: SplitFiles) -> DataFrame:
+    """For every ``file_name``, where its columns stand or the ``reason`` for its rejection."""
+    further = f"""filter(
+        transform(header, (name, position) -> struct(name, position)),
+        x -> array_position(header, x.name) = x.position + 1
+            AND NOT array_contains({_listed(_ALL_HEADERS.values())}, x.name))"""
+    files = (
+        names.join(split.files, "file_name", "left")
+        .fillna({"record_count": 0})
+        .join(split.records.where("record_no = 0"), "file_name", "left")
+    )
+    return _judged(files, "record", _ALL_HEADERS).selectExpr(
+        *("file_name", "reason", "record_count", "positions"),
+        f"if(reason IS NULL, {further}, NULL) AS further",
+    )
+
+
+def folder_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The ``usage_records`` of a folder, with the optional columns and all ``further_columns``."""
+    value = csv_text.field_text("get(fields, x.position)")
+    further = f"map_from_arrays(further.name, transform(further, x -> {value}))"
+    rows = (
+        records.where("record_no > 0")
+        .join(layouts.where("reason IS NULL"), "file_name")
+        .withColumn("fields", csv_text.split_fields("record"))
+        .withColumn("further_columns", F.expr(further))
+    )
+    return _bound(rows, ["file_name", "record_no", "further_columns"], _ALL_HEADERS)

@@ -1,12 +1,17 @@
 """Placing figures at their cells in the report workbooks. Layouts are data and can be replaced."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from costloom.catalog import APP_WORKLOADS
 from costloom.operators.endpoints import ENDPOINT_MEASURES
-from costloom.operators.relational import literal_rows
+from costloom.operators.ledger import current_entries
+from costloom.operators.monthly import LABELS
+from costloom.operators.relational import literal_rows, union_all
+from costloom.operators.skew import broadcast_if_small
 from costloom.operators.workload_figures import ITEM_MEASURES, LICENSE_MEASURES
 from costloom.settings import DEFAULTS, Settings
 
@@ -84,6 +89,32 @@ def report_cells(fields: DataFrame, layout: DataFrame) -> DataFrame:
     return placed.select("report", "cell", "field", "label_text", "amount")
 
 
+def ledger_cells(entries: DataFrame, periods: Sequence[date], layout: DataFrame) -> DataFrame:
+    """The current figures of ``periods`` with their ``cell``, null where the layout has none.
+
+    An entity that the layout places also gets its date fields in each month that has figures.
+    ``slot`` numbers a report's months with figures from 1: it is their sheet row or column.
+    """
+    month, place = ["report", "period_start"], ["report", "entity", "field"]
+    shown = entries.where(F.col("period_start").isin(*periods))
+    figures = current_entries(shown).withColumnRenamed("metric", "field")
+    dates = (
+        figures.join(F.broadcast(layout), ["report", "entity"], "semi")
+        .groupBy(*month, "entity")
+        .agg(F.max("run_date").alias("run_date"))
+        .withColumns({name: F.expr(text) for name, text in LABELS.items()})
+        .unpivot([*month, "entity"], list(LABELS), "field", "label_text")
+    )
+    cells = union_all(
+        [figures.join(F.broadcast(layout), place, "left"), dates.join(F.broadcast(layout), place)]
+    )
+    slot = F.row_number().over(Window.partitionBy("report").orderBy("period_start"))
+    slots = broadcast_if_small(shown.select(*month).distinct().withColumn("slot", slot))
+    return cells.join(slots, month).select(
+        *month, "entity", "field", "slot", "cell", "label_text", "amount"
+    )
+
+
 def workload_layout(spark: SparkSession) -> DataFrame:
     """The cells of every workload figure: a row per workload, then one per endpoint figure."""
     places = []

@@ -10,7 +10,7 @@ from costloom.catalog import APP_PRODUCTS, APP_WORKLOADS
 from costloom.functions.numbers import GIB, total
 from costloom.operators import workloads
 from costloom.operators.endpoints import ENDPOINT_MEASURES, endpoint_figures
-from costloom.operators.licenses import license_figures
+from costloom.operators.licenses import Holders, seat_figures, summarize_holders, used_seats
 from costloom.operators.relational import literal_rows, union_all
 from costloom.sources.tables import Tables
 
@@ -37,22 +37,22 @@ def add_shards(figures: DataFrame, *measures: str) -> DataFrame:
     return figures.agg(*_added(measures))
 
 
-def _app_figures(tables: Tables, as_of: date) -> DataFrame:
+def _app_figures(tables: Tables, holders: Holders) -> DataFrame:
     """Additive figures by ``shard`` and ``subject``, which is a product or a workload."""
+    seats = seat_figures(holders.commercial, used_seats(tables.seat_consumption))
+    devices = workloads.licensed_app_devices(tables, holders.commercial)
     return union_all(
         [
-            license_figures(tables, as_of).withColumnRenamed("product", "workload"),
-            workloads.tenant_app_usage(tables, as_of).drop("customerid"),
-            workloads.resource_usage(tables, as_of),
-            workloads.teams_usage(tables, as_of).withColumn("workload", F.lit("teams")),
-            workloads.groups_usage(tables.app_resource).withColumn("workload", F.lit("groups")),
+            seats.withColumnRenamed("product", "workload"),
+            workloads.per_license_row(devices).drop("customerid"),
+            workloads.all_resource_usage(tables.app_resource, holders.entitled),
         ]
     ).withColumnRenamed("workload", "subject")
 
 
 def workload_report(tables: Tables, as_of: date) -> DataFrame:
     """A row per cloud-app workload: its product's tenants and seats, its items and storage."""
-    figures = _app_figures(tables, as_of)
+    figures = _app_figures(tables, summarize_holders(tables, as_of))
     feeds = literal_rows(
         figures.sparkSession,
         [
@@ -73,8 +73,9 @@ def endpoint_report(tables: Tables, as_of: date) -> DataFrame:
 
 def workload_figures(tables: Tables, as_of: date, shards: Sequence[str] = ()) -> DataFrame:
     """A row per subject and measure, with a column for each of ``shards`` and the ``total``."""
-    endpoint = endpoint_figures(tables, as_of).withColumn("subject", F.lit("endpoint"))
-    wide = union_all([_app_figures(tables, as_of), endpoint])
+    holders = summarize_holders(tables, as_of)
+    endpoint = endpoint_figures(tables, as_of, holders.endpoint).withColumn("subject", F.lit("endpoint"))
+    wide = union_all([_app_figures(tables, holders), endpoint])
     amounts = wide.unpivot(["shard", "subject"], None, "measure", "amount").dropna(subset="amount")
     expected = literal_rows(
         wide.sparkSession,

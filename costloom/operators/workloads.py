@@ -54,9 +54,9 @@ def owned_app_devices(tables: Tables, workloads: Collection[str] = DEVICE_WORKLO
 
 
 def licensed_app_devices(
-    tables: Tables, as_of: date, workloads: Collection[str] = DEVICE_WORKLOADS
+    tables: Tables, commercial: DataFrame, workloads: Collection[str] = DEVICE_WORKLOADS
 ) -> DataFrame:
-    """Per commercial tenant and workload: ``enabled_devices``, ``bytes`` and ``license_rows``."""
+    """Per ``commercial`` tenant and workload: ``enabled_devices``, ``bytes``, ``license_rows``."""
     held = (
         owned_app_devices(tables, workloads)
         .groupBy(*TENANT, "workload")
@@ -65,14 +65,20 @@ def licensed_app_devices(
             byte_total("fstotalu").alias("bytes"),
         )
     )
-    return with_product(held).join(commercial_tenants(tables, as_of), HOLDING)
+    return with_product(held).join(commercial, HOLDING)
 
 
 def tenant_app_usage(
     tables: Tables, as_of: date, workloads: Collection[str] = DEVICE_WORKLOADS
 ) -> DataFrame:
     """Each commercial tenant's mailboxes and drives, counted once per license row."""
-    return licensed_app_devices(tables, as_of, workloads).select(
+    commercial = commercial_tenants(tables, as_of)
+    return per_license_row(licensed_app_devices(tables, commercial, workloads))
+
+
+def per_license_row(devices: DataFrame) -> DataFrame:
+    """The ``active`` and ``gib`` that the report gives to ``licensed_app_devices``."""
+    return devices.select(
         *TENANT,
         "workload",
         F.expr("enabled_devices * license_rows AS active"),
@@ -137,3 +143,32 @@ def groups_usage(resources: DataFrame) -> DataFrame:
         F.expr("count_if(kind = 'group' AND configured = 1)"),
         "if(kind = 'group', NULL, fstotalu)",
     )
+
+
+def all_resource_usage(resources: DataFrame, entitled: DataFrame) -> DataFrame:
+    """``resource_usage``, ``teams_usage`` and ``groups_usage`` by workload, in a single pass.
+
+    An *item* is a site, team, folder, drive or group; the other rows only add storage. Teams are
+    summed one by one, since each counts once per conversation row.
+    """
+    stats = ["conversation_stat", *GROUP_STAT_KINDS]
+    workload = relabel("kind", {**OWNED_KINDS, **dict.fromkeys(["group", *GROUP_STAT_KINDS], "groups")})
+    tests = [*RESOURCE_WORKLOADS.values(), "kind = 'team' AND enabled = 1"]
+    taken = resources.where(" OR ".join([*tests, in_list("kind", ["group", *stats])]))
+    labeled = with_product(taken.withColumn("workload", workload))
+    units = (
+        lookup_join(labeled, entitled.withColumn("is_entitled", F.lit(True)), HOLDING, "left")
+        .where("is_entitled OR workload = 'groups'")
+        .withColumn("is_item", F.expr(f"NOT {in_list('kind', stats)}"))
+        .groupBy("shard", "workload", F.expr("if(workload = 'teams', if(is_item, id, teamid), NULL)"))
+        .agg(
+            F.expr("bool_or(is_item) AS has_item"),
+            F.expr("count_if(is_item AND configured = 1) AS configured"),
+            F.expr("if(workload = 'teams', count_if(NOT is_item), 1) AS times"),
+            byte_total("if(is_item AND kind != 'group', fstotalu, NULL)").alias("item_bytes"),
+            byte_total("if(is_item, NULL, fstotalu)").alias("other_bytes"),
+        )
+        .where("has_item OR workload != 'teams'")
+    )
+    size = "item_bytes * times + other_bytes"
+    return count_and_size(units, ["shard", "workload"], total("configured * times"), size)

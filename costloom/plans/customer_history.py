@@ -1,14 +1,26 @@
 """Jobs that keep the customer history and the state history as usage files come in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costloom.catalog import USAGE_MEASURES
-from costloom.functions.numbers import MEASURE
+from costloom.functions.labels import quoted
+from costloom.functions.numbers import MEASURE, parse_integer
 from costloom.operators.customers import customer_history, merge_spells, state_spells
-from costloom.operators.usage import irregular_files
-from costloom.plans.loads import set_aside
+from costloom.operators.usage import irregular_files, with_snapshot
+from costloom.plans.loads import parse_usage_folder, set_aside
+from costloom.session import materialize
 from costloom.settings import DEFAULTS, Settings
+from costloom.sources.filesystem import Folder
 from costloom.sources.stored import PartitionedTable
+from costloom.sources.tables import Tables
+
+_DETAILS = {"customer_name": "string", "further_columns": "map<string,string>"}
+
+# Where the spells that have not ended are filed.
+_STILL_OPEN = date(9999, 12, 1)
 
 
 def history_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -21,13 +33,22 @@ def history_table(spark: SparkSession, output: str) -> PartitionedTable:
         "customer_type": "string",
         "is_live": "boolean",
         **dict.fromkeys(USAGE_MEASURES, MEASURE),
+        **_DETAILS,
     }
     path = f"{output}/customer_history"
     return PartitionedTable(spark, path, schema, ["deployment", "snapshot_date"])
 
 
+def history_in(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The history of a folder's ``usage_snapshot``, or without one the history loaded into it."""
+    table = history_table(spark, folder)
+    if not Folder(spark, f"{folder}/usage_snapshot.parquet").exists() and table.exists():
+        return table.read()
+    return customer_history(Tables.in_folder(spark, folder).usage_snapshot, settings)
+
+
 def spells_table(spark: SparkSession, output: str) -> PartitionedTable:
-    """The validity intervals of each customer's state and type."""
+    """The validity intervals of each customer's state and type, by the month that they end in."""
     schema = {
         "deployment": "string",
         "customerid": "bigint",
@@ -38,8 +59,9 @@ def spells_table(spark: SparkSession, output: str) -> PartitionedTable:
         "customer_type": "string",
         "snapshot_count": "bigint",
         "snapshot_dates": "array<date>",
+        "end_month": "date",
     }
-    return PartitionedTable(spark, f"{output}/customer_spells", schema, ["deployment"])
+    return PartitionedTable(spark, f"{output}/customer_spells", schema, ["deployment", "end_month"])
 
 
 def load_history(usage: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,14 +71,54 @@ def load_history(usage: DataFrame, output: str, settings: Settings = DEFAULTS) -
     """
     set_aside(irregular_files(usage, settings), f"{output}/irregular_files")
     table = history_table(usage.sparkSession, output)
-    table.replace(customer_history(usage, settings))
+    history = customer_history(usage, settings, details=["customer_name"])
+    table.replace(history.withColumn("further_columns", F.lit(None)))
+    return table.read().drop(*_DETAILS)
+
+
+def load_usage_folder(
+    spark: SparkSession, folder: str, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load a folder of usage CSV files, each replacing its earlier load; returns the history.
+
+    Columns beyond the known ones are kept under their headers in ``further_columns``. Rejected,
+    header-only and irregularly named files go to ``unusable_files``, and records without a usable
+    customer id to ``unidentified_records``.
+    """
+    names, records, problems = parse_usage_folder(spark, folder)
+    files = with_snapshot(names, settings)
+    irregular = files.where("snapshot_date IS NULL").selectExpr(
+        "file_name", "'irregular' AS status", "'the name gives no deployment and date' AS reason"
+    )
+    set_aside(problems.unionByName(irregular), f"{output}/unusable_files")
+
+    rows = materialize(records.withColumn("customerid", parse_integer("id_text")), "usage-rows")
+    unidentified = rows.where("customerid IS NULL").drop("customerid")
+    set_aside(unidentified, f"{output}/unidentified_records")
+
+    table = history_table(spark, output)
+    usage = rows.withColumnRenamed("record_no", "row_id")
+    # There is one row per file.
+    loaded = files.select(*table.partition_by).where("snapshot_date IS NOT NULL").collect()
+    table.replace(customer_history(usage, settings, details=list(_DETAILS)), covering=loaded)
     return table.read()
 
 
 def merge_state_history(usage: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge whole usage files, new, late or repeated, into the spells; returns all spells."""
+    """Merge whole usage files, new, late or repeated, into the spells; returns all spells.
+
+    Spells that ended in a month before a deployment's earliest new file are not read or written.
+    """
     table = spells_table(usage.sparkSession, output)
     history = customer_history(usage, settings)
-    spells = merge_spells(table.read(), history) if table.exists() else state_spells(history)
-    table.replace(spells, rebalance=False)
-    return table.read().drop("snapshot_dates")
+    if table.exists():
+        first_months = history.groupBy("deployment").agg(F.trunc(F.min("snapshot_date"), "MM"))
+        since = {name: str(month) for name, month in first_months.collect()}
+        touched = [(name, end) for name, end in table.partitions() if name in since and end >= since[name]]
+        tests = (f"deployment = {quoted(name)} AND end_month >= '{since[name]}'" for name in since)
+        spells = merge_spells(table.read().where(" OR ".join(tests) or "false"), history)
+    else:
+        spells, touched = state_spells(history), []
+    end_month = F.coalesce(F.trunc("valid_to", "MM"), F.lit(_STILL_OPEN))
+    table.replace(spells.withColumn("end_month", end_month), covering=touched)
+    return table.read().drop("snapshot_dates", "end_month")

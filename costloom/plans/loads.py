@@ -2,24 +2,27 @@
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.catalog import USAGE_HEADERS
-from costloom.operators.billing import usage_month
 from costloom.operators.cost_responses import flatten_responses, unreadable_responses
+from costloom.operators.csv_lines import split_files
 from costloom.operators.mail import with_envelope
+from costloom.operators.relational import union_all
+from costloom.operators.skew import broadcast_if_small
 from costloom.operators.usage import creation_date
-from costloom.operators.usage_csv import file_problems, usage_records
+from costloom.operators.usage_csv import chunk_problems, folder_layouts, folder_records
 from costloom.session import concurrently, materialize
 from costloom.sources.billing_export import read_billing_export
-from costloom.sources.mail_archive import read_mail_archive
+from costloom.sources.mail_archive import MAIL_TABLES, read_mail_archive
 from costloom.sources.schemas import SHARDED_TABLES
 from costloom.sources.shards import ShardMap, read_sharded
 from costloom.sources.stored import save_table
-from costloom.sources.tables import billing_table
-from costloom.sources.usage_folder import read_usage_folder
+from costloom.sources.tables import billing_table, loaded_billing
+from costloom.sources.usage_folder import file_names, read_usage_lines
 
 log = logging.getLogger(__name__)
 
@@ -37,17 +40,18 @@ def load_billing_export(
 ) -> DataFrame:
     """Load a CSV export, replacing the months that it has lines for; returns the whole table.
 
-    Unfit records go to ``billing_rejects``. They are counted while the good ones are written, so
-    a clean export is read only once.
+    Unfit records are written beside the good ones in the same pass, and listed from there in
+    ``billing_rejects``, so the export is read once.
     """
     records = read_billing_export(spark, export, multi_line=multi_line)
     unfit = Observation()
+    month = F.when(F.isnull("problem"), F.trunc("usage_date", "MM"))
     counted = records.observe(unfit, F.expr("count(problem) AS n"))
     table = billing_table(spark, output)
-    table.replace(counted.where("problem IS NULL").select("*", usage_month()), rebalance=False)
-    rejects = records.where("problem IS NOT NULL").select("problem", "record")
+    table.replace(counted.withColumn("usage_month", month), rebalance=False)
+    rejects = table.read().where("usage_month IS NULL").select("problem", "record")
     set_aside(rejects if unfit.get["n"] else rejects.limit(0), f"{output}/billing_rejects")
-    return table.read()
+    return loaded_billing(spark, output)
 
 
 def combine_shards(spark: SparkSession, shards: ShardMap, output: str) -> dict[str, DataFrame]:
@@ -73,12 +77,47 @@ def index_mail_archive(spark: SparkSession, archive: str, output: str) -> DataFr
     return lines.where("unreadable_line IS NULL").select(*index).distinct()
 
 
+def load_mail_archive(spark: SparkSession, archive: str, output: str) -> dict[str, DataFrame]:
+    """Store an archive's distinct messages and attachments as input tables; returns them by name.
+
+    The archive has a folder of JSON lines for each of ``MAIL_TABLES``, and replaces what an earlier
+    load stored. Lines that cannot be read go to ``unreadable_mail``.
+    """
+    unreadable = ["source_file", "unreadable_line"]
+
+    def load(name: str) -> tuple[DataFrame, DataFrame]:
+        lines = materialize(read_mail_archive(spark, f"{archive}/{name}", name), name)
+        rows = lines.where("unreadable_line IS NULL").drop(*unreadable).distinct()
+        bad = lines.where("unreadable_line IS NOT NULL").select(*unreadable)
+        return save_table(rows, f"{output}/{name}"), bad
+
+    tables, rejects = zip(*concurrently(spark, *(partial(load, name) for name in MAIL_TABLES)))
+    set_aside(union_all(rejects), f"{output}/unreadable_mail")
+    return dict(zip(MAIL_TABLES, tables, strict=True))
+
+
+class UsageFolder(NamedTuple):
+    """A folder's file names, the records of its accepted files, and the files that give none."""
+
+    names: DataFrame
+    records: DataFrame
+    problems: DataFrame
+
+
+def parse_usage_folder(spark: SparkSession, folder: str) -> UsageFolder:
+    """Read every file of a folder once, by its own header; no task ever holds a whole file."""
+    lines = read_usage_lines(spark, folder)
+    names, split = file_names(lines), split_files(lines)
+    layouts = broadcast_if_small(folder_layouts(names, split))
+    problems = chunk_problems(layouts, ["file_name"])
+    return UsageFolder(names, folder_records(split.records, layouts), problems)
+
+
 def scan_usage_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The records of a folder of usage files; files without any go to ``unusable_files``."""
-    files = read_usage_folder(spark, folder)
-    set_aside(file_problems(files, ["file_name"]), f"{output}/unusable_files")
-    keys = ["file_name", "creation_date"]
-    return usage_records(files.select("*", creation_date()), keys).select(*keys, *USAGE_HEADERS)
+    parsed = parse_usage_folder(spark, folder)
+    set_aside(parsed.problems, f"{output}/unusable_files")
+    return parsed.records.select("file_name", creation_date(), *USAGE_HEADERS)
 
 
 def unnest_cost_responses(responses: DataFrame, output: str) -> DataFrame:

@@ -13,10 +13,11 @@ from costloom.operators.attachments import (
     decodable_attachments,
     last_received_first,
     latest_files,
+    stored_for,
 )
 from costloom.operators.mail import report_messages
 from costloom.operators.mailed_usage import chosen_file_totals, chosen_files
-from costloom.operators.usage_csv import file_problems, usage_records
+from costloom.operators.usage_csv import chunk_problems, chunk_records, file_chunks
 from costloom.plans.loads import set_aside
 from costloom.session import materialize
 from costloom.settings import DEFAULTS, Settings
@@ -54,9 +55,12 @@ def landed_files_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def chosen_files_table(spark: SparkSession, output: str) -> PartitionedTable:
-    """The file that stands for each family at each month start, with its bytes."""
+    """The file that stands for each family at each month start, with its bytes.
+
+    Each is stored apart, so that each is read and split by a task of its own.
+    """
     schema = {**_CHOICE_SCHEMA, "part_pos": "int", "content": "binary"}
-    return PartitionedTable(spark, f"{output}/chosen_files", schema, ["anchor"])
+    return PartitionedTable(spark, f"{output}/chosen_files", schema, ["anchor", "family"])
 
 
 def mailed_usage_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -85,10 +89,10 @@ def land_attachments(
 def parse_mailed_files(tables: Tables, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The records of every report mail's files; files without any go to ``unusable_files``."""
     reports = report_messages(tables.mail_message, settings)
-    decoded = decodable_attachments(reports, tables.mail_attachment)
-    files = materialize(decoded.select(*PART, "content"), "mailed-files")
-    set_aside(file_problems(files, PART), f"{output}/unusable_files")
-    return usage_records(files, PART)
+    files = decodable_attachments(reports, stored_for(reports, tables.mail_attachment))
+    chunks = materialize(file_chunks(files, PART), "mailed-files")
+    set_aside(chunk_problems(chunks, PART), f"{output}/unusable_files")
+    return chunk_records(chunks, PART)
 
 
 def ingest_usage_mail(

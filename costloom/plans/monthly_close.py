@@ -12,12 +12,22 @@ from costloom.functions.dates import as_utc, month_range, month_start, previous_
 from costloom.functions.labels import in_list
 from costloom.operators.cost_scopes import ACCOUNT_METRICS, account_cost
 from costloom.operators.ledger import complete_period
-from costloom.operators.monthly import REPORTS, close_figures, ledger_figures, report_fields
-from costloom.plans.mail_ingest import ingest_usage_mail
+from costloom.operators.monthly import (
+    REPORTS,
+    close_figures,
+    ledger_figures,
+    report_fields,
+    with_source_messages,
+)
+from costloom.operators.workbook import ledger_cells, monthly_layout
+from costloom.plans.loads import load_mail_archive
+from costloom.plans.mail_ingest import ingest_usage_mail, mailed_usage_table
 from costloom.session import concurrently
 from costloom.settings import DEFAULTS, Settings
-from costloom.sources.ledger import Ledger
+from costloom.sources.ledger import IS_COMPUTED, Ledger
+from costloom.sources.stored import save_table
 from costloom.sources.tables import Tables
+from costloom.sources.validation import InputError
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +74,29 @@ def close_month(
         partial(ledger.import_history, tables.ledger_entry),
         partial(_fresh_figures, spark, tables, [period], run_date, output, settings),
     )
-    entries = complete_period(ledger.read().where(_IS_REPORTED), fresh, period)
-    ledger.write(_stamped(entries, run_date))
+    entries = complete_period(ledger.carry_sources().where(_IS_REPORTED), fresh, period)
+    ledger.replace_period(_stamped(entries, run_date), REPORTS, period)
     return ledger.read(period_start=period).where(_IS_REPORTED)
 
 
+def close_from_archive(
+    spark: SparkSession,
+    archive: str,
+    tables: Tables,
+    run_date: date,
+    output: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Run ``load_mail_archive`` and then ``close_month`` on the loaded mail.
+
+    Each fresh usage figure comes back with the ids of the mails behind it, in ``source_messages``.
+    """
+    mail = load_mail_archive(spark, archive, output)
+    closed = close_month(spark, tables.replacing(**mail), run_date, output, settings)
+    mailed = mailed_usage_table(spark, output).read(anchor=month_start(run_date))
+    return with_source_messages(closed, mailed, settings)
+
+
 def backfill(
     spark: SparkSession,
     tables: Tables,
@@ -83,10 +111,10 @@ def backfill(
 ) -> DataFrame:
     """Compute the figures of the months ``first`` to ``last``; returns them as read back.
 
-    Nothing is carried. Each step does ``months_per_step`` months with one scan of the inputs and
-    one ledger write. Months that a job has already written are kept, unless ``rebuild`` is set,
-    so a stopped run continues where it left off. ``missing_usage`` lists the months that lack a
-    usable usage file.
+    Nothing is carried, and other series of these months stay. Each step does ``months_per_step``
+    months with one scan of the inputs and one ledger write. Months that a job has already written
+    are kept, unless ``rebuild`` is set, so a stopped run continues where it left off.
+    ``missing_usage`` lists the months that lack a usable usage file.
     """
     ledger = ledger_in(spark, output)
     periods = month_range(first, last)
@@ -96,8 +124,9 @@ def backfill(
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
         fresh = _fresh_figures(spark, tables, step, run_date, output, settings)
-        ledger.write(_stamped(fresh, run_date))
-    return ledger.read().where(_IS_REPORTED).where(F.col("period_start").isin(*periods))
+        ledger.replace_figures(_stamped(fresh, run_date), step)
+    computed = ledger.read().where(f"{_IS_REPORTED} AND {IS_COMPUTED}")
+    return computed.where(F.col("period_start").isin(*periods))
 
 
 def record_account_costs(
@@ -111,6 +140,18 @@ def record_account_costs(
         account_cost(tables.billing_line, period)
         .withColumnRenamed("account", "entity")
         .unpivot("entity", list(ACCOUNT_METRICS), "metric", "amount")
+        .withColumns({"report": F.lit("account_cost"), "period_start": F.lit(period)})
     )
-    ledger.write_period(_stamped(entries, run_date), "account_cost", period)
+    ledger.replace_period(_stamped(entries, run_date), ["account_cost"], period)
     return ledger.read()
+
+
+def publish_workbook(
+    ledger: Ledger, first: date, last: date, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the ledger's months ``first`` to ``last`` at their cells as ``workbook``; returns it."""
+    if not ledger.table.exists():
+        raise InputError(f"there is no ledger at {ledger.table.path}")
+    layout = monthly_layout(ledger.table.spark, settings)
+    cells = ledger_cells(ledger.read(), month_range(first, last), layout)
+    return save_table(cells, f"{output}/workbook")

@@ -42,8 +42,7 @@ def run_workload_figures(
 ) -> DataFrame:
     """Store the 29 figures as of a moment, replacing an earlier run for it; returns them.
 
-    Open ``tables`` with validation or from their shards: a table or shard that cannot be read, or
-    lacks a column, then fails the job before anything is written.
+    A table or shard that cannot be read, or lacks a column, fails the job before any is written.
     """
     table, run_time = figures_table(spark, output, settings), epoch_seconds(as_of)
     table.replace_partition(workload_figures(tables, as_of, settings.shards), run_time=run_time)

@@ -135,6 +135,11 @@ def cost_movers(spark: SparkSession, folder: str) -> DataFrame:
     return cost_analysis.cost_movers(_lines(spark, folder))
 
 
+def cost_rate_volume_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's cost change, split into volume, rate, and usage that started or ended."""
+    return cost_analysis.rate_volume_split(_lines(spark, folder))
+
+
 def daily_cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which an account's cost for a service jumps far above its recent level."""
     return cost_analysis.daily_cost_anomalies(_lines(spark, folder))

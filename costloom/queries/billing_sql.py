@@ -238,3 +238,42 @@ SELECT response_id, last(group_key ORDER BY period_pos, group_pos) AS last_key,
        sum(quantity) AS all_quantity, all_quantity - last_quantity AS missed_quantity
 FROM ({RESPONSE_GROUPS}) GROUP BY 1 HAVING bool_or(starts_with(group_key, 'service$'))
 """
+
+_ITEM = "linked_account, service, region_code, usage_type"
+_EFFECTS = {
+    "rate": "was > 0 AND used > 0",
+    "new": "was <= 0 AND used > 0",
+    "ended": "was > 0 AND used <= 0",
+    "other": "was <= 0 AND used <= 0",
+}
+_EFFECT_SUMS = ", ".join(
+    f"{added('cost - previous_cost - volume', test)} AS {name}_effect"
+    for name, test in _EFFECTS.items()
+)
+
+
+def _units(amount: str) -> str:
+    return f"replace(({amount})::DECIMAL(38,10)::TEXT, '.', '')::HUGEINT"
+
+
+COST_RATE_VOLUME_SPLIT = f"""
+WITH lines AS (SELECT *, {USAGE_MONTH} AS own_month FROM billing_line WHERE {_NO_CREDIT}),
+items AS (
+    SELECT (own_month + INTERVAL (back) MONTH)::DATE AS usage_month, {_ITEM},
+           {added("net_amortized_cost", "back = 0")} AS cost,
+           {added("net_amortized_cost", "back = 1")} AS previous_cost,
+           {_units(added("usage_quantity", "back = 0 AND record_type = 'Usage'"))} AS used,
+           {_units(added("usage_quantity", "back = 1 AND record_type = 'Usage'"))} AS was
+    FROM (SELECT *, unnest([0, 1]) AS back FROM lines) GROUP BY 1, {_ITEM}
+), effects AS (
+    SELECT *, {_units("previous_cost")} * (used - was) AS moved,
+           if(was > 0 AND used > 0, (moved // was + sign(moved) * 500000) // 1000000, 0)
+               ::DECIMAL(28,0) * 0.0001 AS volume
+    FROM items
+    WHERE usage_month IN (SELECT own_month FROM lines)
+      AND usage_month IN (SELECT own_month + INTERVAL 1 MONTH FROM lines)
+)
+SELECT usage_month, linked_account, service, sum(previous_cost) AS previous_cost, sum(cost) AS cost,
+       sum(volume) AS volume_effect, {_EFFECT_SUMS}
+FROM effects GROUP BY 1, 2, 3
+"""

@@ -4,11 +4,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.catalog import USAGE_TOTALS
+from costloom.catalog import USAGE_MEASURES, USAGE_TOTALS
 from costloom.functions.dates import month_range, month_start
 from costloom.operators import attachments, mail
 from costloom.operators.attachments import PART
 from costloom.operators.usage_csv import file_problems
+from costloom.plans.customer_history import load_usage_folder
 from costloom.plans.loads import scan_usage_folder
 from costloom.plans.mail_ingest import ingest_usage_mail, land_attachments, parse_mailed_files
 from costloom.queries import SAMPLE_AS_OF
@@ -62,16 +63,33 @@ def unusable_usage_files(
     """The report attachments that give no customer row: rejected, or with only a header."""
     tables = Tables.in_folder(spark, folder)
     reports = mail.report_messages(tables.mail_message, settings)
-    files = attachments.decodable_attachments(reports, tables.mail_attachment, "file_name")
+    stored = attachments.stored_for(reports, tables.mail_attachment)
+    files = attachments.decodable_attachments(reports, stored, "file_name")
     return file_problems(files, [*PART, "file_name"])
 
 
+def _landed_folder(spark: SparkSession, folder: str, settings: Settings) -> str:
+    tables, target = Tables.in_folder(spark, folder), f"{scratch_folder(spark, 'landing')}/files"
+    files = attachments.latest_files(tables.mail_message, tables.mail_attachment, settings)
+    write_usage_folder(files, target)
+    return target
+
+
 def usage_csv_scan(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the mailed usage files into a folder and read their rows from there."""
-    tables, output = Tables.in_folder(spark, folder), scratch_folder(spark, "usage-files")
-    files = attachments.latest_files(tables.mail_message, tables.mail_attachment, settings)
-    write_usage_folder(files, f"{output}/files")
-    return scan_usage_folder(spark, f"{output}/files", output)
+    files = _landed_folder(spark, folder, settings)
+    return scan_usage_folder(spark, files, scratch_folder(spark, "usage-files"))
+
+
+def usage_folder_history(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save the mailed usage files into a folder and load it into the customer history."""
+    files = _landed_folder(spark, folder, settings)
+    return load_usage_folder(spark, files, scratch_folder(spark, "history"), settings).select(
+        *("deployment", "customerid", "snapshot_date"),
+        *("customer_name", "customer_state", "customer_type", "is_live", *USAGE_MEASURES),
+    )
 
 
 def usage_mail_ingest(

@@ -1,6 +1,6 @@
 """The results of the mail queries, stated in DuckDB SQL."""
 
-from costloom.queries.common_sql import USAGE_TOTALS
+from costloom.queries.common_sql import IS_LIVE, MEASURES, USAGE_TOTALS, number
 
 _HEADERS = {
     "customer_state": "Customer State",
@@ -145,6 +145,25 @@ SELECT file_name, received_on AS creation_date, {", ".join(_HEADERS)}
 FROM ({LANDED}) JOIN ({ATTACHMENT_ROWS}) USING (message_id, part_pos)
 """
 
+USAGE_FOLDER_HISTORY = f"""
+WITH cells AS MATERIALIZED ({_FIELDS}), named AS (
+    SELECT message_id, part_pos, record_no,
+           trim(max(field) FILTER (WHERE header = 'Customer ID'), ' ') AS id_text,
+           max(field) FILTER (WHERE header = 'Customer Name') AS customer_name
+    FROM cells JOIN (
+        SELECT message_id, part_pos, field AS header, min(field_no) AS field_no
+        FROM cells WHERE record_no = 0 GROUP BY 1, 2, 3
+    ) USING (message_id, part_pos, field_no) GROUP BY 1, 2, 3
+)
+SELECT deployment, try_cast(id_text AS BIGINT) AS customerid, received_on AS snapshot_date,
+       customer_name, customer_state, customer_type, {IS_LIVE} AS is_live,
+       {", ".join(f"coalesce({number(name, 6)}, 0) AS {name}" for name in MEASURES)}
+FROM ({LANDED}) JOIN ({ATTACHMENT_ROWS}) USING (message_id, part_pos)
+JOIN named USING (message_id, part_pos, record_no)
+WHERE regexp_full_match(id_text, '[+-]?[0-9]+') AND customerid NOT NULL
+QUALIFY record_no = max(record_no) OVER (PARTITION BY file_name, customerid)
+"""
+
 USAGE_MAIL_INGEST = f"""
 WITH expected AS (
     SELECT day::DATE AS anchor, unnest(['us0', 'ap1', 'gov']) AS family

@@ -9,7 +9,7 @@ from costloom.functions.dates import month_start, previous_month
 from costloom.operators import monthly, unit_costs, workbook
 from costloom.operators.ledger import SERIES
 from costloom.operators.mailed_usage import chosen_file_totals, chosen_files
-from costloom.plans.monthly_close import backfill, close_month
+from costloom.plans.monthly_close import backfill, close_month, ledger_in, publish_workbook
 from costloom.queries import SAMPLE_AS_OF
 from costloom.session import scratch_folder
 from costloom.settings import DEFAULTS, Settings
@@ -39,6 +39,22 @@ def monthly_close_backfill(
     return rebuilt.select("period_start", *SERIES, "amount")
 
 
+def ledger_workbook(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = SAMPLE_AS_OF,
+    settings: Settings = DEFAULTS,
+    months: int = 26,
+    rebuilt_months: int = 6,
+) -> DataFrame:
+    """Backfill and close into one ledger, and show its last ``months`` at their workbook cells."""
+    tables, output = Tables.in_folder(spark, folder), scratch_folder(spark, "workbook")
+    ledger, last = ledger_in(spark, output), previous_month(as_of)
+    backfill(spark, tables, month_start(as_of, -rebuilt_months), last, as_of, output, settings)
+    close_month(spark, tables, as_of, output, settings)
+    return publish_workbook(ledger, month_start(as_of, -months), last, output, settings)
+
+
 def _last_month(
     spark: SparkSession, folder: str, as_of: date, settings: Settings, scopes: Collection[str]
 ) -> DataFrame:

@@ -118,6 +118,35 @@ UNION ALL VALUES
     ('account_cost', '81', 'period_end', '02/29/2024', NULL)
 """
 
+LEDGER_WORKBOOK = f"""
+WITH written AS (
+    SELECT report, period_start, entity, metric, run_date, amount, 1 AS turn
+    FROM ({CURRENT_ENTRIES}) WHERE NOT ({_IS_FEBRUARY} AND report IN {tuple(_METRICS)})
+    UNION ALL SELECT report, period_start, entity, metric, DATE '2024-03-10', amount, 2
+    FROM ({MONTHLY_CLOSE_BACKFILL})
+    UNION ALL SELECT report, period_start, entity, metric, run_date, amount, 3
+    FROM ({MONTHLY_CLOSE})
+), figures AS MATERIALIZED (
+    SELECT *, (dense_rank() OVER (PARTITION BY report ORDER BY period_start))::INT AS slot
+    FROM written
+    WHERE day(period_start) = 1 AND period_start BETWEEN DATE '2022-01-01' AND DATE '2024-02-01'
+    QUALIFY turn = max(turn) OVER (PARTITION BY report, period_start, entity, metric)
+)
+SELECT report, period_start, entity, metric AS field, slot, cell, NULL::TEXT AS label_text, amount
+FROM figures LEFT JOIN (VALUES {_LAYOUT}) AS layout(report, entity, cell, metric)
+    USING (report, entity, metric)
+UNION ALL
+SELECT report, period_start, entity, field, slot, cell,
+       CASE field WHEN 'period_label' THEN strftime(period_start, '%m/%Y')
+                  WHEN 'period_end' THEN strftime(last_day(period_start), '%m/%d/%Y')
+                  ELSE strftime(max(run_date), '%m/%d/%Y') END, NULL
+FROM figures JOIN (VALUES
+    ('public', 'all', 'period_label', 'A'), ('gov', 'all', 'period_end', '23'),
+    ('gov_chart', 'all', 'period_end', 'A'), ('gov_chart', 'all', 'run_label', 'CV'),
+    ('account_cost', 'P1', 'period_end', '64'), ('account_cost', 'P2', 'period_end', '81')
+) AS dates(report, entity, field, cell) USING (report, entity) GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
 _MONTH_END_FILES = f"""
 SELECT if(deployment = 'gov', 'gov', 'public') AS scope,
        date_trunc('month', snapshot_date)::DATE AS usage_month, file_name, {USAGE_TOTALS}

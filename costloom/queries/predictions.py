@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import as_utc, previous_month
 from costloom.models import forecasts, propensity
-from costloom.operators.customers import customer_history
+from costloom.plans.customer_history import history_in
 from costloom.plans.reviews import publish_segments
 from costloom.queries import SAMPLE_AS_OF
 from costloom.session import scratch_folder
@@ -19,16 +19,12 @@ _FORECAST_HORIZON = timedelta(days=90)
 _HOLDOUT = timedelta(weeks=9)
 
 
-def _history(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    return customer_history(Tables.in_folder(spark, folder).usage_snapshot, settings)
-
-
 def storage_growth_forecast(
     spark: SparkSession, folder: str, as_of: date = SAMPLE_AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each paying customer's storage trend, projected 90 days ahead."""
     target = as_utc(as_of).date() + _FORECAST_HORIZON
-    return forecasts.storage_growth_forecast(_history(spark, folder, settings), target)
+    return forecasts.storage_growth_forecast(history_in(spark, folder, settings), target)
 
 
 def account_cost_forecast(
@@ -44,7 +40,7 @@ def paid_churn_scores(
 ) -> DataFrame:
     """Paying customers' risk of expiring as scored nine weeks ago, and whether they did."""
     cut = as_utc(as_of).date() - _HOLDOUT
-    return propensity.score_customers(_history(spark, folder, settings), cut, propensity.CHURN)
+    return propensity.score_customers(history_in(spark, folder, settings), cut, propensity.CHURN)
 
 
 def eval_conversion_scores(
@@ -52,7 +48,7 @@ def eval_conversion_scores(
 ) -> DataFrame:
     """Evaluations' chance of becoming paid as scored nine weeks ago, and whether they did."""
     cut = as_utc(as_of).date() - _HOLDOUT
-    return propensity.score_customers(_history(spark, folder, settings), cut, propensity.CONVERSION)
+    return propensity.score_customers(history_in(spark, folder, settings), cut, propensity.CONVERSION)
 
 
 def tenant_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Queries on the weekly usage snapshots."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.catalog import USAGE_MEASURES
+from costloom.functions.dates import as_utc
 from costloom.operators import customers, usage
-from costloom.plans.customer_history import load_history, merge_state_history
+from costloom.plans.customer_history import history_in, load_history, merge_state_history
+from costloom.queries import SAMPLE_AS_OF
 from costloom.session import scratch_folder
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.tables import Tables
@@ -75,13 +79,18 @@ def customer_movements(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each week's change in paying customers and seats, as gains, losses and resizing."""
-    history = customers.customer_history(_snapshots(spark, folder), settings)
-    return customers.customer_movements(history)
+    return customers.customer_movements(history_in(spark, folder, settings))
 
 
 def eval_conversion_cohorts(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many evaluation customers of each monthly cohort became paid, and how fast."""
-    history = customers.customer_history(_snapshots(spark, folder), settings)
-    return customers.eval_conversion_cohorts(history)
+    return customers.eval_conversion_cohorts(history_in(spark, folder, settings))
+
+
+def customer_usage_metering(
+    spark: SparkSession, folder: str, as_of: date = SAMPLE_AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each customer's seat days and gigabyte days in every month."""
+    return customers.meter_usage(history_in(spark, folder, settings), as_utc(as_of).date())

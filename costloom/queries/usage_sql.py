@@ -132,3 +132,17 @@ SELECT deployment, cohort_month, count(*) AS trials, count(wait) AS converted,
        list(wait ORDER BY wait NULLS LAST)[(count(wait) + 1) // 2]::INT AS median_days
 FROM trials GROUP BY 1, 2
 """
+
+CUSTOMER_USAGE_METERING = f"""
+WITH history AS (FROM ({CUSTOMER_HISTORY}) WHERE snapshot_date < DATE '2024-03-10'), spans AS (
+    SELECT *, lead(snapshot_date, 1, DATE '2024-03-10')
+              OVER (PARTITION BY deployment ORDER BY snapshot_date) AS ends
+    FROM (SELECT DISTINCT deployment, snapshot_date FROM history)
+), days AS (SELECT *, unnest(range(snapshot_date, ends, INTERVAL 1 DAY)) AS day FROM spans)
+SELECT deployment, customerid, date_trunc('month', day)::DATE AS usage_month, customer_type,
+       count(*)::INT AS live_days, sum(licensed_users) AS seat_days,
+       sum(active_users) AS active_user_days, sum(used_storage_gb) AS used_gb_days,
+       sum(s3_usage_gb) AS s3_gb_days
+FROM history JOIN days USING (deployment, snapshot_date)
+WHERE is_live AND customer_type IN ('Paid', 'Eval') GROUP BY 1, 2, 3, 4
+"""

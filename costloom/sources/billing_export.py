@@ -21,7 +21,8 @@ def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = Tr
     """The typed lines of an export, plus a ``problem`` and the raw ``record`` where one is unfit.
 
     A header that differs from the declared columns fails the read. Files whose fields may hold
-    line breaks cannot be split; if none does, ``multi_line=False`` reads large files in parallel.
+    line breaks cannot be split, so their records are dealt out before any is typed. If no field
+    does, ``multi_line=False`` reads large files in parallel and needs no shuffle.
     """
     text = (
         spark.read.schema(ddl(dict.fromkeys([*_COLUMNS, "misshapen"], "string")))
@@ -29,6 +30,8 @@ def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = Tr
         .options(nullValue=_NO_TEXT, columnNameOfCorruptRecord="misshapen", **STRICT_READ)
         .csv(path)
     )
+    if multi_line:
+        text = text.hint("rebalance")
     typed = {
         "usage_date": extract_date("raw.usage_date"),
         "tags": F.from_json("raw.tags", _COLUMNS["tags"]),

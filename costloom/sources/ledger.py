@@ -3,55 +3,70 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costloom.functions.labels import in_list
+from costloom.operators.relational import union_all
 from costloom.operators.skew import broadcast_if_small
 from costloom.sources.schemas import SCHEMAS
 from costloom.sources.stored import PartitionedTable
 
-_SCHEMA = {**SCHEMAS["ledger_entry"], "carried": "boolean"}
+_SCHEMA = {**SCHEMAS["ledger_entry"], "carried": "boolean", "replaced": "boolean"}
 _BLOCK = ["report", "period_start"]
 
+IS_COMPUTED = "entry_id IS NULL AND NOT carried"
+
 
 class Ledger:
     """The running history of all reports.
 
-    Only entries imported from the workbook have an ``entry_id``. A job replaces a report's whole
-    period, so what it writes needs no order.
+    An entry was made in the workbook and has an ``entry_id``, or a job computed it, or a close
+    ``carried`` it over. A computed figure outranks the workbook's, and that outranks a carried
+    copy. Workbook entries that a job replaces are hidden but kept, since later months may still
+    have to carry them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = PartitionedTable(spark, path, _SCHEMA, _BLOCK)
 
     def read(self, **partition: object) -> DataFrame:
-        """All stored entries, or those of the given ``report`` or ``period_start``."""
-        # An empty partition value reads back as null, and a report's name is never null.
-        return self.table.read(**partition).fillna("", ["report"])
-
-    def write(self, entries: DataFrame) -> None:
-        """Replace every report and period that ``entries`` has rows for, in one step."""
-        self.table.replace(_completed(entries))
-
-    def write_period(self, entries: DataFrame, report: str, period: date) -> None:
-        """Make ``entries`` all that one report holds for one period."""
-        self.table.replace_partition(_completed(entries), report=report, period_start=period)
+        """All entries in force, or those of the given ``report`` or ``period_start``."""
+        return self._stored(**partition).where("replaced IS NOT TRUE").drop("replaced")
+
+    def carry_sources(self) -> DataFrame:
+        """What a close may carry forward: every workbook entry and every computed figure."""
+        return self._stored().where("NOT carried").drop("replaced")
+
+    def replace_period(self, entries: DataFrame, reports: Collection[str], period: date) -> None:
+        """Make ``entries`` all that ``reports`` show for a period, in one step."""
+        held = self._stored(period_start=period).where(in_list("report", reports))
+        hidden = held.where("entry_id IS NOT NULL").withColumn("replaced", F.lit(True))
+        blocks = [(report, period) for report in reports]
+        self.table.replace(union_all([_completed(entries), hidden]), covering=blocks)
+
+    def replace_figures(self, figures: DataFrame, periods: Collection[date]) -> None:
+        """Write computed ``figures`` of these periods, and leave their other series as they are."""
+        held = self._stored().where(F.col("period_start").isin(*periods))
+        rows = union_all([held, _completed(figures).withColumn("is_new", F.lit(True))])
+        renewed = rows.withColumn("is_renewed", F.max("is_new").over(_same_figure()))
+        self.table.replace(_ranked(renewed.where("entry_id IS NOT NULL OR is_new <=> is_renewed")))
 
     def import_history(self, entries: DataFrame) -> None:
-        """Take over the workbook's periods that are new or have gained or lost entries.
-
-        A period of a report that a job has written stays as the job wrote it.
-        """
-        if self.table.exists():
-            stored = _fingerprints(self.read()).toDF(*_BLOCK, "stored")
-            outdated = "stored IS NULL OR stored.last_id IS NOT NULL AND stored != fingerprint"
-            blocks = _fingerprints(entries).join(stored, _BLOCK, "left").where(outdated)
-            blocks = broadcast_if_small(blocks.select(*_BLOCK))
-            entries = entries.join(blocks, _BLOCK, "semi")
-            if entries.isEmpty():
-                return
-        self.write(entries)
+        """Take over the workbook's periods that are new or have gained or lost entries."""
+        if not self.table.exists():
+            self.table.replace(_completed(entries))
+            return
+        stored = self._stored()
+        known = _fingerprints(stored).toDF(*_BLOCK, "known")
+        changed = _fingerprints(entries).join(known, _BLOCK, "left").where("NOT known <=> fingerprint")
+        blocks = broadcast_if_small(changed.select(*_BLOCK))
+        if blocks.isEmpty():
+            return
+        held = stored.join(blocks, _BLOCK, "semi")
+        hidden = held.where("replaced").select("entry_id", "replaced")
+        workbook = entries.join(blocks, _BLOCK, "semi").join(hidden, "entry_id", "left")
+        self.table.replace(_ranked(union_all([held.where("entry_id IS NULL"), _completed(workbook)])))
 
     def computed_periods(self, reports: Collection[str]) -> set[date]:
         """The periods for which a job has written all of ``reports``."""
@@ -59,20 +74,39 @@ class Ledger:
             return set()
         complete = (
             self.read()
-            .where(f"entry_id IS NULL AND {in_list('report', reports)}")
+            .where(f"{IS_COMPUTED} AND {in_list('report', reports)}")
             .groupBy("period_start")
             .agg(F.count_distinct("report").alias("written"))
             .where(f"written = {len(reports)}")
         )
         return {row.period_start for row in complete.collect()}
 
+    def _stored(self, **partition: object) -> DataFrame:
+        # An empty partition value reads back as null, and a report's name is never null.
+        return self.table.read(**partition).fillna("", ["report"])
+
+
+def _same_figure() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK, "entity", "metric")
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Hide the workbook's entries of computed figures, and drop carried copies that are outranked."""
+    is_computed = F.max(F.expr(IS_COMPUTED)).over(_same_figure())
+    is_entered = F.max(F.expr("entry_id IS NOT NULL AND replaced IS NOT TRUE")).over(_same_figure())
+    return (
+        rows.withColumns({"is_computed": is_computed, "is_entered": is_entered})
+        .where("NOT (carried AND (is_computed OR is_entered))")
+        .withColumn("replaced", F.expr("entry_id IS NOT NULL AND (is_computed OR replaced IS TRUE)"))
+    )
+
 
 def _completed(entries: DataFrame) -> DataFrame:
-    optional = {"entry_id": F.lit(None), "carried": F.lit(False)}
+    optional = {"entry_id": F.lit(None), "carried": F.lit(False), "replaced": F.lit(False)}
     absent = {name: value for name, value in optional.items() if name not in entries.columns}
     return entries.withColumns(absent)
 
 
 def _fingerprints(entries: DataFrame) -> DataFrame:
-    fingerprint = "struct(count(*) AS entries, max(entry_id) AS last_id) AS fingerprint"
+    fingerprint = "struct(count(entry_id) AS entries, max(entry_id) AS last_id) AS fingerprint"
     return entries.groupBy(*_BLOCK).agg(F.expr(fingerprint))

@@ -1,28 +1,36 @@
-"""A mailbox saved as JSON lines, one nested message per line."""
+"""A mailbox saved as JSON lines: one nested message, or one separate attachment, per line."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.functions.json_text import is_one_object, parse_json
 from costloom.sources.filesystem import STRICT_READ
 from costloom.sources.schemas import SCHEMAS, ddl
 
-_COLUMNS = SCHEMAS["mail_message"]
+# The tables of an archive, with the fields that each of their lines must have.
+MAIL_TABLES = {
+    "mail_message": ("message_id", "internal_date_ms"),
+    "mail_attachment": ("message_id", "attachment_id"),
+}
 
 
-def read_mail_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the archive as a message, with its ``source_file``.
+def read_mail_archive(spark: SparkSession, path: str, table: str = "mail_message") -> DataFrame:
+    """Every line that is not blank as a row of ``table``, with its ``source_file``.
 
-    ``unreadable_line`` holds the text of a line that is not JSON, does not fit the schema or has
-    no id or receive time. It is null for the others.
+    ``unreadable_line`` holds the text of a line that is not one complete JSON object, does not fit
+    the schema or lacks a required field. It is null for the others.
     """
-    lines = (
-        spark.read.schema(ddl({**_COLUMNS, "malformed": "string"}))
-        .options(columnNameOfCorruptRecord="malformed", **STRICT_READ)
-        .json(path)
-    )
-    incomplete = "message_id IS NULL OR internal_date_ms IS NULL"
-    as_text = f"to_json(struct({', '.join(_COLUMNS)}))"
-    return lines.selectExpr(
-        *_COLUMNS,
-        "_metadata.file_path AS source_file",
-        f"coalesce(malformed, if({incomplete}, {as_text}, NULL)) AS unreadable_line",
+    fields = ddl({**SCHEMAS[table], "misfit": "string"})
+    complete = " AND ".join(f"parsed.{name} IS NOT NULL" for name in MAIL_TABLES[table])
+    return (
+        spark.read.options(**STRICT_READ)
+        .text(path)
+        .selectExpr("value", "_metadata.file_path AS source_file")
+        .where(r"value RLIKE r'\S'")
+        .withColumn("parsed", parse_json("value", fields, columnNameOfCorruptRecord="misfit"))
+        .withColumn("is_object", is_one_object("value"))
+        .selectExpr(
+            *(f"parsed.{name}" for name in SCHEMAS[table]),
+            "source_file",
+            f"if(is_object AND parsed.misfit IS NULL AND {complete}, NULL, value) AS unreadable_line",
+        )
     )

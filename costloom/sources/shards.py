@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.operators.relational import union_all
+from costloom.session import materialize
 from costloom.sources.filesystem import STRICT_READ
 from costloom.sources.schemas import SCHEMAS, casts, ddl
-from costloom.sources.tables import InputError, Tables, open_checked
+from costloom.sources.tables import Tables
+from costloom.sources.validation import InputError, open_checked
 
 # These formats match a declared schema by name. The others are cast to it after reading.
 _BOUND_BY_NAME = ("parquet", "orc", "json")
@@ -48,7 +50,8 @@ def load_shard_map(path: str) -> ShardMap:
 def read_sharded(spark: SparkSession, shards: ShardMap, table: str) -> DataFrame:
     """One table from all shards, with its declared columns bound by name and ``shard`` added.
 
-    A shard that has no location, cannot be read or lacks a column raises ``InputError``.
+    A shard that has no location, cannot be read or lacks a column in any of its files raises
+    ``InputError``.
     """
     if not shards:
         raise InputError("no shard is configured")
@@ -59,8 +62,11 @@ def read_sharded(spark: SparkSession, shards: ShardMap, table: str) -> DataFrame
         if table not in locations:
             raise InputError(f"shard {shard} has no location for {table}")
         location = locations[table]
-        reader = spark.read.format(location.format).options(**{**location.options, **STRICT_READ})
-        rows = open_checked(reader.load, stored_columns, f"{table} of shard {shard}")
+        # Without ``enforceSchema``, a CSV file whose header differs from the others fails the read.
+        options = {"enforceSchema": False, **location.options, **STRICT_READ}
+        reader = spark.read.format(location.format).options(**options)
+        label = f"{table} of shard {shard}"
+        rows = open_checked(reader.load, stored_columns, label, location.format)
         if location.format in _BOUND_BY_NAME:
             rows = reader.schema(ddl(stored_columns)).load()
         parts.append(rows.withColumn("shard", F.lit(shard)).selectExpr(*casts(schema)))
@@ -68,5 +74,14 @@ def read_sharded(spark: SparkSession, shards: ShardMap, table: str) -> DataFrame
 
 
 def sharded_tables(spark: SparkSession, shards: ShardMap) -> Tables:
-    """All operational tables, each read by ``read_sharded``."""
-    return Tables(lambda table: read_sharded(spark, shards, table))
+    """All operational tables, each read by ``read_sharded``.
+
+    A table from a live database is copied once, so that all figures of a run see the same rows.
+    """
+
+    def read(table: str) -> DataFrame:
+        rows = read_sharded(spark, shards, table)
+        is_live = any(locations[table].format == "jdbc" for locations in shards.values())
+        return materialize(rows, table) if is_live else rows
+
+    return Tables(read)

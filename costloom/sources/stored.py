@@ -7,7 +7,7 @@ A table allows one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -21,6 +21,8 @@ from costloom.sources.schemas import Schema, casts, ddl
 # A finished version has one of these markers. The second says that it holds the whole table.
 _FINISHED = "_FINISHED"
 _WHOLE = "_FINISHED_WHOLE"
+# Keeps the folder of a partition that has lost all its rows.
+_EMPTY = "_EMPTY"
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -67,20 +69,30 @@ class PartitionedTable:
     schema: Schema
     partition_by: Sequence[str]
 
-    def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+    def replace(
+        self, rows: DataFrame, *, covering: Iterable[Sequence] = (), rebalance: bool = True
+    ) -> None:
         """Replace the partitions that ``rows`` has rows for, all of them or none.
 
+        ``covering`` gives the values of partitions that are replaced even if they get no rows.
         Rebalancing shuffles the rows into files of even size, splitting large partitions. Bulk
         loads with few partitions can do without that shuffle.
         """
         rows = rows.selectExpr(*casts(self.schema))
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        _write(Folder(self.spark, self.path), rows.write.partitionBy(*self.partition_by))
+        table = Folder(self.spark, self.path)
+        version = _next_version(table)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{table.path}/{version}")
+        if wanted := [f"{version}/{self._subfolder(values)}" for values in covering]:
+            written = set(map(_partition_of, table.glob(version + "/*=*" * len(self.partition_by))))
+            for folder in {folder for folder in wanted if _partition_of(folder) not in written}:
+                table.touch(f"{folder}/{_EMPTY}")
+        table.touch(f"{version}/{_FINISHED}")
 
     def replace_partition(self, rows: DataFrame, **partition: object) -> None:
         """Make ``rows`` the whole content of the named partition, even if there are none."""
-        subfolder = "/".join(f"{name}={_escaped(partition[name])}" for name in self.partition_by)
+        subfolder = self._subfolder([partition[name] for name in self.partition_by])
         stored = {name: kind for name, kind in self.schema.items() if name not in partition}
         writer = rows.selectExpr(*casts(stored)).write
         _write(Folder(self.spark, self.path), writer, subfolder=subfolder)
@@ -89,6 +101,15 @@ class PartitionedTable:
         """Whether any write has finished."""
         return has_finished_write(self.spark, self.path)
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of the current partitions, as text."""
+        current, _ = _partition_folders(Folder(self.spark, self.path), len(self.partition_by))
+        return sorted(tuple(part.split("=", 1)[1] for part in _partition_of(at)) for at in current)
+
+    def _subfolder(self, values: Sequence) -> str:
+        pairs = zip(self.partition_by, values, strict=True)
+        return "/".join(f"{name}={_escaped(value)}" for name, value in pairs)
+
     def read(self, **partition: object) -> DataFrame:
         """The current rows, or only those with the given partition values."""
         table = Folder(self.spark, self.path)
@@ -143,13 +164,17 @@ def _write(
     table: Folder, writer: DataFrameWriter, marker: str = _FINISHED, subfolder: str = ""
 ) -> str:
     """Write a new version, mark it as finished and return its folder name."""
-    used = [int(name.removeprefix("version=")) for name in table.glob("version=*")]
-    version = f"version={max(used, default=0) + 1:09d}"
+    version = _next_version(table)
     writer.parquet(f"{table.path}/{version}/{subfolder}")
     table.touch(f"{version}/{marker}")
     return version
 
 
+def _next_version(table: Folder) -> str:
+    used = [int(name.removeprefix("version=")) for name in table.glob("version=*")]
+    return f"version={max(used, default=0) + 1:09d}"
+
+
 def _scan(table: Folder, schema: Schema, folders: Sequence[str]) -> DataFrame:
     columns = ddl({**schema, "version": "int"})
     if not folders:

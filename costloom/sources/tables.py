@@ -1,19 +1,14 @@
 """The input tables, opened on first use."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.sources.filesystem import STRICT_READ, Folder
 from costloom.sources.schemas import SCHEMAS, ddl
 from costloom.sources.stored import PartitionedTable, has_finished_write, load_table
-
-
-class InputError(RuntimeError):
-    """An input cannot be read, or lacks columns that the reports need."""
+from costloom.sources.validation import InputError, open_checked
 
 
 class Tables:
@@ -32,47 +27,42 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replacing(self, **tables: DataFrame) -> Self:
+        """These inputs, with the given tables in place of their own."""
+        return type(self)(lambda name: tables[name] if name in tables else self[name])
+
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, *, validate: bool = False) -> Self:
+    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read ``<folder>/<table>.parquet`` with its declared schema, or what a load job stored.
 
-        Parquet fills a declared column that the files lack with nulls. With ``validate``, the
-        files' own schema is checked first, so that such a table raises ``InputError``.
+        A table that cannot be read, or lacks a column in any file, raises ``InputError``.
         """
 
         def read(name: str) -> DataFrame:
             path = f"{folder}/{name}.parquet"
             if not Folder(spark, path).exists() and Folder(spark, f"{folder}/{name}").exists():
                 return _loaded(spark, folder, name)
-            if validate:
-                open_checked(lambda: spark.read.parquet(path), SCHEMAS[name], f"{name} at {path}")
-            return spark.read.schema(ddl(SCHEMAS[name])).options(**STRICT_READ).parquet(path)
+            reader = spark.read.schema(ddl(SCHEMAS[name])).options(**STRICT_READ)
+            return open_checked(lambda: reader.parquet(path), SCHEMAS[name], f"{name} at {path}")
 
         return cls(read)
 
 
 def billing_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The typed billing lines that loads keep in a folder, by ``usage_month``."""
-    schema = {**SCHEMAS["billing_line"], "usage_month": "date"}
+    """The records that loads keep in a folder, by ``usage_month``; unfit ones have no month."""
+    schema = {**SCHEMAS["billing_line"], "usage_month": "date", "problem": "string", "record": "string"}
     return PartitionedTable(spark, f"{folder}/billing_line", schema, ["usage_month"])
 
 
+def loaded_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed lines of ``billing_table``."""
+    records = billing_table(spark, folder).read()
+    return records.where("usage_month IS NOT NULL").drop("problem", "record")
+
+
 def _loaded(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not has_finished_write(spark, f"{folder}/{name}"):
         raise InputError(f"no load of {name} into {folder} has finished")
     if name == "billing_line":
-        return billing_table(spark, folder).read()
+        return loaded_billing(spark, folder)
     return load_table(spark, f"{folder}/{name}")
-
-
-def open_checked(load: Callable[[], DataFrame], columns: Iterable[str], label: str) -> DataFrame:
-    """Open a table, raising ``InputError`` if that fails or one of ``columns`` is missing."""
-    try:
-        table = load()
-    except (PySparkException, Py4JJavaError) as error:
-        raise InputError(f"cannot read {label}") from error
-    present = {name.lower() for name in table.columns}
-    missing = [name for name in columns if name.lower() not in present]
-    if missing:
-        raise InputError(f"{label} lacks the columns {', '.join(missing)}")
-    return table

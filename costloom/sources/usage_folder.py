@@ -1,4 +1,4 @@
-"""A folder of usage CSV files, as a table of ``file_name`` and ``content``."""
+"""Reading and writing a folder of usage CSV files."""
 
 import re
 import uuid
@@ -12,17 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.sources.filesystem import STRICT_READ, Folder
 
 
-def read_usage_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder, spread over the executors with one row per file.
+def read_usage_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of each ``file_name``, in the order of ``split_start`` and ``line_id``.
 
-    Spark's scan skips files of no bytes. They are added from its listing, to be reported too.
+    A long file is read by many tasks. Lines end at a line feed and keep any carriage return.
     """
-    scan = spark.read.format("binaryFile").options(**STRICT_READ).load(folder)
-    files = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    empty = listed.join(files, "file_name", "anti").selectExpr("file_name", "X'' AS content")
-    return files.unionByName(empty)
+    scan = spark.read.options(**STRICT_READ).text(folder, lineSep="\n")
+    return scan.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
+    )
+
+
+def file_names(lines: DataFrame) -> DataFrame:
+    """Every ``file_name`` behind ``read_usage_lines``, also of the files without a line."""
+    names = [unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()]
+    return lines.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
 def write_usage_folder(files: DataFrame, folder: str) -> int:

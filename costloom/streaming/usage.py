@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costloom.catalog import USAGE_MEASURES
 from costloom.functions.numbers import MEASURE
-from costloom.operators.attachments import decodable_attachments, last_received_first
+from costloom.operators.attachments import decodable_attachments, last_received_first, stored_for
 from costloom.operators.customers import CUSTOMER, latest_customers
 from costloom.operators.mail import report_messages
 from costloom.operators.relational import top_per_group
-from costloom.operators.skew import broadcast_if_small
 from costloom.operators.usage_csv import file_totals
 from costloom.plans.mail_ingest import TOTALS_SCHEMA
 from costloom.settings import DEFAULTS, Settings
+from costloom.sources.bucketed import BucketedCopy
 from costloom.sources.stored import KeyedTable
 from costloom.streaming.runner import start
 
@@ -49,17 +49,17 @@ def track_mail_usage(
     """Land and total the usage files of arriving mails; ``stored`` has the separate attachments.
 
     The tables rank a name's rows by receive time, so late and repeated mails need no stream state.
+    ``stored`` is filed by message once at the start, and a batch reads only the part that it needs.
     """
+    buckets = BucketedCopy(stored, "message_id")
     payloads = payloads_table(messages.sparkSession, output)
     totals = file_totals_table(messages.sparkSession, output)
     status = F.expr("if(reason IS NULL, 'ok', 'rejected')")
 
     def land(batch: DataFrame) -> None:
         reports = report_messages(batch, settings)
-        ids = broadcast_if_small(reports.select("message_id"))
-        files = decodable_attachments(
-            reports, stored.join(ids, "message_id", "semi"), "file_name", "internal_date_ms"
-        )
+        needed = stored_for(reports, buckets.near(reports))
+        files = decodable_attachments(reports, needed, "file_name", "internal_date_ms")
         landed = payloads.upsert(top_per_group(files, ["file_name"], last_received_first()))
         totals.upsert(file_totals(landed, list(_FILE_SCHEMA)).withColumn("status", status))
 

@@ -14,6 +14,8 @@ from costloom.sources.schemas import SCHEMAS
 
 def data_folder(name: str) -> str:
     """The sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

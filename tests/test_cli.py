@@ -12,7 +12,8 @@ from costloom.queries.index import all_queries
 from costloom.session import scratch_folder, shared_root
 from costloom.settings import Settings
 from costloom.sources.billing_export import write_billing_export
-from tests.builders import line, table
+from costloom.sources.stored import load_table
+from tests.builders import HEADER, encoded, entry, line, message, part, table, usage_file
 from tests.support import data_folder, rows_of
 
 ROOT = Path(__file__).parents[1]
@@ -50,6 +51,41 @@ def test_a_loaded_export_serves_as_input(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "total") == [(3,)]
 
 
+def test_a_raw_mail_archive_is_closed_and_shown_as_a_workbook(spark, tmp_path, capsys):
+    # The mails are made up, and the last line of each file is corrupted on purpose.
+    data = encoded(f"{HEADER}\nActive,Paid,3,0,0,0")
+    archive = {
+        "mail_message": [
+            message("b", "Main Weekly Report on 1 Mar 2024", "2024-03-01", usage_file(5)),
+            message("a", "AP1 Main Weekly Report on 1 Mar 2024", "2024-03-01", part(attachment_id="x")),
+        ],
+        "mail_attachment": [{"message_id": "a", "attachment_id": "x", "data": data}],
+    }
+    for name, rows in archive.items():
+        (tmp_path / "mail" / name).mkdir(parents=True)
+        (tmp_path / "mail" / name / "all.json").write_text("\n".join(map(json.dumps, rows * 3)) + "}")
+    inputs = {"billing_line": [], "ledger_entry": [entry("2023-11-01", 4, "s3", entity="P2")]}
+    for name, rows in inputs.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    output = f"{tmp_path}/out"
+    close = f"close --input {tmp_path} --mail {tmp_path}/mail --output {output} --as-of 2024-03-10"
+    assert cli.main(close.split()) == 0
+    assert capsys.readouterr().out.count("|a,b ") == 6
+    for name, rows in archive.items():
+        assert rows_of(load_table(spark, f"{output}/{name}")) == rows_of(table(spark, name, rows))
+    assert load_table(spark, f"{output}/unreadable_mail").count() == 2
+
+    assert cli.main(f"workbook --output {output} --first 2023-10 --last 2024-02".split()) == 0
+    cells = load_table(spark, f"{output}/workbook").where("cell IN ('B', '81', '86')")
+    assert rows_of(cells, "cell", "slot", "label_text", "amount") == [
+        ("81", 1, "11/30/2023", None),
+        ("81", 2, "02/29/2024", None),
+        ("86", 1, None, 4),
+        ("86", 2, None, 0),
+        ("B", 1, None, 8),
+    ]
+
+
 def test_the_example_settings_are_the_defaults():
     example = Settings.from_toml(ROOT / "examples" / "settings.toml")
     assert json.dumps(asdict(example)) == json.dumps(asdict(Settings()))

@@ -3,18 +3,30 @@
 import random
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from costloom import cli
 from costloom.operators import customers
 from costloom.operators.workbook import sheet
-from costloom.plans import customer_history, mail_ingest, monthly_close, reviews, workload_run
+from costloom.plans import (
+    customer_history,
+    loads,
+    mail_ingest,
+    monthly_close,
+    reviews,
+    workload_run,
+)
+from costloom.sources import validation
 from costloom.sources.filesystem import Folder
 from costloom.sources.schemas import SHARDED_TABLES
+from costloom.sources.shards import Location
 from costloom.sources.stored import load_table
-from costloom.sources.tables import InputError, Tables
+from costloom.sources.tables import Tables
+from costloom.sources.validation import InputError
 from tests import builders
 from tests.builders import AS_OF, FEBRUARY, JANUARY, entry, line, listing, message, usage_file
-from tests.support import rows_of
+from tests.support import data_folder, rows_of
 
 
 class Stopped(Exception):
@@ -109,16 +121,43 @@ def test_account_costs_replace_the_whole_block_and_nothing_else(spark, tmp_path)
     ]
 
 
-def test_later_workbook_entries_reach_only_periods_that_no_job_wrote(spark, tmp_path):
-    ledger = monthly_close.ledger_in(spark, str(tmp_path))
-    workbook = [entry(JANUARY, 1), entry(FEBRUARY, 2)]
-    ledger.import_history(builders.table(spark, "ledger_entry", workbook))
-    assert ledger.computed_periods(["account_cost"]) == set()
-    ledger.write(builders.table(spark, "ledger_entry", [entry(FEBRUARY, 3)]).drop("entry_id"))
-    workbook += [entry(JANUARY, 4, "budget"), entry(FEBRUARY, 5, "budget")]
-    ledger.import_history(builders.table(spark, "ledger_entry", workbook))
-    assert rows_of(ledger.read(), "amount") == [(1,), (3,), (4,)]
-    assert ledger.computed_periods(["account_cost"]) == {FEBRUARY}
+def test_a_close_gives_the_same_month_on_a_used_ledger(spark, tmp_path):
+    inputs, output = Tables.in_folder(spark, data_folder("sf0.01")), f"{tmp_path}/used"
+    plain = rows_of(monthly_close.close_month(spark, inputs, AS_OF, f"{tmp_path}/new"))
+    for _ in range(2):
+        monthly_close.backfill(spark, inputs, date(2023, 9, 1), FEBRUARY, AS_OF, output, rebuild=True)
+        assert rows_of(monthly_close.close_month(spark, inputs, AS_OF, output)) == plain
+
+
+def test_a_budget_entered_after_the_close_outranks_its_carried_copy(spark, tmp_path):
+    def close(run_date, workbook):
+        inputs = builders.tables(spark, ledger_entry=workbook, billing_line=[line(7)])
+        monthly_close.close_month(spark, inputs, run_date, str(tmp_path))
+
+    workbook = [entry(JANUARY, 40, "budget"), entry(FEBRUARY, 5, "other_cost")]
+    close(AS_OF, workbook)
+    typed_over = entry(FEBRUARY, 1, report="public", entity="all")
+    close(date(2024, 4, 10), [*workbook, entry(FEBRUARY, 99, "budget"), typed_over])
+    stored = monthly_close.ledger_in(spark, str(tmp_path)).read().where("amount > 0")
+    assert rows_of(stored, "period_start", "metric", "amount", "carried") == [
+        (JANUARY, "budget", 40, False),
+        (FEBRUARY, "budget", 99, False),
+        (FEBRUARY, "s3", 7, False),
+        (FEBRUARY, "total", 7, False),
+        (builders.MARCH, "budget", 99, True),
+        (builders.MARCH, "other_cost", 5, True),
+    ]
+
+
+def test_each_chosen_file_is_read_by_its_own_task(spark, tmp_path):
+    mails = [
+        message(name, f"{name} Weekly Report on 1 Mar 2024", "2024-03-01", usage_file(1))
+        for name in ("Main", "AP1 Main", "GovCloud")
+    ]
+    inputs = builders.tables(spark, mail_message=mails)
+    mail_ingest.ingest_usage_mail(spark, inputs, [builders.MARCH], str(tmp_path))
+    files = mail_ingest.chosen_files_table(spark, str(tmp_path)).read()
+    assert files.selectExpr("spark_partition_id()").distinct().count() == 3
 
 
 def test_landing_twice_leaves_one_copy(spark, tmp_path):
@@ -148,13 +187,22 @@ def test_a_snapshot_replaces_only_its_own_month(spark, tmp_path):
     ]
 
 
-def test_the_workload_job_writes_nothing_if_a_column_is_missing(spark, tmp_path):
+@pytest.mark.parametrize(("files", "short"), [(1, 0), (2, 0), (2, 1), (12, 3), (12, 11)])
+def test_jobs_write_nothing_if_any_file_lacks_a_column(spark, tmp_path, monkeypatch, files, short):
+    monkeypatch.setattr(validation, "_FILES_CHECKED_AT_ONCE", 0 if files > 2 else 2)
     for name in SHARDED_TABLES:
-        rows = builders.table(spark, name, []).drop("user_disabled")
-        rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    inputs = Tables.in_folder(spark, str(tmp_path), validate=True)
-    with pytest.raises(InputError, match="user_disabled"):
-        workload_run.run_workload_figures(spark, inputs, AS_OF, f"{tmp_path}/out")
+        rows = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").mkdir()
+        for number in range(files if name == "device" else 1):
+            part = rows.drop("fstotalu") if (name, number) == ("device", short) else rows
+            pq.write_table(part, tmp_path / f"{name}.parquet" / f"part {number}.parquet")
+    inputs, output = Tables.in_folder(spark, str(tmp_path)), f"{tmp_path}/out"
+    with pytest.raises(InputError, match=f"{short}.parquet, lacks the columns fstotalu"):
+        workload_run.run_workload_figures(spark, inputs, AS_OF, output)
+    shard = {name: Location(options={"path": f"{tmp_path}/{name}.parquet"}) for name in SHARDED_TABLES}
+    with pytest.raises(InputError, match="fstotalu"):
+        loads.combine_shards(spark, {"us0": shard}, output)
+    assert cli.main(["query", "exchange_usage", "--input", str(tmp_path), "--save", output]) == 1
     assert not (tmp_path / "out").exists()
 
 
@@ -193,6 +241,18 @@ def test_spells_do_not_depend_on_the_order_of_batches(spark, tmp_path):
     assert rows_of(merged) == rows_of(at_once.drop("snapshot_dates"))
 
 
+def test_a_new_file_leaves_long_closed_spells_unwritten(spark, tmp_path):
+    def merge(*rows):
+        usage = builders.table(spark, "usage_snapshot", rows)
+        return customer_history.merge_state_history(usage, str(tmp_path))
+
+    merge(listing(1, "2023-11-06", "Created"), listing(1, "2023-11-13"), listing(1, "2024-02-05", None))
+    spells = merge(listing(1, "2024-02-05"))
+    assert rows_of(spells, "customer_state", "snapshot_count") == [("Active", 2), ("Created", 1)]
+    rewritten = {path.name for path in tmp_path.glob("customer_spells/version=000000002/*=*/*=*")}
+    assert rewritten == {"end_month=2024-02-01", "end_month=9999-12-01"}
+
+
 def test_the_audit_stores_the_failing_rows(spark, tmp_path):
     estate = builders.tables(spark, tenant_license=[builders.license_row(None, "ap1")] * 3)
     summary = reviews.audit_references(estate, str(tmp_path))

@@ -1,5 +1,7 @@
 import json
 from datetime import date
+from hashlib import sha512
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from costloom.operators.relational import literal_rows
 from costloom.plans import loads
 from costloom.sources.billing_export import write_billing_export
 from costloom.sources.schemas import SCHEMAS, SHARDED_TABLES
-from costloom.sources.shards import Location, load_shard_map, read_sharded
+from costloom.sources.shards import Location, load_shard_map, read_sharded, sharded_tables
 from costloom.sources.stored import load_table
-from costloom.sources.tables import InputError, Tables
-from costloom.sources.usage_folder import read_usage_folder, write_usage_folder
+from costloom.sources.tables import Tables
+from costloom.sources.usage_folder import write_usage_folder
+from costloom.sources.validation import InputError
 from tests.builders import FEBRUARY, HEADER, line, message, part, table, tenant
 from tests.support import data_folder, rows_of
 
@@ -63,6 +66,25 @@ def test_unfit_billing_records_are_set_aside(spark, tmp_path, multi_line):
     assert "n/a" in rejects["invalid net_amortized_cost"]
 
 
+def test_one_long_dirty_export_is_read_once_and_typed_by_many_tasks(spark, tmp_path, monkeypatch):
+    good = "A,2024-02-01,,S,Usage,,,,{},{{}},1,2.5,2024-02-02T00:00:00Z"
+    lines = (good.format(sha512(b"%d" % n).hexdigest()) for n in range(60_000))
+    export = tmp_path / "export.csv"
+    # The last record is corrupted on purpose.
+    export.write_text("\n".join([",".join(BILLING_COLUMNS), *lines, "cut,off"]))
+    set_aside = loads.set_aside
+
+    def set_aside_without_the_export(rows, path):
+        assert not any(name.endswith(".csv") for name in rows.inputFiles())
+        set_aside(rows, path)
+
+    monkeypatch.setattr(loads, "set_aside", set_aside_without_the_export)
+    loaded = loads.load_billing_export(spark, str(export), f"{tmp_path}/out")
+    assert loaded.count() == 60_000
+    assert len([name for name in loaded.inputFiles() if "2024-02-01" in name]) >= 3
+    assert rows_of(load_table(spark, f"{tmp_path}/out/billing_rejects"), "record") == [("cut,off",)]
+
+
 def test_an_export_without_lines_loads_nothing(spark, tmp_path):
     write_billing_export(table(spark, "billing_line", []), f"{tmp_path}/export")
     assert loads.load_billing_export(spark, f"{tmp_path}/export", f"{tmp_path}/out").isEmpty()
@@ -93,6 +115,10 @@ def test_a_shard_can_be_a_database(spark, tmp_path):
     read = read_sharded(spark, {"us0": {"tenant": location}}, "tenant")
     assert rows_of(read) == rows_of(original)
 
+    for_a_run = sharded_tables(spark, {"us0": {"tenant": location}}).tenant
+    original.drop("shard").write.jdbc(url, "customers", mode="append")
+    assert rows_of(for_a_run) == rows_of(original)
+
 
 def test_an_unreadable_or_incomplete_shard_is_an_error(spark, tmp_path):
     table(spark, "tenant", [tenant(1)]).drop("tenant_name").write.parquet(f"{tmp_path}/short")
@@ -133,7 +159,7 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     )
     folder = f"{tmp_path}/usage files"
     assert write_usage_folder(files, folder) == len(contents)
-    assert rows_of(read_usage_folder(spark, folder)) == rows_of(files)
+    assert {file.name: file.read_bytes() for file in Path(folder).iterdir()} == dict(rows_of(files))
     with pytest.raises(FileExistsError):
         write_usage_folder(files, folder)
     assert rows_of(loads.scan_usage_folder(spark, folder, f"{tmp_path}/out")) == [

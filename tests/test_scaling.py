@@ -7,8 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.operators import licenses
 from costloom.operators.skew import broadcast_if_small, lookup_join, with_global_place
+from costloom.plans import mail_ingest
 from costloom.queries import billing, mail, monthly, tenants, usage, workloads
+from costloom.session import materialize
+from costloom.sources.bucketed import BucketedCopy
+from costloom.sources.tables import Tables
 from tests.support import data_folder, rows_of
 
 
@@ -22,6 +27,18 @@ def query_plan(spark, query):
     return plan_of(query(spark, data_folder("sf0.001")))
 
 
+def stored_plans(monkeypatch, module):
+    """Collects the plans of what a module materializes."""
+    plans = []
+
+    def record(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(module, "materialize", record)
+    return plans
+
+
 @pytest.fixture
 def skewed(spark):
     """Facts of which a third have key 1 and a third have none, and a lookup of the odd keys."""
@@ -99,9 +116,33 @@ def test_describing_attachments_shuffles_no_payload(spark):
 
 @pytest.mark.parametrize("query", [billing.cost_response_buckets, billing.last_group_value])
 def test_a_response_is_parsed_once(spark, query):
-    assert query_plan(spark, query).count("parseJson") == 1
+    assert query_plan(spark, query).count("bytes_before\":") == 1
 
 
 @pytest.mark.parametrize("query", [tenants.top_tenants_by_storage, mail.nearest_report])
 def test_rankings_are_cut_before_the_shuffle(spark, query):
     assert re.search(r"row_number\(\), \d+, Partial", query_plan(spark, query))
+
+
+def test_the_workload_figures_scan_licenses_and_resources_once(spark, monkeypatch):
+    stored = stored_plans(monkeypatch, licenses)
+    plans = query_plan(spark, workloads.shard_total) + "".join(stored)
+    for name in ("tenant_license", "app_resource", "tenant"):
+        assert plans.count(f"/{name}.parquet") == 1
+
+
+def test_only_report_attachments_are_decoded_and_each_is_split_once(spark, tmp_path, monkeypatch):
+    stored = stored_plans(monkeypatch, mail_ingest)
+    tables = Tables.in_folder(spark, data_folder("sf0.001"))
+    records = mail_ingest.parse_mailed_files(tables, str(tmp_path))
+    [plan] = stored
+    after_the_scan = plan[plan.index("mail_attachment.parquet") :]
+    assert after_the_scan.index("Join type: LeftSemi") < after_the_scan.index("unbase64")
+    record_end = r"\r(?!\n)"
+    assert (plan.count(record_end), plan_of(records).count(record_end)) == (1, 0)
+
+
+def test_a_lookup_in_a_bucketed_copy_reads_one_bucket(spark):
+    near = BucketedCopy(spark.range(1600), "id").near(spark.range(7, 8))
+    assert re.search(r"PartitionFilters: .*bucket", plan_of(near))
+    assert (7,) in rows_of(near) and near.count() < 200
