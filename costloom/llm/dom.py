@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Class names such as has-sidebar or category-social do not say what an element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|category|tag)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -171,4 +173,5 @@ def _describe(attributes: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    return names, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    return _MODIFIER.sub("", names), is_hidden

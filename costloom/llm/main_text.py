@@ -38,6 +38,12 @@ _ASIDE_NAMES = re.compile(
 _HEADER_NAMES = r"(?i)header|(?:^|[^a-z])(?:head|hdr|top)(?:$|[^a-z])"
 _CONTENT_NAMES = r"(?i)article|content|entry|post|story|main|prose"
 
+# Headings that say what the box under them is.
+_ASIDE_HEADINGS = (
+    r"(?i)^\W*(?:\d+ |reader'?s?'? )?(?:comments?|responses|replies|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|advertisement|sponsored|share(?: this)?)[\W\d]*$"
+)
+
 # Phrases of notices and teasers.
 _NOTICE_PHRASES = (
     r"(?i)©|copyright|rights reserved|cookie|privacy|subscribe|newsletter|sign (?:in|up)|log in"
@@ -105,8 +111,11 @@ class _Pages:
         has_title = self.forest.below(self._has_tag("h1")) > 0
         has_prose = self.forest.below(self._has_tag("p")) > 1
         is_frame = (has_title & has_prose) | (self.forest.below(self._has_tag("main")) > 0)
-        self.is_named_aside = _matches(self.names, _ASIDE_NAMES.pattern) & ~is_frame
-        self.is_aside = self.is_named_aside | (self._has_tag(*_ASIDE_TAGS) & ~is_frame)
+        is_marked = self._has_tag(*_ASIDE_TAGS) | _matches(self.names, _ASIDE_NAMES.pattern)
+        self.is_main = self._has_tag("main") | _matches(self.names, _CONTENT_NAMES)
+        in_content = self.forest.within(self.is_main | self._has_tag("article"))
+        is_banner = self._has_tag("header") & ~in_content
+        self.is_aside = (is_marked | is_banner | self._opens_with(_ASIDE_HEADINGS)) & ~is_frame
         self.in_aside = self.forest.within(self.is_aside)
         self.is_article = self._has_tag("article") & ~self.in_aside
 
@@ -121,9 +130,8 @@ class _Pages:
         share = np.digitize(prose_below / (prose_below[self.roots] + 1), [0.001, 0.1, 0.5, 0.9])
 
         is_title = self._has_tag("h1") & ~self.in_aside
-        is_main = self._has_tag("main") | _matches(self.names, _CONTENT_NAMES)
         article = self._relation(self.is_article)
-        main = self._relation(is_main & ~self.in_aside)
+        main = self._relation(self.is_main & ~self.in_aside)
         densest = self._relation(self._densest(prose))
         title = self._relation(is_title)
         titles = np.cumsum(is_title)
@@ -169,6 +177,15 @@ class _Pages:
     def _has_tag(self, *tags: str) -> np.ndarray:
         return np.isin(self.tags, [_TAGS.index(tag) for tag in tags])
 
+    def _opens_with(self, pattern: str) -> np.ndarray:
+        """Marks the boxes whose first child is a matching text, or a heading with one."""
+        parents = self.forest.parents
+        is_first = parents == np.arange(len(parents)) - 1
+        marked = np.zeros(len(parents), bool)
+        marked[parents[is_first & _matches(self.texts, pattern)]] = True
+        marked[parents[is_first & marked & self._has_tag("h2", "h3", "h4", "h5", "h6")]] = True
+        return marked & self._has_tag("div", "section")
+
     def _relation(self, marked: np.ndarray) -> np.ndarray:
         """1 within a marked node, 2 around one, 3 beside one, and 0 on a page without any."""
         holds = self.forest.below(marked) > 0
