@@ -118,8 +118,8 @@ class _Tree:
             if tag in _BLOCKS:
                 while self.open[-1].tag == "p" or self.open[-1].tag in _CLOSES.get(tag, ()):
                     self._pop()
-            in_text = self.open[-1].tag in _RUNNING_TEXT
-            if tag in _BLOCKS or is_hidden or (names and not in_text and self.set_apart.search(names)):
+            stands_alone = names and self.open[-1].tag not in _RUNNING_TEXT
+            if tag in _BLOCKS or is_hidden or (stands_alone and self.set_apart.search(names)):
                 self._push(_Open(tag, names, is_hidden or self.open[-1].is_hidden))
             elif self.open_tags[tag]:
                 self.inner_tags[tag] += 1

@@ -44,7 +44,7 @@ class Links(NamedTuple):
 
     # Per input row: the id, ``n_shingles``, and ``representative``, the least id with that set.
     members: DataFrame
-    # Per similar pair of different sets: representatives ``a`` and ``b``, ``n_common``, ``n_union``.
+    # Per similar pair of sets: representatives ``a`` and ``b``, ``n_common``, ``n_union``.
     pairs: DataFrame
 
 
@@ -63,7 +63,8 @@ def jaccard_links(
     """
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _SelfJoin(docs, id_col, text_col, _shingler(shingle_words, threshold), orders, store)
-        pairs = join.verified(join.pairs_across(join.postings.withColumn("component", F.col("node"))))
+        each_alone = join.postings.withColumn("component", F.col("node"))
+        pairs = join.verified(join.pairs_across(each_alone))
         for end, other in ("ab", "ba"):
             ids = join.sets.selectExpr(f"node AS {end}", f"first.id AS id_{end}")
             pairs = lookup_join(pairs, ids, [end], spread_by=[other])
@@ -182,7 +183,9 @@ class _SelfJoin:
         limit_batches(spark)
         counts = self.store(
             texts.select("text")
-            .mapInArrow(lambda parts: (recurring(p["text"]) for p in parts), "token long, count long")
+            .mapInArrow(
+                lambda parts: (recurring(p["text"]) for p in parts), "token long, count long"
+            )
             .groupBy("token")
             .agg(F.sum("count").alias("count"))
         )
@@ -222,8 +225,8 @@ class _SelfJoin:
         untried = self.pairs_across(labelled).join(tried, ["a", "b"], "anti")
         links = links.union(self.verified(untried))
         sets = self.store(self._with_component(self.sets.select("node", "digest", "first"), links))
-        firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
-        return lookup_join(sets.drop("first"), self.store(firsts), ["component"], spread_by=["node"])
+        firsts = self.store(sets.groupBy("component").agg(F.min("first").alias("first")))
+        return lookup_join(sets.drop("first"), firsts, ["component"], spread_by=["node"])
 
     def with_first(self, sets: DataFrame) -> DataFrame:
         """Every input row, with the ``first`` row that ``sets`` name for its digest."""

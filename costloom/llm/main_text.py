@@ -101,7 +101,8 @@ class _Pages:
         self.roots = self.starts[self.pages]
         nodes = Node(*zip(*chain.from_iterable(trees)))
         self.forest = Forest(np.maximum(nodes.parent, 0) + self.roots, np.array(nodes.depth))
-        self.tags = pc.index_in(pa.array(nodes.tag), pa.array(_TAGS)).fill_null(len(_TAGS)).to_numpy()
+        known_tags = pc.index_in(pa.array(nodes.tag), pa.array(_TAGS))
+        self.tags = known_tags.fill_null(len(_TAGS)).to_numpy()
         self.names, self.texts = pa.array(nodes.names), pa.array(nodes.text)
         self.own_chars = pc.utf8_length(self.texts).to_numpy()
         self.link_chars = np.minimum(nodes.link_chars, self.own_chars)

@@ -60,13 +60,17 @@ class Mix:
         wanted = F.collect_list(F.struct(*slot, "offset", "start", "stop")).alias("pieces")
 
         def cut(words: Column) -> Column:
-            return F.transform("pieces", lambda piece: piece.withField("tokens", _part(words, piece)))
+            return F.transform(
+                "pieces", lambda piece: piece.withField("tokens", _part(words, piece))
+            )
 
         return (
             self.rows.join(self._pieces().groupBy("row_id").agg(wanted), "row_id")
             .select(F.inline(let(self._words(r"\S+"), cut)))
             .groupBy(*slot)
-            .agg(F.expr("flatten(sort_array(collect_list(struct(offset, tokens))).tokens) AS tokens"))
+            .agg(
+                F.expr("flatten(sort_array(collect_list(struct(offset, tokens))).tokens) AS tokens")
+            )
         )
 
     def documents(self) -> DataFrame:

@@ -87,10 +87,9 @@ def unwrap(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.select("row.*", *added).drop(*outputs).withColumnsRenamed(aside)
 
 
-def row_key(id_col: str, text_col: str) -> dict[str, Column]:
-    """The columns ``ROW_KEY``: 128 bits that find a row again though ids be null or repeated."""
-    hashes = F.xxhash64(id_col, text_col), F.xxhash64(F.lit("check"), text_col, id_col)
-    return dict(zip(ROW_KEY, hashes))
+def row_key(*columns: Column | str) -> dict[str, Column]:
+    """The columns ``ROW_KEY``: 128 bits that identify rows by content, whatever their ids."""
+    return dict(zip(ROW_KEY, (F.xxhash64(*columns), F.xxhash64(F.lit("check"), *columns))))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

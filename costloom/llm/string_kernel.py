@@ -59,7 +59,9 @@ class Landmarks:
             hits = np.searchsorted(self.codes, codes, side="right") - firsts
             met = np.repeat(firsts, hits) + places_within(hits)
             cells = np.arange(len(rows)).repeat(sizes).repeat(hits) * self.count + self.owners[met]
-            sums = np.bincount(cells, values.repeat(hits) * self.values[met], len(rows) * self.count)
+            sums = np.bincount(
+                cells, values.repeat(hits) * self.values[met], len(rows) * self.count
+            )
             result[rows] = sums.reshape(len(rows), -1)
         return result
 
@@ -94,7 +96,9 @@ def _feature_vectors(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _subsequences(letters: np.ndarray) -> np.ndarray:
     """For each word, every subsequence's code with the number of its skips in the low bits."""
-    by_turn = [scramble(letters.T, turn).astype(np.uint32, order="C") for turn in range(max(LENGTHS))]
+    by_turn = [
+        scramble(letters.T, turn).astype(np.uint32, order="C") for turn in range(max(LENGTHS))
+    ]
     found = []
     for length in LENGTHS:
         for steps in combinations(range(1, min(length + MAX_SKIPS, letters.shape[1])), length - 1):

@@ -145,8 +145,8 @@ def _marked_words(sentences: DataFrame, store: Store) -> DataFrame:
 
     A marker is a word, or the start of one, that toxic units hold far more often than clean ones.
     Its evidence is how unlikely that is by chance. It must exceed what the luckiest of all
-    candidates would reach or, where labels are too few for that, come close to the strongest. Beside
-    a much stronger one it is ignored, since near copies of a toxic text share harmless words too.
+    candidates would reach or, where labels are too few for that, come close to the strongest.
+    Beside a much stronger one it is ignored: near copies of a toxic text share harmless words too.
     """
     stems = (F.substring("word", 1, letters) for letters in _STEM_LETTERS)
     words = sentences.withColumn("word", F.explode("words")).withColumn(

@@ -93,7 +93,7 @@ class TreeModel:
         known = np.eye(n_states)[states]
         children = np.setdiff1d(np.arange(len(states)), forest.roots)
         observed = counts(known, known[forest.parents[children]].T @ known[children])
-        # Steps are scaled by how often a feature occurs, so rare ones settle as fast as common ones.
+        # Steps are scaled by how often a feature occurs, so that rare ones settle as fast.
         scale = np.repeat(observed.reshape(-1, n_states).sum(axis=1) + 10, n_states) ** -0.25
 
         def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:

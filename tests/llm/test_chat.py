@@ -11,7 +11,9 @@ from costloom.llm.chat import escape, format_chats, loss_texts, parse_turns, une
 from tests.llm.support import documents, plan_of, records
 
 TURNS = "conv_id long, turn long, role string, text string"
-BITS = ["<s>", "</s>", "[INST]", "[/INST]", "[SYS]", "[/ROLE]", "[ANS]", *"<[\\/\n 😀", "s>", "INST]"]
+BITS = [
+    "<s>", "</s>", "[INST]", "[/INST]", "[SYS]", "[/ROLE]", "[ANS]", *"<[\\/\n 😀", "s>", "INST]"
+]
 
 
 def windows_of(frame, **options):
@@ -36,7 +38,8 @@ def test_escaping_removes_control_strings_and_is_reversible(spark):
     dice = random.Random(0)
     texts = ["".join(dice.choices(BITS, k=dice.randrange(9))) for _ in range(3000)]
     escaped = escape(F.col("text"))
-    for text, safe, back in documents(spark, texts).select("text", escaped, unescape(escaped)).collect():
+    rows = documents(spark, texts).select("text", escaped, unescape(escaped))
+    for text, safe, back in rows.collect():
         assert back == text
         assert not re.search(r"</?s>|\[/?(SYS|INST|ANS|ROLE)\]", safe)
 

@@ -29,7 +29,9 @@ def drifting_texts() -> list[str | None]:
         for _ in range(35):
             words = list(dice.choice(family))
             at = dice.choice([0, len(words), dice.randrange(len(words))])
-            words[at : at + dice.randrange(3)] = prose(dice.random(), 3).split()[: dice.randrange(3)]
+            words[at : at + dice.randrange(3)] = prose(dice.random(), 3).split()[
+                : dice.randrange(3)
+            ]
             family.append(words)
         texts.extend(map(" ".join, family))
     dice.shuffle(texts)

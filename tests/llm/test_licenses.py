@@ -21,7 +21,7 @@ def named(findings):
 
 def test_every_template_is_found_as_itself_inside_a_comment(spark):
     texts = [
-        prose(n, 200) + "\n * " + "\n * ".join(textwrap.wrap(entry.wording, 60)) + "\n" + prose(-n, 99)
+        "\n * ".join([prose(n, 200), *textwrap.wrap(entry.wording, 60), prose(-n, 99)])
         for n, entry in enumerate(TEMPLATES)
     ]
     for entry, findings in zip(TEMPLATES, scanned(spark, texts), strict=True):
@@ -33,7 +33,9 @@ def test_every_template_is_found_as_itself_inside_a_comment(spark):
 def test_differences_are_listed_and_decisive_ones_reject(spark):
     mit, gpl = WORDINGS["MIT", "text"], WORDINGS["GPL-3.0", "header"]
     edited = mit.replace("and/or sell ", "").replace("any person", "any kind person")
-    refused = [mit.replace("hereby", "not hereby"), mit[:400], gpl.replace("version 3", "version 7")]
+    refused = [
+        mit.replace("hereby", "not hereby"), mit[:400], gpl.replace("version 3", "version 7")
+    ]
     refused += ["A driving license gives no rights to MIT.", "Submit license", "CC BY-NC 9.0"]
     (finding,), *others = scanned(spark, [edited, *refused])
     assert (finding["missing"], finding["added"]) == (["and", "or", "sell"], ["kind"])
@@ -68,5 +70,7 @@ def test_the_sample_corpus(spark):
     }
     rows = records(license_scan(spark, data_folder("sf0.01")), "doc_id")
     for doc, row in zip(sample_rows("sf0.01", "documents"), rows, strict=True):
-        assert row["licenses"] == [name for name, phrase in phrases.items() if phrase in doc["text"]]
+        assert row["licenses"] == [
+            name for name, phrase in phrases.items() if phrase in doc["text"]
+        ]
         assert row["license"] in (row["licenses"] or [None])

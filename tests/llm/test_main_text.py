@@ -58,7 +58,9 @@ def test_messages_give_the_marginals_of_full_enumeration():
     wanted = np.zeros((8, 3))
     for states in map(np.array, product(range(3), repeat=8)):
         pairs = model.pair_weights[states[parents], states][depths > 0]
-        wanted[range(8), states] += np.exp(model.feature_weights[features, states].sum() + pairs.sum())
+        wanted[range(8), states] += np.exp(
+            model.feature_weights[features, states].sum() + pairs.sum()
+        )
     beliefs = model.infer(Forest(parents, depths), features)
     np.testing.assert_allclose(beliefs.marginals, wanted / wanted[0].sum())
     assert beliefs.log_normalizer == pytest.approx(np.log(wanted[0].sum()))
@@ -69,7 +71,9 @@ def test_unseen_and_odd_pages(spark, model):
     page, main = cases[0]
     long = [prose(n, 30) for n in range(4000)]
     more = "".join(f"<p>{text}" for text in long)
-    cases.append((page.replace("</div>\n        <div id", f"{more}</div><div id"), "\n".join([main, *long])))
+    cases.append(
+        (page.replace("</div>\n        <div id", f"{more}</div><div id"), "\n".join([main, *long]))
+    )
     cases += [(None, ""), ("", ""), ("<nav><a href=/>Home</a></nav>", ""), ("<div>" * 9000, "")]
     pages = documents(spark, ["mine"] * len(cases), html=[page for page, _ in cases])
     result = extract_main_text(pages.union(pages), model)

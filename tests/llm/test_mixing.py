@@ -18,8 +18,9 @@ SETTINGS = {"block_tokens": 16, "shard_blocks": 8}
 def corpus(spark):
     """Every word names its document and its place there."""
     sizes = [0, 1, 15, 16, 17, 5000, *range(400)]
-    sources = ["big"] * 6 + ["small"] * 20 + ["unweighted"] * 10 + [None, "big", "big"] * 123 + [None]
-    texts = [" \n".join(f"{doc}:{at}" for at in range(size % 6000)) for doc, size in enumerate(sizes)]
+    sources = ["big"] * 6 + ["small"] * 20 + ["unweighted"] * 10
+    sources += [None, "big", "big"] * 123 + [None]
+    texts = [" \n".join(f"{doc}:{at}" for at in range(size)) for doc, size in enumerate(sizes)]
     return documents(spark, [None, *texts[1:]], source=sources, size=["mine"] * len(sizes))
 
 
@@ -41,7 +42,9 @@ def test_blocks_documents_and_usage_tell_the_same(corpus):
     mix = mix_sources(corpus, WEIGHTS, **SETTINGS)
     usage, blocks = records(mix.usage()), records(mix.blocks())
     uses = Counter(token for block in blocks for token in block["tokens"])
-    assert uses == Counter(word for row in records(mix.documents()) for word in words_of(row["text"]))
+    assert uses == Counter(
+        word for row in records(mix.documents()) for word in words_of(row["text"])
+    )
     assert max(uses.values()) == 3
 
     by_document = Counter(int(token.split(":")[0]) for token in uses.elements())
@@ -82,6 +85,8 @@ def test_the_sample_corpus(spark):
     assert all(row["taken"] <= 3 * row["size"] for row in rows)
     targets = dict(sorted((row["source"], row["target"]) for row in rows))
     assert sum(targets.values()) == pytest.approx(sum(sizes))
-    assert targets["src0"] / 5 == pytest.approx(targets["src1"] / 2) == pytest.approx(targets["src10"])
+    assert targets["src0"] / 5 == pytest.approx(targets["src1"] / 2) == pytest.approx(
+        targets["src10"]
+    )
     for source, target in targets.items():
         assert sum(row["taken"] for row in rows if row["source"] == source) == round(target)

@@ -29,7 +29,9 @@ def recall_of(rows: list[dict], vectors: np.ndarray, k: int) -> float:
     for row in rows:
         found[row["query_id"]].append(row["vec_id"])
         assert row["rank"] == len(found[row["query_id"]])
-        assert row["score"] == pytest.approx(vectors[row["query_id"]] @ vectors[row["vec_id"]], 1e-12)
+        assert row["score"] == pytest.approx(
+            vectors[row["query_id"]] @ vectors[row["vec_id"]], 1e-12
+        )
     assert found.keys() == set(range(0, len(vectors), 20))
     assert all(len(set(own)) == k for own in found.values())
     hits = [len({*own} & {*true_neighbors(vectors, query, k)}) for query, own in found.items()]
@@ -61,7 +63,9 @@ def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
     assert index.shards.counts.max() >= 8
     queries = usable.where("id % 10 = 0")
     exact = [row["id"] for row in records(index.search(queries, 5), "query_id", "rank")]
-    assert exact == [row for query in range(0, 600, 10) for row in true_neighbors(vectors, query, 5)]
+    assert exact == [
+        row for query in range(0, 600, 10) for row in true_neighbors(vectors, query, 5)
+    ]
     assert index.calibrate(queries, 5, 0.9).visits < np.count_nonzero(index.shards.sizes) / 2
     assert index.search(queries, 40, visits=1).count() == 60 * 40
 

@@ -35,8 +35,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         assert all(row["n_chars"] == len(row["text"]) for row in rows)
     assert [row["text"] for row in cleaned] == [*list(texts.values())[:5], prose(5, 100)]
     assert [row["doc_id"] for row in distinct] == [0, 3, 4, 5]
-    assert [row["text"].strip() for row in cut] == [original, prose(3, 200), prose(4, 200), prose(5, 100)]
-    sizes = [sum(len(words_of(row["text"])) for row in mixed if row["source"] == s) for s in ("a", None)]
+    assert [row["text"].strip() for row in cut] == [
+        original, prose(3, 200), prose(4, 200), prose(5, 100)
+    ]
+    sizes = [
+        sum(len(words_of(row["text"])) for row in mixed if row["source"] == s) for s in ("a", None)
+    ]
     assert sizes == [round(800 * 5 / 7), round(800 * 2 / 7)]
     library = library_encoding(Vocabulary.load())
     wanted = sorted(library.encode_ordinary(row["text"]) for row in mixed)

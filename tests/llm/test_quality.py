@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from costloom.llm.quality import apply_quality_rules
 from costloom.llm.queries import quality_verdicts
 from tests.llm.support import documents, plan_of, prose, records, sample_rows, words_of
@@ -28,7 +26,9 @@ def plain_figures(text: str | None) -> dict:
 
 def test_failing_lines_go_and_the_rest_stays_as_it_is(spark):
     good = [prose(1, 60), "", "He said “stop.”", prose(2, 60).rstrip("."), "Ready?\r"]
-    bad = ["Home | News | Shop", "Read more »", "We use cookies.", "no end here", "WOW!! BUY!! NOW!!"]
+    bad = [
+        "Home | News | Shop", "Read more »", "We use cookies.", "no end here", "WOW!! BUY!! NOW!!"
+    ]
     text = "\n".join(line for pair in zip(bad, good) for line in pair)
     (row,) = records(apply_quality_rules(documents(spark, [text])))
     assert row["clean_text"] == "\n".join(good)

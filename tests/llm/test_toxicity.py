@@ -72,7 +72,8 @@ def test_rows_and_columns_pass_through(spark, model):
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["You dimwit.", "Good day.", None])
     sentences = label_sentences(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert {row["predicted"] for row in records(score_toxicity(docs, fit_toxicity(sentences)))} == {0}
+    scored = records(score_toxicity(docs, fit_toxicity(sentences)))
+    assert {row["predicted"] for row in scored} == {0}
 
 
 def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path):
@@ -89,6 +90,10 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path)
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     labels = read_table(spark, folder, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, folder, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, folder, "documents").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     again = records(toxicity_scores(spark, str(tmp_path)), "doc_id")
-    assert [row["score"] for row in again] == pytest.approx([row["score"] for row in rows], abs=1e-6)
+    assert [row["score"] for row in again] == pytest.approx(
+        [row["score"] for row in rows], abs=1e-6
+    )
