@@ -66,7 +66,9 @@ def close(spark: SparkSession, args: Arguments) -> DataFrame:
 def workbook(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store a range of the ledger's months at their workbook cells."""
     ledger = monthly_close.ledger_in(spark, args.ledger or args.output)
-    cells = monthly_close.publish_workbook(ledger, args.first, args.last, args.output, args.settings)
+    cells = monthly_close.publish_workbook(
+        ledger, args.first, args.last, args.output, args.settings
+    )
     return _saved(cells, args)
 
 

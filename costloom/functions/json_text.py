@@ -12,7 +12,7 @@ _STRICT = {
 
 
 def parse_json(text: Column | str, data_type: str, **options: str) -> Column:
-    """The fields of ``data_type``. Of a repeated key the last counts, and other keys are ignored."""
+    """The fields of ``data_type``. Of a repeated key the last counts; others are ignored."""
     return F.from_json(text, data_type, {**_STRICT, **options})
 
 

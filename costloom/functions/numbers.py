@@ -12,6 +12,7 @@ GIB = "decimal(24,4)"
 BYTES_PER_GIB = 2**30
 
 _MANTISSA = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
+_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
 _SCIENTIFIC_NUMBER = rf"\A *+{_MANTISSA}[eE][+-]?+[0-9]++ *+\z"
 
@@ -32,7 +33,7 @@ def parse_decimal(value: str, data_type: str) -> Column:
 
 def parse_integer(value: str) -> Column:
     """Read ASCII digits with optional sign and outer spaces; null unless they fit 64 bits."""
-    return F.expr(rf"if({value} RLIKE r'\A *+[+-]?+[0-9]++ *+\z', try_cast({value} AS bigint), NULL)")
+    return F.expr(f"if({value} RLIKE r'{_INTEGER}', try_cast({value} AS bigint), NULL)")
 
 
 def number_or_zero(value: str, data_type: str) -> Column:

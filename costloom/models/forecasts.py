@@ -100,4 +100,5 @@ def _fit_daily_rate(months: DataFrame) -> Column:
         .withColumn("label", F.expr("double(cost) / day(last_day(usage_month))"))
         .withColumn("weight", F.expr(f"1 / ({level} + abs(label))"))
     )
-    return fit_regression(examples, {**dict.fromkeys(_RATES, 0.0), "last_rate": 1.0}, logistic=False)
+    prior = {**dict.fromkeys(_RATES, 0.0), "last_rate": 1.0}
+    return fit_regression(examples, prior, logistic=False)

@@ -28,7 +28,9 @@ def fit_regression(
     slope = "fitted * (1 - fitted)" if logistic else "1D"
 
     def prediction(coefficients: np.ndarray) -> Column:
-        linear = " + ".join(f"({name}) * {value:.17e}" for name, value in zip(features, coefficients))
+        linear = " + ".join(
+            f"({name}) * {value:.17e}" for name, value in zip(features, coefficients)
+        )
         return F.expr(f"1 / (1 + exp(-({linear})))" if logistic else linear)
 
     def sums(terms: list[str], factor: str) -> str:

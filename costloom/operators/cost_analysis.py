@@ -220,8 +220,9 @@ def rate_volume_split(billing: DataFrame) -> DataFrame:
     volume = in_proportion("previous_cost", "quantity - previous_quantity", "previous_quantity", 4)
     cause = """CASE WHEN quantity > 0 AND previous_quantity > 0 THEN 'rate'
         WHEN quantity > 0 THEN 'new' WHEN previous_quantity > 0 THEN 'ended' ELSE 'other' END"""
+    rest = "cost - previous_cost - volume_effect"
     effects = (
-        total(f"if(cause = '{name}', cost - previous_cost - volume_effect, 0)").alias(f"{name}_effect")
+        total(f"if(cause = '{name}', {rest}, 0)").alias(f"{name}_effect")
         for name in ("rate", "new", "ended", "other")
     )
     return (

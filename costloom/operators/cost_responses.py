@@ -13,8 +13,8 @@ from costloom.settings import DEFAULTS, Settings
 
 _BODY = "ResultsByTime array<string>"
 _PERIOD = "TimePeriod struct<Start: string>, Groups array<string>"
-_GROUP = """Keys array<string>,
-    Metrics struct<NetAmortizedCost: struct<Amount: string>, UsageQuantity: struct<Amount: string>>"""
+_GROUP = """Keys array<string>, Metrics struct<
+    NetAmortizedCost: struct<Amount: string>, UsageQuantity: struct<Amount: string>>"""
 
 
 def _parsed(responses: DataFrame) -> DataFrame:

@@ -68,9 +68,12 @@ def _runs(steps: DataFrame) -> DataFrame:
             for start in ("outside", "inside")
         }
     )
-    last = values_at_max("line_id", "from_outside", "from_inside", "records_outside", "records_inside")
+    last = values_at_max(
+        "line_id", "from_outside", "from_inside", "records_outside", "records_inside"
+    )
     in_file = Window.partitionBy("file_name").orderBy("split_start", "run")
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends_closed = F.expr("NOT if(run_quoted, from_inside, from_outside)")
     return (
         ends.groupBy(*_RUN)
         .agg(*last, F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"))
@@ -82,7 +85,7 @@ def _runs(steps: DataFrame) -> DataFrame:
             (F.sum("records").over(in_file) - F.col("records")).alias("records_before"),
             F.sum("records").over(whole).alias("record_count"),
             F.bool_and("is_utf8").over(whole).alias("is_utf8"),
-            F.expr("last(NOT if(run_quoted, from_inside, from_outside))").over(whole).alias("is_closed"),
+            F.last(ends_closed).over(whole).alias("is_closed"),
         )
     )
 
@@ -95,7 +98,7 @@ def _records(steps: DataFrame) -> DataFrame:
         .selectExpr(
             "file_name",
             "records_before + if(run_quoted, records_inside, records_outside) - 1 AS record_no",
-            r"if(goes_on OR NOT endswith(line, '\r'), line, left(line, length(line) - 1)) AS record",
+            r"if(goes_on OR NOT endswith(line, '\r'), line, left(line, len(line) - 1)) AS record",
             "continues OR goes_on AS is_part",
             "struct(split_start, line_id) AS place",
         )

@@ -65,7 +65,8 @@ def meter_usage(history: DataFrame, until: date) -> DataFrame:
     short calendar is cut into months, so no row is ever expanded into days.
     """
     known = history.where(F.col("snapshot_date") < until)
-    following = F.lead("snapshot_date").over(Window.partitionBy("deployment").orderBy("snapshot_date"))
+    in_order = Window.partitionBy("deployment").orderBy("snapshot_date")
+    following = F.lead("snapshot_date").over(in_order)
     months = "sequence(trunc(snapshot_date, 'MM'), date_sub(ends, 1), INTERVAL 1 MONTH)"
     days = "datediff(least(ends, add_months(usage_month, 1)), greatest(snapshot_date, usage_month))"
     calendar = (

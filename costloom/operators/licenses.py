@@ -110,7 +110,7 @@ class Holders(NamedTuple):
 
 
 def summarize_holders(tables: Tables, as_of: date) -> Holders:
-    """Apply all license tests in one pass and store the result, for a report that needs them all."""
+    """Apply all license tests in one pass and store the result, for reports that need all."""
     summary = (
         unexpired_licenses(tables.tenant_license, as_of)
         .groupBy(*HOLDING)

@@ -28,7 +28,8 @@ def _judged(files: DataFrame, first_record: str, headers: Mapping[str, str]) ->
     """Add the ``header``, the ``positions`` of ``headers`` in it, and any ``reason`` to reject."""
     missing = f"array_join(array_except({_listed(USAGE_HEADERS.values())}, header), ', ')"
     reason = f"""CASE WHEN NOT is_utf8 THEN 'invalid UTF-8' WHEN record_count = 0 THEN 'empty file'
-        WHEN NOT is_closed THEN 'unclosed quote' ELSE 'missing header: ' || nullif({missing}, '') END"""
+        WHEN NOT is_closed THEN 'unclosed quote'
+        ELSE 'missing header: ' || nullif({missing}, '') END"""
     positions = f"transform({_listed(headers.values())}, x -> int(array_position(header, x)) - 1)"
     return (
         files.withColumn("header", csv_text.split_fields(first_record))

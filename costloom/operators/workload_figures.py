@@ -74,7 +74,8 @@ def endpoint_report(tables: Tables, as_of: date) -> DataFrame:
 def workload_figures(tables: Tables, as_of: date, shards: Sequence[str] = ()) -> DataFrame:
     """A row per subject and measure, with a column for each of ``shards`` and the ``total``."""
     holders = summarize_holders(tables, as_of)
-    endpoint = endpoint_figures(tables, as_of, holders.endpoint).withColumn("subject", F.lit("endpoint"))
+    endpoint = endpoint_figures(tables, as_of, holders.endpoint)
+    endpoint = endpoint.withColumn("subject", F.lit("endpoint"))
     wide = union_all([_app_figures(tables, holders), endpoint])
     amounts = wide.unpivot(["shard", "subject"], None, "measure", "amount").dropna(subset="amount")
     expected = literal_rows(

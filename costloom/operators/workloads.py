@@ -152,7 +152,9 @@ def all_resource_usage(resources: DataFrame, entitled: DataFrame) -> DataFrame:
     summed one by one, since each counts once per conversation row.
     """
     stats = ["conversation_stat", *GROUP_STAT_KINDS]
-    workload = relabel("kind", {**OWNED_KINDS, **dict.fromkeys(["group", *GROUP_STAT_KINDS], "groups")})
+    workload = relabel(
+        "kind", {**OWNED_KINDS, **dict.fromkeys(["group", *GROUP_STAT_KINDS], "groups")}
+    )
     tests = [*RESOURCE_WORKLOADS.values(), "kind = 'team' AND enabled = 1"]
     taken = resources.where(" OR ".join([*tests, in_list("kind", ["group", *stats])]))
     labeled = with_product(taken.withColumn("workload", workload))
@@ -160,7 +162,9 @@ def all_resource_usage(resources: DataFrame, entitled: DataFrame) -> DataFrame:
         lookup_join(labeled, entitled.withColumn("is_entitled", F.lit(True)), HOLDING, "left")
         .where("is_entitled OR workload = 'groups'")
         .withColumn("is_item", F.expr(f"NOT {in_list('kind', stats)}"))
-        .groupBy("shard", "workload", F.expr("if(workload = 'teams', if(is_item, id, teamid), NULL)"))
+        .groupBy(
+            "shard", "workload", F.expr("if(workload = 'teams', if(is_item, id, teamid), NULL)")
+        )
         .agg(
             F.expr("bool_or(is_item) AS has_item"),
             F.expr("count_if(is_item AND configured = 1) AS configured"),

@@ -114,7 +114,9 @@ def merge_state_history(usage: DataFrame, output: str, settings: Settings = DEFA
     if table.exists():
         first_months = history.groupBy("deployment").agg(F.trunc(F.min("snapshot_date"), "MM"))
         since = {name: str(month) for name, month in first_months.collect()}
-        touched = [(name, end) for name, end in table.partitions() if name in since and end >= since[name]]
+        touched = [
+            (name, end) for name, end in table.partitions() if name in since and end >= since[name]
+        ]
         tests = (f"deployment = {quoted(name)} AND end_month >= '{since[name]}'" for name in since)
         spells = merge_spells(table.read().where(" OR ".join(tests) or "false"), history)
     else:

@@ -149,7 +149,7 @@ def record_account_costs(
 def publish_workbook(
     ledger: Ledger, first: date, last: date, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the ledger's months ``first`` to ``last`` at their cells as ``workbook``; returns it."""
+    """Store the ledger's months ``first`` to ``last`` at their cells; returns them."""
     if not ledger.table.exists():
         raise InputError(f"there is no ledger at {ledger.table.path}")
     layout = monthly_layout(ledger.table.spark, settings)

@@ -48,7 +48,9 @@ def eval_conversion_scores(
 ) -> DataFrame:
     """Evaluations' chance of becoming paid as scored nine weeks ago, and whether they did."""
     cut = as_utc(as_of).date() - _HOLDOUT
-    return propensity.score_customers(history_in(spark, folder, settings), cut, propensity.CONVERSION)
+    return propensity.score_customers(
+        history_in(spark, folder, settings), cut, propensity.CONVERSION
+    )
 
 
 def tenant_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,14 +59,16 @@ class Ledger:
             return
         stored = self._stored()
         known = _fingerprints(stored).toDF(*_BLOCK, "known")
-        changed = _fingerprints(entries).join(known, _BLOCK, "left").where("NOT known <=> fingerprint")
-        blocks = broadcast_if_small(changed.select(*_BLOCK))
+        compared = _fingerprints(entries).join(known, _BLOCK, "left")
+        blocks = broadcast_if_small(compared.where("NOT known <=> fingerprint").select(*_BLOCK))
         if blocks.isEmpty():
             return
         held = stored.join(blocks, _BLOCK, "semi")
         hidden = held.where("replaced").select("entry_id", "replaced")
         workbook = entries.join(blocks, _BLOCK, "semi").join(hidden, "entry_id", "left")
-        self.table.replace(_ranked(union_all([held.where("entry_id IS NULL"), _completed(workbook)])))
+        self.table.replace(
+            _ranked(union_all([held.where("entry_id IS NULL"), _completed(workbook)]))
+        )
 
     def computed_periods(self, reports: Collection[str]) -> set[date]:
         """The periods for which a job has written all of ``reports``."""
@@ -91,13 +93,15 @@ def _same_figure() -> WindowSpec:
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Hide the workbook's entries of computed figures, and drop carried copies that are outranked."""
+    """Hide the workbook's entries of computed figures, and drop outranked carried copies."""
     is_computed = F.max(F.expr(IS_COMPUTED)).over(_same_figure())
     is_entered = F.max(F.expr("entry_id IS NOT NULL AND replaced IS NOT TRUE")).over(_same_figure())
     return (
         rows.withColumns({"is_computed": is_computed, "is_entered": is_entered})
         .where("NOT (carried AND (is_computed OR is_entered))")
-        .withColumn("replaced", F.expr("entry_id IS NOT NULL AND (is_computed OR replaced IS TRUE)"))
+        .withColumn(
+            "replaced", F.expr("entry_id IS NOT NULL AND (is_computed OR replaced IS TRUE)")
+        )
     )
 
 

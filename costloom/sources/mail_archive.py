@@ -20,7 +20,8 @@ def read_mail_archive(spark: SparkSession, path: str, table: str = "mail_message
     the schema or lacks a required field. It is null for the others.
     """
     fields = ddl({**SCHEMAS[table], "misfit": "string"})
-    complete = " AND ".join(f"parsed.{name} IS NOT NULL" for name in MAIL_TABLES[table])
+    required = (f"parsed.{name} IS NOT NULL" for name in MAIL_TABLES[table])
+    is_sound = " AND ".join(["is_object", "parsed.misfit IS NULL", *required])
     return (
         spark.read.options(**STRICT_READ)
         .text(path)
@@ -31,6 +32,6 @@ def read_mail_archive(spark: SparkSession, path: str, table: str = "mail_message
         .selectExpr(
             *(f"parsed.{name}" for name in SCHEMAS[table]),
             "source_file",
-            f"if(is_object AND parsed.misfit IS NULL AND {complete}, NULL, value) AS unreadable_line",
+            f"if({is_sound}, NULL, value) AS unreadable_line",
         )
     )

@@ -50,7 +50,9 @@ class Tables:
 
 def billing_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The records that loads keep in a folder, by ``usage_month``; unfit ones have no month."""
-    schema = {**SCHEMAS["billing_line"], "usage_month": "date", "problem": "string", "record": "string"}
+    schema = {
+        **SCHEMAS["billing_line"], "usage_month": "date", "problem": "string", "record": "string"
+    }
     return PartitionedTable(spark, f"{folder}/billing_line", schema, ["usage_month"])
 
 

@@ -37,7 +37,9 @@ def open_checked(
             if not files:
                 raise InputError(f"cannot read {label}: it has no files")
             for uri, present in _layouts(table.sparkSession, files, source):
-                folders = (part.partition("=")[0] for part in unquote(uri).split("/") if "=" in part)
+                folders = (
+                    part.partition("=")[0] for part in unquote(uri).split("/") if "=" in part
+                )
                 _require(columns, [*present, *folders], f"{label}, in {uri},")
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"cannot read {label}") from error

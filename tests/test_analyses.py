@@ -145,12 +145,16 @@ def test_equal_license_rows_buy_their_seats_once(run):
     seats = [{"id": n, "shard": "us0", "customerid": 1, "m365_license_state": 1} for n in range(6)]
     used = run(
         tenants.seat_utilization,
-        tenant_license=[license_row(1, total_m365_users=n) for n in (1, 1, 3)] + [license_row(None)],
+        tenant_license=[license_row(1, total_m365_users=n) for n in (1, 1, 3)] + [
+            license_row(None)
+        ],
         seat_consumption=[*seats, {**seats[0], "shard": "ap1"}],
         tenant_user=[user(1, 1), user(2, 1, disabled=1), user(3, 1)],
         device=[device(1, 1, "ios"), device(1, 1, "win32"), device(2, 1, "ios"), device(3, 1)],
     )
-    assert rows_of(used) == [("us0", 1, "endpoint", 10, 1, 0, 0.1), ("us0", 1, "m365", 4, 6, 2, 1.5)]
+    assert rows_of(used) == [
+        ("us0", 1, "endpoint", 10, 1, 0, 0.1), ("us0", 1, "m365", 4, 6, 2, 1.5)
+    ]
 
 
 def test_ties_among_the_largest_go_by_shard_and_id(run):

@@ -57,13 +57,17 @@ def test_a_raw_mail_archive_is_closed_and_shown_as_a_workbook(spark, tmp_path, c
     archive = {
         "mail_message": [
             message("b", "Main Weekly Report on 1 Mar 2024", "2024-03-01", usage_file(5)),
-            message("a", "AP1 Main Weekly Report on 1 Mar 2024", "2024-03-01", part(attachment_id="x")),
+            message(
+                "a", "AP1 Main Weekly Report on 1 Mar 2024", "2024-03-01", part(attachment_id="x")
+            ),
         ],
         "mail_attachment": [{"message_id": "a", "attachment_id": "x", "data": data}],
     }
     for name, rows in archive.items():
         (tmp_path / "mail" / name).mkdir(parents=True)
-        (tmp_path / "mail" / name / "all.json").write_text("\n".join(map(json.dumps, rows * 3)) + "}")
+        (tmp_path / "mail" / name / "all.json").write_text(
+            "\n".join(map(json.dumps, rows * 3)) + "}"
+        )
     inputs = {"billing_line": [], "ledger_entry": [entry("2023-11-01", 4, "s3", entity="P2")]}
     for name, rows in inputs.items():
         table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -125,7 +125,9 @@ def test_a_close_gives_the_same_month_on_a_used_ledger(spark, tmp_path):
     inputs, output = Tables.in_folder(spark, data_folder("sf0.01")), f"{tmp_path}/used"
     plain = rows_of(monthly_close.close_month(spark, inputs, AS_OF, f"{tmp_path}/new"))
     for _ in range(2):
-        monthly_close.backfill(spark, inputs, date(2023, 9, 1), FEBRUARY, AS_OF, output, rebuild=True)
+        monthly_close.backfill(
+            spark, inputs, date(2023, 9, 1), FEBRUARY, AS_OF, output, rebuild=True
+        )
         assert rows_of(monthly_close.close_month(spark, inputs, AS_OF, output)) == plain
 
 
@@ -199,7 +201,9 @@ def test_jobs_write_nothing_if_any_file_lacks_a_column(spark, tmp_path, monkeypa
     inputs, output = Tables.in_folder(spark, str(tmp_path)), f"{tmp_path}/out"
     with pytest.raises(InputError, match=f"{short}.parquet, lacks the columns fstotalu"):
         workload_run.run_workload_figures(spark, inputs, AS_OF, output)
-    shard = {name: Location(options={"path": f"{tmp_path}/{name}.parquet"}) for name in SHARDED_TABLES}
+    shard = {
+        name: Location(options={"path": f"{tmp_path}/{name}.parquet"}) for name in SHARDED_TABLES
+    }
     with pytest.raises(InputError, match="fstotalu"):
         loads.combine_shards(spark, {"us0": shard}, output)
     assert cli.main(["query", "exchange_usage", "--input", str(tmp_path), "--save", output]) == 1
@@ -246,7 +250,8 @@ def test_a_new_file_leaves_long_closed_spells_unwritten(spark, tmp_path):
         usage = builders.table(spark, "usage_snapshot", rows)
         return customer_history.merge_state_history(usage, str(tmp_path))
 
-    merge(listing(1, "2023-11-06", "Created"), listing(1, "2023-11-13"), listing(1, "2024-02-05", None))
+    november = listing(1, "2023-11-06", "Created"), listing(1, "2023-11-13")
+    merge(*november, listing(1, "2024-02-05", None))
     spells = merge(listing(1, "2024-02-05"))
     assert rows_of(spells, "customer_state", "snapshot_count") == [("Active", 2), ("Created", 1)]
     rewritten = {path.name for path in tmp_path.glob("customer_spells/version=000000002/*=*/*=*")}

@@ -88,7 +88,9 @@ def test_the_forecast_starts_from_last_month_and_learns_from_a_single_example(sp
     result = forecasts.account_cost_forecast(builders.table(spark, "billing_line", rows), FEBRUARY)
     assert rows_of(result) == [("A", 5, 58, 58), ("dormant", 0, 0, 0), ("negative", 0, -29, 0)]
 
-    doubling = [line(31, "2023-12-02", linked_account="B"), line(62, "2024-01-02", linked_account="B")]
+    doubling = [
+        line(31, "2023-12-02", linked_account="B"), line(62, "2024-01-02", linked_account="B")
+    ]
     bill = builders.table(spark, "billing_line", [*rows, *doubling])
     assert rows_of(forecasts.account_cost_forecast(bill, FEBRUARY))[0][-1] > 70
     assert forecasts.account_cost_forecast(bill.limit(0), FEBRUARY).isEmpty()

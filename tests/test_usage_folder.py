@@ -63,7 +63,9 @@ def test_one_long_file_is_read_by_many_tasks(spark, tmp_path, configure):
 
 def test_a_folder_becomes_the_customer_history(spark, tmp_path):
     ids = ["007", " +7 ", "1.0", "", str(2**63)]
-    first = "".join(f'{text},Active,Paid,{n},1,2,junk,"Ünï\nCo",eu,,x\n' for n, text in enumerate(ids))
+    first = "".join(
+        f'{text},Active,Paid,{n},1,2,junk,"Ünï\nCo",eu,,x\n' for n, text in enumerate(ids)
+    )
     contents = {
         FIRST: f"Customer ID,{HEADER},Customer Name,Region,Notes,Region\n{first}",
         SECOND: f"{HEADER},Customer ID\nActive,Paid,5,1,2,3,7\n",
