@@ -35,6 +35,7 @@ _LONGEST_WORD = 20
 _STEM_LETTERS = (4, 5, 7)
 # A marker is this many times more common in toxic texts than in clean ones.
 _MARKER_RATIO = 8
+_FIRST_CLEAN_WORDS = 50
 _PASSES = 6
 _SVM_COST = 4.0
 
@@ -184,8 +185,9 @@ def _fit(sentences: pa.Table, n_landmarks: int) -> ToxicityModel:
 
     toxic = tally(pc.index_in(sentences["witness"].drop_null(), words).to_numpy())
     clean = tally(ids[~is_toxic[owners]])
-    # A clean word takes part once it has come near the margin; the others constrain nothing.
-    danger = clean / clean.max() * 1e-3 * (clean >= np.sort(clean)[-min(50, len(clean))])
+    # The commonest clean words make a start. Others take part once they have crossed the margin.
+    danger = np.zeros(len(words))
+    danger[_largest(clean, _FIRST_CLEAN_WORDS)] = 1e-3
     for _ in range(_PASSES):
         landmarks = np.union1d(*(_largest(v, n_landmarks // 2) for v in (toxic, danger)))
         used = np.flatnonzero(toxic + danger)
@@ -221,7 +223,7 @@ def _fit_svm(
         decisions, weights = design @ solution, np.append(solution[:-1], 0)
         short, over = np.maximum(0, 1 - decisions), np.maximum(0, 1 + decisions)
         loss = weights @ weights + _SVM_COST * (toxic @ short**2 + clean @ over**2)
-        return loss / 2, weights + _SVM_COST * design.T @ (clean * over - toxic * short)
+        return loss / 2, weights + design.T @ (_SVM_COST * (clean * over - toxic * short))
 
     solution = minimize(objective, np.zeros(design.shape[1]), steps=200)
     return landmarks.weighted_sum(whitening @ solution[:-1]), float(solution[-1])
