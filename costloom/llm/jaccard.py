@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.components import label_components
@@ -35,6 +35,7 @@ from costloom.operators.skew import lookup_join
 
 # So many shingles get a frequency class, in a broadcast of 16 MiB at most. No result depends on it.
 _RANKED_SHINGLES = 1_000_000
+_SHORT_LIST = 32
 _POSTINGS_PER_PART = 1_000
 _PAIRS_PER_TASK = 50_000
 
@@ -151,7 +152,7 @@ class _SelfJoin:
         signature = over_texts(
             lambda part: shingler.signatures(part, classes.value),
             "text",
-            "digest binary, size long, prefix array<long>",
+            "digest binary, size long, min_shared long, prefix array<long>",
         )
         self.rows = store(
             texts.withColumn("signature", signature).select("id", *ROW_KEY, "signature.*")
@@ -159,7 +160,7 @@ class _SelfJoin:
         first = F.min(F.struct(F.expr("id IS NULL AS unnamed"), "id", *ROW_KEY)).alias("first")
         self.sets = store(
             self.rows.where("size > 0")
-            .groupBy("digest", "size")
+            .groupBy("digest", "size", "min_shared")
             .agg(first, F.first("prefix").alias("prefix"))
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -196,21 +197,32 @@ class _SelfJoin:
     def _shared_postings(self) -> DataFrame:
         """The first order's prefix tokens that may lead their set to another.
 
-        ``reach`` is the size of the largest set that can match if nothing before the token is
-        shared. It filters by length and position at once.
+        A set with fewer than ``min_shared`` shared tokens has no match. One with fewer than that
+        in long lists meets every match in a short list too, so common lines never make pairs.
+
+        ``place`` counts the earlier tokens that a partner first met at this one must lack, and
+        ``reach`` is the size of the largest set that can then still match.
         """
         share, whole = self.shingler.threshold.as_integer_ratio()
-        postings = self.sets.selectExpr("node", "size", "posexplode(prefix) AS (place, token)")
+        postings = self.sets.selectExpr(
+            "node", "size", "min_shared", "posexplode(prefix) AS (place, token)"
+        )
         lists = self.store(
             postings.groupBy("token")
             .agg(F.count("*").alias("n_sets"), F.min("size").alias("smallest"))
             .where("n_sets > 1")
         )
+        own, is_long = Window.partitionBy("node"), F.col("n_sets") > _SHORT_LIST
+        in_order = own.orderBy("place")
+        needed = F.when(is_long, F.count_if(is_long).over(own)).otherwise(F.count("*").over(own))
+        passed_over = F.when(is_long, 0).otherwise(F.count_if(is_long).over(in_order))
         return self.store(
             lookup_join(postings, lists, ["token"], spread_by=["node"])
+            .withColumns({"n_shared": needed, "place": F.col("place") - passed_over})
             .withColumn("reach", F.expr(f"(size - place) * {share + whole} DIV {share} - size"))
-            .where("reach >= smallest")
-            .drop("smallest")
+            .where("n_shared >= min_shared")
+            .where(f"reach >= smallest AND reach * {whole} >= size * {share}")
+            .select("token", "n_sets", "node", "size", "place", "reach")
         )
 
     def groups(self) -> DataFrame:

@@ -57,13 +57,17 @@ class Shingler:
         return pa.record_batch({"token": recurring, "count": counts[counts > 1]})
 
     def signatures(self, texts: pa.Array, classes: np.ndarray) -> pa.StructArray:
-        """Each set's 128-bit ``digest``, its ``size`` and its ``prefix`` under the first order."""
+        """Each set's 128-bit ``digest``, its ``size`` and its ``prefix`` under the first order.
+
+        The prefix is lengthened, so that it shares ``min_shared`` tokens with that of any match.
+        """
         tokens, sizes = self._sets(texts, classes)
         digests = map(xxhash.xxh3_128_digest, np.split(tokens, offsets_of(sizes)[1:-1]))
         return struct_of(
             digest=pa.array(digests, pa.binary()),
             size=sizes,
-            prefix=self._prefixes(tokens.view(np.int64), sizes),
+            min_shared=self._hits(self._least_overlap(sizes)),
+            prefix=self._prefixes(tokens.view(np.int64), sizes, self._hits(sizes)),
         )
 
     def further_prefixes(self, texts: pa.Array, classes: np.ndarray, count: int) -> pa.ListArray:
@@ -90,10 +94,18 @@ class Shingler:
         words = text.lower().split()
         return set(zip(*(words[step:] for step in range(min(self.width, len(words))))))
 
-    def _prefixes(self, ordered: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-        """The first tokens of each set: one more than a set that matches it can lack."""
-        needed = -(-sizes * self.threshold.numerator // self.threshold.denominator)
-        lengths = np.minimum(sizes - needed + 1, sizes)
+    def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
+
+    def _hits(self, sizes: np.ndarray) -> np.ndarray:
+        """More prefix tokens than a shared line or two would give."""
+        return np.minimum(5 + sizes // 40, self._least_overlap(sizes))
+
+    def _prefixes(
+        self, ordered: np.ndarray, sizes: np.ndarray, hits: np.ndarray | int = 1
+    ) -> pa.ListArray:
+        """The first tokens of each set: ``hits`` more than a set that matches it can lack."""
+        lengths = np.minimum(sizes - self._least_overlap(sizes) + hits, sizes)
         return lists_of(ordered[places_within(sizes) < np.repeat(lengths, sizes)], lengths)
 
     def _sets(self, texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

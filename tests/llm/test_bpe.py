@@ -18,7 +18,8 @@ def odd_texts() -> list[str | None]:
     bits = [*"  \n\t\r'stdlé1٣.!😀日  \u0085\x1c\x00́", "'ll", "the", "aa"]
     return [
         *(None, "", " ", "a", "I'm  sure they'RE   here \n\n now ", "<|endoftext|>", "aaaaaaa"),
-        *("a" * 30_001, " " * 5_000 + "x", "".join(dice.choices("acgt", k=3_000)), prose(1, 50_000)),
+        *("a" * 30_001, " " * 5_000 + "x", "".join(dice.choices("acgt", k=3_000))),
+        prose(1, 50_000),
         *("".join(dice.choices(bits, k=dice.randrange(40))) for _ in range(400)),
     ]
 

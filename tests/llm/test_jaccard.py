@@ -53,7 +53,10 @@ def test_components_of_drifting_texts(spark, monkeypatch, width, threshold):
     assert_components(records(result, "doc_id"), texts, width, threshold)
 
 
-def test_no_link_between_different_sets_is_lost(spark):
+@pytest.mark.parametrize("short_list", [6, 25])
+def test_no_link_between_different_sets_is_lost(spark, monkeypatch, short_list):
+    monkeypatch.setattr(jaccard, "_SHORT_LIST", short_list)
+    monkeypatch.setattr(jaccard, "_RANKED_SHINGLES", 0)
     texts = drifting_texts()
     sets = [shingles_of(text, 5) for text in texts]
     firsts = [sets.index(own) if own else at for at, own in enumerate(sets)]
@@ -66,6 +69,22 @@ def test_no_link_between_different_sets_is_lost(spark):
     )
 
 
+def test_a_common_line_makes_no_pairs_even_if_it_is_not_ranked(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_RANKED_SHINGLES", 0)
+    verified, tried = jaccard._SelfJoin.verified, []
+
+    def count_and_verify(join, candidates):
+        tried.append(candidates.count())
+        return verified(join, candidates)
+
+    monkeypatch.setattr(jaccard._SelfJoin, "verified", count_and_verify)
+    line = " ".join(f"extraordinarily{n}" for n in range(9))
+    texts = [f"{line}\n{prose(n // 2, 200)} {n}" for n in range(300)]
+    rows = records(jaccard_components(documents(spark, texts)), "doc_id")
+    assert [row["component_id"] for row in rows] == [n - n % 2 for n in range(300)]
+    assert sum(tried) < 600
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     def numbered(letter: str, count: int) -> str:
         return " ".join(f"{letter}{n}" for n in range(count))

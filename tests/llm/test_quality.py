@@ -48,7 +48,8 @@ def test_a_document_may_lose_exactly_the_allowed_share(spark):
 def test_figures_of_odd_texts(spark):
     eight = "a b c d e f g h"
     texts = [
-        *(None, "", " \n\t\x0b\x0c\r", "x", "x " * 8, "x " * 9, eight, eight, f"{eight} z\n{eight}"),
+        *(None, "", " \n\t\x0b\x0c\r", "x", "x " * 8, "x " * 9),
+        *(eight, eight, f"{eight} z\n{eight}"),
         *("a b c 😀 #*$%&|<>", "a\n\n\na\na \n \n \n", "y" * 300_000, prose(4, 120_000)),
     ]
     rows = records(apply_quality_rules(documents(spark, texts).coalesce(1)), "doc_id")
