@@ -22,6 +22,7 @@ from costloom.llm.shingles import Shingler, frequency_classes
 from costloom.llm.steps import (
     ROW_KEY,
     Store,
+    compacted,
     keep,
     limit_batches,
     most_frequent,
@@ -37,7 +38,7 @@ from costloom.operators.skew import lookup_join
 _RANKED_SHINGLES = 1_000_000
 _SHORT_LIST = 32
 _POSTINGS_PER_PART = 1_000
-_PAIRS_PER_TASK = 50_000
+_PART = ["token", "part"]
 
 
 class Links(NamedTuple):
@@ -65,7 +66,7 @@ def jaccard_links(
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _SelfJoin(docs, id_col, text_col, _shingler(shingle_words, threshold), orders, store)
         each_alone = join.postings.withColumn("component", F.col("node"))
-        pairs = join.verified(join.pairs_across(each_alone))
+        pairs = join.verified(_pairs_across(each_alone)).where("is_link")
         for end, other in ("ab", "ba"):
             ids = join.sets.selectExpr(f"node AS {end}", f"first.id AS id_{end}")
             pairs = lookup_join(pairs, ids, [end], spread_by=[other])
@@ -94,7 +95,8 @@ def jaccard_components(
     """
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _SelfJoin(docs, id_col, text_col, _shingler(shingle_words, threshold), orders, store)
-        return keep(_per_row(join.with_first(join.groups()), id_col, "component_id"), "jaccard")
+        components = _per_row(join.with_first(join.groups()), id_col, "component_id")
+        return keep(compacted(components), "jaccard")
 
 
 def drop_near_duplicates(
@@ -115,7 +117,7 @@ def drop_near_duplicates(
         join = _SelfJoin(docs, id_col, text_col, _shingler(shingle_words, threshold), orders, store)
         blank = join.rows.where("size = 0").select(*ROW_KEY)
         firsts = join.groups().select(*(f"first.{name}" for name in ROW_KEY))
-        staying = keep(firsts.union(blank).distinct(), "jaccard")
+        staying = keep(compacted(firsts.union(blank).distinct()), "jaccard")
     keyed = wrap(docs, **row_key(id_col, text_col)).dropDuplicates(ROW_KEY)
     return unwrap(keyed.join(staying, ROW_KEY))
 
@@ -164,7 +166,7 @@ class _SelfJoin:
             .agg(first, F.first("prefix").alias("prefix"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        self.postings = self._shared_postings()
+        self.postings = store(compacted(self._shared_postings()))
 
         prefixes = over_texts(
             lambda part: shingler.further_prefixes(part, classes.value, orders - 1),
@@ -182,7 +184,7 @@ class _SelfJoin:
         """Frequency classes from all documents; a batch reports only shingles that it saw twice."""
         spark, recurring = texts.sparkSession, self.shingler.recurring
         limit_batches(spark)
-        counts = self.store(
+        counts = (
             texts.select("text")
             .mapInArrow(
                 lambda parts: (recurring(p["text"]) for p in parts), "token long, count long"
@@ -190,7 +192,7 @@ class _SelfJoin:
             .groupBy("token")
             .agg(F.sum("count").alias("count"))
         )
-        top = most_frequent(counts, _RANKED_SHINGLES).toArrow()
+        top = most_frequent(self.store(compacted(counts)), _RANKED_SHINGLES).toArrow()
         classes = frequency_classes(top["token"].to_numpy(), top["count"].to_numpy())
         return spark.sparkContext.broadcast(classes)
 
@@ -201,13 +203,14 @@ class _SelfJoin:
         in long lists meets every match in a short list too, so common lines never make pairs.
 
         ``place`` counts the earlier tokens that a partner first met at this one must lack, and
-        ``reach`` is the size of the largest set that can then still match.
+        ``reach`` is the size of the largest set that can then still match. A long list is dealt
+        into ``parts``.
         """
         share, whole = self.shingler.threshold.as_integer_ratio()
         postings = self.sets.selectExpr(
             "node", "size", "min_shared", "posexplode(prefix) AS (place, token)"
         )
-        lists = self.store(
+        lists = (
             postings.groupBy("token")
             .agg(F.count("*").alias("n_sets"), F.min("size").alias("smallest"))
             .where("n_sets > 1")
@@ -216,28 +219,29 @@ class _SelfJoin:
         in_order = own.orderBy("place")
         needed = F.when(is_long, F.count_if(is_long).over(own)).otherwise(F.count("*").over(own))
         passed_over = F.when(is_long, 0).otherwise(F.count_if(is_long).over(in_order))
-        return self.store(
+        return (
             lookup_join(postings, lists, ["token"], spread_by=["node"])
             .withColumns({"n_shared": needed, "place": F.col("place") - passed_over})
             .withColumn("reach", F.expr(f"(size - place) * {share + whole} DIV {share} - size"))
             .where("n_shared >= min_shared")
             .where(f"reach >= smallest AND reach * {whole} >= size * {share}")
-            .select("token", "n_sets", "node", "size", "place", "reach")
+            .withColumn("parts", F.ceil(F.col("n_sets") / _POSTINGS_PER_PART))
+            .withColumn("part", F.pmod(F.xxhash64("token", "node"), "parts"))
+            .select("token", "parts", "part", "node", "size", "place", "reach")
         )
 
     def groups(self) -> DataFrame:
         """Each set's ``digest`` with the ``first`` row of its component.
 
-        Sets are first tried against the head of each list alone. That joins up a group of near
+        Sets are first tried against the heads of their lists alone. That joins up a group of near
         copies in linear work, and only pairs still in different components remain to be tried.
         """
-        tried = self._pairs_with_heads()
-        links = self.verified(tried)
-        labelled = self.store(self._with_component(self.postings, links))
-        untried = self.pairs_across(labelled).join(tried, ["a", "b"], "anti")
-        links = links.union(self.verified(untried))
-        sets = self.store(self._with_component(self.sets.select("node", "digest", "first"), links))
-        firsts = self.store(sets.groupBy("component").agg(F.min("first").alias("first")))
+        tried = self.verified(_pairs_with_heads(self.postings))
+        labelled = self._with_component(self.postings, tried)
+        untried = _pairs_across(labelled).join(tried, ["a", "b"], "anti")
+        tried = tried.union(self.verified(untried))
+        sets = self._with_component(self.sets.select("node", "digest", "first"), tried)
+        firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
         return lookup_join(sets.drop("first"), firsts, ["component"], spread_by=["node"])
 
     def with_first(self, sets: DataFrame) -> DataFrame:
@@ -245,75 +249,68 @@ class _SelfJoin:
         firsts = sets.select("digest", "first")
         return lookup_join(self.rows, firsts, ["digest"], "left", spread_by=ROW_KEY)
 
-    def _with_component(self, rows: DataFrame, links: DataFrame) -> DataFrame:
-        labelled = rows.join(label_components(links, self.store), "node", "left")
-        return labelled.withColumn("component", F.coalesce("component", "node"))
-
-    def _with_head(self, postings: DataFrame, *fields: str) -> DataFrame:
-        """Add each list's ``head``: the set with the fewest rarer tokens, so the most typical."""
-        head = F.min(F.struct("place", "node", *fields)).alias("head")
-        heads = self.store(postings.groupBy("token").agg(head))
-        return lookup_join(postings, heads, ["token"], spread_by=["node"])
-
-    def _pairs_with_heads(self) -> DataFrame:
-        return self._distinct_pairs(
-            self._with_head(self.postings, "size", "reach").withColumnRenamed("head", "other")
-        )
-
-    def pairs_across(self, postings: DataFrame) -> DataFrame:
-        """All candidates of the first order whose sets differ in ``component``.
-
-        One set of such a pair lies outside the component of the list's head, so only those look
-        for partners. A long list is dealt into parts, and they visit each part.
-        """
-        parts = F.ceil(F.col("n_sets") / _POSTINGS_PER_PART)
-        outsiders = (
-            self._with_head(postings, "component")
-            .where("component != head.component")
-            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        )
-        others = postings.select(
-            "token",
-            F.pmod(F.xxhash64("node"), parts).alias("part"),
-            F.struct("node", "component", "size", "reach").alias("other"),
-        )
-        once = "other.component = head.component OR other.component < component"
-        return self._distinct_pairs(outsiders.join(others, ["token", "part"]).where(once))
-
-    def _distinct_pairs(self, met: DataFrame) -> DataFrame:
-        return self.store(
-            met.where("node != other.node AND size <= other.reach AND other.size <= reach")
-            .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
-            .distinct()
-        )
+    def _with_component(self, rows: DataFrame, tried: DataFrame) -> DataFrame:
+        labelled = rows.join(label_components(tried.where("is_link"), self.store), "node", "left")
+        return self.store(labelled.withColumn("component", F.coalesce("component", "node")))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that pass the further orders' filters and then the exact test."""
+        """The candidates that pass the further orders' filters, with the exact ``is_link``."""
         shingler = self.shingler
         share, whole = shingler.threshold.as_integer_ratio()
         meets = F.zip_with("prefixes_a", "prefixes_b", lambda a, b: F.arrays_overlap(a, b))
-        likely = self._with_both(candidates, "prefixes").where(F.array_min(meets)).select("a", "b")
+        likely = self._with_both(candidates, "prefixes").where(F.array_min(meets))
 
         @F.arrow_udf("n_common long, n_union long")
         def overlap(first: pa.Array, second: pa.Array) -> pa.Array:
             return shingler.overlaps(first, second)
 
-        return self.store(
-            self._with_both(self.store(likely), "text")
+        measured = (
+            self._with_both(likely, "text")
             .withColumn("overlap", overlap.asNondeterministic()("text_a", "text_b"))
             .select("a", "b", "overlap.*")
-            .where(f"{whole} * n_common >= {share} * n_union")
+            .withColumn("is_link", F.expr(f"{whole} * n_common >= {share} * n_union"))
         )
+        return self.store(compacted(measured))
 
     def _with_both(self, pairs: DataFrame, detail: str) -> DataFrame:
-        """Fetch a detail of both sets of each pair in one join, which deals out popular sets."""
-        ends = pairs.selectExpr("a", "b", "explode(array(a, b)) AS node")
-        fetched = lookup_join(
-            ends,
-            self.details.select("node", detail),
-            ["node"],
-            spread_by=["a", "b"],
-            rows_per_task=_PAIRS_PER_TASK,
-        )
+        """Fetch a detail of both sets of each pair, in one join whose skew Spark can split."""
+        ends = pairs.selectExpr("a", "b", "explode(array(a, b)) AS node").hint("merge")
+        fetched = ends.join(self.details.select("node", detail), "node")
         sides = (f"first({detail}) FILTER (WHERE node = {end}) AS {detail}_{end}" for end in "ab")
         return fetched.groupBy("a", "b").agg(*map(F.expr, sides))
+
+
+def _pairs_with_heads(postings: DataFrame) -> DataFrame:
+    """Each set with the head of its part of a list: the one with the fewest rarer tokens."""
+    head = F.min(F.struct("place", "node", "size", "reach"))
+    return _distinct_pairs(postings.withColumn("other", head.over(Window.partitionBy(*_PART))))
+
+
+def _pairs_across(postings: DataFrame) -> DataFrame:
+    """All candidates of the first order whose sets differ in ``component``.
+
+    One set of such a pair lies outside the list's ``main`` component, that of its head. So only
+    those look for partners, in each part of the list.
+    """
+    every_part = F.expr("explode(sequence(0, parts - 1))")
+    mains = (
+        postings.groupBy("token", "parts")
+        .agg(
+            F.expr("min(struct(place, node, component)).component AS main"),
+            F.expr("min(component) < max(component) AS is_mixed"),
+        )
+        .where("is_mixed")
+        .select("token", every_part.alias("part"), "main")
+    )
+    outsiders = postings.join(mains, _PART).where("component != main")
+    others = postings.select(*_PART, F.struct("node", "component", "size", "reach").alias("other"))
+    once = "other.component = main OR other.component < component"
+    return _distinct_pairs(outsiders.withColumn("part", every_part).join(others, _PART).where(once))
+
+
+def _distinct_pairs(met: DataFrame) -> DataFrame:
+    return (
+        met.where("node != other.node AND size <= other.reach AND other.size <= reach")
+        .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
+        .distinct()
+    )

@@ -21,6 +21,7 @@ from costloom.llm.arrays import (
     places_within,
     run_starts,
     scramble,
+    slices,
     split_words,
     struct_of,
 )
@@ -50,7 +51,9 @@ class Shingler:
 
     def recurring(self, texts: pa.Array) -> pa.RecordBatch:
         """The tokens that two or more of these texts hold, with the ``count`` of such texts."""
-        tokens = np.sort(self._sets(texts, np.zeros(1, np.uint8))[0])
+        unranked = np.zeros(1, np.uint8)
+        tokens = np.concatenate([self._sets(part, unranked)[0] for part in slices(texts, 1 << 20)])
+        tokens.sort()
         firsts = np.flatnonzero(run_starts(tokens))
         counts = np.diff(firsts, append=len(tokens))
         recurring = tokens[firsts[counts > 1]].view(np.int64)

@@ -40,6 +40,11 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return _write(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Deal a narrow result over the cores, so that it is not stored as a tiny file per task."""
+    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and let Spark free the shuffle files behind it, which nothing reads again."""
     spark = rows.sparkSession
