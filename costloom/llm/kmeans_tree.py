@@ -54,7 +54,8 @@ class KMeansTree:
         while queue:
             _, node = heapq.heappop(queue)
             if below := self.children[node]:
-                promise = self.centers[below] @ query + length * self.optimism[below]
+                nodes = slice(below.start, below.stop)
+                promise = self.centers[nodes] @ query + length * self.optimism[nodes]
                 for entry in zip((-promise).tolist(), below):
                     heapq.heappush(queue, entry)
             else:

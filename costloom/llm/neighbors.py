@@ -90,13 +90,13 @@ class VectorIndex:
         vectors: DataFrame,
         *,
         branching: int = 16,
-        leaf_rows: int = 64,
+        leaf_rows: int = 128,
         sample_values: int = 1 << 21,
         block_rows: int = 8192,
     ) -> Self:
         """Index ``usable_vectors``. The tree sees at most ``sample_values`` numbers of them.
 
-        A task of a search holds about ``block_rows`` indexed vectors and as many queries.
+        A task of a search holds at most about ``block_rows`` indexed vectors and as many queries.
         """
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -113,12 +113,13 @@ class VectorIndex:
         rows = keep(vectors.withColumn("leaf", leaf("vector")), "index")
         sizes = dict(rows.groupBy("leaf").count().collect())
         leaf_sizes = [sizes.get(node, 0) for node in range(len(tree.children))]
-        return cls(tree, rows, _Shards.pack(leaf_sizes, block_rows), block_rows)
+        capacity = min(block_rows, max(leaf_rows, count // _tasks(rows)))
+        return cls(tree, rows, _Shards.pack(leaf_sizes, capacity), block_rows)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, probes: int = 400
     ) -> Calibration:
-        """Widen the leaf visits until ``probes`` queries find ``recall`` of their true neighbors."""
+        """Widen the visits until ``probes`` queries find ``recall`` of their true neighbors."""
         if not 0 < recall <= 1:
             raise ValueError("recall must be in (0, 1]")
         probing = keep(bounded_sample(self._fitting(queries), probes, "id"), "probes")
@@ -148,7 +149,9 @@ class VectorIndex:
             at = leaves.to_numpy()
             return pa.array(shards.first[at] + lots.to_numpy() % shards.counts[at])
 
-        routed = queries.mapInArrow(lambda batches: _route(batches, tree, shards, visits, k), _ROUTES)
+        routed = queries.repartition(max(blocks, _tasks(queries))).mapInArrow(
+            lambda batches: _route(batches, tree, shards, visits, k), _ROUTES
+        )
         asking = routed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
         filed = self.rows.withColumn("shard", shard("leaf", F.xxhash64("id"))).withColumn(
             "block", F.expr(f"explode(sequence(0L, {blocks - 1}L))")
@@ -184,6 +187,11 @@ class _Shards(NamedTuple):
         return cls(np.array(sizes), np.array(first), counts)
 
 
+def _tasks(rows: DataFrame) -> int:
+    """The fewest tasks that keep the cluster busy."""
+    return 2 * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
@@ -224,7 +232,8 @@ def _scan(queries: pa.Table, filed: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(filed):
         return found[0]
     filed = filed.sort_by("leaf")
-    ids, leaves, vectors = filed["id"].to_numpy(), filed["leaf"].to_numpy(), _matrix(filed["vector"])
+    ids, leaves = filed["id"].to_numpy(), filed["leaf"].to_numpy()
+    vectors = _matrix(filed["vector"])
     bounds = [*np.flatnonzero(run_starts(leaves)), len(leaves)]
     for part in queries.to_batches(_QUERIES_AT_ONCE):
         query_ids, asking = part["id"].to_numpy(), _matrix(part["vector"])
