@@ -73,7 +73,7 @@ def format_chats(
         F.coalesce(text_col, F.lit("")).alias("text"),
         (F.coalesce(tokens, F.lit(0)).cast("long") + _MARKER_TOKENS).alias("tokens"),
     )
-    segments = _segments(_rendered(_numbered(rows)), segment_turns, history_turns)
+    segments = _segments(_numbered(rows), segment_turns, history_turns)
     windows = _written(_spans(segments, budget, history_turns, history_tokens))
     return windows.select(
         F.col("chat.id").alias(id_col),
@@ -105,37 +105,62 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Add each turn's ``place`` in its conversation, from 0."""
+    """Add each turn's ``place`` from 0, and what its conversation's ranges of turns add up to."""
     last = 2**63 - 1
     ranged = rows.withColumn("range", F.expr(f"coalesce(turn DIV {_NUMBERED_TOGETHER}, {last})"))
-    up_to_here = F.sum("count").over(Window.partitionBy("chat").orderBy("range"))
-    starts = ranged.groupBy("chat", "range").count().withColumn("before", up_to_here - F.col("count"))
-    within = F.row_number().over(Window.partitionBy("chat", "range").orderBy("turn", "role", "text"))
-    return ranged.join(starts, ["chat", "range"]).withColumn("place", F.col("before") + within - 1)
+    order = ["range", "turn", "role"]
+    systems = (
+        ranged.where("role = 'system'")
+        .groupBy("chat")
+        .agg(F.min(F.struct(*order, "text", "tokens")).alias("system"))
+    )
+    chat = Window.partitionBy("chat")
+    ranges = (
+        ranged.groupBy("chat", "range")
+        .agg(F.count("*").alias("count"), F.min(F.struct(*order)).alias("first"))
+        .join(systems, "chat", "left")
+        .select(
+            *("chat", "range"),
+            (F.sum("count").over(chat.orderBy("range")) - F.col("count")).alias("before"),
+            (F.count("*").over(chat) > 1).alias("spans_ranges"),
+            F.when(F.min("first").over(chat)["role"] == "system", F.col("system")).alias("system"),
+        )
+    )
+    within = Window.partitionBy("chat", "range").orderBy("turn", "role", "text", "tokens")
+    place = F.col("before") + F.row_number().over(within) - 1
+    return ranged.join(ranges, ["chat", "range"]).withColumn("place", place)
 
 
-def _rendered(rows: DataFrame) -> DataFrame:
-    """Each turn as one struct with its markers and its escaped text."""
-    role = F.col("role")
+def _rendered(place: Column, row: Column) -> Column:
+    """A turn with its markers and its escaped text."""
+    role = row["role"]
     opening, closing = F.concat(F.lit("[ROLE]"), escape(role), F.lit("[/ROLE]")), F.lit(_END)
     for name, marks in _MARKERS.items():
         opening = F.when(role == name, marks[0]).otherwise(opening)
         closing = F.when(role == name, marks[1]).otherwise(closing)
-    parts = opening.alias("opening"), escape(F.col("text")).alias("body"), closing.alias("closing")
-    return rows.select("chat", F.struct("place", "role", "tokens", *parts).alias("turn"))
+    fields = {"place": place, "role": role, "tokens": row["tokens"]}
+    fields |= {"opening": opening, "body": escape(row["text"]), "closing": closing}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _segments(rows: DataFrame, size: int, history: int) -> DataFrame:
+def _segments(numbered: DataFrame, size: int, history: int) -> DataFrame:
     """Runs of turns in order, each with the turns just before it and the ``system`` turn."""
-    reached = f"explode(sequence(turn.place DIV {size}, (turn.place + {history}) DIV {size}))"
-    systems = rows.where("turn.place = 0 AND turn.role = 'system'")
+    brings_system = F.expr(f"place % {size} = 0 AND system IS NOT NULL")
+    rows = numbered.select(
+        *("chat", "range", "spans_ranges"),
+        _rendered(F.col("place"), F.struct("role", "text", "tokens")).alias("turn"),
+        F.when(brings_system, _rendered(F.expr("0L"), F.col("system"))).alias("system"),
+        F.expr(f"explode(sequence(place DIV {size}, (place + {history}) DIV {size})) AS segment"),
+    )
+    gathered = F.sort_array(F.collect_list("turn")).alias("turns"), F.max("system").alias("system")
+    # Grouping by the range too lets conversations that have only one stay where they are.
+    short = rows.where("NOT spans_ranges").groupBy("chat", "range", "segment").agg(*gathered)
+    long = rows.where("spans_ranges").groupBy("chat", "segment").agg(*gathered)
     return (
-        rows.withColumn("segment", F.expr(reached))
-        .groupBy("chat", "segment")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        short.drop("range")
+        .union(long)
         .withColumn("lead", F.expr(f"int(segment * {size} - turns[0].place)"))
         .where("lead < size(turns)")
-        .join(systems.selectExpr("chat", "turn AS system"), "chat", "left")
     )
 
 
