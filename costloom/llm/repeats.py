@@ -4,7 +4,8 @@ A *window* is a string of ``min_bytes`` bytes in a document. Its *anchor* is its
 substring with the lowest hash, so equal windows have equal anchors at the same offset. Consecutive
 windows with one anchor form a *stretch*.
 
-1. Anchors are counted over the corpus. Only stretches whose anchor occurs twice go on.
+1. Anchors are counted over the corpus. Only stretches whose anchor occurs twice go on, and
+   equal texts send theirs once.
 2. Stretches are shuffled by anchor. A task sorts the suffixes that start at the anchors, and the
    reversed text before them, into two sparse suffix arrays. Two windows are equal exactly if they
    lie in the same interval of both.
@@ -25,16 +26,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import lists_of, packed, run_starts, whole_groups
-from costloom.llm.steps import ROW_KEY, Store, keep, over_texts, row_key, unwrap, workspace, wrap
+from costloom.llm.steps import (
+    ROW_KEY,
+    Store,
+    compacted,
+    keep,
+    over_texts,
+    row_key,
+    unwrap,
+    workspace,
+    wrap,
+)
 from costloom.llm.suffix_sort import SuffixArray, powers, sort_suffixes
 from costloom.operators.skew import lookup_join
 
 _ANCHOR_BASE = 0x9E3779B97F4A7C13
 _WINDOWS_PER_SCAN = 1 << 16
+_DOCUMENTS_PER_TASK = 50_000
 
 # ``lead`` is the anchor's offset in ``body``, and ``starts`` are the body's places in the document.
 _STRETCHES = """row_hash long, row_check long, anchor long, parts long, lead long, body binary,
-    starts array<long>"""
+    starts array<long>, is_copied boolean"""
 # A repeated span, or with ``body`` a window that has yet to meet those of other tasks.
 _FINDINGS = "row_hash long, row_check long, start long, stop long, body binary"
 
@@ -55,7 +67,7 @@ def remove_repeats(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    stretches_per_sort: int = 4096,
+    stretches_per_sort: int = 2048,
 ) -> DataFrame:
     """Remove each byte inside a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere.
 
@@ -69,26 +81,27 @@ def remove_repeats(
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     text = F.coalesce(text_col, F.lit("")).cast("binary")
-    keyed = wrap(docs, text=text, **row_key(id_col, text_col))
+    keyed = wrap(docs, id=id_col, text=text, **row_key(text))
     with workspace(docs.sparkSession, "repeats") as store:
         shared = _shared_anchors(keyed, min_bytes, stretches_per_sort, store)
         stretches = (
-            keyed.select(*ROW_KEY, "text")
-            .join(shared, "row_hash")
+            keyed.groupBy(*ROW_KEY)
+            .agg(F.first("text").alias("text"), F.expr("count(*) > 1 AS is_copied"))
+            .join(shared, ROW_KEY)
             .mapInArrow(lambda batches: _cut_stretches(batches, min_bytes), _STRETCHES)
         )
         found = store(_sort_by_anchor(stretches, min_bytes))
         passed_on = found.where("body IS NOT NULL").selectExpr(
             *ROW_KEY,
             *("xxhash64(body) AS anchor", "1L AS parts", "0L AS lead"),
-            *("body", "array(start) AS starts"),
+            *("body", "array(start) AS starts", "false AS is_copied"),
         )
         repeated = found.where("body IS NULL").union(_sort_by_anchor(passed_on, min_bytes))
-        spans = keep(_maximal_spans(repeated), "repeats")
+        spans = keep(compacted(_maximal_spans(repeated)), "repeats")
 
-    marked = keyed.join(spans, ROW_KEY, "left").withColumn(
-        "removed_spans", F.coalesce("spans", F.array())
-    )
+    marked = lookup_join(
+        keyed, spans, ROW_KEY, "left", spread_by=["id"], rows_per_task=_DOCUMENTS_PER_TASK
+    ).withColumn("removed_spans", F.coalesce("spans", F.array()))
     cut = marked.withColumns(
         {
             "kept_bytes": _remainder(whole_characters=False).cast("binary"),
@@ -99,17 +112,19 @@ def remove_repeats(
 
 
 def _shared_anchors(keyed: DataFrame, length: int, per_sort: int, store: Store) -> DataFrame:
-    """Each document's anchors that occur twice or more, with the number of sorts that they need."""
+    """Each text's anchors that occur twice or more, with the number of sorts that they need."""
     anchors = over_texts(lambda texts: _anchors(texts, length), "text", "array<long>", 4 << 20)
-    listed = store(keyed.select("row_hash", anchors.alias("anchors")))
+    listed = store(keyed.select(*ROW_KEY, anchors.alias("anchors")))
     uses = listed.select("row_hash", F.explode("anchors").alias("anchor"))
     counts = uses.groupBy("anchor").count().where("count > 1")
-    shared = store(counts.select("anchor", F.ceil(F.col("count") / per_sort).alias("parts")))
-    return store(
+    shared = counts.select("anchor", F.ceil(F.col("count") / per_sort).alias("parts"))
+    by_text = (
         lookup_join(uses, shared, ["anchor"], spread_by=["row_hash"])
         .groupBy("row_hash")
         .agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
+        .join(listed.select(*ROW_KEY).distinct(), "row_hash")
     )
+    return store(compacted(by_text))
 
 
 def _sort_by_anchor(stretches: DataFrame, length: int) -> DataFrame:
@@ -229,6 +244,7 @@ def _cut_stretches(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
                         "lead": pa.array(leads, pa.int64()),
                         "body": pa.array(bodies, pa.binary()),
                         "starts": pa.array(list(places.values()), pa.list_(pa.int64())),
+                        "is_copied": batch["is_copied"].take(rows),
                     }
                 )
 
@@ -250,13 +266,14 @@ def _find_repeats(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
 
     uses = pc.list_value_length(batch["starts"]).to_numpy()
     first_start = pc.list_element(batch["starts"], 0).to_numpy()
+    is_copied = (uses > 1) | batch["is_copied"].to_numpy(zero_copy_only=False)
     is_dealt = batch["parts"].to_numpy() > 1
     # A stretch's windows all overlap, so those that repeat make one span.
     begins, ends = np.full(len(batch), length), np.zeros(len(batch), np.int64)
     for lead in range(leads.max() + 1):
         holds_window = (leads >= lead) & (tails >= length - lead)
         rows, is_new = _equal_windows(forward, backward, holds_window, lead, length - lead)
-        repeated = rows[~(is_new & np.roll(is_new, -1)) | (uses[rows] > 1)]
+        repeated = rows[~(is_new & np.roll(is_new, -1)) | is_copied[rows]]
         begins[repeated] = leads[repeated] - lead
         ends[repeated] = np.maximum(ends[repeated], begins[repeated] + length)
         if len(sent := rows[is_new & is_dealt[rows]]):
