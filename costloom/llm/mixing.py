@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import packed, places_within, scramble
-from costloom.llm.steps import keep, let, over_texts, unwrap
+from costloom.llm.steps import compacted, keep, let, over_texts, unwrap
 
 Source = str | None
 # Weights by source, or a function from the sorted sources (null last) to their weights.
@@ -148,7 +148,7 @@ def mix_sources(
         "mix",
     )
     sources = _source_table(rows, weights, total_share, max_epochs)
-    layout = keep(_lay_out(rows.drop("row"), spark.createDataFrame(sources)), "mix")
+    layout = keep(compacted(_lay_out(rows.drop("row"), spark.createDataFrame(sources))), "mix")
 
     tokens = np.rint(sources["target"].to_numpy()).astype(np.int64)
     draw = _Draw(sources["source_size"].to_numpy(), tokens, block_tokens, shard_blocks, seed)
