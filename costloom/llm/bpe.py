@@ -8,8 +8,7 @@ same expression, so no text is ever shuffled. Python only splits texts and looks
 import base64
 import json
 import os
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from costloom.llm.arrays import Words, as_bytes, lists_of, offsets_of, packed, slices, struct_of
 from costloom.llm.steps import (
     BATCH_BYTES,
+    compacted,
     let,
     limit_batches,
     most_frequent,
@@ -37,10 +37,13 @@ from costloom.llm.steps import (
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LONGEST_SHARED_WORD = 48
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _SHORT_WORD = 64
 _BUCKETS = 20_011
+_ID_BITS = 24
+_NO_ID = (1 << _ID_BITS) - 1
 
-_Rank = Callable[[Column, Column], Column]
+_Link = Callable[[Column, Column], Column]
 
 
 class Vocabulary:
@@ -61,25 +64,26 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The ids of a binary word that is not empty.
 
-        The fold carries the word's ``ids`` and the ``ranks`` of their neighboring pairs, and each
-        step merges at the lowest rank.
+        The fold carries a *link* for each id: the rank of its pair with the next id, above the id
+        itself. So the least link is the next merge. A link that never merges leads the array.
         """
-        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")
         single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
         ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
-        buckets, stride = self._merge_buckets()
 
         def fold(rank_map: Column) -> Column:
-            def rank(left: Column, right: Column) -> Column:
-                pair = left.cast("long") * stride + right
-                return F.try_element_at(F.get(rank_map, (pair % len(buckets)).cast("int")), pair)
+            def link(left: Column, right: Column) -> Column:
+                pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+                rank = F.try_element_at(F.get(rank_map, (pair % _BUCKETS).cast("int")), pair)
+                return F.coalesce(rank, F.lit(_NO_ID << _ID_BITS)).bitwiseOR(left)
 
-            def step(state: Column, _: Column) -> Column:
-                return let(F.array_min(state["ranks"]), lambda lowest: _merge(state, lowest, rank))
+            def merge_all(start: Column) -> Column:
+                links = _links(F.array_prepend(start, _NO_ID), link)
+                return F.aggregate(start, links, lambda state, _: _merge(state, link))
 
-            return let(ids, lambda start: F.aggregate(start, _ranked(start, rank), step)["ids"])
+            return F.transform(F.slice(let(ids, merge_all), 2, F.length(word)), _id_of)
 
-        return let(_literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>"), fold)
+        return let(self._rank_map(), fold).cast("array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for; null for null. An unknown id is an error."""
@@ -92,18 +96,18 @@ class Vocabulary:
         found = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
         return F.array_join(found, "").cast("binary")
 
-    def _merge_buckets(self) -> tuple[list[dict[int, int]], int]:
-        """The rank of each pair of ids that makes a piece, under ``left * stride + right``.
+    def _rank_map(self) -> Column:
+        """The rank of each pair of ids that makes a piece, shifted as in a link.
 
         Spark searches a map key by key, so this one is cut into small buckets.
         """
-        buckets, stride = [{} for _ in range(_BUCKETS)], max(self.ranks.values()) + 1
+        buckets = [{} for _ in range(_BUCKETS)]
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
                 if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    pair = self.ranks[piece[:cut]] * stride + self.ranks[piece[cut:]]
-                    buckets[pair % _BUCKETS][pair] = rank
-        return buckets, stride
+                    pair = self.ranks[piece[:cut]] << _ID_BITS | self.ranks[piece[cut:]]
+                    buckets[pair % _BUCKETS][pair] = rank << _ID_BITS
+        return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -111,42 +115,47 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _ranked(ids: Column, rank: _Rank) -> Column:
-    """The state of the fold. A pair that makes no piece has a null rank, as has the last id."""
-    ranks = F.transform(ids, lambda left, at: rank(left, F.get(ids, at + 1)))
-    return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+def _id_of(link: Column) -> Column:
+    return link.bitwiseAND(_NO_ID)
 
 
-def _merge(state: Column, lowest: Column, rank: _Rank) -> Column:
+def _rank_of(link: Column) -> Column:
+    return F.shiftright(link, _ID_BITS)
+
+
+def _links(ids: Column, link: _Link) -> Column:
+    return F.transform(ids, lambda left, at: link(left, F.get(ids, at + 1)))
+
+
+def _merge(links: Column, link: _Link) -> Column:
     """Merge the first pair of the lowest rank, or in a long word all of them, left to right.
 
-    Both lead to the same ids. The second keeps a word of megabytes to a few steps.
+    Both lead to the same ids. The second keeps a long run of one character to a few steps.
     """
-    ids, ranks = state["ids"], state["ranks"]
-
-    def merge_one(at: Column) -> Column:
-        rest = F.size(ids)
-        merged = F.concat(F.slice(ids, 1, at - 1), F.array(lowest), F.slice(ids, at + 2, rest))
-        before, after = rank(F.get(ids, at - 2), lowest), rank(lowest, F.get(ids, at + 1))
-        around = F.when(at > 1, F.array(before, after)).otherwise(F.array(after))
-        unchanged = F.slice(ranks, 1, F.greatest(at - 2, F.lit(0)))
-        updated = F.concat(unchanged, around, F.slice(ranks, at + 2, rest))
-        return F.struct(merged.alias("ids"), updated.alias("ranks"))
-
-    def merge_marked(marks: Column) -> Column:
-        return F.array_compact(
-            F.zip_with(ids, marks, lambda own, mark: F.when(mark == "-", own).when(mark == "[", lowest))
+
+    def merge_least(least: Column) -> Column:
+        merged = _rank_of(least)
+
+        def merge_one(at: Column) -> Column:
+            before, after = _id_of(F.get(links, at)), _id_of(F.get(links, at + 3))
+            around = F.array(link(before, merged), link(merged, after))
+            return F.concat(F.slice(links, 1, at), around, F.slice(links, at + 4, _SHORT_WORD))
+
+        def merge_marked(own: Column, mark: Column) -> Column:
+            return F.when(mark == "-", _id_of(own)).when(mark == "[", merged)
+
+        # Of two pairs that overlap, the left one takes the id that they share.
+        pairs = F.transform(links, lambda own: F.when(own == least, "x").otherwise("-"))
+        marks = F.split(F.regexp_replace(F.array_join(pairs, ""), "x.", "[]"), "")
+        shorter = F.array_compact(F.zip_with(links, marks, merge_marked))
+        before_first = F.array_position(links, least).cast("int") - 2
+        return (
+            F.when(merged == _NO_ID, links)
+            .when(F.size(links) <= _SHORT_WORD, let(before_first, merge_one))
+            .otherwise(let(shorter, lambda ids: _links(ids, link)))
         )
 
-    # Of two pairs that overlap, the left one takes the id that they share.
-    pairs = F.array_join(F.transform(ranks, lambda r: F.when(r == lowest, "x").otherwise("-")), "")
-    merged = let(F.split(F.regexp_replace(pairs, "x.", "[]"), ""), merge_marked)
-    first = F.array_position(ranks, lowest).cast("int")
-    return (
-        F.when(lowest.isNull(), state)
-        .when(F.size(ids) <= _SHORT_WORD, let(first, merge_one))
-        .otherwise(let(merged, lambda shorter: _ranked(shorter, rank)))
-    )
+    return let(F.array_min(links), merge_least)
 
 
 def encode_texts(
@@ -161,19 +170,21 @@ def encode_texts(
     limit_batches(spark)
     texts = wrap(docs, text=text_col)
     with workspace(spark, "bpe") as store:
-        counts = store(
+        counts = (
             texts.select("text")
             .mapInArrow(_count_words, "word binary, count long")
             .where(F.length("word") <= _LONGEST_SHARED_WORD)
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
+            .where("count > 1")
         )
+        frequent = most_frequent(store(compacted(counts)), shared_words)
         merged = vocabulary.encode_word(F.col("word")).alias("ids")
-        known = most_frequent(counts, shared_words).select("word", merged).toArrow()
-    shared = spark.sparkContext.broadcast([column.combine_chunks() for column in known.columns])
+        known = frequent.select("word", merged).mapInArrow(_compress, "part binary").collect()
+    shared = spark.sparkContext.broadcast([row.part for row in known])
 
     looked_up = over_texts(
-        lambda part: _look_up(part, *shared.value),
+        lambda part: _look_up(part, shared.value),
         "text",
         "array<struct<ids: array<int>, next_word: binary>>",
         BATCH_BYTES,
@@ -184,7 +195,8 @@ def encode_texts(
         return F.when(run["next_word"].isNull(), run["ids"]).otherwise(longer)
 
     token_ids = F.flatten(F.transform("runs", completed))
-    return unwrap(texts.withColumn("runs", looked_up).withColumn("token_ids", token_ids), "token_ids")
+    encoded = texts.withColumn("runs", looked_up).withColumn("token_ids", token_ids)
+    return unwrap(encoded, "token_ids")
 
 
 def _split(texts: pa.Array) -> Words:
@@ -207,9 +219,10 @@ def _split(texts: pa.Array) -> Words:
     distinct = chunks.dictionary
     is_plain = pc.match_substring_regex(distinct, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
     find_all = regex.compile(SPLIT_PATTERN).findall
-    matches = [find_all(chunk.decode(errors="replace")) for chunk in as_bytes(distinct.filter(~is_plain))]
+    plain, others = distinct.filter(is_plain), distinct.filter(~is_plain)
+    matches = [find_all(chunk.decode(errors="replace")) for chunk in as_bytes(others)]
     found = pa.array(list(chain.from_iterable(matches)), pa.binary())
-    words = pa.concat_arrays([distinct.filter(is_plain).cast(pa.binary()), found]).dictionary_encode()
+    words = pa.concat_arrays([plain.cast(pa.binary()), found]).dictionary_encode()
 
     sizes = np.append(np.ones(is_plain.sum(), int), np.fromiter(map(len, matches), int))
     places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
@@ -225,12 +238,30 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.ids)})
 
 
-def _look_up(texts: pa.Array, known_words: pa.Array, known_ids: pa.ListArray) -> pa.ListArray:
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one compressed value, which keeps the broadcast small."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _KNOWN, options=options) as writer:
+            writer.write(batch.cast(_KNOWN))
+        yield pa.record_batch({"part": [sink.getvalue().to_pybytes()]})
+
+
+def _known_among(words: pa.Array, compressed: Sequence[bytes]) -> tuple[np.ndarray, pa.ListArray]:
+    """Those of the words that are known: their places, and their ids."""
+    parts = (pa.ipc.open_stream(part).read_next_batch() for part in compressed)
+    known = pa.Table.from_batches(parts, _KNOWN)
+    places = pc.index_in(known["word"], words)
+    return places.drop_null().to_numpy(), known["ids"].filter(places.is_valid()).combine_chunks()
+
+
+def _look_up(texts: pa.Array, compressed: Sequence[bytes]) -> pa.ListArray:
     """Each text as runs: the ``ids`` of known words, up to an unknown ``next_word`` or the end."""
     words = _split(texts)
-    matched = pc.index_in(known_words, words.distinct).fill_null(-1).to_numpy()
+    places, known_ids = _known_among(words.distinct, compressed)
     entries = np.full(len(words.distinct), -1)
-    entries[matched[matched >= 0]] = np.flatnonzero(matched >= 0)
+    entries[places] = np.arange(len(places))
     encoded = known_ids.take(pa.array(entries, mask=entries < 0)).take(words.ids)
 
     unknown = np.flatnonzero(entries[words.ids] < 0)
