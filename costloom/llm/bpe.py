@@ -39,7 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LONGEST_SHARED_WORD = 48
 _KNOWN = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _SHORT_WORD = 64
-_BUCKETS = 20_011
+_BUCKETS = 12_007
 _ID_BITS = 24
 _NO_ID = (1 << _ID_BITS) - 1
 
@@ -75,7 +75,7 @@ class Vocabulary:
             def link(left: Column, right: Column) -> Column:
                 pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
                 rank = F.try_element_at(F.get(rank_map, (pair % _BUCKETS).cast("int")), pair)
-                return F.coalesce(rank, F.lit(_NO_ID << _ID_BITS)).bitwiseOR(left)
+                return F.shiftleft(F.coalesce(rank, F.expr(f"{_NO_ID}L")), _ID_BITS).bitwiseOR(left)
 
             def merge_all(start: Column) -> Column:
                 links = _links(F.array_prepend(start, _NO_ID), link)
@@ -97,17 +97,19 @@ class Vocabulary:
         return F.array_join(found, "").cast("binary")
 
     def _rank_map(self) -> Column:
-        """The rank of each pair of ids that makes a piece, shifted as in a link.
+        """The rank of each pair of ids that makes a piece.
 
-        Spark searches a map key by key, so this one is cut into small buckets.
+        Only earlier pieces make a later one. Spark searches a map key by key, so this one is cut
+        into small buckets.
         """
         buckets = [{} for _ in range(_BUCKETS)]
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
-                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    pair = self.ranks[piece[:cut]] << _ID_BITS | self.ranks[piece[cut:]]
-                    buckets[pair % _BUCKETS][pair] = rank << _ID_BITS
-        return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+                halves = piece[:cut], piece[cut:]
+                if all(len(half) == 1 or self.ranks.get(half, rank) < rank for half in halves):
+                    pair = self.ranks[halves[0]] << _ID_BITS | self.ranks[halves[1]]
+                    buckets[pair % _BUCKETS][pair] = rank
+        return _literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
 
 
 def _literal(value: list, data_type: str) -> Column:
