@@ -121,7 +121,7 @@ def _shared_anchors(keyed: DataFrame, length: int, per_sort: int, store: Store)
     by_text = (
         lookup_join(uses, shared, ["anchor"], spread_by=["row_hash"])
         .groupBy("row_hash")
-        .agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("anchor", "parts"))).alias("shared"))
         .join(listed.select(*ROW_KEY).distinct(), "row_hash")
     )
     return store(compacted(by_text))

@@ -41,7 +41,10 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def compacted(rows: DataFrame) -> DataFrame:
-    """Deal a narrow result over the cores, so that it is not stored as a tiny file per task."""
+    """Deal a narrow result over the cores, so that it is not stored as a tiny file per task.
+
+    Rows are dealt by their bytes, so a task that runs again must give the same: sort any lists.
+    """
     return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
