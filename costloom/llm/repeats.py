@@ -31,6 +31,7 @@ from costloom.llm.steps import (
     Store,
     compacted,
     keep,
+    let,
     over_texts,
     row_key,
     unwrap,
@@ -102,12 +103,10 @@ def remove_repeats(
     marked = lookup_join(
         keyed, spans, ROW_KEY, "left", spread_by=["id"], rows_per_task=_DOCUMENTS_PER_TASK
     ).withColumn("removed_spans", F.coalesce("spans", F.array()))
-    cut = marked.withColumns(
-        {
-            "kept_bytes": _remainder(whole_characters=False).cast("binary"),
-            "kept_text": _remainder(whole_characters=True),
-        }
-    )
+    # Spark copies a binary column at every use, so the text is read once for all its spans.
+    kept_bytes = let(F.col("text"), lambda raw: _remainder(raw, whole_characters=False))
+    kept_text = let(F.col("text"), lambda raw: _remainder(raw, whole_characters=True))
+    cut = marked.withColumns({"kept_bytes": kept_bytes.cast("binary"), "kept_text": kept_text})
     return unwrap(cut, "removed_spans", "kept_bytes", "kept_text")
 
 
@@ -154,9 +153,9 @@ def _maximal_spans(repeated: DataFrame) -> DataFrame:
     )
 
 
-def _remainder(whole_characters: bool) -> Column:
+def _remainder(text: Column, whole_characters: bool) -> Column:
     """What lies between the ``removed_spans`` of the binary ``text``, joined."""
-    text, spans = F.col("text"), F.col("removed_spans")
+    spans = F.col("removed_spans")
 
     def to_boundary(place: Column, direction: int) -> Column:
         def if_boundary(near: Column) -> Column:

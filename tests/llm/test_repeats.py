@@ -77,6 +77,14 @@ def test_texts_longer_than_a_scan(spark):
     assert_as_brute_force(spark, texts, 200)
 
 
+def test_a_long_text_with_very_many_spans(spark):
+    dice = random.Random(2)
+    passages = [dice.randbytes(100).hex() for _ in range(20_000)]
+    texts = [mark.join(passages) for mark in "+-"]
+    rows = records(remove_repeats(documents(spark, texts)), "doc_id")
+    assert [row["kept_text"] for row in rows] == ["+" * 19_999, "-" * 19_999]
+
+
 def test_ids_and_other_columns_play_no_part(spark):
     texts = [prose(1, 50), prose(1, 50), prose(2, 50), prose(3, 50), prose(4, 50)]
     mine = {name: list("abcde") for name in ("row", "spans", "row_hash", "kept_bytes")}
