@@ -42,6 +42,7 @@ _SHORT_WORD = 64
 _BUCKETS = 12_007
 _ID_BITS = 24
 _NO_ID = (1 << _ID_BITS) - 1
+_PRINTED_FIELDS = 12
 
 _Link = Callable[[Column, Column], Column]
 
@@ -71,7 +72,7 @@ class Vocabulary:
         single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
         ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
 
-        def fold(rank_map: Column) -> Column:
+        def fold(_: Column, rank_map: Column) -> Column:
             def link(left: Column, right: Column) -> Column:
                 pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
                 rank = F.try_element_at(F.get(rank_map, (pair % _BUCKETS).cast("int")), pair)
@@ -83,18 +84,21 @@ class Vocabulary:
 
             return F.transform(F.slice(let(ids, merge_all), 2, F.length(word)), _id_of)
 
-        return let(self._rank_map(), fold).cast("array<int>")
+        return _with_constant(word, self._rank_map(), fold).cast("array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for; null for null. An unknown id is an error."""
         by_id = [None] * (max(self.ranks.values()) + 1)
         for piece, rank in self.ranks.items():
             by_id[rank] = base64.b64encode(piece).decode()
-        # Spark joins strings byte for byte, so they can carry pieces that are not whole characters.
-        pieces = _literal(by_id, "array<binary>").cast("array<string>")
         unknown = F.raise_error("an id is not in the vocabulary")
-        found = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
-        return F.array_join(found, "").cast("binary")
+
+        def look_up(tokens: Column, pieces: Column) -> Column:
+            return F.transform(tokens, lambda token: F.coalesce(F.get(pieces, token), unknown))
+
+        # Spark joins strings byte for byte, so they can carry pieces that are not whole characters.
+        as_strings = _literal(by_id, "array<binary>").cast("array<string>")
+        return F.array_join(_with_constant(ids, as_strings, look_up), "").cast("binary")
 
     def _rank_map(self) -> Column:
         """The rank of each pair of ids that makes a piece.
@@ -117,6 +121,19 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _with_constant(
+    value: Column, constant: Column, body: Callable[[Column, Column], Column]
+) -> Column:
+    """``body(value, constant)``, with a large literal kept out of the text of the plan.
+
+    Spark prints literals whole, and holds on to the text of every plan that it has run. It prints
+    only the first fields of a struct, so the literal stands behind those.
+    """
+    blanks = (F.lit(0).alias(f"blank_{place}") for place in range(_PRINTED_FIELDS))
+    both = F.struct(value.alias("value"), *blanks, constant.alias("constant"))
+    return let(both, lambda held: let(held["constant"], lambda known: body(held["value"], known)))
+
+
 def _id_of(link: Column) -> Column:
     return link.bitwiseAND(_NO_ID)
 

@@ -59,6 +59,12 @@ def test_rows_and_columns_pass_through(spark):
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
 
 
+def test_the_vocabulary_stays_out_of_the_printed_plan(spark):
+    vocabulary = Vocabulary.load()
+    ids = vocabulary.encode_word(F.col("id").cast("string").cast("binary"))
+    assert len(plan_of(spark.range(3).select(vocabulary.decode(ids).alias("word")))) < 20_000
+
+
 def test_the_sample_corpus(spark):
     library = library_encoding(Vocabulary.load())
     rows = records(token_round_trip(spark, data_folder("sf0.01")), "doc_id")
