@@ -192,8 +192,12 @@ class _SelfJoin:
             .groupBy("token")
             .agg(F.sum("count").alias("count"))
         )
-        top = most_frequent(self.store(compacted(counts)), _RANKED_SHINGLES).toArrow()
-        classes = frequency_classes(top["token"].to_numpy(), top["count"].to_numpy())
+        top = (
+            most_frequent(self.store(compacted(counts)), _RANKED_SHINGLES)
+            .selectExpr(f"int(token & {2**31 - 1}) AS low_bits", "tinyint(log2(count)) AS level")
+            .toArrow()
+        )
+        classes = frequency_classes(top["low_bits"].to_numpy(), top["level"].to_numpy())
         return spark.sparkContext.broadcast(classes)
 
     def _shared_postings(self) -> DataFrame:

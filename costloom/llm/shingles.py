@@ -31,13 +31,13 @@ _LENGTH_BITS = 6
 _HASH_BITS = 64 - _CLASS_BITS - _LENGTH_BITS
 
 
-def frequency_classes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def frequency_classes(tokens: np.ndarray, log_counts: np.ndarray) -> np.ndarray:
     """A table from a token's low bits to the logarithm of its count; 0 for tokens not given.
 
     A token that shares a slot takes its class, which changes the orders but keeps them global.
     """
     classes = np.zeros(16 << len(tokens).bit_length(), np.uint8)
-    levels = np.minimum(np.log2(counts), 2**_CLASS_BITS - 1).astype(np.uint8)
+    levels = np.minimum(log_counts, 2**_CLASS_BITS - 1).astype(np.uint8)
     np.maximum.at(classes, tokens & (len(classes) - 1), levels)
     return classes
 
