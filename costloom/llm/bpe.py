@@ -9,7 +9,8 @@ import base64
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -40,11 +41,12 @@ _LONGEST_SHARED_WORD = 48
 _KNOWN = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _SHORT_WORD = 64
 _BUCKETS = 12_007
-_ID_BITS = 24
+_ID_BITS = 21
 _NO_ID = (1 << _ID_BITS) - 1
 _PRINTED_FIELDS = 12
 
-_Link = Callable[[Column, Column], Column]
+# Turns an array of pairs into links, by adding the rank of each.
+_Ranker = Callable[[Column], Column]
 
 
 class Vocabulary:
@@ -53,6 +55,8 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 bytes")
+        if not all(0 <= rank < _NO_ID for rank in ranks.values()):
+            raise ValueError(f"ranks must be from 0 to {_NO_ID - 1}")
         self.ranks = dict(ranks)
 
     @classmethod
@@ -65,26 +69,28 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The ids of a binary word that is not empty.
 
-        The fold carries a *link* for each id: the rank of its pair with the next id, above the id
-        itself. So the least link is the next merge. A link that never merges leads the array.
+        The fold carries a *link* for each id. From the high bits down, it holds the rank of the
+        id's pair with the next one, that next id, and the id itself. So the least link is the next
+        merge. A link that never merges leads the array.
         """
         byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")
-        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
-        ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
 
-        def fold(_: Column, rank_map: Column) -> Column:
-            def link(left: Column, right: Column) -> Column:
-                pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+        def fold(raw: Column, rank_map: Column) -> Column:
+            def link(pair: Column) -> Column:
                 rank = F.try_element_at(F.get(rank_map, (pair % _BUCKETS).cast("int")), pair)
-                return F.shiftleft(F.coalesce(rank, F.expr(f"{_NO_ID}L")), _ID_BITS).bitwiseOR(left)
+                return F.shiftleft(F.coalesce(rank, F.lit(_NO_ID)), 2 * _ID_BITS).bitwiseOR(pair)
+
+            def ranked(pairs: Column) -> Column:
+                return F.transform(pairs, link)
 
             def merge_all(start: Column) -> Column:
-                links = _links(F.array_prepend(start, _NO_ID), link)
-                return F.aggregate(start, links, lambda state, _: _merge(state, link))
+                return F.aggregate(start, ranked(_pairs(start)), lambda now, _: _merge(now, ranked))
 
-            return F.transform(F.slice(let(ids, merge_all), 2, F.length(word)), _id_of)
+            single_bytes = F.split(F.decode(raw, "ISO-8859-1"), "")
+            ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
+            return F.slice(let(ids, merge_all), 2, F.length(raw)).cast("array<int>")
 
-        return _with_constant(word, self._rank_map(), fold).cast("array<int>")
+        return _with_constant(word, self._rank_map, fold)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for; null for null. An unknown id is an error."""
@@ -100,20 +106,32 @@ class Vocabulary:
         as_strings = _literal(by_id, "array<binary>").cast("array<string>")
         return F.array_join(_with_constant(ids, as_strings, look_up), "").cast("binary")
 
+    @cached_property
     def _rank_map(self) -> Column:
         """The rank of each pair of ids that makes a piece.
 
-        Only earlier pieces make a later one. Spark searches a map key by key, so this one is cut
-        into small buckets.
+        Spark searches a map key by key, so this one is cut into small buckets.
         """
         buckets = [{} for _ in range(_BUCKETS)]
         for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                halves = piece[:cut], piece[cut:]
-                if all(len(half) == 1 or self.ranks.get(half, rank) < rank for half in halves):
-                    pair = self.ranks[halves[0]] << _ID_BITS | self.ranks[halves[1]]
-                    buckets[pair % _BUCKETS][pair] = rank
-        return _literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
+            if len(halves := self._halves(piece)) == 2:
+                pair = self.ranks[halves[1]] << _ID_BITS | self.ranks[halves[0]]
+                buckets[pair % _BUCKETS][pair] = rank
+        return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+
+    def _halves(self, piece: bytes) -> list[bytes]:
+        """The two pieces that make this one, or more if no merge reaches it.
+
+        The bytes of a piece merge in the same order wherever they stand, so it has just one pair.
+        """
+        parts = [piece[at : at + 1] for at in range(len(piece))]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(left + right, _NO_ID) for left, right in pairwise(parts)]
+            if (least := min(ranks)) == _NO_ID:
+                break
+            at = ranks.index(least)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -138,27 +156,44 @@ def _id_of(link: Column) -> Column:
     return link.bitwiseAND(_NO_ID)
 
 
+def _next_id_of(link: Column) -> Column:
+    return _id_of(F.shiftright(link, _ID_BITS))
+
+
 def _rank_of(link: Column) -> Column:
-    return F.shiftright(link, _ID_BITS)
+    return F.shiftright(link, 2 * _ID_BITS)
+
+
+def _pair(own: Column, following: Column) -> Column:
+    return F.shiftleft(following, _ID_BITS).bitwiseOR(own)
+
+
+def _joined(*arrays: Column) -> Column:
+    """Like ``concat``, which is slow inside higher-order functions."""
+    return F.flatten(F.array(*arrays))
 
 
-def _links(ids: Column, link: _Link) -> Column:
-    return F.transform(ids, lambda left, at: link(left, F.get(ids, at + 1)))
+def _pairs(ids: Column) -> Column:
+    """Each id with the next one, behind a pair that stands for the start of the word."""
+    edge = F.lit(_NO_ID)
+    led = _joined(F.array(edge), ids)
+    return F.transform(led, lambda own, at: _pair(own, F.coalesce(F.get(ids, at), edge)))
 
 
-def _merge(links: Column, link: _Link) -> Column:
+def _merge(links: Column, ranked: _Ranker) -> Column:
     """Merge the first pair of the lowest rank, or in a long word all of them, left to right.
 
-    Both lead to the same ids. The second keeps a long run of one character to a few steps.
+    Both lead to the same ids. The second keeps a long run of one character to a few steps. When
+    no pair is left, the links become bare ids, which the fold's remaining steps pass on unread.
     """
 
     def merge_least(least: Column) -> Column:
         merged = _rank_of(least)
 
         def merge_one(at: Column) -> Column:
-            before, after = _id_of(F.get(links, at)), _id_of(F.get(links, at + 3))
-            around = F.array(link(before, merged), link(merged, after))
-            return F.concat(F.slice(links, 1, at), around, F.slice(links, at + 4, _SHORT_WORD))
+            before, after = _id_of(F.get(links, at)), _next_id_of(F.get(links, at + 2))
+            around = ranked(F.array(_pair(before, merged), _pair(merged, after)))
+            return _joined(F.slice(links, 1, at), around, F.slice(links, at + 4, _SHORT_WORD))
 
         def merge_marked(own: Column, mark: Column) -> Column:
             return F.when(mark == "-", _id_of(own)).when(mark == "[", merged)
@@ -166,15 +201,15 @@ def _merge(links: Column, link: _Link) -> Column:
         # Of two pairs that overlap, the left one takes the id that they share.
         pairs = F.transform(links, lambda own: F.when(own == least, "x").otherwise("-"))
         marks = F.split(F.regexp_replace(F.array_join(pairs, ""), "x.", "[]"), "")
-        shorter = F.array_compact(F.zip_with(links, marks, merge_marked))
+        shorter = F.filter(F.zip_with(links, marks, merge_marked), lambda own: own != _NO_ID)
         before_first = F.array_position(links, least).cast("int") - 2
         return (
-            F.when(merged == _NO_ID, links)
+            F.when(merged == _NO_ID, F.transform(links, _id_of))
             .when(F.size(links) <= _SHORT_WORD, let(before_first, merge_one))
-            .otherwise(let(shorter, lambda ids: _links(ids, link)))
+            .otherwise(ranked(let(shorter, _pairs)))
         )
 
-    return let(F.array_min(links), merge_least)
+    return F.when(F.get(links, 0) == _NO_ID, links).otherwise(let(F.array_min(links), merge_least))
 
 
 def encode_texts(
@@ -210,10 +245,10 @@ def encode_texts(
     )
 
     def completed(run: Column) -> Column:
-        longer = F.concat(run["ids"], vocabulary.encode_word(run["next_word"]))
-        return F.when(run["next_word"].isNull(), run["ids"]).otherwise(longer)
+        both = F.array(run["ids"], vocabulary.encode_word(run["next_word"]))
+        return F.when(run["next_word"].isNull(), F.array(run["ids"])).otherwise(both)
 
-    token_ids = F.flatten(F.transform("runs", completed))
+    token_ids = F.flatten(F.flatten(F.transform("runs", completed)))
     encoded = texts.withColumn("runs", looked_up).withColumn("token_ids", token_ids)
     return unwrap(encoded, "token_ids")
 

@@ -102,7 +102,7 @@ def row_key(*columns: Column | str) -> dict[str, Column]:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it inside higher-order functions."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda held, _: held, finish=body)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:

@@ -65,6 +65,13 @@ def test_the_vocabulary_stays_out_of_the_printed_plan(spark):
     assert len(plan_of(spark.range(3).select(vocabulary.decode(ids).alias("word")))) < 20_000
 
 
+def test_a_piece_is_made_of_the_halves_that_its_own_bytes_merge_into(spark):
+    pieces = [*(bytes([byte]) for byte in range(256)), b"bc", b"ab", b"abc", b"cd", b"wxyz"]
+    vocabulary = Vocabulary({piece: rank for rank, piece in enumerate(pieces)})
+    rows = records(encode_texts(documents(spark, ["abcd", "abd", "wxyzz"]), vocabulary), "doc_id")
+    assert [row["token_ids"] for row in rows] == [[258, 100], [257, 100], [*b"wxyzz"]]
+
+
 def test_the_sample_corpus(spark):
     library = library_encoding(Vocabulary.load())
     rows = records(token_round_trip(spark, data_folder("sf0.01")), "doc_id")
