@@ -83,12 +83,10 @@ class Vocabulary:
             def ranked(pairs: Column) -> Column:
                 return F.transform(pairs, link)
 
-            def merge_all(start: Column) -> Column:
-                return F.aggregate(start, ranked(_pairs(start)), lambda now, _: _merge(now, ranked))
-
             single_bytes = F.split(F.decode(raw, "ISO-8859-1"), "")
             ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
-            return F.slice(let(ids, merge_all), 2, F.length(raw)).cast("array<int>")
+            merged = _merge_all(ranked(let(ids, _pairs)), F.length(raw), ranked)
+            return F.slice(merged, 2, F.length(raw)).cast("array<int>")
 
         return _with_constant(word, self._rank_map, fold)
 
@@ -180,11 +178,29 @@ def _pairs(ids: Column) -> Column:
     return F.transform(led, lambda own, at: _pair(own, F.coalesce(F.get(ids, at), edge)))
 
 
+def _merge_all(links: Column, steps: Column, ranked: _Ranker) -> Column:
+    """Fold ``_merge`` over the links until they are bare ids, which takes ``steps`` at most.
+
+    A fold cannot stop early, and copies its state at every step. So this is a fold of folds, in
+    which a finished word skips the inner ones whole.
+    """
+
+    def fold(turns: Column, start: Column, step: Callable[[Column], Column]) -> Column:
+        return F.aggregate(
+            turns, start, lambda now, _: F.when(F.get(now, 0) == _NO_ID, now).otherwise(step(now))
+        )
+
+    def fold_folds(turns: Column) -> Column:
+        return fold(turns, links, lambda start: fold(turns, start, lambda now: _merge(now, ranked)))
+
+    return let(F.array_repeat(F.lit(0), F.ceil(F.sqrt(steps)).cast("int")), fold_folds)
+
+
 def _merge(links: Column, ranked: _Ranker) -> Column:
     """Merge the first pair of the lowest rank, or in a long word all of them, left to right.
 
     Both lead to the same ids. The second keeps a long run of one character to a few steps. When
-    no pair is left, the links become bare ids, which the fold's remaining steps pass on unread.
+    no pair is left, the links become bare ids.
     """
 
     def merge_least(least: Column) -> Column:
@@ -209,7 +225,7 @@ def _merge(links: Column, ranked: _Ranker) -> Column:
             .otherwise(ranked(let(shorter, _pairs)))
         )
 
-    return F.when(F.get(links, 0) == _NO_ID, links).otherwise(let(F.array_min(links), merge_least))
+    return let(F.array_min(links), merge_least)
 
 
 def encode_texts(

@@ -72,6 +72,13 @@ def test_a_piece_is_made_of_the_halves_that_its_own_bytes_merge_into(spark):
     assert [row["token_ids"] for row in rows] == [[258, 100], [257, 100], [*b"wxyzz"]]
 
 
+def test_one_word_of_a_million_bytes(spark):
+    pieces = [*(bytes([byte]) for byte in range(256)), b"ab"]
+    vocabulary = Vocabulary({piece: rank for rank, piece in enumerate(pieces)})
+    (row,) = records(encode_texts(documents(spark, ["abcd" * 250_000]), vocabulary))
+    assert row["token_ids"] == [256, 99, 100] * 250_000
+
+
 def test_the_sample_corpus(spark):
     library = library_encoding(Vocabulary.load())
     rows = records(token_round_trip(spark, data_folder("sf0.01")), "doc_id")
