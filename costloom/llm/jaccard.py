@@ -38,6 +38,7 @@ from costloom.operators.skew import lookup_join
 _RANKED_SHINGLES = 1_000_000
 _SHORT_LIST = 32
 _POSTINGS_PER_PART = 1_000
+_ONE_AHEAD_IN = 8
 _PART = ["token", "part"]
 
 
@@ -239,11 +240,14 @@ class _SelfJoin:
 
         Sets are first tried against the heads of their lists alone. That joins up a group of near
         copies in linear work, and only pairs still in different components remain to be tried.
+        One link settles all pairs between two components, so a share of the pairs goes ahead, and
+        the last pass tries all those that are still apart.
         """
         tried = self.verified(_pairs_with_heads(self.postings))
-        labelled = self._with_component(self.postings, tried)
-        untried = _pairs_across(labelled).join(tried, ["a", "b"], "anti")
-        tried = tried.union(self.verified(untried))
+        goes_ahead = F.xxhash64("a", "b") % _ONE_AHEAD_IN == 0
+        for is_due in (goes_ahead, ~goes_ahead):
+            apart = _pairs_across(self._with_component(self.postings, tried)).where(is_due)
+            tried = tried.union(self.verified(apart.join(tried, ["a", "b"], "anti")))
         sets = self._with_component(self.sets.select("node", "digest", "first"), tried)
         firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
         return lookup_join(sets.drop("first"), firsts, ["component"], spread_by=["node"])
