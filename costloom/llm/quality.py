@@ -41,7 +41,7 @@ _WORD_FIGURES = ("n_words", "word_chars", "n_repeat_words")
 class QualityRules:
     """The thresholds of ``apply_quality_rules``. Shares are in percent."""
 
-    # A line of up to this many characters must hold the end of a sentence, and may be a notice.
+    # In a line of up to this many characters, one phrase of a notice makes all of it a notice.
     short_line: int = 200
     # Markup characters and exclamation marks, as a share of a line that has more than three.
     max_noise: int = 12
@@ -53,25 +53,35 @@ class QualityRules:
     # The share of words that may lie in windows of ``repeat_window`` words found twice.
     max_repeats: int = 30
     repeat_window: int = 8
+    # The share of a line, however long, that may lie in sentences with a phrase of a notice.
+    max_notices: int = 25
 
 
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of ``LINE_RULES`` that a line fails; null for good and for blank lines."""
     size = F.length(line)
-    is_short = size <= rules.short_line
     entries = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
     is_menu = entries >= F.greatest(F.lit(3), size / rules.menu_entry)
-    is_label = is_short & line.rlike(rf"(?i)^\W*+(?:{_MENU_LABELS})[^\w.]*+$")
+    is_label = line.rlike(rf"(?i)^\W*+(?:{_MENU_LABELS})[^\w.]*+$")
     noise = F.regexp_count(line, F.lit(_NOISE))
     is_noisy = noise > F.greatest(F.lit(3), size * (rules.max_noise / 100))
     return (
         F.when(~line.rlike(r"\S"), None)
         .when(is_menu | is_label, "navigation")
-        .when(is_short & F.lower(line).rlike(_NOTICES), "boilerplate")
-        .when(is_noisy | (is_short & ~line.rlike(_SENTENCE_END)), "punctuation")
+        .when(_is_notice(line, rules), "boilerplate")
+        .when(is_noisy | ~line.rlike(_SENTENCE_END), "punctuation")
     )
 
 
+def _is_notice(line: Column, rules: QualityRules) -> Column:
+    """Tells a banner, footer or placeholder from a paragraph that only mentions one."""
+    lowered, size = F.lower(line), F.length(line)
+    sentences = F.split(F.regexp_replace(lowered, _SENTENCE_END, "$0\n"), "\n")
+    covered = F.length(F.array_join(F.filter(sentences, lambda one: one.rlike(_NOTICES)), ""))
+    is_covered = 100 * covered.cast("long") > rules.max_notices * size.cast("long")
+    return lowered.rlike(_NOTICES) & ((size <= rules.short_line) | is_covered)
+
+
 def apply_quality_rules(
     docs: DataFrame, rules: QualityRules = QualityRules(), *, text_col: str = "text"
 ) -> DataFrame:

@@ -38,6 +38,38 @@ def test_failing_lines_go_and_the_rest_stays_as_it_is(spark):
     assert row["kept"]
 
 
+def test_a_line_of_any_length_needs_the_end_of_a_sentence(spark):
+    # The word stuffing is made up for the test.
+    good, stuffing = prose(6, 30), prose(7, 2_000).replace(".", "")
+    texts = [f"{good}\n{stuffing[:size]}" for size in (200, 201, 10_000)]
+    rows = records(apply_quality_rules(documents(spark, texts)))
+    found = [(row["clean_text"], row["n_punctuation_lines"], row["kept"]) for row in rows]
+    assert found == [(good, 1, False)] * 3
+
+
+def test_long_notices_go_and_a_paragraph_that_mentions_one_stays(spark):
+    # The banner and the footer are made up for the test.
+    banner = (
+        "We use cookies to remember your settings and to measure how this site is used. Some of "
+        "them are set by our partners. You can change your mind at any time on the settings page. "
+        "Closing this message counts as consent."
+    )
+    footer = f"© 2020 {'Example Holdings and its partners, ' * 8}all rights reserved"
+    placeholder = (
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt "
+        "ut labore et dolore magna aliqua. Ut enim ad minim veniam, quis nostrud exercitation "
+        "ullamco laboris nisi ut aliquip ex ea commodo consequat. Duis aute irure dolor in "
+        "reprehenderit in voluptate velit esse cillum dolore eu fugiat nulla pariatur. Excepteur "
+        "sint occaecat cupidatat non proident, sunt in culpa qui officia deserunt mollit anim id "
+        "est laborum."
+    )
+    good = f"{prose(8, 60)} The court read the privacy policy. {prose(9, 60)}"
+    notices = [banner, footer, placeholder, " ".join([banner] * 50)]
+    assert min(map(len, notices)) > 200
+    rows = records(apply_quality_rules(documents(spark, [f"{good}\n{line}" for line in notices])))
+    assert [(row["clean_text"], row["n_boilerplate_lines"]) for row in rows] == [(good, 1)] * 4
+
+
 def test_a_document_may_lose_exactly_the_allowed_share(spark):
     good = prose(3, 40)[:179] + "."
     texts = [f"{good}\n{'x' * 119}", f"{good}\n{'x' * 120}"]
