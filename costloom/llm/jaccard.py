@@ -182,16 +182,21 @@ class _SelfJoin:
         )
 
     def _count_shingles(self, texts: DataFrame) -> Broadcast:
-        """Frequency classes from all documents; a batch reports only shingles that it saw twice."""
-        spark, recurring = texts.sparkSession, self.shingler.recurring
+        """Frequency classes from the number of documents in the corpus that hold each shingle."""
+        spark, count = texts.sparkSession, self.shingler.counts
         limit_batches(spark)
         counts = (
             texts.select("text")
             .mapInArrow(
-                lambda parts: (recurring(p["text"]) for p in parts), "token long, count long"
+                lambda parts: (count(p["text"]) for p in parts),
+                "bucket long, tokens array<long>, counts array<int>",
             )
-            .groupBy("token")
+            .repartition("bucket")
+            .selectExpr("bucket", "inline(arrays_zip(tokens, counts)) AS (token, count)")
+            .groupBy("bucket", "token")
             .agg(F.sum("count").alias("count"))
+            .where("count > 1")
+            .drop("bucket")
         )
         top = (
             most_frequent(self.store(compacted(counts)), _RANKED_SHINGLES)

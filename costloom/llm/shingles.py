@@ -29,6 +29,7 @@ from costloom.llm.arrays import (
 _CLASS_BITS = 5
 _LENGTH_BITS = 6
 _HASH_BITS = 64 - _CLASS_BITS - _LENGTH_BITS
+_COUNT_BUCKETS = 4096
 
 
 def frequency_classes(tokens: np.ndarray, log_counts: np.ndarray) -> np.ndarray:
@@ -49,15 +50,26 @@ class Shingler:
     width: int
     threshold: Fraction
 
-    def recurring(self, texts: pa.Array) -> pa.RecordBatch:
-        """The tokens that two or more of these texts hold, with the ``count`` of such texts."""
+    def counts(self, texts: pa.Array) -> pa.RecordBatch:
+        """All ``tokens`` of these texts, with the ``counts`` of texts that hold them.
+
+        They come as lists, a row for each hash ``bucket``: a row each would be far more to shuffle.
+        """
         unranked = np.zeros(1, np.uint8)
         tokens = np.concatenate([self._sets(part, unranked)[0] for part in slices(texts, 1 << 20)])
         tokens.sort()
         firsts = np.flatnonzero(run_starts(tokens))
-        counts = np.diff(firsts, append=len(tokens))
-        recurring = tokens[firsts[counts > 1]].view(np.int64)
-        return pa.record_batch({"token": recurring, "count": counts[counts > 1]})
+        tokens, counts = tokens[firsts].view(np.int64), np.diff(firsts, append=len(tokens))
+        buckets = (tokens % _COUNT_BUCKETS).astype(np.int16)
+        order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
+        used = np.flatnonzero(sizes)
+        return pa.record_batch(
+            {
+                "bucket": used,
+                "tokens": lists_of(tokens[order], sizes[used]),
+                "counts": lists_of(counts[order].astype(np.int32), sizes[used]),
+            }
+        )
 
     def signatures(self, texts: pa.Array, classes: np.ndarray) -> pa.StructArray:
         """Each set's 128-bit ``digest``, its ``size`` and its ``prefix`` under the first order.

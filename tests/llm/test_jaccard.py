@@ -85,6 +85,22 @@ def test_a_common_line_makes_no_pairs_even_if_it_is_not_ranked(spark, monkeypatc
     assert sum(tried) < 600
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_shingles_are_counted_over_all_batches(spark, configure, monkeypatch, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    classes, ranked = jaccard.frequency_classes, []
+
+    def note_and_rank(tokens, log_counts):
+        ranked.extend(log_counts.tolist())
+        return classes(tokens, log_counts)
+
+    monkeypatch.setattr(jaccard, "frequency_classes", note_and_rank)
+    texts = ["f g h i j first", *(f"a b c d e {n}" for n in range(16)), "f g h i j last"]
+    docs = documents(spark, texts).repartition(-(-len(texts) // batch_rows))
+    jaccard_components(docs)
+    assert sorted(2**level for level in ranked) == [2, 16]
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     def numbered(letter: str, count: int) -> str:
         return " ".join(f"{letter}{n}" for n in range(count))
