@@ -1,14 +1,16 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002) between words and landmark words.
 
 Two words are alike if they hold the same letters in the same order, next to each other or not.
-Every letter skipped costs a factor of ``DECAY``, and a subsequence skips ``MAX_SKIPS`` at most.
+Every letter skipped costs a factor of ``DECAY``, however long the gap is.
 Short subsequences survive misspelling, and long ones tell similar words apart. The edges of a word
 count as letters. The kernel is normalized, so a word scores 1 against itself.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,11 @@ import pyarrow.compute as pc
 from costloom.llm.arrays import places_within, run_starts, scramble
 
 LENGTHS = (3, 4)
-MAX_SKIPS = 2
 DECAY = 0.6
 
 # Subsequences are hashed to this many bits.
 _CODE_BITS = 22
-_SKIP_BITS = MAX_SKIPS.bit_length()
-_WORDS_AT_ONCE = 256
+_SUBSEQUENCES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,9 @@ class KernelSum:
         table = np.zeros(1 << _CODE_BITS, np.float32)
         table[self.codes] = self.weights
         result = np.zeros(len(words))
-        for rows, sizes, codes, values in _feature_vectors(words):
-            result[rows] = np.add.reduceat(table.take(codes) * values, np.cumsum(sizes) - sizes)
+        for rows, letters in _by_length(words):
+            codes, weights = _subsequences(letters)
+            result[rows] = np.einsum("s,sw->w", weights, table.take(codes)) / _norms(letters)
         return result
 
 
@@ -77,32 +78,59 @@ def _feature_vectors(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
     Yields the words' rows, the size of each vector, and all codes and values end to end.
     """
+    for rows, letters in _by_length(words):
+        codes, weights = _subsequences(letters)
+        found = np.sort(codes.T.astype(np.int64, order="C") << 32 | np.arange(len(weights)))
+        codes = (found >> 32).astype(np.uint32).ravel()
+        is_new = run_starts(codes).reshape(found.shape)
+        is_new[:, 0] = True
+        firsts, sizes = np.flatnonzero(is_new), is_new.sum(axis=1)
+        values = np.add.reduceat(weights.take(found.ravel() & (2**32 - 1)), firsts)
+        yield rows, sizes, codes[firsts], values / _norms(letters).repeat(sizes)
+
+
+def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded groups of equally long words: their rows, and their letters between edges."""
     lengths = pc.utf8_length(words).to_numpy()
-    by_skips = (DECAY ** np.arange(MAX_SKIPS + 1)).astype(np.float32)
     for length in np.unique(lengths).tolist():
         group = np.flatnonzero(lengths == length)
-        for rows in np.split(group, range(_WORDS_AT_ONCE, len(group), _WORDS_AT_ONCE)):
+        step = max(1, _SUBSEQUENCES_AT_ONCE // sum(comb(length + 2, size) for size in LENGTHS))
+        for rows in np.split(group, range(step, len(group), step)):
             joined = " " + "  ".join(words.take(rows).to_numpy(zero_copy_only=False)) + " "
-            letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32).reshape(len(rows), -1)
-            found = np.sort(_subsequences(letters))
-            codes = (found >> _SKIP_BITS).ravel()
-            is_new = run_starts(codes).reshape(found.shape)
-            is_new[:, 0] = True
-            firsts, sizes = np.flatnonzero(is_new), is_new.sum(axis=1)
-            values = np.add.reduceat(by_skips.take(found.ravel() % (1 << _SKIP_BITS)), firsts)
-            norms = np.sqrt(np.add.reduceat(values**2, np.cumsum(sizes) - sizes))
-            yield rows, sizes, codes[firsts], values / norms.repeat(sizes)
-
-
-def _subsequences(letters: np.ndarray) -> np.ndarray:
-    """For each word, every subsequence's code with the number of its skips in the low bits."""
-    by_turn = [
-        scramble(letters.T, turn).astype(np.uint32, order="C") for turn in range(max(LENGTHS))
-    ]
-    found = []
-    for length in LENGTHS:
-        for steps in combinations(range(1, min(length + MAX_SKIPS, letters.shape[1])), length - 1):
-            starts = letters.shape[1] - steps[-1]
-            mixed = sum(by_turn[turn][at : at + starts] for turn, at in enumerate((0, *steps)))
-            found.append(mixed >> (32 - _CODE_BITS) << _SKIP_BITS | (steps[-1] + 1 - length))
-    return np.ascontiguousarray(np.concatenate(found).T)
+            yield rows, np.frombuffer(joined.encode("utf-32-le"), np.uint32).reshape(len(rows), -1)
+
+
+def _subsequences(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each choice of places (rows) in each word (columns), and each choice's weight."""
+    mixed, codes, weights = np.zeros((1, len(letters)), np.uint32), [], []
+    for turn in range(max(LENGTHS)):
+        shorter, last, weight = _choices(letters.shape[1], turn + 1)
+        mixed = mixed.take(shorter, axis=0)
+        mixed += scramble(letters.T, turn).astype(np.uint32, order="C").take(last, axis=0)
+        if turn + 1 in LENGTHS:
+            codes.append(mixed >> (32 - _CODE_BITS))
+            weights.append(weight)
+    return np.concatenate(codes), np.concatenate(weights)
+
+
+@cache
+def _choices(width: int, length: int) -> tuple[np.ndarray, ...]:
+    """Every choice of ``length`` places: the shorter one it extends, its last place, its weight."""
+    numbers = {places: at for at, places in enumerate(combinations(range(width), length - 1))}
+    found = [(numbers[each[:-1]], each[0], each[-1]) for each in combinations(range(width), length)]
+    shorter, first, last = np.array(found, np.int64).reshape(-1, 3).T.copy()
+    return shorter, last, DECAY ** (last - first + 1 - length)
+
+
+def _norms(letters: np.ndarray) -> np.ndarray:
+    """The root of each word's kernel with itself, by the recursion over subsequence lengths."""
+    places = np.arange(letters.shape[1])
+    gaps = np.tril(DECAY ** (places[:, None] - places - 1.0), -1)
+    equal = (letters[:, :, None] == letters[:, None, :]).astype(np.float64)
+    ending_here, total = equal, np.zeros(len(letters))
+    for length in range(1, max(LENGTHS) + 1):
+        if length > 1:
+            ending_here = equal * (gaps @ ending_here @ gaps.T)
+        if length in LENGTHS:
+            total += ending_here.sum(axis=(1, 2))
+    return np.sqrt(total)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.llm.queries import read_table, toxicity_scores
-from costloom.llm.string_kernel import DECAY, LENGTHS, MAX_SKIPS, Landmarks
+from costloom.llm.string_kernel import DECAY, LENGTHS, Landmarks
 from costloom.llm.toxicity import fit_toxicity, label_sentences, score_toxicity
 from tests.llm.support import documents, plan_of, prose, records, sample_rows
 from tests.support import data_folder
@@ -23,8 +23,8 @@ def plain_kernel(one: str, other: str) -> float:
         padded, weights = f" {word} ", Counter()
         for length in LENGTHS:
             for places in combinations(range(len(padded)), length):
-                if (skips := places[-1] - places[0] + 1 - length) <= MAX_SKIPS:
-                    weights["".join(padded[at] for at in places)] += DECAY**skips
+                skips = places[-1] - places[0] + 1 - length
+                weights["".join(padded[at] for at in places)] += DECAY**skips
         return weights
 
     def product(left: str, right: str) -> float:
@@ -50,6 +50,15 @@ def test_the_kernel_is_the_sum_over_shared_subsequences():
     np.testing.assert_allclose(summed, wanted @ weights, atol=1e-5)
 
 
+@pytest.mark.parametrize("inserted", [3, 5, 8])
+def test_subsequences_bridge_a_gap_of_any_length(inserted):
+    # Every subsequence that the two words share crosses the gap.
+    word = f"a{'x' * inserted}b"
+    ((found,),) = Landmarks(pa.array(["ab"])).kernel(pa.array([word]))
+    assert found > 0
+    assert found == pytest.approx(plain_kernel(word, "ab"), rel=1e-5)
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     disguises = ["BLOCKHEAD!!", "blockxhead", "numbskuull", "d.i.m.w.i.t", "d i m w i t", "dim-wit"]
     toxic = [f"{prose(900, 30)} {word} {prose(901, 30)}" for word in disguises]
