@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 
 class Words(NamedTuple):
@@ -26,6 +27,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy()[is_word], rows[is_word])
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text, the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(texts)), np.uint64, len(texts))
+
+
+def word_runs(words: Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The ``sizes`` words from each of the ``starts`` on, joined by single spaces."""
+    everything = lists_of(words.distinct.cast(pa.binary()).take(words.ids), [len(words.ids)])
+    stream = pc.binary_join(everything, b" ")[0].as_py()
+    edges = offsets_of(pc.binary_length(words.distinct).to_numpy()[words.ids] + 1)
+    begins, ends = edges[starts], np.maximum(edges[starts + sizes] - 1, 0)
+    runs = [stream[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
+    return pa.array(runs, pa.binary()).view(pa.string())
+
+
 def packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of the texts. A null text is empty."""
     values = texts.cast(pa.large_binary()).fill_null(b"")
@@ -34,6 +50,14 @@ def packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the words of ``packed`` texts start."""
+    is_solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    may_open = np.append(True, ~is_solid)
+    may_open[offsets] = True
+    return np.flatnonzero(is_solid & may_open[:-1])
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """Every text as a ``bytes`` object. A null text is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
@@ -63,6 +87,14 @@ def lists_of(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def blobs_of(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Cut values, or the rows of a matrix, into consecutive runs of the given sizes, as bytes."""
+    values = np.ascontiguousarray(values)
+    offsets = offsets_of(sizes) * values[:1].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An array of structs from one array for each field."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -75,6 +107,21 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def kinds_of(values: np.ndarray) -> np.ndarray:
+    """Give equal values, or equal rows of a matrix, one number, counting up as they first occur."""
+    if values.ndim == 1:
+        items = pa.array(values)
+    else:
+        row = pa.binary(values.shape[1] * values.itemsize)
+        items = pa.Array.from_buffers(row, len(values), [None, pa.py_buffer(values.ravel())])
+    return items.dictionary_encode().indices.to_numpy()
+
+
+def first_of_each(kinds: np.ndarray) -> np.ndarray:
+    """Where each of the ``kinds_of`` first occurs."""
+    return np.flatnonzero(run_starts(np.maximum.accumulate(kinds)))
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A seeded one-to-one hash of 64-bit integers (SplitMix64)."""
     mixed = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)

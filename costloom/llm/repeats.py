@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import lists_of, packed, run_starts, whole_groups
@@ -32,6 +32,7 @@ from costloom.llm.steps import (
     compacted,
     keep,
     let,
+    maximal_spans,
     over_texts,
     row_key,
     unwrap,
@@ -98,7 +99,7 @@ def remove_repeats(
             *("body", "array(start) AS starts", "false AS is_copied"),
         )
         repeated = found.where("body IS NULL").union(_sort_by_anchor(passed_on, min_bytes))
-        spans = keep(compacted(_maximal_spans(repeated)), "repeats")
+        spans = keep(compacted(maximal_spans(repeated)), "repeats")
 
     marked = lookup_join(
         keyed, spans, ROW_KEY, "left", spread_by=["id"], rows_per_task=_DOCUMENTS_PER_TASK
@@ -139,20 +140,6 @@ def _sort_by_anchor(stretches: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _maximal_spans(repeated: DataFrame) -> DataFrame:
-    """Merge each document's overlapping and touching spans into one sorted list."""
-    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        repeated.withColumn("opens", F.col("start") > reached)
-        .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy(*ROW_KEY, "span")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    )
-
-
 def _remainder(text: Column, whole_characters: bool) -> Column:
     """What lies between the ``removed_spans`` of the binary ``text``, joined."""
     spans = F.col("removed_spans")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import slices
@@ -21,6 +21,7 @@ BATCH_BYTES = 8 << 20
 
 _BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_ROW_GROUPS = {"parquet.block.size": BATCH_BYTES, "parquet.page.size.row.check.min": 1}
 
 
 @contextmanager
@@ -35,9 +36,18 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _write(rows, f"{folder.path}/step-{next(numbers)}")
 
 
-def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store rows on shared storage until the application ends, and return a scan of them."""
-    return _write(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+def keep(rows: DataFrame, purpose: str, *, wide: bool = False) -> DataFrame:
+    """Store rows on shared storage until the application ends, and return a scan of them.
+
+    ``wide`` rows, of many kilobytes each, go into small row groups: a reader holds a whole one.
+    """
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    return _write(rows, path, **(_SMALL_ROW_GROUPS if wide else {}))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def compacted(rows: DataFrame) -> DataFrame:
@@ -48,13 +58,13 @@ def compacted(rows: DataFrame) -> DataFrame:
     return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, path: str, **options: int) -> DataFrame:
     """Write a table and let Spark free the shuffle files behind it, which nothing reads again."""
     spark = rows.sparkSession
     before = spark.conf.get(_FREE_SHUFFLES_OPTION)
     spark.conf.set(_FREE_SHUFFLES_OPTION, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLES_OPTION, before)
     return spark.read.schema(rows.schema).parquet(path)
@@ -100,6 +110,20 @@ def row_key(*columns: Column | str) -> dict[str, Column]:
     return dict(zip(ROW_KEY, (F.xxhash64(*columns), F.xxhash64(F.lit("check"), *columns))))
 
 
+def maximal_spans(repeated: DataFrame) -> DataFrame:
+    """Merge the overlapping and touching spans of each ``ROW_KEY`` into one sorted list."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        repeated.withColumn("opens", F.col("start") > reached)
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy(*ROW_KEY, "span")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    )
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it inside higher-order functions."""
     return F.aggregate(F.array(), value, lambda held, _: held, finish=body)
