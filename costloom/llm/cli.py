@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from costloom.cli import spark_option
 from costloom.llm.bpe import Vocabulary, encode_texts
 from costloom.llm.chat import format_chats
+from costloom.llm.clustering import cluster_vectors
+from costloom.llm.collocations import mine_collocations
 from costloom.llm.jaccard import drop_near_duplicates
 from costloom.llm.licenses import find_licenses
 from costloom.llm.main_text import extract_main_text, fit_extractor, label_by_markup
@@ -16,6 +18,7 @@ from costloom.llm.mixing import mix_sources
 from costloom.llm.neighbors import nearest_neighbors
 from costloom.llm.quality import apply_quality_rules
 from costloom.llm.repeats import remove_repeats
+from costloom.llm.substrings import remove_later_copies
 from costloom.llm.toxicity import fit_toxicity, label_sentences, score_toxicity
 from costloom.session import build_session
 from costloom.sources.filesystem import STRICT_READ
@@ -50,6 +53,17 @@ def cut_repeats(docs: DataFrame, args: Arguments) -> DataFrame:
     return cut.withColumn("text", cut["kept_text"]).select(docs.columns)
 
 
+def cut_copies(docs: DataFrame, args: Arguments) -> DataFrame:
+    """Cut out all but the first copy of each passage."""
+    cut = remove_later_copies(docs, args.window_words)
+    return cut.withColumn("text", cut["kept_text"]).select(docs.columns)
+
+
+def collocations(docs: DataFrame, args: Arguments) -> DataFrame:
+    """List each language's most cohesive phrases."""
+    return mine_collocations(docs, min_count=args.min_count, max_words=args.max_words, top=args.top)
+
+
 def licenses(docs: DataFrame, args: Arguments) -> DataFrame:
     """Add the license wordings that each document holds."""
     return find_licenses(docs)
@@ -80,6 +94,12 @@ def neighbors(vectors: DataFrame, args: Arguments) -> DataFrame:
     return nearest_neighbors(vectors, _beside(vectors, args.queries), args.k, recall=args.recall)
 
 
+def cluster(vectors: DataFrame, args: Arguments) -> DataFrame:
+    """Give each vector its cluster and its distance from the centroid."""
+    found = cluster_vectors(vectors, args.k, args.dimensions, rounds=args.rounds, seed=args.seed)
+    return found.assignments
+
+
 def weight(text: str) -> tuple[str, float]:
     """A source's weight, written as source=number."""
     source, number = text.rsplit("=", 1)
@@ -94,6 +114,12 @@ COMMANDS = {
         "--threshold": {"type": float, "default": 0.8},
     },
     cut_repeats: {"--min-bytes": {"type": int, "default": 200}},
+    cut_copies: {"--window-words": {"type": int, "default": 20}},
+    collocations: {
+        "--min-count": {"type": int, "default": 100},
+        "--max-words": {"type": int, "default": 5},
+        "--top": {"type": int, "default": 2000, "help": "phrases of each language"},
+    },
     licenses: {},
     toxicity: {"--labels": {"required": True, "help": "table of doc_id and toxic"}},
     mix: {
@@ -108,6 +134,12 @@ COMMANDS = {
         "--k": {"type": int, "default": 20},
         "--recall": {"type": float, "default": 0.96},
     },
+    cluster: {
+        "--k": {"type": int, "required": True, "help": "number of clusters"},
+        "--dimensions": {"type": int, "required": True, "help": "length of the vectors"},
+        "--rounds": {"type": int, "default": 10},
+        "--seed": {"type": int, "default": 0},
+    },
 }
 
 

@@ -1,21 +1,27 @@
 """Each operator with its production settings, as a function of a session and a table folder."""
 
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import cycle, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm.bpe import Vocabulary, encode_texts
+from costloom.llm.clustering import cluster_vectors
+from costloom.llm.collocations import mine_collocations
 from costloom.llm.jaccard import jaccard_components
 from costloom.llm.licenses import find_licenses
 from costloom.llm.mixing import Source, mix_sources
 from costloom.llm.neighbors import nearest_neighbors
 from costloom.llm.quality import apply_quality_rules
 from costloom.llm.repeats import remove_repeats
+from costloom.llm.substrings import remove_later_copies
 from costloom.llm.toxicity import fit_toxicity, label_sentences, score_toxicity
 from costloom.sources.filesystem import STRICT_READ
 
+_REMOVED = "aggregate(removed_spans, 0L, (total, span) -> total + span.stop - span.start)"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open ``<folder>/<name>.parquet``; a damaged or missing file fails the job."""
@@ -43,11 +49,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses to repeats of 200 bytes, and a digest of what it keeps."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    removed = "aggregate(removed_spans, 0L, (total, span) -> total + span.stop - span.start)"
     return remove_repeats(docs, min_bytes=200).selectExpr(
         "doc_id",
-        f"length(kept_bytes) + {removed} AS n_bytes",
-        f"{removed} AS n_removed",
+        f"length(kept_bytes) + {_REMOVED} AS n_bytes",
+        f"{_REMOVED} AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
@@ -101,3 +106,36 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster of eight, with inertias (null past 63 bits) and a centroid digest."""
+    found = cluster_vectors(read_table(spark, sf_dir, "embeddings"), 8, 64, rounds=10, seed=3)
+    *inertias, inertia = (
+        F.lit(total if total < 2**63 else None).cast("long")
+        for total in (*found.inertias, sum(found.inertias))
+    )
+    written = (",".join(map(str, centroid)).encode() for centroid in found.centroids)
+    digests = [F.lit(sha256(text).hexdigest()) for text in written]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(F.array(*inertias), "cluster").cast("long"),
+            "inertia": inertia,
+            "centroid_sha256": F.get(F.array(*digests), "cluster").cast("string"),
+        }
+    )
+
+
+def later_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that every document loses to earlier runs of 20, and a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return remove_later_copies(docs, window_words=20).selectExpr(
+        *("doc_id", "n_words", f"{_REMOVED} AS n_removed"),
+        r"sha2(trim(regexp_replace(kept_text, r'\s++', ' ')), 256) AS kept_sha256",
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, of those that occur 100 times or more."""
+    docs = read_table(spark, sf_dir, "documents")
+    return mine_collocations(docs, min_count=100, max_words=5, absorbed_percent=100, top=2000)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import tiktoken
@@ -38,6 +39,13 @@ def sample_rows(size: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_folder(size)}/{table}.parquet").to_pylist()
 
 
+def sample_sql(statement: str, size: str, table: str) -> pa.Table:
+    """Run a DuckDB statement over one of the sample tables."""
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
+        connection.read_parquet(f"{data_folder(size)}/{table}.parquet").create_view(table)
+        return connection.sql(statement).to_arrow_table()
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
