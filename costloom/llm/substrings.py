@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import (
@@ -61,7 +61,6 @@ _DOCUMENTS_PER_TASK = 50_000
 _FEWEST_IN_CROWD, _MOST_IN_CROWD = 32, 4096
 
 _CORPUS_ORDER = ["id IS NULL", "id", *ROW_KEY, "start"]
-_SPAN = [*ROW_KEY, "start", "stop"]
 
 
 def remove_later_copies(
@@ -112,9 +111,9 @@ def remove_later_copies(
     with workspace(spark, "substrings") as store:
         hits = store(hits)
         extended = store(_extended(hits.where("anchor IS NOT NULL"), anchors))
-        crowded = _all_but_first(hits.where("anchor IS NULL AND body IS NOT NULL"))
-        settled = hits.where("body IS NULL").select(*_SPAN)
-        spans = keep(maximal_spans(extended.union(crowded).union(settled)), "substrings")
+        windows = hits.where("anchor IS NULL AND body IS NOT NULL")
+        crowded = _all_but_first(hits.where("body IS NULL"), windows, window_words)
+        spans = keep(maximal_spans(extended.union(crowded)), "substrings")
 
     marked = lookup_join(
         keyed, spans, ROW_KEY, "left", spread_by=["id"], rows_per_task=_DOCUMENTS_PER_TASK
@@ -149,14 +148,14 @@ class _Anchors:
         """The hash of every half window, counted as a use and, where it is one, as a block."""
         rolled = self._roll(page["text"])
         is_block = rolled.before[rolled.starts] % self.block == 0
-        return rolled.hashes, np.ones(len(is_block)), is_block
+        return rolled.hashes, np.ones_like(is_block), is_block
 
     def hits(self, page: pa.RecordBatch, uses_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         """A page's hits, as the words ``start`` to ``stop`` of their documents.
 
         A row with an ``anchor`` is a hit that starts ``lead`` words into its ``body``. One with
         only a body is the page's first copy of a window around a crowded block. One with neither
-        is a span of further such copies.
+        is a maximal run of such windows, first copies or not.
         """
         page = page.sort_by([(name, "ascending") for name in ("id", *ROW_KEY)])
         words, before, ahead, starts, hashes = self._roll(page["text"])
@@ -170,8 +169,7 @@ class _Anchors:
         windows = windows[crowded_before[windows + self.block] > crowded_before[windows]]
         worded = sliding_window_view(np.pad(words.ids, (0, self.window)), self.window)[windows]
         firsts = windows[first_of_each(kinds_of(worded))]
-        copies = np.setdiff1d(windows, firsts, assume_unique=True)
-        runs = np.flatnonzero(run_starts(copies - np.arange(len(copies))))
+        runs = np.flatnonzero(run_starts(windows - np.arange(len(windows))))
 
         def rows(begins: np.ndarray, sizes: np.ndarray, **more: pa.Array) -> pa.Table:
             owners = {name: page[name].take(words.rows[begins]) for name in ("id", *ROW_KEY)}
@@ -189,8 +187,8 @@ class _Anchors:
             anchor=pa.concat_arrays([pa.array(hashes[is_hit].view(np.int64)), no_anchors]),
             lead=pa.concat_arrays([pa.array(leads), no_anchors]),
         )
-        settled = rows(copies[runs], np.diff(runs, append=len(copies)) + self.window - 1)
-        return pa.concat_tables([travelling, settled], promote_options="default")
+        covered = rows(windows[runs], np.diff(runs, append=len(windows)) + self.window - 1)
+        return pa.concat_tables([travelling, covered], promote_options="default")
 
     def extend(self, hits: pa.RecordBatch) -> pa.RecordBatch:
         """The spans over which hits match an earlier block. Each block's come in corpus order."""
@@ -252,16 +250,21 @@ def _extended(hits: DataFrame, anchors: _Anchors) -> DataFrame:
     return (
         hits.repartition(shuffle_tasks(hits.sparkSession), "anchor")
         .sortWithinPartitions("anchor", *map(F.expr, _CORPUS_ORDER), "lead")
-        .mapInArrow(extend, ", ".join(f"{name} long" for name in _SPAN))
+        .mapInArrow(extend, "row_hash long, row_check long, start long, stop long")
     )
 
 
-def _all_but_first(windows: DataFrame) -> DataFrame:
-    """The later copies of each window. They are joined by their places, which cannot be skewed."""
+def _all_but_first(runs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
+    """What remains of ``runs`` of windows without the first copy of each of the ``windows``."""
     first = F.min(F.struct(*map(F.expr, _CORPUS_ORDER))).alias("first")
-    place = [*ROW_KEY, "start"]
-    firsts = windows.groupBy("body").agg(first).select(*(f"first.{name}" for name in place))
-    return windows.select(*_SPAN).join(firsts.hint("merge"), place, "anti")
+    firsts = windows.groupBy("body").agg(first).select("first.*")
+    gaps = runs.selectExpr(*ROW_KEY, "start - 1 AS gap", "stop").union(
+        firsts.selectExpr(*ROW_KEY, "start", "NULL")
+    )
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("gap")
+    stop = F.least(F.max("stop").over(in_order), F.lead("gap").over(in_order) + width - 1)
+    pieces = gaps.select(*ROW_KEY, F.expr("gap + 1 AS start"), stop.alias("stop"))
+    return pieces.where(f"stop - start >= {width}")
 
 
 def _without_spans(text_col: str, spans_col: str) -> Column:
