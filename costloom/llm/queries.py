@@ -131,7 +131,7 @@ def later_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_later_copies(docs, window_words=20).selectExpr(
         *("doc_id", "n_words", f"{_REMOVED} AS n_removed"),
-        r"sha2(trim(regexp_replace(kept_text, r'\s++', ' ')), 256) AS kept_sha256",
+        r"sha2(trim(regexp_replace(kept_text, r'\s\s++|[\t-\r]', ' ')), 256) AS kept_sha256",
     )
 
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import blobs_of, first_of_each, kinds_of, packed, run_starts
+from costloom.llm.arrays import blobs_of, offsets_of, packed, run_starts
 from costloom.llm.steps import shuffle_tasks
 
 PAGE_BYTES = 3 << 20
@@ -78,10 +78,12 @@ class Tally:
 
         def answer(bucket: pa.Table) -> pa.Table:
             senders, keys, counts = self._unpack(bucket)
-            kinds = kinds_of(keys)
-            totals = _sums(kinds, counts.T)
-            wanted = (totals >= least).all(axis=1)[kinds]
-            return self._pack(senders[wanted], keys[wanted], totals[kinds[wanted]])
+            order, sizes, totals = _added_up(keys << 32, counts.T)
+            is_wanted = (totals >= least).all(axis=1)
+            wanted = order[np.repeat(is_wanted, sizes)]
+            totals = np.repeat(totals[is_wanted], sizes[is_wanted], axis=0)[np.argsort(wanted)]
+            wanted.sort()
+            return self._pack(senders[wanted], keys[wanted], totals)
 
         def finish(page: pa.Table, answers: pa.Table) -> pa.Table:
             _, keys, totals = self._unpack(answers)
@@ -98,21 +100,19 @@ class Tally:
 
     def entries(self, hashes: np.ndarray, *counts: np.ndarray, page: int = 0) -> pa.Table:
         """Rows of ``ENTRIES`` for these hashes, with the counts of equal ones added up."""
-        kinds = kinds_of(hashes)
-        keys = self._keys(hashes[first_of_each(kinds)])
-        order = np.argsort((keys >> 32).astype(np.min_scalar_type(self.buckets)), kind="stable")
-        pages = np.full(len(keys), page, np.int32)
-        return self._pack(pages, keys[order], _sums(kinds, counts)[order])
+        order, sizes, totals = _added_up(hashes, counts)
+        keys = self._keys(hashes[order[offsets_of(sizes)[:-1]]])
+        return self._pack(np.full(len(keys), page, np.int32), keys, totals)
 
     def totals(self, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The low 32 bits of the distinct hashes in a whole bucket, and a row of totals for each."""
+        """The low 32 bits of a whole bucket's distinct hashes, and a row of totals for each."""
         _, keys, counts = self._unpack(bucket)
-        kinds = kinds_of(keys)
-        return keys[first_of_each(kinds)].astype(np.uint32), _sums(kinds, counts.T)
+        order, sizes, totals = _added_up(keys << 32, counts.T)
+        return keys[order[offsets_of(sizes)[:-1]]].astype(np.uint32), totals
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The bucket of each hash, above its low 32 bits."""
-        return ((hashes >> 32) % self.buckets) << 32 | hashes & 0xFFFFFFFF
+        """The bucket of each hash, which rises with its high bits, above its low 32 bits."""
+        return ((hashes >> 32) * self.buckets) >> 32 << 32 | hashes & 0xFFFFFFFF
 
     def _pack(self, pages: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         buckets = (keys >> 32).astype(np.int32)
@@ -138,8 +138,16 @@ class Tally:
         return np.repeat(rows["page"].to_numpy(), sizes), keys, counts
 
 
-def _sums(kinds: np.ndarray, counts: Sequence[np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.bincount(kinds, count) for count in counts])
+def _added_up(hashes: np.ndarray, counts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Order hashes by their high bits; returns that order, and the sizes and sums of equal runs."""
+    # Sorting values that carry their places is several times faster than ``argsort``.
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    placed = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
+    placed.sort()
+    order = (placed & place_bits).view(np.int64)
+    edges = np.append(np.flatnonzero(run_starts(hashes[order])), len(order))
+    sums = [np.diff(offsets_of(count[order])[edges]) for count in counts]
+    return order, np.diff(edges), np.column_stack(sums)
 
 
 def _as_batch(table: pa.Table) -> pa.RecordBatch:
