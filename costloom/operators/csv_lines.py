@@ -6,9 +6,12 @@ lines. Runs are worked out for both starting states at once; a short pass over t
 file then tells which one holds.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costloom.functions.csv_text import quotes_are_closed
@@ -18,6 +21,8 @@ from costloom.session import materialize
 LINES_PER_RUN = 50_000
 
 _RUN = ["file_name", "split_start", "run"]
+_IS_FILLED = r"line NOT IN ('', '\r')"
+_WITHOUT_RETURN = r"if(endswith(line, '\r'), left(line, len(line) - 1), line)"
 
 
 class SplitFiles(NamedTuple):
@@ -30,26 +35,87 @@ class SplitFiles(NamedTuple):
 
 
 def split_files(lines: DataFrame) -> SplitFiles:
-    """Turn the rows of ``read_usage_lines`` into records, without the empty lines between them."""
+    """Turn the rows of ``read_lines`` into records, without the empty lines between them."""
+    steps, runs = _walk(_steps(lines))
+    files = runs.select("file_name", "record_count", "is_utf8", "is_closed").distinct()
+    records = _records(steps, runs.where("is_utf8 AND is_closed"))
+    return SplitFiles(files, records.drop("is_cut_off"))
+
+
+def unordered_records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` of the rows of ``read_lines``, with its ``file_name`` and ``is_header``.
+
+    The files are read once. Most lines with a quoted field end outside quotes however they start,
+    and from there on the task that reads them knows that a line is a record. Only the lines before
+    that, and those of records with line breaks, are shuffled and walked as ``split_files`` does.
+
+    From a quote that is never closed to the end of its file, each line comes on its own, marked
+    ``is_cut_off``.
+    """
+    seen = Observation()
+    steps = _steps(lines).withColumn("place", _place_in_split())
+    steps = steps.select("*", "place.*").drop("place")
+    steps = materialize(steps.observe(seen, F.expr("count_if(from_outside) AS n")), "csv-lines")
+    is_whole = F.col("is_whole") if seen.get["n"] else F.lit(True)
+    records = steps.where(is_whole).where(_IS_FILLED).selectExpr(
+        "file_name", f"{_WITHOUT_RETURN} AS record", "false AS is_cut_off", "is_header"
+    )
+    if not seen.get["n"]:
+        return records
+    # Taking whole records out of a file leaves the others as they are.
+    others = _records(*_walk(steps.where(~is_whole)))
+    return records.union(others.drop("record_no").withColumn("is_header", F.lit(False)))
+
+
+def _steps(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes, if it starts outside and if it starts inside."""
     has_quote = F.expr("""contains(line, '"')""")
-    steps = lines.withColumns(
+    return lines.withColumns(
         {
             "run": F.expr(f"line_id DIV {LINES_PER_RUN}"),
             "from_outside": has_quote & ~quotes_are_closed("line"),
             "from_inside": ~has_quote | ~quotes_are_closed("""concat('"', line)"""),
         }
     )
+
+
+def _place_in_split() -> Column:
+    """Whether the lines before it in its split show a step to be a whole record, or the header.
+
+    Spark has no window without a shuffle, so a few flags of each line pass through NumPy.
+    """
+
+    @F.arrow_udf("is_whole boolean, is_header boolean")
+    def place(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        last_split, latest = 0, np.full(4, -1)
+        for batch in batches:
+            ids, splits, opens_file, *marks = map(np.array, batch)
+            opens_split = splits != np.append(last_split, splits[:-1])
+            marked = np.where(np.column_stack([opens_split, *marks]), ids[:, None], -1)
+            running = np.maximum.accumulate(np.vstack([latest, marked]))
+            first, (opened, settled, filled) = running[1:, 0], running[:-1, 1:].T
+            starts_outside = np.where(
+                np.maximum(opened, settled) < first, opens_file, settled > opened
+            )
+            is_header = opens_file & (filled < first)
+            is_whole = is_header | starts_outside & ~marks[0]
+            yield pa.StructArray.from_arrays([is_whole, is_header], ["is_whole", "is_header"])
+            last_split, latest = splits[-1], running[-1]
+
+    origin = ["line_id", "xxhash64(file_name, split_start)", "split_start = 0"]
+    marks = ["from_outside", "NOT (from_outside OR from_inside)", _IS_FILLED]
+    return place.asNondeterministic()(*map(F.expr, [*origin, *marks]))
+
+
+def _walk(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the steps with their states for both starts of their run, and the ``_runs``."""
     in_run = Window.partitionBy(*_RUN).orderBy("line_id")
     for start, is_quoted in (("outside", False), ("inside", True)):
-        opens = F.expr(rf"NOT quoted_{start} AND line NOT IN ('', '\r')")
+        opens = F.expr(f"NOT quoted_{start} AND {_IS_FILLED}")
         steps = steps.withColumn(f"quoted_{start}", _quoted_before(in_run, is_quoted))
         steps = steps.withColumn(f"records_{start}", F.count_if(opens).over(in_run))
     steps = materialize(steps, "csv-lines")
-
-    runs = materialize(_runs(steps), "csv-runs")
-    files = runs.select("file_name", "record_count", "is_utf8", "is_closed").distinct()
-    sound = runs.where("is_utf8 AND is_closed").select(*_RUN, "run_quoted", "records_before")
-    return SplitFiles(files, _records(steps.join(sound, _RUN)))
+    return steps, materialize(_runs(steps), "csv-runs")
 
 
 def _quoted_before(order: WindowSpec, at_start: bool) -> Column:
@@ -90,19 +156,25 @@ def _runs(steps: DataFrame) -> DataFrame:
     )
 
 
-def _records(steps: DataFrame) -> DataFrame:
-    """Number the records. Only those of several lines are shuffled, to be joined."""
+def _records(steps: DataFrame, runs: DataFrame) -> DataFrame:
+    """Number the records of ``runs``. Only those of several lines are shuffled, to be joined."""
+    starts = runs.select(*_RUN, "run_quoted", "records_before", "record_count", "is_closed")
+    number = "records_before + if(run_quoted, records_inside, records_outside) - 1"
     pieces = (
-        steps.withColumn("continues", F.expr("if(run_quoted, quoted_inside, quoted_outside)"))
+        steps.join(starts, _RUN)
+        .withColumn("continues", F.expr("if(run_quoted, quoted_inside, quoted_outside)"))
         .withColumn("goes_on", F.expr("if(continues, from_inside, from_outside)"))
+        .withColumn("is_cut_off", F.expr(f"NOT is_closed AND {number} = record_count - 1"))
         .selectExpr(
             "file_name",
-            "records_before + if(run_quoted, records_inside, records_outside) - 1 AS record_no",
-            r"if(goes_on OR NOT endswith(line, '\r'), line, left(line, len(line) - 1)) AS record",
-            "continues OR goes_on AS is_part",
+            f"{number} AS record_no",
+            f"if(goes_on AND NOT is_cut_off, line, {_WITHOUT_RETURN}) AS record",
+            "is_cut_off",
+            "(continues OR goes_on) AND NOT is_cut_off AS is_part",
             "struct(split_start, line_id) AS place",
         )
     )
     joined = r"array_join(sort_array(collect_list(struct(place, record))).record, '\n') AS record"
     long = pieces.where("is_part").groupBy("file_name", "record_no").agg(F.expr(joined))
+    long = long.withColumn("is_cut_off", F.lit(False))
     return pieces.where("NOT is_part AND record != ''").select(*long.columns).union(long)

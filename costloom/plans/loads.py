@@ -17,10 +17,11 @@ from costloom.operators.usage import creation_date
 from costloom.operators.usage_csv import chunk_problems, folder_layouts, folder_records
 from costloom.session import concurrently, materialize
 from costloom.sources.billing_export import read_billing_export
+from costloom.sources.filesystem import Folder
 from costloom.sources.mail_archive import MAIL_TABLES, read_mail_archive
 from costloom.sources.schemas import SHARDED_TABLES
 from costloom.sources.shards import ShardMap, read_sharded
-from costloom.sources.stored import save_table
+from costloom.sources.stored import has_finished_write, load_table, save_table
 from costloom.sources.tables import billing_table, loaded_billing
 from costloom.sources.usage_folder import file_names, read_usage_lines
 
@@ -41,16 +42,26 @@ def load_billing_export(
     """Load a CSV export, replacing the months that it has lines for; returns the whole table.
 
     Unfit records are written beside the good ones in the same pass, and listed from there in
-    ``billing_rejects``, so the export is read once.
+    ``billing_rejects`` with their ``export`` and, if it can be read, their ``usage_month``. Those
+    of earlier loads stay listed until that month or that export is loaded again.
     """
     records = read_billing_export(spark, export, multi_line=multi_line)
-    unfit = Observation()
-    month = F.when(F.isnull("problem"), F.trunc("usage_date", "MM"))
-    counted = records.observe(unfit, F.expr("count(problem) AS n"))
+    seen, month = Observation(), F.trunc("usage_date", "MM")
+    dated = records.withColumn("usage_month", F.when(F.isnull("problem"), month))
+    figures = F.expr("count(problem) AS unfit"), F.expr("collect_set(usage_month) AS months")
     table = billing_table(spark, output)
-    table.replace(counted.withColumn("usage_month", month), rebalance=False)
-    rejects = table.read().where("usage_month IS NULL").select("problem", "record")
-    set_aside(rejects if unfit.get["n"] else rejects.limit(0), f"{output}/billing_rejects")
+    table.replace(dated.observe(seen, *figures), rebalance=False)
+
+    listed, source = f"{output}/billing_rejects", F.lit(Folder(spark, export).uri())
+    rejects = table.read().where(F.isnull("usage_month") & F.lit(seen.get["unfit"] > 0))
+    rejects = rejects.select(
+        "problem", "record", month.alias("usage_month"), source.alias("export")
+    )
+    if has_finished_write(spark, listed):
+        is_reloaded = F.col("usage_month").isin(seen.get["months"]) | (F.col("export") == source)
+        earlier = union_all([rejects.limit(0), load_table(spark, listed)])
+        rejects = rejects.union(earlier.where(~is_reloaded.eqNullSafe(True)))
+    set_aside(rejects, listed)
     return loaded_billing(spark, output)
 
 

@@ -6,32 +6,38 @@ from pyspark.sql import functions as F
 from costloom.functions.dates import extract_date
 from costloom.functions.labels import first_label
 from costloom.functions.numbers import AMOUNT, parse_decimal
-from costloom.sources.filesystem import STRICT_READ
+from costloom.operators.csv_lines import unordered_records
+from costloom.sources.filesystem import STRICT_READ, read_lines
 from costloom.sources.schemas import SCHEMAS, ddl
+from costloom.sources.validation import InputError
 
 _COLUMNS = SCHEMAS["billing_line"]
 _REQUIRED = ("linked_account", "usage_date", "service", "record_type", "posted_at")
+_AS_TEXT = ddl(dict.fromkeys([*_COLUMNS, "misshapen"], "string"))
 
 # By default Spark reads both an empty field and "" as null. With a null marker that never occurs
 # in text, only the empty field is null.
-_NO_TEXT = "\uffffnull\uffff"
+_DIALECT = {
+    "escape": '"',
+    "nullValue": "\uffffnull\uffff",
+    "columnNameOfCorruptRecord": "misshapen",
+}
 
 
 def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """The typed lines of an export, plus a ``problem`` and the raw ``record`` where one is unfit.
 
-    A header that differs from the declared columns fails the read. Files whose fields may hold
-    line breaks cannot be split, so their records are dealt out before any is typed. If no field
-    does, ``multi_line=False`` reads large files in parallel and needs no shuffle.
+    A file of any length is read once and by many tasks, also if its quoted fields hold line breaks.
+    If none does, ``multi_line=False`` saves a scratch copy of the lines. A header that differs from
+    the declared columns fails the read.
     """
-    text = (
-        spark.read.schema(ddl(dict.fromkeys([*_COLUMNS, "misshapen"], "string")))
-        .options(header=True, enforceSchema=False, escape='"', multiLine=multi_line)
-        .options(nullValue=_NO_TEXT, columnNameOfCorruptRecord="misshapen", **STRICT_READ)
-        .csv(path)
-    )
     if multi_line:
-        text = text.hint("rebalance")
+        text = _fields_of_records(unordered_records(read_lines(spark, path)))
+    else:
+        reader = spark.read.schema(_AS_TEXT).options(**_DIALECT, **STRICT_READ)
+        text = reader.csv(path, header=True, enforceSchema=False).selectExpr(
+            "*", "false AS is_cut_off"
+        )
     typed = {
         "usage_date": extract_date("raw.usage_date"),
         "tags": F.from_json("raw.tags", _COLUMNS["tags"]),
@@ -40,6 +46,7 @@ def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = Tr
         "posted_at": F.expr("try_cast(raw.posted_at AS timestamp)"),
     }
     tests = {
+        "unclosed quote": "is_cut_off",
         "wrong number of fields": "misshapen IS NOT NULL",
         **{f"invalid {name}": f"{name} IS NULL AND raw.{name} IS NOT NULL" for name in typed},
         **{f"missing {name}": f"{name} IS NULL" for name in _REQUIRED},
@@ -56,13 +63,25 @@ def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = Tr
     )
 
 
-def write_billing_export(billing: DataFrame, path: str, lines_per_file: int = 500_000) -> None:
-    """Write lines to a new folder in the form that ``read_billing_export`` restores exactly.
+def _fields_of_records(records: DataFrame) -> DataFrame:
+    """Check every file's header, and cut the other records into the declared columns."""
+    expected = ",".join(f'(?:{name}|"{name}")' for name in _COLUMNS)
+    is_wrong = F.col("is_header") & ~F.col("record").rlike(f"(?i)^{expected}$")
+    if wrong := records.where(is_wrong).agg(F.min("file_name")).first()[0]:
+        raise InputError(f"the header of {wrong} is not {','.join(_COLUMNS)}")
+    fields = F.from_csv("record", F.lit(_AS_TEXT), _DIALECT).alias("fields")
+    return (
+        records.where("NOT is_header")
+        .select("record", "is_cut_off", fields)
+        .select("is_cut_off", "record", "fields.*")
+        .withColumn("misshapen", F.expr("if(is_cut_off, record, misshapen)"))
+    )
+
 
-    Files are kept short, since a reader cannot split them.
-    """
+def write_billing_export(billing: DataFrame, path: str) -> None:
+    """Write lines to a new folder in the form that ``read_billing_export`` restores exactly."""
     text = billing.select(*_COLUMNS).withColumn("tags", F.to_json("tags"))
-    text.write.option("maxRecordsPerFile", lines_per_file).csv(
+    text.write.csv(
         path,
         header=True,
         escape='"',

@@ -4,12 +4,27 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A cluster may be set up to skip damaged files. A report must fail instead of coming out low.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
+def read_lines(spark: SparkSession, path: str, named_by: str = "file_path") -> DataFrame:
+    """Each ``line`` of each ``file_name``, in the order of ``split_start`` and ``line_id``.
+
+    A long file is read by many tasks. Lines end at a line feed and keep any carriage return.
+    ``named_by`` is the field of Spark's file metadata that gives the name.
+    """
+    scan = spark.read.options(**STRICT_READ).text(path, lineSep="\n")
+    return scan.selectExpr(
+        f"url_decode(replace(_metadata.{named_by}, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
+    )
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system."""
 

@@ -50,8 +50,9 @@ def load_shard_map(path: str) -> ShardMap:
 def read_sharded(spark: SparkSession, shards: ShardMap, table: str) -> DataFrame:
     """One table from all shards, with its declared columns bound by name and ``shard`` added.
 
-    A shard that has no location, cannot be read or lacks a column in any of its files raises
-    ``InputError``.
+    A shard that has no location, cannot be read or lacks a column raises ``InputError``. Parquet
+    and ORC are checked file by file. JSON files have no schema of their own, so a field that only
+    some of them lack reads as null there.
     """
     if not shards:
         raise InputError("no shard is configured")

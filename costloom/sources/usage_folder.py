@@ -9,21 +9,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.sources.filesystem import STRICT_READ, Folder
+from costloom.sources.filesystem import Folder, read_lines
 
 
 def read_usage_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` of each ``file_name``, in the order of ``split_start`` and ``line_id``.
-
-    A long file is read by many tasks. Lines end at a line feed and keep any carriage return.
-    """
-    scan = spark.read.options(**STRICT_READ).text(folder, lineSep="\n")
-    return scan.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
-    )
+    """The ``read_lines`` of a folder, with the bare name of each file."""
+    return read_lines(spark, folder, "file_name")
 
 
 def file_names(lines: DataFrame) -> DataFrame:

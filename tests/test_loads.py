@@ -61,7 +61,8 @@ def test_unfit_billing_records_are_set_aside(spark, tmp_path, multi_line):
     export.write_text("\n".join([",".join(BILLING_COLUMNS), good, *unfit.values()]))
     loaded = loads.load_billing_export(spark, str(export), f"{tmp_path}/out", multi_line=multi_line)
     assert loaded.count() == 1
-    rejects = dict(rows_of(load_table(spark, f"{tmp_path}/out/billing_rejects")))
+    stored = load_table(spark, f"{tmp_path}/out/billing_rejects")
+    rejects = dict(rows_of(stored, "problem", "record"))
     assert rejects.keys() == unfit.keys()
     assert "n/a" in rejects["invalid net_amortized_cost"]
 
