@@ -11,23 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.functions.dates import as_utc, month_start
 from costloom.operators.load_totals import billing_control_totals, shard_control_totals
 from costloom.operators.relational import literal_rows
+from costloom.operators.sheets import SHEET_CELLS
 from costloom.operators.usage import usage_scope_totals
-from costloom.operators.workbook import blank_workload_sheet
+from costloom.operators.workbook import blank_workload_sheet, load_blocks
 from costloom.plans import (
+    corrections,
     customer_history,
     loads,
     mail_ingest,
     monthly_close,
     reviews,
+    sheets,
     workload_run,
 )
 from costloom.queries.index import all_queries
 from costloom.session import build_session
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.filesystem import Folder
+from costloom.sources.schemas import SCHEMAS
 from costloom.sources.shards import load_shard_map, sharded_tables
 from costloom.sources.stored import save_table, superseded_folders
-from costloom.sources.tables import Tables
+from costloom.sources.tables import Tables, read_checked
 from costloom.sources.usage_folder import write_usage_folder
 from costloom.sources.validation import InputError
 from costloom.streaming import billing, cost_responses, usage
@@ -63,11 +67,35 @@ def close(spark: SparkSession, args: Arguments) -> DataFrame:
     return monthly_close.close_month(spark, *run)
 
 
+def correct(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a corrected workbook into the ledger, close again and show the figures that changed."""
+    tables = _tables(spark, args)
+    if args.entries:
+        export = read_checked(spark, args.entries, SCHEMAS["ledger_entry"], "the export")
+    else:
+        export = tables.ledger_entry
+    ledger = monthly_close.ledger_in(spark, args.ledger or args.output)
+    changes = corrections.correct_and_close(
+        spark, tables, ledger, export, args.as_of, args.output, args.settings
+    )
+    return _saved(changes.where("change_kind != 'same'"), args)
+
+
+def append_month(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add last month to a workbook's sheets, keeping the cells that people have filled."""
+    if args.cells:
+        cells = read_checked(spark, args.cells, SHEET_CELLS, "the workbook")
+    else:
+        cells = sheets.stored_sheets(spark, args.output)
+    run = args.as_of, args.output, args.settings, args.layout
+    return _saved(sheets.append_to_workbook(spark, _tables(spark, args), cells, *run), args)
+
+
 def workbook(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store a range of the ledger's months at their workbook cells."""
     ledger = monthly_close.ledger_in(spark, args.ledger or args.output)
     cells = monthly_close.publish_workbook(
-        ledger, args.first, args.last, args.output, args.settings
+        ledger, args.first, args.last, args.output, args.settings, args.layout
     )
     return _saved(cells, args)
 
@@ -260,7 +288,9 @@ def spark_option(text: str) -> tuple[str, str]:
 _STREAM = ("--inbox", "--output", "--interval")
 COMMANDS: dict[Command, Sequence[str]] = {
     close: ("--input", "--mail", "--output", "--as-of"),
-    workbook: ("--ledger", "--first", "--last", "--output", "--save", "--format"),
+    correct: ("--input", "--entries", "--ledger", "--output", "--as-of", "--save", "--format"),
+    append_month: ("--input", "--cells", "--layout", "--output", "--as-of", "--save", "--format"),
+    workbook: ("--ledger", "--first", "--last", "--layout", "--output", "--save", "--format"),
     backfill: ("--input", "--output", "--as-of", "--first", "--last", "--rebuild"),
     account_costs: ("--input", "--output", "--as-of"),
     ingest_mail: ("--input", "--output", "--as-of"),
@@ -294,10 +324,13 @@ def build_parser() -> argparse.ArgumentParser:
         "--input": {"help": "folder with the input tables as <table>.parquet"},
         "--shards": {"help": "TOML file with each shard's table locations, in place of --input"},
         "--export": {"required": True, "help": "file or folder of CSV billing lines"},
-        "--single-line": {"action": "store_true", "help": "no field has a line break: split files"},
+        "--single-line": {"action": "store_true", "help": "no field has a line break"},
         "--archive": {"required": True, "help": "file or folder of mails as JSON lines"},
         "--mail": {"help": "archive with JSON lines in mail_message/ and mail_attachment/"},
         "--ledger": {"help": "output folder of the close, if it is not --output"},
+        "--entries": {"help": "Parquet export of all workbook entries, if not that of --input"},
+        "--cells": {"help": "Parquet table of the workbook's cells, if not that of the last run"},
+        "--layout": {"type": load_blocks, "help": "TOML file with each report's sheet and cells"},
         "--files": {"required": True, "help": "folder of usage CSV files"},
         "--files-to": {"help": "new folder to save the payloads in as files"},
         "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},

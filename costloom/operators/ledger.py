@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import month_start
+from costloom.functions.labels import first_label
 from costloom.operators.billing import billing_filter, billing_period, cost_total, usage_month
 from costloom.operators.cost_scopes import UNDISCOUNTED_CHARGES
 from costloom.operators.relational import union_all, values_at_max
@@ -105,6 +106,33 @@ def superseded_entries(entries: DataFrame, collapsed: DataFrame) -> DataFrame:
     return matched.where("entry_id != superseded_by")
 
 
+def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each figure of two sets of ``current_entries``, with both amounts and a ``change_kind``.
+
+    That is 'added', 'removed', 'changed' or 'same'. A figure with a null amount is still a figure.
+    """
+    before, after = (
+        figures.selectExpr(*FIGURE, f"amount AS {side}_amount", f"true AS is_{side}")
+        for side, figures in (("old", old), ("new", new))
+    )
+    kinds = {
+        "added": "is_old IS NULL",
+        "removed": "is_new IS NULL",
+        "same": "old_amount <=> new_amount",
+    }
+    return before.join(after, FIGURE, "full").select(
+        *FIGURE, "old_amount", "new_amount", first_label(kinds, "changed").alias("change_kind")
+    )
+
+
+def unfit_entries(entries: DataFrame) -> DataFrame:
+    """Each ``entry_id`` that does not name exactly one entry of one figure, and the ``problem``."""
+    lacks_key = " OR ".join(f"{name} IS NULL" for name in ("entry_id", *FIGURE))
+    problems = {"lacks a key": f"bool_or({lacks_key})", "is used twice": "count(*) > 1"}
+    checked = entries.groupBy("entry_id").agg(first_label(problems).alias("problem"))
+    return checked.where("problem IS NOT NULL")
+
+
 def reconcile_with_billing(
     entries: DataFrame,
     billing: DataFrame,

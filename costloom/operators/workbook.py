@@ -1,15 +1,19 @@
 """Placing figures at their cells in the report workbooks. Layouts are data and can be replaced."""
 
+import re
+import tomllib
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.catalog import APP_WORKLOADS
+from costloom.functions.cells import COLUMN_LETTERS, ROW_NUMBER
 from costloom.operators.endpoints import ENDPOINT_MEASURES
 from costloom.operators.ledger import current_entries
-from costloom.operators.monthly import LABELS
+from costloom.operators.monthly import LABELS, REPORTS
 from costloom.operators.relational import literal_rows, union_all
 from costloom.operators.skew import broadcast_if_small
 from costloom.operators.workload_figures import ITEM_MEASURES, LICENSE_MEASURES
@@ -67,22 +71,82 @@ ACCOUNT_BLOCK_HEIGHT = 17
 FIRST_WORKLOAD_ROW = 4
 
 
-def monthly_layout(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``cell`` of every report, entity and field in the monthly workbook."""
+@dataclass(frozen=True)
+class Block:
+    """Where one report lies in the monthly workbook.
+
+    Its *positions* are column letters if each month is a row, and row numbers if each is a column.
+    """
+
+    sheet: str
+    # The position that holds each month's date.
+    dated_at: str
+    # The field at each position, by entity.
+    cells: Mapping[str, Mapping[str, str]]
+    # The first and last position that a new month takes over from the one before; by default, all.
+    copied: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        placed = [(at, field) for cells in self.cells.values() for at, field in cells.items()]
+        form = COLUMN_LETTERS if self.has_month_rows else ROW_NUMBER
+        if not all(re.fullmatch(form, at) for at in (*dict(placed), *self.copied)):
+            raise ValueError(f"the positions of a block must all have the form of {self.dated_at}")
+        if len(dict(placed)) < len(placed) or len(self.copied) not in (0, 2):
+            raise ValueError("a position takes one field, and a copied range has two ends")
+        if dict(placed).get(self.dated_at) not in ("period_label", "period_end"):
+            raise ValueError(f"position {self.dated_at} must hold period_label or period_end")
+
+    @property
+    def has_month_rows(self) -> bool:
+        """Whether each month is a row, and not a column."""
+        return self.dated_at.isalpha()
+
+
+# A workbook's layout: the block of each report.
+Blocks = Mapping[str, Block]
+
+
+def monthly_blocks(settings: Settings = DEFAULTS) -> Blocks:
+    """The default layout, in which the accounts lie below the government's block on its sheet."""
+    accounts = {
+        account: {str(row + at * ACCOUNT_BLOCK_HEIGHT): name for row, name in ACCOUNT_ROWS.items()}
+        for at, account in enumerate(settings.separate_accounts)
+    }
+    blocks = {
+        "public": Block("public", "A", {"all": MONTHLY_POSITIONS["public"]}),
+        "gov": Block("gov", "23", {"all": MONTHLY_POSITIONS["gov"]}, ("23", "43")),
+        "gov_chart": Block("gov_chart", "A", {"all": MONTHLY_POSITIONS["gov_chart"]}),
+    }
+    if accounts:
+        blocks["account_cost"] = Block("gov", "64", accounts, ("64", "110"))
+    return blocks
+
+
+def load_blocks(path: str) -> Blocks:
+    """A layout from a TOML file, with a table of the fields of ``Block`` for each report."""
+    with open(path, "rb") as file:
+        reports = tomllib.load(file)
+    if not reports or reports.keys() - REPORTS.keys():
+        raise ValueError(f"a layout places one or more of {', '.join(REPORTS)}")
+    return {report: Block(**fields) for report, fields in reports.items()}
+
+
+def field_positions(spark: SparkSession, blocks: Blocks) -> DataFrame:
+    """The position, as ``cell``, of every report, entity and field that a layout places."""
     places = [
-        {"report": report, "entity": "all", "field": field, "cell": cell}
-        for report, cells in MONTHLY_POSITIONS.items()
+        {"report": report, "entity": entity, "field": field, "cell": cell}
+        for report, block in blocks.items()
+        for entity, cells in block.cells.items()
         for cell, field in cells.items()
     ]
-    for block, account in enumerate(settings.separate_accounts):
-        for row, field in ACCOUNT_ROWS.items():
-            cell = str(row + block * ACCOUNT_BLOCK_HEIGHT)
-            places.append(
-                {"report": "account_cost", "entity": account, "field": field, "cell": cell}
-            )
     return literal_rows(spark, places, "report string, entity string, field string, cell string")
 
 
+def monthly_layout(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``field_positions`` of the default layout."""
+    return field_positions(spark, monthly_blocks(settings))
+
+
 def report_cells(fields: DataFrame, layout: DataFrame) -> DataFrame:
     """One period's ``report_fields`` at their positions; a field may feed several cells."""
     placed = fields.join(layout, ["report", "entity", "field"])

@@ -19,7 +19,7 @@ from costloom.operators.monthly import (
     report_fields,
     with_source_messages,
 )
-from costloom.operators.workbook import ledger_cells, monthly_layout
+from costloom.operators.workbook import Blocks, field_positions, ledger_cells, monthly_blocks
 from costloom.plans.loads import load_mail_archive
 from costloom.plans.mail_ingest import ingest_usage_mail, mailed_usage_table
 from costloom.session import concurrently
@@ -27,7 +27,6 @@ from costloom.settings import DEFAULTS, Settings
 from costloom.sources.ledger import IS_COMPUTED, Ledger
 from costloom.sources.stored import save_table
 from costloom.sources.tables import Tables
-from costloom.sources.validation import InputError
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +38,7 @@ def ledger_in(spark: SparkSession, output: str) -> Ledger:
     return Ledger(spark, f"{output}/ledger")
 
 
-def _fresh_figures(
+def fresh_fields(
     spark: SparkSession,
     tables: Tables,
     periods: Sequence[date],
@@ -47,10 +46,11 @@ def _fresh_figures(
     output: str,
     settings: Settings,
 ) -> DataFrame:
+    """Ingest the usage mail of ``periods`` and give their ``report_fields``."""
     anchors = [month_start(period, 1) for period in periods]
     mailed = ingest_usage_mail(spark, tables, anchors, output, settings)
     figures = close_figures(periods, tables.billing_line, mailed, settings)
-    return ledger_figures(report_fields(figures, run_date))
+    return report_fields(figures, run_date)
 
 
 def _stamped(entries: DataFrame, run_date: date) -> DataFrame:
@@ -58,22 +58,29 @@ def _stamped(entries: DataFrame, run_date: date) -> DataFrame:
 
 
 def close_month(
-    spark: SparkSession, tables: Tables, run_date: date, output: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    tables: Tables,
+    run_date: date,
+    output: str,
+    settings: Settings = DEFAULTS,
+    *,
+    ledger: Ledger | None = None,
 ) -> DataFrame:
     """Write the month before ``run_date`` to all four reports; returns it as read back.
 
-    The workbook's history is imported first, as far as the ledger lacks it. A series that the
-    close does not compute, such as a budget, is carried over from its last amount. The four
-    reports are replaced in one step, so the job can be repeated or rerun after a stop. A missing
-    or rejected usage file adds 0; it is logged, and ``missing_usage`` lists it.
+    The ledger, by default that of ``output``, is first brought in line with the workbook's history.
+    A series that the close does not compute, such as a budget, is carried over from its last
+    amount. The four reports are replaced in one step, so the job can be repeated or rerun after a
+    stop. A missing or rejected usage file adds 0; it is logged, and ``missing_usage`` lists it.
     """
     period = previous_month(run_date)
-    ledger = ledger_in(spark, output)
-    _, fresh = concurrently(
+    ledger = ledger or ledger_in(spark, output)
+    _, fields = concurrently(
         spark,
         partial(ledger.import_history, tables.ledger_entry),
-        partial(_fresh_figures, spark, tables, [period], run_date, output, settings),
+        partial(fresh_fields, spark, tables, [period], run_date, output, settings),
     )
+    fresh = ledger_figures(fields)
     entries = complete_period(ledger.carry_sources().where(_IS_REPORTED), fresh, period)
     ledger.replace_period(_stamped(entries, run_date), REPORTS, period)
     return ledger.read(period_start=period).where(_IS_REPORTED)
@@ -123,7 +130,7 @@ def backfill(
     log.info("backfilling %d of %d months", len(pending), len(periods))
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
-        fresh = _fresh_figures(spark, tables, step, run_date, output, settings)
+        fresh = ledger_figures(fresh_fields(spark, tables, step, run_date, output, settings))
         ledger.replace_figures(_stamped(fresh, run_date), step)
     computed = ledger.read().where(f"{_IS_REPORTED} AND {IS_COMPUTED}")
     return computed.where(F.col("period_start").isin(*periods))
@@ -147,11 +154,15 @@ def record_account_costs(
 
 
 def publish_workbook(
-    ledger: Ledger, first: date, last: date, output: str, settings: Settings = DEFAULTS
+    ledger: Ledger,
+    first: date,
+    last: date,
+    output: str,
+    settings: Settings = DEFAULTS,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Store the ledger's months ``first`` to ``last`` at their cells; returns them."""
-    if not ledger.table.exists():
-        raise InputError(f"there is no ledger at {ledger.table.path}")
-    layout = monthly_layout(ledger.table.spark, settings)
+    ledger.require()
+    layout = field_positions(ledger.table.spark, blocks or monthly_blocks(settings))
     cells = ledger_cells(ledger.read(), month_range(first, last), layout)
     return save_table(cells, f"{output}/workbook")

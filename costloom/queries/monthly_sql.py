@@ -118,15 +118,11 @@ UNION ALL VALUES
     ('account_cost', '81', 'period_end', '02/29/2024', NULL)
 """
 
-LEDGER_WORKBOOK = f"""
-WITH written AS (
-    SELECT report, period_start, entity, metric, run_date, amount, 1 AS turn
-    FROM ({CURRENT_ENTRIES}) WHERE NOT ({_IS_FEBRUARY} AND report IN {tuple(_METRICS)})
-    UNION ALL SELECT report, period_start, entity, metric, DATE '2024-03-10', amount, 2
-    FROM ({MONTHLY_CLOSE_BACKFILL})
-    UNION ALL SELECT report, period_start, entity, metric, run_date, amount, 3
-    FROM ({MONTHLY_CLOSE})
-), figures AS MATERIALIZED (
+
+def placed(written: str) -> str:
+    """The workbook rows of figures, of which those with the highest ``turn`` count."""
+    return f"""
+WITH written AS ({written}), figures AS MATERIALIZED (
     SELECT *, (dense_rank() OVER (PARTITION BY report ORDER BY period_start))::INT AS slot
     FROM written
     WHERE day(period_start) = 1 AND period_start BETWEEN DATE '2022-01-01' AND DATE '2024-02-01'
@@ -147,6 +143,16 @@ FROM figures JOIN (VALUES
 ) AS dates(report, entity, field, cell) USING (report, entity) GROUP BY 1, 2, 3, 4, 5, 6
 """
 
+
+LEDGER_WORKBOOK = placed(f"""
+    SELECT report, period_start, entity, metric, run_date, amount, 1 AS turn
+    FROM ({CURRENT_ENTRIES}) WHERE NOT ({_IS_FEBRUARY} AND report IN {tuple(_METRICS)})
+    UNION ALL SELECT report, period_start, entity, metric, DATE '2024-03-10', amount, 2
+    FROM ({MONTHLY_CLOSE_BACKFILL})
+    UNION ALL SELECT report, period_start, entity, metric, run_date, amount, 3
+    FROM ({MONTHLY_CLOSE})
+""")
+
 _MONTH_END_FILES = f"""
 SELECT if(deployment = 'gov', 'gov', 'public') AS scope,
        date_trunc('month', snapshot_date)::DATE AS usage_month, file_name, {USAGE_TOTALS}

@@ -3,16 +3,17 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costloom.functions.labels import in_list
-from costloom.operators.relational import union_all
-from costloom.operators.skew import broadcast_if_small
-from costloom.sources.schemas import SCHEMAS
+from costloom.operators.relational import literal_rows, union_all
+from costloom.sources.schemas import SCHEMAS, casts, ddl
 from costloom.sources.stored import PartitionedTable
+from costloom.sources.validation import InputError
 
-_SCHEMA = {**SCHEMAS["ledger_entry"], "carried": "boolean", "replaced": "boolean"}
+_ENTRY = SCHEMAS["ledger_entry"]
+_SCHEMA = {**_ENTRY, "carried": "boolean", "replaced": "boolean"}
 _BLOCK = ["report", "period_start"]
 
 IS_COMPUTED = "entry_id IS NULL AND NOT carried"
@@ -34,6 +35,11 @@ class Ledger:
         """All entries in force, or those of the given ``report`` or ``period_start``."""
         return self._stored(**partition).where("replaced IS NOT TRUE").drop("replaced")
 
+    def require(self) -> None:
+        """Raise ``InputError`` unless something has been written here."""
+        if not self.table.exists():
+            raise InputError(f"there is no ledger at {self.table.path}")
+
     def carry_sources(self) -> DataFrame:
         """What a close may carry forward: every workbook entry and every computed figure."""
         return self._stored().where("NOT carried").drop("replaced")
@@ -53,22 +59,28 @@ class Ledger:
         self.table.replace(_ranked(renewed.where("entry_id IS NOT NULL OR is_new <=> is_renewed")))
 
     def import_history(self, entries: DataFrame) -> None:
-        """Take over the workbook's periods that are new or have gained or lost entries."""
+        """Make ``entries`` the workbook's whole history, in one step.
+
+        A report's period is rewritten if its entries differ in any way, whatever their ids and
+        their number, and emptied if it has none left. What jobs have computed stays. An entry that
+        a job has hidden stays hidden as long as it is unchanged.
+        """
         if not self.table.exists():
             self.table.replace(_completed(entries))
             return
         stored = self._stored()
-        known = _fingerprints(stored).toDF(*_BLOCK, "known")
-        compared = _fingerprints(entries).join(known, _BLOCK, "left")
-        blocks = broadcast_if_small(compared.where("NOT known <=> fingerprint").select(*_BLOCK))
-        if blocks.isEmpty():
+        # One row for each partition to replace, which a write has to list in any case.
+        changed = _changed_blocks(stored.where("entry_id IS NOT NULL"), entries).collect()
+        if not changed:
             return
+        columns = ddl({name: _SCHEMA[name] for name in _BLOCK})
+        blocks = F.broadcast(literal_rows(self.table.spark, map(Row.asDict, changed), columns))
         held = stored.join(blocks, _BLOCK, "semi")
-        hidden = held.where("replaced").select("entry_id", "replaced")
-        workbook = entries.join(blocks, _BLOCK, "semi").join(hidden, "entry_id", "left")
-        self.table.replace(
-            _ranked(union_all([held.where("entry_id IS NULL"), _completed(workbook)]))
-        )
+        hidden = held.where("replaced").select(_content(), "replaced")
+        exported = entries.join(blocks, _BLOCK, "semi").select(*_ENTRY, _content())
+        workbook = _completed(exported.join(hidden, "content", "left").drop("content"))
+        rows = _ranked(union_all([held.where("entry_id IS NULL"), workbook]))
+        self.table.replace(rows, covering=changed)
 
     def computed_periods(self, reports: Collection[str]) -> set[date]:
         """The periods for which a job has written all of ``reports``."""
@@ -111,6 +123,20 @@ def _completed(entries: DataFrame) -> DataFrame:
     return entries.withColumns(absent)
 
 
-def _fingerprints(entries: DataFrame) -> DataFrame:
-    fingerprint = "struct(count(entry_id) AS entries, max(entry_id) AS last_id) AS fingerprint"
-    return entries.groupBy(*_BLOCK).agg(F.expr(fingerprint))
+def _content() -> Column:
+    """A whole entry as text, in which a null differs from every value."""
+    return F.expr(f"to_json(struct({', '.join(casts(_ENTRY))})) AS content")
+
+
+def _changed_blocks(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """The reports' periods whose entries differ, or that only one side has.
+
+    A period's fingerprint adds up two hashes of each entry, so only sums are shuffled.
+    """
+    sums = (f"sum(CAST(xxhash64({seed}, content) AS decimal(20,0)))" for seed in (1, 2))
+    fingerprint = F.expr(f"array(count(*), {', '.join(sums)})")
+    old, new = (
+        entries.select(*_BLOCK, _content()).groupBy(*_BLOCK).agg(fingerprint.alias(side))
+        for side, entries in (("old", stored), ("new", exported))
+    )
+    return old.join(new, _BLOCK, "full").where("NOT old <=> new").select(*_BLOCK)

@@ -202,7 +202,8 @@ def _partition_folders(table: Folder, depth: int) -> tuple[set[str], set[str]]:
 
 def _escaped(value: object) -> str:
     """A partition value as part of a folder name. Spark decodes only ASCII from such escapes."""
-    return re.sub(r"[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", str(value))
+    text = str(value) or "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", text)
 
 
 def _version_of(folder: str) -> str:

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.sources.filesystem import STRICT_READ, Folder
-from costloom.sources.schemas import SCHEMAS, ddl
+from costloom.sources.schemas import SCHEMAS, Schema, ddl
 from costloom.sources.stored import PartitionedTable, has_finished_write, load_table
 from costloom.sources.validation import InputError, open_checked
 
@@ -42,12 +42,17 @@ class Tables:
             path = f"{folder}/{name}.parquet"
             if not Folder(spark, path).exists() and Folder(spark, f"{folder}/{name}").exists():
                 return _loaded(spark, folder, name)
-            reader = spark.read.schema(ddl(SCHEMAS[name])).options(**STRICT_READ)
-            return open_checked(lambda: reader.parquet(path), SCHEMAS[name], f"{name} at {path}")
+            return read_checked(spark, path, SCHEMAS[name], name)
 
         return cls(read)
 
 
+def read_checked(spark: SparkSession, path: str, schema: Schema, name: str) -> DataFrame:
+    """Read Parquet with a declared schema, raising ``InputError`` as ``open_checked`` does."""
+    reader = spark.read.schema(ddl(schema)).options(**STRICT_READ)
+    return open_checked(lambda: reader.parquet(path), schema, f"{name} at {path}")
+
+
 def billing_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The records that loads keep in a folder, by ``usage_month``; unfit ones have no month."""
     schema = {
