@@ -41,8 +41,6 @@ _WORD_FIGURES = ("n_words", "word_chars", "n_repeat_words")
 class QualityRules:
     """The thresholds of ``apply_quality_rules``. Shares are in percent."""
 
-    # In a line of up to this many characters, one phrase of a notice makes all of it a notice.
-    short_line: int = 200
     # Markup characters and exclamation marks, as a share of a line that has more than three.
     max_noise: int = 12
     # A menu has two or more separators, with at most this many characters for each entry.
@@ -62,7 +60,7 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     size = F.length(line)
     entries = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
     is_menu = entries >= F.greatest(F.lit(3), size / rules.menu_entry)
-    is_label = line.rlike(rf"(?i)^\W*+(?:{_MENU_LABELS})[^\w.]*+$")
+    is_label = line.rlike(rf"(?iU)^\W*+(?:{_MENU_LABELS})[^\w.]*+$")
     noise = F.regexp_count(line, F.lit(_NOISE))
     is_noisy = noise > F.greatest(F.lit(3), size * (rules.max_noise / 100))
     return (
@@ -79,7 +77,7 @@ def _is_notice(line: Column, rules: QualityRules) -> Column:
     sentences = F.split(F.regexp_replace(lowered, _SENTENCE_END, "$0\n"), "\n")
     covered = F.length(F.array_join(F.filter(sentences, lambda one: one.rlike(_NOTICES)), ""))
     is_covered = 100 * covered.cast("long") > rules.max_notices * size.cast("long")
-    return lowered.rlike(_NOTICES) & ((size <= rules.short_line) | is_covered)
+    return lowered.rlike(_NOTICES) & is_covered
 
 
 def apply_quality_rules(
@@ -93,7 +91,8 @@ def apply_quality_rules(
     that are too short or too repetitive, and ``kept`` the others that did not lose too much.
 
     A null text counts as empty: its figures are 0 and it is rejected. Rows are judged one by one
-    and at any length, so ids and repeated rows play no part.
+    and at any length, so ids and repeated rows play no part, and an empty table gives an empty one.
+    The added columns replace their namesakes.
     """
     lines = F.transform(
         F.split("text", "\n"),

@@ -70,6 +70,23 @@ def test_long_notices_go_and_a_paragraph_that_mentions_one_stays(spark):
     assert [(row["clean_text"], row["n_boilerplate_lines"]) for row in rows] == [(good, 1)] * 4
 
 
+def test_a_mention_is_judged_alike_at_every_length(spark):
+    mention = "The council read the privacy policy."
+    texts = [f"{mention} {prose(10, 90)[: size - len(mention) - 2]}." for size in (150, 200, 201)]
+    rows = records(apply_quality_rules(documents(spark, [*texts, f"{mention} Then it rose."])))
+    assert [row["clean_text"] for row in rows] == [*texts, ""]
+
+
+def test_prose_in_other_scripts_is_no_menu_label(spark):
+    texts = [
+        "Мы вызвали функцию print и увидели на экране долгожданный ответ!",
+        "他按下 home 键之后屏幕终于亮了起来。",
+        "« Print »",
+    ]
+    rows = records(apply_quality_rules(documents(spark, texts)), "doc_id")
+    assert [row["clean_text"] for row in rows] == [*texts[:2], ""]
+
+
 def test_a_document_may_lose_exactly_the_allowed_share(spark):
     good = prose(3, 40)[:179] + "."
     texts = [f"{good}\n{'x' * 119}", f"{good}\n{'x' * 120}"]
