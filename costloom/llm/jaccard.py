@@ -1,24 +1,30 @@
 """An exact Jaccard self-join on word shingles, filtered by several global token orders.
 
-Two similar sets share a token among their first few, under any order that all sets agree on. Pairs
-are proposed under one order, must also share a prefix token under each of the others, and are
+Two similar sets share several tokens among their first few, under any order that all sets agree on.
+Pairs are proposed under one order, must also share those tokens under each of the others, and are
 then verified on their words (Rong et al., TKDE 2013).
 
+Texts from one template share their first tokens under every order, so an exact bound from bitmaps
+goes with the orders. The join that proposes pairs applies it to short outlines before it emits a
+row. It is applied again to full bitmaps, with the further orders, before any text is fetched.
+
 Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a
 shingle has them all as its one shingle. A null or blank text has none and links with nothing.
 Documents with equal sets are joined as one, so copies cost nothing.
 """
 
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.components import label_components
-from costloom.llm.shingles import Shingler, frequency_classes
+from costloom.llm.shingles import OUTLINE_WORDS, Shingler, frequency_classes
 from costloom.llm.steps import (
     ROW_KEY,
     Store,
@@ -28,18 +34,22 @@ from costloom.llm.steps import (
     most_frequent,
     over_texts,
     row_key,
+    shuffle_tasks,
     unwrap,
     workspace,
     wrap,
 )
+from costloom.llm.tally import ENTRIES, Tally, dealt
 from costloom.operators.skew import lookup_join
 
 # So many shingles get a frequency class, in a broadcast of 16 MiB at most. No result depends on it.
 _RANKED_SHINGLES = 1_000_000
 _SHORT_LIST = 32
-_POSTINGS_PER_PART = 1_000
-_ONE_AHEAD_IN = 8
+# A part of a list holds half a task's share of the postings, within these bounds.
+_FEWEST_PER_PART, _POSTINGS_PER_PART = 16, 1_000
+_BYTES_PER_WORD = 6
 _PART = ["token", "part"]
+_WITHIN_REACH = "size <= other.reach AND other.size <= reach"
 
 
 class Links(NamedTuple):
@@ -67,7 +77,7 @@ def jaccard_links(
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _SelfJoin(docs, id_col, text_col, _shingler(shingle_words, threshold), orders, store)
         each_alone = join.postings.withColumn("component", F.col("node"))
-        pairs = join.verified(_pairs_across(each_alone)).where("is_link")
+        pairs = join.verified(_distinct_pairs(join.meetings(each_alone))).where("is_link")
         for end, other in ("ab", "ba"):
             ids = join.sets.selectExpr(f"node AS {end}", f"first.id AS id_{end}")
             pairs = lookup_join(pairs, ids, [end], spread_by=[other])
@@ -92,7 +102,8 @@ def jaccard_components(
     """Per input row: its id, ``n_shingles`` and ``component_id``, the least id that links reach.
 
     A similarity equal to ``threshold`` links. Rows are linked by their texts alone, of any length,
-    so ids may repeat or be null; a component with only null ids has a null ``component_id``.
+    so ids may repeat or be null; a component with only null ids has a null ``component_id``. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _SelfJoin(docs, id_col, text_col, _shingler(shingle_words, threshold), orders, store)
@@ -167,40 +178,47 @@ class _SelfJoin:
             .agg(first, F.first("prefix").alias("prefix"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        self.postings = store(compacted(self._shared_postings()))
+        self.postings = _in_parts(store(compacted(self._shared_postings())))
 
-        prefixes = over_texts(
-            lambda part: shingler.further_prefixes(part, classes.value, orders - 1),
+        filters = over_texts(
+            lambda part: shingler.filters(part, classes.value, orders - 1),
             "text",
-            "array<array<int>>",
+            "outline array<long>, bitmap array<long>, prefixes array<array<long>>",
+        )
+        wanted = self.sets.join(self.postings.select("node").distinct(), "node").select(
+            "node", "size", "min_shared", *(f"first.{name}" for name in ROW_KEY)
         )
-        wanted = self.sets.join(self.postings.select("node").distinct(), "node")
         self.details = store(
-            texts.join(wanted.select("node", *(f"first.{name}" for name in ROW_KEY)), ROW_KEY)
+            texts.join(wanted, ROW_KEY)
             .dropDuplicates(ROW_KEY)
-            .select("node", "text", prefixes.alias("prefixes"))
+            .withColumn("filters", filters)
+            .selectExpr(
+                *("node", "text", "filters.outline"),
+                "struct(size, min_shared, filters.bitmap, filters.prefixes) AS filters",
+            )
         )
 
     def _count_shingles(self, texts: DataFrame) -> Broadcast:
         """Frequency classes from the number of documents in the corpus that hold each shingle."""
-        spark, count = texts.sparkSession, self.shingler.counts
+        spark, shingler = texts.sparkSession, self.shingler
         limit_batches(spark)
-        counts = (
-            texts.select("text")
-            .mapInArrow(
-                lambda parts: (count(p["text"]) for p in parts),
-                "bucket long, tokens array<long>, counts array<int>",
-            )
-            .repartition("bucket")
-            .selectExpr("bucket", "inline(arrays_zip(tokens, counts)) AS (token, count)")
-            .groupBy("bucket", "token")
-            .agg(F.sum("count").alias("count"))
-            .where("count > 1")
-            .drop("bucket")
-        )
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        tally = Tally.of_about(spark, n_bytes // _BYTES_PER_WORD, ceiling=2**16 - 1)
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for hashes in (shingler.hashes(batch["text"]) for batch in batches):
+                yield from tally.entries(hashes, np.ones(len(hashes), bool)).to_batches()
+
+        def add_up(bucket: pa.Table) -> pa.Table:
+            tokens, totals = tally.totals(bucket)
+            counts = pa.table({"low_bits": tokens.view(np.int32), "count": totals[:, 0]})
+            return counts.filter(totals[:, 0] > 1)
+
+        entries = dealt(texts.select("text").mapInArrow(send, ENTRIES), "bucket")
+        counts = entries.groupBy("bucket").applyInArrow(add_up, "low_bits int, count long")
         top = (
-            most_frequent(self.store(compacted(counts)), _RANKED_SHINGLES)
-            .selectExpr(f"int(token & {2**31 - 1}) AS low_bits", "tinyint(log2(count)) AS level")
+            most_frequent(self.store(counts), _RANKED_SHINGLES)
+            .selectExpr("low_bits", "tinyint(log2(count)) AS level")
             .toArrow()
         )
         classes = frequency_classes(top["low_bits"].to_numpy(), top["level"].to_numpy())
@@ -213,8 +231,7 @@ class _SelfJoin:
         in long lists meets every match in a short list too, so common lines never make pairs.
 
         ``place`` counts the earlier tokens that a partner first met at this one must lack, and
-        ``reach`` is the size of the largest set that can then still match. A long list is dealt
-        into ``parts``.
+        ``reach`` is the size of the largest set that can then still match.
         """
         share, whole = self.shingler.threshold.as_integer_ratio()
         postings = self.sets.selectExpr(
@@ -235,24 +252,25 @@ class _SelfJoin:
             .withColumn("reach", F.expr(f"(size - place) * {share + whole} DIV {share} - size"))
             .where("n_shared >= min_shared")
             .where(f"reach >= smallest AND reach * {whole} >= size * {share}")
-            .withColumn("parts", F.ceil(F.col("n_sets") / _POSTINGS_PER_PART))
-            .withColumn("part", F.pmod(F.xxhash64("token", "node"), "parts"))
-            .select("token", "parts", "part", "node", "size", "place", "reach")
+            .select("token", "n_sets", "node", "size", "place", "reach")
         )
 
     def groups(self) -> DataFrame:
         """Each set's ``digest`` with the ``first`` row of its component.
 
-        Sets are first tried against the heads of their lists alone. That joins up a group of near
-        copies in linear work, and only pairs still in different components remain to be tried.
-        One link settles all pairs between two components, so a share of the pairs goes ahead, and
-        the last pass tries all those that are still apart.
+        Sets are first tried against the heads of their lists alone, and then against their one
+        closest candidate in another component. That joins up a group of near copies in linear
+        work. The last pass tries all candidates that are still apart.
         """
-        tried = self.verified(_pairs_with_heads(self.postings))
-        goes_ahead = F.xxhash64("a", "b") % _ONE_AHEAD_IN == 0
-        for is_due in (goes_ahead, ~goes_ahead):
-            apart = _pairs_across(self._with_component(self.postings, tried)).where(is_due)
-            tried = tried.union(self.verified(apart.join(tried, ["a", "b"], "anti")))
+
+        def untried(meetings: DataFrame) -> DataFrame:
+            return self.verified(_distinct_pairs(meetings).join(tried, ["a", "b"], "anti"))
+
+        tried = self.verified(_distinct_pairs(_with_heads(self.postings)))
+        apart = self.meetings(self._with_component(self.postings, tried))
+        closest = apart.groupBy("node").agg(F.min_by("partner", "distance").alias("partner"))
+        tried = tried.union(untried(closest))
+        tried = tried.union(untried(self.meetings(self._with_component(self.postings, tried))))
         sets = self._with_component(self.sets.select("node", "digest", "first"), tried)
         firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
         return lookup_join(sets.drop("first"), firsts, ["component"], spread_by=["node"])
@@ -266,12 +284,61 @@ class _SelfJoin:
         labelled = rows.join(label_components(tried.where("is_link"), self.store), "node", "left")
         return self.store(labelled.withColumn("component", F.coalesce("component", "node")))
 
+    def meetings(self, postings: DataFrame) -> DataFrame:
+        """Each ``node`` and ``partner`` that share a list, differ in ``component`` and may match.
+
+        One set of such a pair lies outside the list's ``main`` component, that of its head. So only
+        those look for partners, in each part of the list. ``distance`` is that of the outlines.
+        """
+        every_part = F.expr("explode(sequence(0, parts - 1))")
+        mains = (
+            postings.groupBy("token", "parts")
+            .agg(
+                F.expr("min(struct(place, node, component)).component AS main"),
+                F.expr("min(component) < max(component) AS is_mixed"),
+            )
+            .where("is_mixed")
+            .select("token", every_part.alias("part"), "main")
+        )
+        words = [f"word{at}" for at in range(OUTLINE_WORDS)]
+        outlines = self.details.select("node", *(F.get("outline", at) for at in range(len(words))))
+        outlines = outlines.toDF("node", *words).hint("merge")
+        mixed = postings.join(mains, _PART).join(outlines, "node")
+        others = mixed.select(
+            *_PART, F.struct("node", "component", "size", "reach", *words).alias("other")
+        )
+        distance = " + ".join(f"bit_count({word} ^ other.{word})" for word in words)
+        return (
+            mixed.where("component != main")
+            .withColumn("part", every_part)
+            .join(others.hint("merge"), _PART)
+            .where("other.component = main OR other.component < component")
+            .where(f"{_WITHIN_REACH} AND {self._may_match(distance, 'size + other.size')}")
+            .selectExpr("node", "other.node AS partner", f"{distance} AS distance")
+        )
+
+    def _may_match(self, differences: str, both_sizes: str) -> str:
+        """SQL for whether two sets can be similar if they differ in so many tokens or more."""
+        share, whole = self.shingler.threshold.as_integer_ratio()
+        return f"({differences}) * {whole + share}L <= ({both_sizes}) * {whole - share}L"
+
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that pass the further orders' filters, with the exact ``is_link``."""
+        """The candidates that pass the bitmaps and further orders, with the exact ``is_link``."""
         shingler = self.shingler
         share, whole = shingler.threshold.as_integer_ratio()
-        meets = F.zip_with("prefixes_a", "prefixes_b", lambda a, b: F.arrays_overlap(a, b))
-        likely = self._with_both(candidates, "prefixes").where(F.array_min(meets))
+        width = "least(size(filters_a.bitmap), size(filters_b.bitmap))"
+        folded = " ^ ".join(
+            f"aggregate(sequence(i, size({own}) - 1, {width}), 0L, (bits, j) -> bits ^ {own}[j])"
+            for own in ("filters_a.bitmap", "filters_b.bitmap")
+        )
+        distance = f"aggregate(sequence(0, {width} - 1), 0L, (sum, i) -> sum + bit_count({folded}))"
+        shared = """array_min(zip_with(
+            filters_a.prefixes, filters_b.prefixes, (x, y) -> size(array_intersect(x, y))))"""
+        likely = (
+            self._with_both(candidates, "filters")
+            .where(self._may_match(distance, "filters_a.size + filters_b.size"))
+            .where(f"{shared} >= greatest(filters_a.min_shared, filters_b.min_shared)")
+        )
 
         @F.arrow_udf("n_common long, n_union long")
         def overlap(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -293,37 +360,23 @@ class _SelfJoin:
         return fetched.groupBy("a", "b").agg(*map(F.expr, sides))
 
 
-def _pairs_with_heads(postings: DataFrame) -> DataFrame:
-    """Each set with the head of its part of a list: the one with the fewest rarer tokens."""
-    head = F.min(F.struct("place", "node", "size", "reach"))
-    return _distinct_pairs(postings.withColumn("other", head.over(Window.partitionBy(*_PART))))
-
+def _in_parts(postings: DataFrame) -> DataFrame:
+    """Deal each long list of the stored postings into ``parts``."""
+    share = postings.count() // (2 * shuffle_tasks(postings.sparkSession))
+    per_part = min(max(share, _FEWEST_PER_PART), _POSTINGS_PER_PART)
+    return (
+        postings.withColumn("parts", F.ceil(F.col("n_sets") / per_part))
+        .withColumn("part", F.pmod(F.xxhash64("token", "node"), "parts"))
+        .drop("n_sets")
+    )
 
-def _pairs_across(postings: DataFrame) -> DataFrame:
-    """All candidates of the first order whose sets differ in ``component``.
 
-    One set of such a pair lies outside the list's ``main`` component, that of its head. So only
-    those look for partners, in each part of the list.
-    """
-    every_part = F.expr("explode(sequence(0, parts - 1))")
-    mains = (
-        postings.groupBy("token", "parts")
-        .agg(
-            F.expr("min(struct(place, node, component)).component AS main"),
-            F.expr("min(component) < max(component) AS is_mixed"),
-        )
-        .where("is_mixed")
-        .select("token", every_part.alias("part"), "main")
-    )
-    outsiders = postings.join(mains, _PART).where("component != main")
-    others = postings.select(*_PART, F.struct("node", "component", "size", "reach").alias("other"))
-    once = "other.component = main OR other.component < component"
-    return _distinct_pairs(outsiders.withColumn("part", every_part).join(others, _PART).where(once))
+def _with_heads(postings: DataFrame) -> DataFrame:
+    """Each set with the head of its part of a list: the one with the fewest rarer tokens."""
+    head = F.min(F.struct("place", "node", "size", "reach")).over(Window.partitionBy(*_PART))
+    met = postings.withColumn("other", head).where(f"node != other.node AND {_WITHIN_REACH}")
+    return met.selectExpr("node", "other.node AS partner")
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
-    return (
-        met.where("node != other.node AND size <= other.reach AND other.size <= reach")
-        .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
-        .distinct()
-    )
+    return met.selectExpr("least(node, partner) AS a", "greatest(node, partner) AS b").distinct()

@@ -4,6 +4,11 @@ Every order puts shingles that many documents share last. Among equally frequent
 order prefers long shingles, which seldom match by chance, and each further order is a different
 random one. A token holds its frequency class, its length and its hash from the high bits down, so
 sorting tokens gives the first order.
+
+In a set's *bitmap*, each token flips the bit that its hash names (Sandes et al., 2020). Shared
+tokens cancel, so two sets differ in at least as many tokens as their bitmaps do in bits. Widths are
+powers of two, and folding a bitmap by exclusive or gives that of a smaller width. The *outline* is
+the bitmap of the smallest.
 """
 
 from dataclasses import dataclass
@@ -13,9 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 from costloom.llm.arrays import (
-    as_bytes,
+    Words,
+    hashes_of,
+    kinds_of,
     lists_of,
     offsets_of,
     places_within,
@@ -29,7 +37,11 @@ from costloom.llm.arrays import (
 _CLASS_BITS = 5
 _LENGTH_BITS = 6
 _HASH_BITS = 64 - _CLASS_BITS - _LENGTH_BITS
-_COUNT_BUCKETS = 4096
+
+# An outline has this many 64-bit words, and a bitmap at least as many.
+OUTLINE_WORDS = 16
+# A bitmap has so many bits for each token in which its set may differ from a match.
+_BITS_PER_DIFFERENCE = 16
 
 
 def frequency_classes(tokens: np.ndarray, log_counts: np.ndarray) -> np.ndarray:
@@ -50,26 +62,11 @@ class Shingler:
     width: int
     threshold: Fraction
 
-    def counts(self, texts: pa.Array) -> pa.RecordBatch:
-        """All ``tokens`` of these texts, with the ``counts`` of texts that hold them.
-
-        They come as lists, a row for each hash ``bucket``: a row each would be far more to shuffle.
-        """
+    def hashes(self, texts: pa.Array) -> np.ndarray:
+        """An evenly spread hash of each token of each set, with the token's own low half."""
         unranked = np.zeros(1, np.uint8)
         tokens = np.concatenate([self._sets(part, unranked)[0] for part in slices(texts, 1 << 20)])
-        tokens.sort()
-        firsts = np.flatnonzero(run_starts(tokens))
-        tokens, counts = tokens[firsts].view(np.int64), np.diff(firsts, append=len(tokens))
-        buckets = (tokens % _COUNT_BUCKETS).astype(np.int16)
-        order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
-        used = np.flatnonzero(sizes)
-        return pa.record_batch(
-            {
-                "bucket": used,
-                "tokens": lists_of(tokens[order], sizes[used]),
-                "counts": lists_of(counts[order].astype(np.int32), sizes[used]),
-            }
-        )
+        return tokens >> (_HASH_BITS - 32) << 32 | tokens & 0xFFFFFFFF
 
     def signatures(self, texts: pa.Array, classes: np.ndarray) -> pa.StructArray:
         """Each set's 128-bit ``digest``, its ``size`` and its ``prefix`` under the first order.
@@ -85,29 +82,43 @@ class Shingler:
             prefix=self._prefixes(tokens.view(np.int64), sizes, self._hits(sizes)),
         )
 
-    def further_prefixes(self, texts: pa.Array, classes: np.ndarray, count: int) -> pa.ListArray:
-        """Each set's prefixes under ``count`` further orders, by the low half of each token."""
+    def filters(self, texts: pa.Array, classes: np.ndarray, count: int) -> pa.StructArray:
+        """Each set's ``outline``, its ``bitmap``, and its ``prefixes`` under ``count`` more orders.
+
+        These are lengthened like the first.
+        """
         tokens, sizes = self._sets(texts, classes)
         frequency = tokens >> (64 - _CLASS_BITS) << (64 - _CLASS_BITS)
         prefixes = []
         for seed in range(count):
             ranks = _sort_each(frequency | (scramble(tokens, seed) >> _CLASS_BITS), sizes)
-            prefixes.append(self._prefixes(ranks.astype(np.int32), sizes))
+            prefixes.append(self._prefixes(ranks.view(np.int64), sizes, self._hits(sizes)))
         by_text = np.arange(count * len(texts)).reshape(count, -1).T.ravel()
-        return lists_of(pa.concat_arrays(prefixes).take(by_text), np.full(len(texts), count))
+        words = sizes * float(1 / self.threshold - 1) * _BITS_PER_DIFFERENCE / 64
+        widths = 1 << np.ceil(np.log2(np.maximum(words, OUTLINE_WORDS))).astype(np.int64)
+        return struct_of(
+            outline=_bitmaps(tokens, sizes, np.full(len(texts), OUTLINE_WORDS)),
+            bitmap=_bitmaps(tokens, sizes, widths),
+            prefixes=lists_of(pa.concat_arrays(prefixes).take(by_text), np.full(len(texts), count)),
+        )
 
     def overlaps(self, first: pa.Array, second: pa.Array) -> pa.StructArray:
         """The sizes of intersection and union for pairs of texts, from the words themselves."""
-        sizes = np.zeros((2, len(first)), np.int64)
-        for row, texts in enumerate(zip(as_bytes(first), as_bytes(second))):
-            one, other = map(self._exact_set, texts)
-            common = len(one & other)
-            sizes[:, row] = common, len(one) + len(other) - common
-        return struct_of(n_common=sizes[0], n_union=sizes[1])
-
-    def _exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[step:] for step in range(min(self.width, len(words))))))
+        texts = pa.concat_arrays([first, second]).dictionary_encode()
+        sets, pairs = self._exact_sets(texts.dictionary), texts.indices.to_numpy().reshape(2, -1)
+        shared = (np.intersect1d(sets[a], sets[b], assume_unique=True) for a, b in pairs.T)
+        common = np.fromiter(map(len, shared), np.int64)
+        both = np.fromiter(map(len, sets), np.int64)[pairs].sum(axis=0)
+        return struct_of(n_common=common, n_union=both - common)
+
+    def _exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set, with one number for each distinct run of words in all of them."""
+        words, places, is_shingle = self._laid_out(texts)
+        ids = np.full(len(places) + (len(texts) + 1) * self.width, -1, np.int32)
+        ids[places] = words.ids
+        shingles = kinds_of(sliding_window_view(ids, self.width)[places[is_shingle]]).copy()
+        shingles, sizes = _distinct_of_each(shingles, words.rows[is_shingle], len(texts))
+        return np.split(shingles, offsets_of(sizes)[1:-1])
 
     def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
@@ -128,20 +139,25 @@ class Shingler:
         tokens, rows = self._tokens(texts)
         slots = tokens.view(np.int64) & (len(classes) - 1)
         tokens |= classes[slots].astype(np.uint64) << (64 - _CLASS_BITS)
-        is_new = run_starts(_sort_each(tokens, np.bincount(rows)), rows)
-        return tokens[is_new], np.bincount(rows[is_new], minlength=len(texts))
+        return _distinct_of_each(tokens, rows, len(texts))
+
+    def _laid_out(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words, their places in a row with blanks after each text, and which start a shingle.
+
+        The blanks let a text with too few words form a single, shorter shingle.
+        """
+        words = split_words(pc.ascii_lower(texts))
+        ends = np.cumsum(np.bincount(words.rows))[words.rows]
+        order = np.arange(len(words.ids))
+        is_shingle = (order + self.width <= ends) | run_starts(words.rows)
+        return words, order + words.rows * self.width, is_shingle
 
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Every shingle as a token without a class, and the text that it is from."""
-        words = split_words(pc.ascii_lower(texts))
-        word_hashes = np.fromiter(
-            map(xxhash.xxh3_64_intdigest, as_bytes(words.distinct)), np.uint64
-        )
-        # Blanks after each text let one with too few words form a single, shorter shingle.
-        places = np.arange(len(words.ids)) + words.rows * self.width
+        words, places, is_shingle = self._laid_out(texts)
         total = len(words.ids) + len(texts) * self.width
         hashes, lengths = np.zeros((2, total + self.width), np.uint64)
-        hashes[places] = word_hashes[words.ids]
+        hashes[places] = hashes_of(words.distinct)[words.ids]
         lengths[places] = pc.binary_length(words.distinct).to_numpy()[words.ids]
 
         mixed, length = np.zeros((2, total), np.uint64)
@@ -150,10 +166,23 @@ class Shingler:
             length += lengths[step : step + total]
         longest = 2**_LENGTH_BITS - 1
         tokens = (longest - np.minimum(length, longest)) << _HASH_BITS | mixed >> (64 - _HASH_BITS)
-        is_shingle = (lengths[places + self.width - 1] > 0) | run_starts(words.rows)
         return tokens[places[is_shingle]], words.rows[is_shingle]
 
 
+def _bitmaps(tokens: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> pa.ListArray:
+    """The bitmap of each of the sets, in so many words."""
+    bits, offsets = tokens.view(np.int64) & np.repeat(64 * widths - 1, sizes), offsets_of(widths)
+    words = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(words, np.repeat(offsets[:-1], sizes) + (bits >> 6), 1 << (bits & 63))
+    return lists_of(words, widths)
+
+
+def _distinct_of_each(values: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The sorted distinct values of each of ``count`` rows, end to end, and how many each has."""
+    is_new = run_starts(_sort_each(values, np.bincount(rows)), rows)
+    return values[is_new], np.bincount(rows[is_new], minlength=count)
+
+
 def _sort_each(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sort consecutive runs of the given sizes in place."""
     offsets = offsets_of(sizes).tolist()

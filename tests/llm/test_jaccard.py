@@ -85,6 +85,40 @@ def test_a_common_line_makes_no_pairs_even_if_it_is_not_ranked(spark, monkeypatc
     assert sum(tried) < 600
 
 
+def templated_texts(count: int, words: int, slots: int) -> list[str]:
+    """Texts from one template, whose evenly spread slots each take one of two words."""
+    dice, template, step = random.Random(count), prose(0, words).split(), words // slots
+    return [
+        " ".join(w + dice.choice("xy") * (at % step == step // 2) for at, w in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("count", "words", "slots"), [(300, 300, 30), (900, 300, 30), (60, 9000, 900)]
+)
+def test_verification_of_templated_texts_follows_the_links(spark, monkeypatch, count, words, slots):
+    verified, compared = jaccard._SelfJoin.verified, []
+
+    def verify_and_count(join, candidates):
+        compared.append((pairs := verified(join, candidates)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard._SelfJoin, "verified", verify_and_count)
+    texts = templated_texts(count, words, slots)
+    rows = records(jaccard_components(documents(spark, texts), 4, 0.85), "doc_id")
+    links = similar_pairs([shingles_of(text, 4) for text in texts], "0.85")
+    assert [row["component_id"] for row in rows] == least_reachable(count, links)
+    assert sum(compared) <= 3 * len(links) + 10 < count * (count - 1) / 200 + 10
+
+
+def test_bitmaps_of_different_widths_are_compared(spark):
+    words = [f"w{n}" for n in range(1000)]
+    texts = [" ".join(words[:size]) for size in (340, 390, 680, 790)]
+    rows = records(jaccard_components(documents(spark, texts), 4, 0.85), "doc_id")
+    assert [row["component_id"] for row in rows] == [0, 0, 2, 2]
+
+
 @pytest.mark.parametrize("batch_rows", [1, 3, 100])
 def test_shingles_are_counted_over_all_batches(spark, configure, monkeypatch, batch_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
