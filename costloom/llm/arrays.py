@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
+import io
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -95,6 +96,21 @@ def blobs_of(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
 
 
+def arrays_to_bytes(*arrays: np.ndarray) -> bytes:
+    """Some arrays with their shapes and types, as one value of a table."""
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, array)
+    return stream.getvalue()
+
+
+def arrays_from_bytes(stored: bytes) -> Iterator[np.ndarray]:
+    """The inverse of ``arrays_to_bytes``."""
+    stream = io.BytesIO(stored)
+    while stream.tell() < len(stored):
+        yield np.load(stream)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An array of structs from one array for each field."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

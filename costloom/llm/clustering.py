@@ -10,7 +10,6 @@ As in a columnar file, each page has its own dictionaries. A round is thus one s
 only its sums, and a task holds one page, however many vectors are equal or in one cluster.
 """
 
-import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -20,7 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import first_of_each, kinds_of, lists_of, offsets_of
+from costloom.llm.arrays import (
+    arrays_from_bytes,
+    arrays_to_bytes,
+    first_of_each,
+    kinds_of,
+    lists_of,
+    offsets_of,
+)
 from costloom.llm.steps import keep, limit_batches
 
 _DIGIT_BITS = 32
@@ -124,22 +130,19 @@ class SubvectorPage(NamedTuple):
     @classmethod
     def from_bytes(cls, stored: bytes) -> Self:
         """The inverse of ``to_bytes``."""
-        stream = io.BytesIO(stored)
-        return cls(*(np.load(stream) for _ in cls._fields))
+        return cls(*arrays_from_bytes(stored))
 
     def to_bytes(self) -> bytes:
         """The page as one value of a table."""
-        stream = io.BytesIO()
-        for array in self:
-            np.save(stream, array)
-        return stream.getvalue()
+        return arrays_to_bytes(*self)
 
     def nearest(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first nearest centroid of each vector, and the squared distance to it."""
         dictionaries, distances = self._dictionaries(np.abs(centroids).max()), 0
         parts = _in_blocks(centroids.astype(dictionaries[0].dtype), self.entries.shape[1])
         for entries, part, codes in zip(dictionaries, parts, self.codes):
-            table = (entries**2).sum(axis=1)[:, None] - entries @ (2 * part.T) + (part**2).sum(axis=1)
+            squares = (entries**2).sum(axis=1)[:, None] + (part**2).sum(axis=1)
+            table = squares - entries @ (2 * part.T)
             distances = distances + table.take(codes, axis=0)
         return distances.argmin(axis=1), distances.min(axis=1)
 
@@ -152,7 +155,7 @@ class SubvectorPage(NamedTuple):
         return np.hstack(sums)
 
     def _dictionaries(self, farthest: int) -> list[np.ndarray]:
-        """Each block's entries: in 64 bits if no distance to a value up to ``farthest`` passes them."""
+        """Each block's entries: in 64 bits if their distances to values up to ``farthest`` fit."""
         spread = int(np.abs(self.entries).max()) + farthest
         fits = len(self.codes) * self.entries.shape[1] * spread**2 < 2**63
         entries = self.entries.astype(np.int64) if fits else _exact(self.entries)

@@ -1,13 +1,15 @@
 """A hierarchical k-means tree and its best-bin-first traversal (Muja and Lowe, 2009)."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from math import ceil, log, sqrt
 from typing import Self
 
 import numpy as np
 
+from costloom.llm.arrays import first_of_each, kinds_of
+
 _LLOYD_STEPS = 12
 
 
@@ -21,20 +23,58 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int, seed: int = 0) -> Self:
+    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> Self:
         """Split a sample again and again, until nodes hold ``leaf_size`` vectors or equal ones."""
-        random = np.random.default_rng(seed)
+        return cls._grow(sample, branching, leaf_size, splits_equal=False)[0]
+
+    @classmethod
+    def file(cls, vectors: np.ndarray, branching: int, leaf_size: int) -> tuple[Self, np.ndarray]:
+        """A tree with at most ``leaf_size`` of the vectors in any leaf, and the leaf of each.
+
+        Equal vectors fill several leaves in their order.
+        """
+        return cls._grow(vectors, branching, leaf_size, splits_equal=True)
+
+    @classmethod
+    def _grow(
+        cls, sample: np.ndarray, branching: int, leaf_size: int, splits_equal: bool
+    ) -> tuple[Self, np.ndarray]:
+        random, leaves = np.random.default_rng(0), np.zeros(len(sample), np.int64)
         members, centers, optimism, children = [np.arange(len(sample))], [], [], []
-        for rows in members:
-            vectors = sample[rows]
+        for node, rows in enumerate(members):
+            vectors, leaves[rows] = sample[rows], node
             centers.append(vectors.mean(axis=0))
             optimism.append(sqrt(2 * log(len(rows)) * vectors.var(axis=0).mean()))
-            labels = _k_means(vectors, min(branching, ceil(len(rows) / leaf_size)), random)
+            count = min(branching, ceil(len(rows) / leaf_size))
+            labels = _k_means(vectors, count, random)
             parts = [rows[labels == label] for label in np.unique(labels)]
-            parts = parts if len(parts) > 1 else []
+            if len(parts) == 1:
+                parts = np.array_split(rows, count) if splits_equal and count > 1 else []
             children.append(range(len(members), len(members) + len(parts)))
             members.extend(parts)
-        return cls(np.array(centers), np.array(optimism), children)
+        return cls(np.array(centers), np.array(optimism), children), leaves
+
+    @classmethod
+    def from_arrays(cls, centers: np.ndarray, optimism: np.ndarray, children: np.ndarray) -> Self:
+        """The inverse of ``to_arrays``."""
+        return cls(centers, optimism, [range(*bounds) for bounds in children.tolist()])
+
+    def to_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tree in a form that a table can hold."""
+        bounds = [(below.start, below.stop) for below in self.children]
+        return self.centers, self.optimism, np.array(bounds)
+
+    def grafted(self, subtrees: Mapping[int, Self]) -> Self:
+        """This tree with the given subtrees in place of some of its leaves."""
+        centers, optimism, children = [self.centers], [self.optimism], list(self.children)
+        for leaf, subtree in subtrees.items():
+            shift = len(children) - 1
+            root, *lower = (range(own.start + shift, own.stop + shift) for own in subtree.children)
+            children[leaf] = root
+            children.extend(lower)
+            centers.append(subtree.centers[1:])
+            optimism.append(subtree.optimism[1:])
+        return type(self)(np.concatenate(centers), np.concatenate(optimism), children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest center."""
@@ -67,8 +107,13 @@ def _nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    labels = _nearest(vectors, random.choice(vectors, count, replace=False))
-    for _ in range(_LLOYD_STEPS if count > 1 else 0):
-        centers = [vectors[labels == label].mean(axis=0) for label in np.unique(labels)]
-        labels = _nearest(vectors, np.array(centers))
+    if count == 1:
+        return np.zeros(len(vectors), np.int64)
+    distinct = first_of_each(kinds_of(vectors))
+    labels = _nearest(vectors, vectors[random.permutation(distinct)[:count]])
+    for _ in range(_LLOYD_STEPS):
+        is_member = (np.flatnonzero(np.bincount(labels))[:, None] == labels).astype(np.float64)
+        before, labels = labels, _nearest(vectors, is_member @ vectors / is_member.sum(1)[:, None])
+        if np.array_equal(before, labels):
+            break
     return labels

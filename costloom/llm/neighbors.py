@@ -1,42 +1,57 @@
 """Approximate nearest neighbors by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is filed under a leaf. Leaves are packed
-into shards of bounded size; a crowded leaf fills several. A query walks the tree best bin first
-and travels only to the shards of its first leaves. How many leaves that takes is calibrated
-against an exact search.
+The upper levels of the tree, the *router*, are broadcast. Its leaves are *cells*, and executors
+split every crowded cell further until it fits a *shard*. A shard is one stored row: its vectors,
+and the lower levels of the tree, fitted on all of them. So leaves stay small at any size.
 
-A row takes no part if its id is null, or its vector is null, all zero, holds a null or non-finite
-value, or is not of the most common length. Of rows with one id, the least vector counts.
+A query walks the router best bin first and travels to the shards of its first cells, where it goes
+on in the same way. How many cells and leaves that takes is calibrated against an exact search.
+
+A row takes no part if its id is null, or its vector is null, all zero, or holds a null or
+non-finite value. Of rows with one id, the least vector counts. Vectors of each length have their
+own tree, and are the candidates of the queries of that length.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from math import ceil
+from math import ceil, inf
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import lists_of, places_within, run_starts
+from costloom.llm.arrays import arrays_from_bytes, arrays_to_bytes, offsets_of, places_within
 from costloom.llm.kmeans_tree import KMeansTree
-from costloom.llm.steps import bounded_sample, keep
+from costloom.llm.steps import bounded_sample, keep, limit_batches, workspace
 from costloom.operators.relational import top_per_group
+from costloom.operators.skew import lookup_join
 
-_ROUTES = "id long, vector array<double>, shard long, leaves array<long>"
-_FOUND = "query_id long, id long, score double, leaf long"
+_ROUTES = "id long, vector array<double>, shard long, turn long"
+_FOUND = "query_id long, id long, score double, shard long, turn long, visit long, scanned long"
 _QUERIES_AT_ONCE = 128
-_FEWEST_FITTED_PER_LEAF = 16
+_FEWEST_SAMPLED_PER_CELL, _SAMPLED_PER_CELL = 8, 256
 _WIDENING = 1.1
 
 
+class Visits(NamedTuple):
+    """A query goes to its first ``cells``, and reads ``leaves / n`` leaves of the n-th."""
+
+    cells: float
+    leaves: float
+
+
+EVERYWHERE = Visits(inf, inf)
+
+
 class Calibration(NamedTuple):
-    """A number of leaves to visit, and the recall that it gave the probing queries."""
+    """How far to search, and the recall that this gave the probing queries."""
 
-    visits: int
+    visits: Visits
     recall: float
 
 
@@ -52,7 +67,8 @@ def nearest_neighbors(
     """Index ``vectors``, calibrate to ``recall`` and search for every row of ``queries``.
 
     Returns ``query_id``, ``rank`` from 1, the neighbor's id, its exact ``score`` and the
-    ``measured_recall``. A query never finds its own id, and ties go to the smaller id.
+    ``measured_recall``. A query never finds its own id, and ties go to the smaller id. Other
+    columns are ignored, and without vectors or queries there are no rows.
     """
     index = VectorIndex.build(usable_vectors(vectors, id_col, vector_col))
     asked = keep(usable_vectors(queries, id_col, vector_col), "queries")
@@ -75,13 +91,39 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
+class Router(NamedTuple):
+    """The upper tree of one length, with the rows of each node and the bounds of its shards."""
+
+    tree: KMeansTree
+    sizes: list[int]
+    shards: np.ndarray
+
+
+class Shard(NamedTuple):
+    """A lower tree with its vectors, those of node i from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    tree: KMeansTree
+    bounds: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Self:
+        """The inverse of ``to_bytes``."""
+        *tree, bounds, ids, vectors = arrays_from_bytes(stored)
+        return cls(KMeansTree.from_arrays(*tree), bounds, ids, vectors)
+
+    def to_bytes(self) -> bytes:
+        """The shard as one value of a table."""
+        return arrays_to_bytes(*self.tree.to_arrays(), self.bounds, self.ids, self.vectors)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """The tree, and every ``(id, vector)`` stored with its ``leaf``."""
+    """The ``Router`` of each length, and every ``shard`` with its stored ``content``."""
 
-    tree: KMeansTree
-    rows: DataFrame
-    shards: "_Shards"
+    routers: Broadcast
+    shards: DataFrame
     block_rows: int
 
     @classmethod
@@ -91,100 +133,174 @@ class VectorIndex:
         *,
         branching: int = 16,
         leaf_rows: int = 128,
-        sample_values: int = 1 << 21,
         block_rows: int = 8192,
+        sample_values: int = 1 << 21,
+        router_values: int = 1 << 24,
     ) -> Self:
-        """Index ``usable_vectors``. The tree sees at most ``sample_values`` numbers of them.
+        """Index ``usable_vectors``, with at most ``leaf_rows`` in a leaf.
 
-        A task of a search holds at most about ``block_rows`` indexed vectors and as many queries.
+        A task holds about ``block_rows`` vectors at most, and in a search as many queries. A split
+        of a cell sees a sample of about ``sample_values`` numbers at most, and splits add at most
+        ``router_values`` numbers to the routers. A cell that cannot be split for that reason, or
+        because its vectors are equal, is dealt over several shards.
         """
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == dimension)
-        sampled = bounded_sample(vectors, ceil(sample_values / dimension), "id").toArrow()
-        sample = _matrix(sampled["vector"]) if count else np.zeros((1, 1))
-        leaf_size = max(_FEWEST_FITTED_PER_LEAF, leaf_rows * len(sample) // max(count, 1))
-        tree = KMeansTree.fit(sample, branching, leaf_size)
-
-        @F.arrow_udf("long")
-        def leaf(batch: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_matrix(batch)))
-
-        rows = keep(vectors.withColumn("leaf", leaf("vector")), "index")
-        sizes = dict(rows.groupBy("leaf").count().collect())
-        leaf_sizes = [sizes.get(node, 0) for node in range(len(tree.children))]
-        capacity = min(block_rows, max(leaf_rows, count // _tasks(rows)))
-        return cls(tree, rows, _Shards.pack(leaf_sizes, capacity), block_rows)
+        spark = vectors.sparkSession
+        limit_batches(spark)
+
+        def fill(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("id")
+            ids, matrix = rows["id"].to_numpy(), _matrix(rows["vector"])
+            tree, leaves = KMeansTree.file(matrix, branching, leaf_rows)
+            order = np.argsort(leaves, kind="stable")
+            bounds = offsets_of(np.bincount(leaves, minlength=len(tree.children)))
+            content = Shard(tree, bounds, ids[order], matrix[order]).to_bytes()
+            return pa.table({"shard": rows["shard"][:1], "content": [content]})
+
+        with workspace(spark, "index") as store:
+            rows = store(vectors)
+            capacity = min(block_rows, max(leaf_rows, 2 * rows.count() // _tasks(rows)))
+            grown = _grow_routers(rows, capacity, branching, sample_values, router_values)
+            routers = spark.sparkContext.broadcast(grown)
+
+            @F.arrow_udf("long")
+            def shard_of(batch: pa.Array, lots: pa.Array) -> pa.Array:
+                shards = np.zeros(len(batch), np.int64)
+                for length, at, matrix in _by_length(batch):
+                    tree, _, bounds = routers.value[length]
+                    cells = tree.leaves_of(matrix)
+                    parts = np.maximum(bounds[cells + 1] - bounds[cells], 1)
+                    shards[at] = bounds[cells] + lots.to_numpy()[at] % parts
+                return pa.array(shards)
+
+            filled = (
+                rows.withColumn("shard", shard_of("vector", F.xxhash64("id")))
+                .groupBy("shard")
+                .applyInArrow(fill, "shard long, content binary")
+            )
+            return cls(routers, keep(filled, "index", wide=True), block_rows)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, probes: int = 400
     ) -> Calibration:
-        """Widen the visits until ``probes`` queries find ``recall`` of their true neighbors."""
+        """Widen the visits until ``probes`` queries find ``recall`` of their true neighbors.
+
+        Half of the neighbors that may be missed are given to the cells, the rest to the leaves.
+        """
         if not 0 < recall <= 1:
             raise ValueError("recall must be in (0, 1]")
-        probing = keep(bounded_sample(self._fitting(queries), probes, "id"), "probes")
-        truth = self.search(probing, k).groupBy("query_id").agg(F.collect_list("leaf"))
-        vectors, needed = dict(probing.collect()), []
-        for query_id, leaves in truth.collect():
-            order = self.tree.best_bins(np.array(vectors[query_id]))
-            turn = {leaf: turn for turn, leaf in enumerate(order, 1)}
-            needed.extend(turn[leaf] for leaf in leaves)
-        needed, visits = np.array(needed or [1]), 1
-        while (reached := float(np.mean(needed <= visits))) < recall:
-            visits = ceil(visits * _WIDENING)
-        return Calibration(visits, reached)
-
-    def search(self, queries: DataFrame, k: int, visits: int | None = None) -> DataFrame:
-        """The ``k`` best of each query's first ``visits`` leaves; without ``visits``, of all rows.
-
-        A query goes on to further leaves while it has seen no more than ``k`` rows.
+        probing = keep(bounded_sample(queries, probes, "id"), "probes")
+        truth = self.search(probing, k).select("turn", "visit").collect()
+        turns, visits = np.array(truth or [(1, 1)]).T
+        cells = _widened(turns, (1 + recall) / 2)
+        needed = np.where(turns <= cells, (visits - 1) * turns + 1, inf)
+        leaves = _widened(needed, recall)
+        return Calibration(Visits(cells, leaves), float(np.mean(needed <= leaves)))
+
+    def search(self, queries: DataFrame, k: int, visits: Visits = EVERYWHERE) -> DataFrame:
+        """The ``k`` best of each query's ``candidates``, by ``rank``."""
+        order = [F.desc("score"), "id"]
+        best = top_per_group(self.candidates(queries, k, visits), ["query_id"], order, k)
+        return best.withColumnRenamed("place", "rank")
+
+    def candidates(self, queries: DataFrame, k: int, visits: Visits) -> DataFrame:
+        """Each query's ``k`` best in every ``shard`` that it visits, of the rows ``scanned`` there.
+
+        ``turn`` and ``visit`` say when the query reached the cell, and the leaf in it. A query goes
+        on while it has seen no more than ``k`` rows. A shard is copied for each ``block_rows``
+        queries that come to it, and not shuffled to a scan at all if none does.
         """
         if k < 1:
             raise ValueError("k must be positive")
-        tree, shards, queries = self.tree, self.shards, self._fitting(queries)
-        blocks = max(1, ceil(queries.count() / self.block_rows))
-
-        @F.arrow_udf("long")
-        def shard(leaves: pa.Array, lots: pa.Array) -> pa.Array:
-            at = leaves.to_numpy()
-            return pa.array(shards.first[at] + lots.to_numpy() % shards.counts[at])
-
-        routed = queries.repartition(max(blocks, _tasks(queries))).mapInArrow(
-            lambda batches: _route(batches, tree, shards, visits, k), _ROUTES
-        )
-        asking = routed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        filed = self.rows.withColumn("shard", shard("leaf", F.xxhash64("id"))).withColumn(
-            "block", F.expr(f"explode(sequence(0L, {blocks - 1}L))")
+        routers, tasks = self.routers, ceil(queries.count() / self.block_rows)
+        routes = queries.repartition(max(tasks, _tasks(queries))).mapInArrow(
+            lambda batches: _route(batches, routers.value, visits.cells, k), _ROUTES
         )
-        found = (
-            asking.groupBy("shard", "block")
-            .cogroup(filed.groupBy("shard", "block"))
-            .applyInArrow(lambda left, right: _scan(left, right, k), _FOUND)
+        routes = keep(routes, "routes")
+        copies = F.ceil(F.count("*") / self.block_rows).alias("copies")
+        loads = keep(routes.groupBy("shard").agg(copies), "routes")
+        asking = lookup_join(routes, loads, ["shard"], rows_per_task=self.block_rows)
+        asking = asking.withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
+        filed = lookup_join(self.shards, loads, ["shard"], spread_by=["shard"])
+        filed = filed.selectExpr("shard", "explode(sequence(0L, copies - 1)) AS copy", "content")
+        return (
+            asking.groupBy("shard", "copy")
+            .cogroup(filed.groupBy("shard", "copy"))
+            .applyInArrow(lambda left, right: _scan(left, right, visits.leaves, k), _FOUND)
         )
-        best = top_per_group(found, ["query_id"], [F.desc("score"), "id"], k)
-        return best.withColumnRenamed("place", "rank")
 
-    def _fitting(self, queries: DataFrame) -> DataFrame:
-        return queries.where(F.size("vector") == self.tree.centers.shape[1])
 
+def _grow_routers(
+    rows: DataFrame, capacity: int, branching: int, sample_values: int, room: int
+) -> dict[int, Router]:
+    """Split the cells of over twice ``capacity`` rows on executors, until none is left to split."""
+    trees, tried = {}, set()
+    while True:
+        shared = rows.sparkSession.sparkContext.broadcast(trees)
+        cells = _cell(shared) if trees else F.expr("0L")
+        placed = rows.withColumns({"length": F.size("vector"), "cell": cells})
+        sizes = placed.groupBy("length", "cell").count().collect()
+        crowded = [cell for cell in sizes if cell["count"] > 2 * capacity and cell[:2] not in tried]
+        for length, _, _ in sizes:
+            trees.setdefault(length, KMeansTree(np.zeros((1, length)), np.zeros(1), [range(0)]))
+        if not crowded or room <= 0:
+            return _routers(trees, sizes, capacity)
+        tried.update(cell[:2] for cell in crowded)
+
+        subtrees = defaultdict(dict)
+        for length, cell, stored in _splits(placed, crowded, capacity, branching, sample_values):
+            subtree = KMeansTree.from_arrays(*arrays_from_bytes(stored))
+            if (room := room - subtree.centers.size) < 0:
+                break
+            subtrees[length][cell] = subtree
+        trees = {length: tree.grafted(subtrees[length]) for length, tree in trees.items()}
+
+
+def _cell(trees: Broadcast) -> Column:
+    @F.arrow_udf("long")
+    def cell(batch: pa.Array) -> pa.Array:
+        cells = np.zeros(len(batch), np.int64)
+        for length, at, matrix in _by_length(batch):
+            cells[at] = trees.value[length].leaves_of(matrix)
+        return pa.array(cells)
+
+    return cell.asNondeterministic()("vector")
+
+
+def _splits(
+    placed: DataFrame, crowded: Sequence[tuple], capacity: int, branching: int, sample_values: int
+) -> Iterator[tuple[int, int, bytes]]:
+    """Each crowded cell with a subtree, fitted on an executor from a sample of the cell's rows."""
+    lengths, cells, sizes = np.array(crowded).T
+    shares = np.minimum(min(1, _SAMPLED_PER_CELL / capacity), sample_values / lengths / sizes)
+    wanted = pa.table({"length": lengths, "cell": cells, "share": shares})
+
+    def split(sample: pa.Table) -> pa.Table:
+        per_cell = max(_FEWEST_SAMPLED_PER_CELL, int(sample["share"][0].as_py() * capacity))
+        tree = KMeansTree.fit(_matrix(sample.sort_by("id")["vector"]), branching, per_cell)
+        stored = pa.array([arrays_to_bytes(*tree.to_arrays())])
+        return sample.select(["length", "cell"]).slice(0, 1).append_column("tree", stored)
+
+    subtrees = (
+        placed.join(F.broadcast(placed.sparkSession.createDataFrame(wanted)), ["length", "cell"])
+        .where(f"pmod(xxhash64(id, cell), {2**40}) < share * {2**40}")
+        .groupBy("length", "cell")
+        .applyInArrow(split, "length int, cell long, tree binary")
+    )
+    return keep(subtrees, "index", wide=True).orderBy("length", "cell").toLocalIterator()
 
-class _Shards(NamedTuple):
-    """For each node of the tree: its rows, its first shard and how many shards it fills."""
-
-    sizes: np.ndarray
-    first: np.ndarray
-    counts: np.ndarray
 
-    @classmethod
-    def pack(cls, sizes: list[int], capacity: int) -> Self:
-        counts = np.maximum(1, -(-np.array(sizes) // capacity))
-        first, shard, filled = [], 0, 0
-        for size, count in zip(sizes, counts):
-            if filled and filled + size > capacity:
-                shard, filled = shard + 1, 0
-            first.append(shard)
-            shard, filled = shard + count - 1, filled + size
-        return cls(np.array(sizes), np.array(first), counts)
+def _routers(
+    trees: Mapping[int, KMeansTree], cells: Iterable[tuple], capacity: int
+) -> dict[int, Router]:
+    """Number the shards that the cells fill."""
+    sizes = {length: [0] * len(tree.children) for length, tree in sorted(trees.items())}
+    for length, cell, size in cells:
+        sizes[length][cell] = size
+    routers, first = {}, 0
+    for length, own in sizes.items():
+        bounds = first + offsets_of(-(-np.array(own) // capacity))
+        routers[length], first = Router(trees[length], own, bounds), bounds[-1]
+    return routers
 
 
 def _tasks(rows: DataFrame) -> int:
@@ -196,70 +312,93 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _route(
-    batches: Iterable[pa.RecordBatch], tree: KMeansTree, shards: _Shards, visits: int | None, k: int
-) -> Iterator[pa.RecordBatch]:
-    """One row for each query and shard, with the leaves to read there."""
+def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that occurs, with the places of its vectors and their matrix."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        yield length, at, _matrix(vectors.take(at))
+
 
-    def visited(query: np.ndarray) -> list[int]:
-        order = tree.best_bins(query)
-        leaves = list(islice(order, visits))
-        while shards.sizes[leaves].sum() <= k and (leaf := next(order, None)) is not None:
-            leaves.append(leaf)
-        return sorted(leaves)
+def _widened(needed: np.ndarray, recall: float) -> int:
+    width = 1
+    while np.mean(needed <= width) < recall:
+        width = ceil(width * _WIDENING)
+    return width
 
+
+def _walk(
+    tree: KMeansTree, sizes: Sequence[int], queries: np.ndarray, limits: Iterable[float], k: int
+) -> np.ndarray:
+    """The query, the leaf and the turn of each visit, up to each query's last turn in ``limits``.
+
+    Empty leaves are passed over, and the first turn lasts until more than ``k`` rows are seen.
+    """
+    visits = []
+    for row, (query, limit) in enumerate(zip(queries, limits)):
+        seen = 0
+        for place, leaf in enumerate((leaf for leaf in tree.best_bins(query) if sizes[leaf]), 1):
+            if (turn := place if seen > k else 1) > limit:
+                break
+            visits += row, leaf, turn
+            seen += sizes[leaf]
+    return np.array(visits, np.int64).reshape(-1, 3).T
+
+
+def _route(
+    batches: Iterable[pa.RecordBatch], routers: Mapping[int, Router], last_turn: float, k: int
+) -> Iterator[pa.RecordBatch]:
+    """One row for each query and each shard of its first cells."""
     for batch in batches:
         for begin in range(0, len(batch), _QUERIES_AT_ONCE):
             part = batch.slice(begin, _QUERIES_AT_ONCE)
-            lists = [visited(query) for query in _matrix(part["vector"])]
-            leaves = np.concatenate(lists)
-            copies = shards.counts[leaves]
-            rows = np.repeat(np.repeat(np.arange(len(part)), list(map(len, lists))), copies)
-            leaves = np.repeat(leaves, copies)
-            targets = shards.first[leaves] + places_within(copies)
-            firsts = np.flatnonzero(run_starts(rows, targets))
-            yield (
-                part.take(rows[firsts])
-                .append_column("shard", pa.array(targets[firsts]))
-                .append_column("leaves", lists_of(leaves, np.diff(firsts, append=len(rows))))
-            )
-
-
-def _scan(queries: pa.Table, filed: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best among the rows of its leaves in one shard."""
-    none = np.empty(0, np.int64)
-    found = [pa.table({"query_id": none, "id": none, "score": np.empty(0), "leaf": none})]
+            for length, at, matrix in _by_length(part["vector"]):
+                if length not in routers:
+                    continue
+                tree, sizes, bounds = routers[length]
+                rows, cells, turns = _walk(tree, sizes, matrix, [last_turn] * len(at), k)
+                copies = bounds[cells + 1] - bounds[cells]
+                shards = np.repeat(bounds[cells], copies) + places_within(copies)
+                yield (
+                    part.take(np.repeat(at[rows], copies))
+                    .append_column("shard", pa.array(shards))
+                    .append_column("turn", pa.array(np.repeat(turns, copies)))
+                )
+
+
+def _scan(queries: pa.Table, filed: pa.Table, leaves: float, k: int) -> pa.Table:
+    """Each query's ``k`` best among the rows of its first leaves in one shard."""
     if not len(queries) or not len(filed):
-        return found[0]
-    filed = filed.sort_by("leaf")
-    ids, leaves = filed["id"].to_numpy(), filed["leaf"].to_numpy()
-    vectors = _matrix(filed["vector"])
-    bounds = [*np.flatnonzero(run_starts(leaves)), len(leaves)]
+        return pa.table({})
+    tree, bounds, ids, vectors = Shard.from_bytes(filed["content"][0].as_py())
+    sizes, largest, found = np.diff(bounds), np.abs(vectors).max(), []
     for part in queries.to_batches(_QUERIES_AT_ONCE):
         query_ids, asking = part["id"].to_numpy(), _matrix(part["vector"])
-        visitors = pc.list_parent_indices(part["leaves"]).to_numpy()
-        wanted = part["leaves"].flatten().to_numpy()
-        rough = np.full((len(part), len(ids)), -np.inf)
-        for begin, end in zip(bounds, bounds[1:]):
-            here = visitors[wanted == leaves[begin]]
-            rough[here, begin:end] = asking[here] @ vectors[begin:end].T
-        rough[query_ids[:, None] == ids] = -np.inf
-        rows, columns, scores = _exact_best(rough, asking, vectors, ids, k)
-        result = query_ids[rows], ids[columns], scores, leaves[columns]
-        found.append(pa.table(list(result), schema=found[0].schema))
+        limits = np.ceil(leaves / part["turn"].to_numpy()).tolist()
+        visitors, visited, turns = _walk(tree, sizes.tolist(), asking, limits, k)
+        per_query = np.bincount(visitors)
+        slots = places_within(per_query)
+        rough = np.full((len(part), per_query.max(), sizes.max()), -np.inf)
+        for leaf in np.unique(visited):
+            here, own = np.flatnonzero(visited == leaf), slice(bounds[leaf], bounds[leaf + 1])
+            products = asking[visitors[here]] @ vectors[own].T
+            products[query_ids[visitors[here], None] == ids[own]] = -np.inf
+            rough[visitors[here], slots[here], : sizes[leaf]] = products
+
+        # Matrix products round differently by position, so near winners are summed again in order.
+        last = min(k, rough[0].size)
+        bar = np.partition(rough.reshape(len(part), -1), -last, axis=1)[:, -last]
+        bar -= 1e-12 * np.abs(asking).sum(axis=1) * largest
+        rows, slot, place = np.nonzero((rough >= bar[:, None, None]) & (rough > -np.inf))
+        visit = offsets_of(per_query)[rows] + slot
+        columns, scores = bounds[visited[visit]] + place, np.zeros(len(rows))
+        for left, right in zip(asking.T, vectors.T):
+            scores += left[rows] * right[columns]
+        best = np.lexsort((ids[columns], -scores, rows))[places_within(np.bincount(rows)) < k]
+
+        rows = rows[best]
+        result = {"query_id": query_ids[rows], "id": ids[columns[best]], "score": scores[best]}
+        result |= {name: part[name].take(rows) for name in ("shard", "turn")}
+        scanned = np.bincount(visitors, sizes[visited]).astype(np.int64)
+        found.append(pa.table({**result, "visit": turns[visit[best]], "scanned": scanned[rows]}))
     return pa.concat_tables(found)
-
-
-def _exact_best(
-    rough: np.ndarray, asking: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Matrix products round differently by position, so near winners are summed again in order."""
-    last = min(k, len(ids))
-    slack = 1e-12 * np.abs(asking).sum(axis=1) * np.abs(vectors).max()
-    bar = np.partition(rough, -last, axis=1)[:, -last] - slack
-    rows, columns = np.nonzero((rough >= bar[:, None]) & (rough > -np.inf))
-    scores = np.zeros(len(rows))
-    for left, right in zip(asking.T, vectors.T):
-        scores += left[rows] * right[columns]
-    order = np.lexsort((ids[columns], -scores, rows))[places_within(np.bincount(rows)) < k]
-    return rows[order], columns[order], scores[order]

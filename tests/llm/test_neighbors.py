@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from costloom.llm.kmeans_tree import KMeansTree
-from costloom.llm.neighbors import VectorIndex, nearest_neighbors, usable_vectors
+from costloom.llm.neighbors import Shard, VectorIndex, Visits, nearest_neighbors, usable_vectors
 from costloom.llm.queries import nearest_vectors
 from tests.llm.support import records, sample_rows
 from tests.support import data_folder
@@ -38,6 +38,11 @@ def recall_of(rows: list[dict], vectors: np.ndarray, k: int) -> float:
     return sum(hits) / (k * len(found))
 
 
+def leaf_sizes(index: VectorIndex) -> np.ndarray:
+    shards = (Shard.from_bytes(row["content"]) for row in records(index.shards))
+    return np.concatenate([np.diff(shard.bounds) for shard in shards])
+
+
 def test_the_traversal_reaches_every_leaf_once():
     sample = np.random.default_rng(0).normal(size=(900, 8))
     tree = KMeansTree.fit(sample, branching=4, leaf_size=20)
@@ -60,14 +65,47 @@ def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
     vectors[::3] = 2 * vectors[0]
     usable = usable_vectors(embeddings(spark, vectors), "vec_id", "embedding")
     index = VectorIndex.build(usable, leaf_rows=16, block_rows=25)
-    assert index.shards.counts.max() >= 8
+    router = index.routers.value[8]
+    assert np.diff(router.shards).max() >= 8 and max(leaf_sizes(index)) <= 16
     queries = usable.where("id % 10 = 0")
     exact = [row["id"] for row in records(index.search(queries, 5), "query_id", "rank")]
     assert exact == [
         row for query in range(0, 600, 10) for row in true_neighbors(vectors, query, 5)
     ]
-    assert index.calibrate(queries, 5, 0.9).visits < np.count_nonzero(index.shards.sizes) / 2
-    assert index.search(queries, 40, visits=1).count() == 60 * 40
+    assert index.calibrate(queries, 5, 0.9).visits.cells < np.count_nonzero(router.sizes) / 2
+    assert index.search(queries, 40, Visits(1, 1)).count() == 60 * 40
+
+
+def test_the_tree_outgrows_its_samples_and_a_query_reads_ever_less_of_it(spark):
+    shares, trips = [], []
+    for count in (3_000, 18_000):
+        dice = np.random.default_rng(count)
+        topics = dice.normal(size=(count // 500, 24))
+        vectors = topics[dice.integers(len(topics), size=count)] + dice.normal(size=(count, 24)) / 5
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        usable = usable_vectors(embeddings(spark, vectors), "vec_id", "embedding")
+        index = VectorIndex.build(usable, leaf_rows=32, block_rows=400, sample_values=24 * 150)
+        assert max(leaf_sizes(index)) <= 32 and sum(leaf_sizes(index)) == count
+        assert max(index.routers.value[24].sizes) <= 800
+
+        queries = usable.where("id % 20 = 0")
+        visits = index.calibrate(queries, 10, 0.95).visits
+        found = index.candidates(queries, 10, visits).toPandas()
+        best = found.sort_values(["score", "id"], ascending=[False, True])
+        best = best.groupby("query_id").head(10)
+        best = best.assign(vec_id=best["id"], rank=best.groupby("query_id").cumcount() + 1)
+        assert recall_of(best.to_dict("records"), vectors, 10) >= 0.9
+        visited = found.drop_duplicates(["query_id", "shard"])
+        shares.append(visited["scanned"].sum() / (count * count / 20))
+        trips.append(len(visited) / count)
+    assert shares[1] < shares[0] / 2 and trips[1] < 3 * trips[0]
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.0], [0.0, 3.0], [1.0, 1.0, 1.0], [1.0, 2.0, 3.0], [4.0]]
+    table = embeddings(spark, vectors, [0, 1, 2, 20, 21, 40])
+    found = nearest_neighbors(table, table.where("vec_id % 20 = 0")).drop("measured_recall")
+    assert sorted(found.collect()) == [(0, 1, 1, 2.0), (0, 2, 2, 0.0), (20, 1, 21, 6.0)]
 
 
 def test_unusable_rows_take_no_part(spark):
