@@ -1,4 +1,4 @@
-"""The minimizer that fits the small convex models."""
+"""The minimizers that fit the small convex models."""
 
 from collections import deque
 from collections.abc import Callable
@@ -26,6 +26,35 @@ def minimize(
     return point
 
 
+def fit_svm(
+    kernel: np.ndarray, among: np.ndarray, signs: np.ndarray, costs: np.ndarray, steps: int = 60
+) -> tuple[np.ndarray, float]:
+    """A Nyström SVM: the coefficients of the landmarks, and the bias.
+
+    ``kernel`` compares the examples with the landmarks, and ``among`` those with each other. The
+    squared hinge loss is minimized in the span of the landmarks by Newton steps (Chapelle, 2007).
+    """
+    scale = np.append(1 / among.diagonal(), 1)
+    signed = np.column_stack([kernel, np.ones(len(kernel))])
+    signed *= scale
+    signed *= signs[:, None]
+    penalty = np.pad(among, (0, 1)) * scale * scale[:, None]
+
+    def loss(point: np.ndarray) -> float:
+        return point @ penalty @ point + costs @ np.maximum(1 - signed @ point, 0) ** 2
+
+    point = np.zeros(len(scale))
+    for _ in range(steps):
+        is_short, before = signed @ point < 1, loss(point)
+        weighted = signed[is_short].T * costs[is_short]
+        move = np.linalg.lstsq(penalty + weighted @ signed[is_short], weighted.sum(1))[0] - point
+        tries = (point + size * move for size in 0.5 ** np.arange(20))
+        point = next((tried for tried in tries if loss(tried) < before), point)
+        if loss(point) > before * (1 - 1e-9):
+            break
+    return (point * scale)[:-1], float(point[-1])
+
+
 def _curved(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The gradient times the inverse Hessian that the recent steps suggest."""
     if not history:

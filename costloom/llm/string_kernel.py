@@ -1,136 +1,120 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between words and landmark words.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between sentences and landmarks.
 
-Two words are alike if they hold the same letters in the same order, next to each other or not.
-Every letter skipped costs a factor of ``DECAY``, however long the gap is.
-Short subsequences survive misspelling, and long ones tell similar words apart. The edges of a word
-count as letters. The kernel is normalized, so a word scores 1 against itself.
+A sentence is *read* from the start of one of its words to its end. Two readings are alike if they
+open with the same letter and go on with the same letters in the same order, next to each other or
+not. A space is a letter like any other, so subsequences run across words. Subsequences of every
+length count: each further letter gains a factor of ``GAIN``, and each skipped one costs ``DECAY``.
+An inserted letter therefore lowers the kernel a little, and a missing one a lot.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
-from itertools import combinations
-from math import comb
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+from math import log
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from costloom.llm.arrays import places_within, run_starts, scramble
+from costloom.llm.arrays import offsets_of
 
-LENGTHS = (3, 4)
+GAIN = 12.0
 DECAY = 0.6
+# Longer landmarks could overflow single precision.
+LONGEST_LANDMARK = 16
 
-# Subsequences are hashed to this many bits.
-_CODE_BITS = 22
-_SUBSEQUENCES_AT_ONCE = 1 << 17
+# The recursion stops once it has skipped so many letters that 0.0001 of a weight is left.
+_NEGLIGIBLE_SKIPS = round(log(1e-4, DECAY))
+_STATES_AT_ONCE = 1 << 16
+_NO_LETTER = 2**32 - 1
 
 
-@dataclass(frozen=True)
-class KernelSum:
-    """A weighted sum of kernel values against landmarks, as one weight for each subsequence."""
+class Readings(NamedTuple):
+    """Reading i is the code points ``letters[starts[i]:stops[i]]``, and is not empty."""
 
-    codes: np.ndarray
-    weights: np.ndarray
+    letters: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
 
-    def __call__(self, words: pa.Array) -> np.ndarray:
-        table = np.zeros(1 << _CODE_BITS, np.float32)
-        table[self.codes] = self.weights
-        result = np.zeros(len(words))
-        for rows, letters in _by_length(words):
-            codes, weights = _subsequences(letters)
-            result[rows] = np.einsum("s,sw->w", weights, table.take(codes)) / _norms(letters)
-        return result
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> Self:
+        """Each text as one reading."""
+        edges = offsets_of(np.fromiter(map(len, texts), np.int64))
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        return cls(letters, edges[:-1], edges[1:])
+
+    def take(self, rows: np.ndarray) -> Self:
+        """Some of the readings."""
+        return type(self)(self.letters, self.starts[rows], self.stops[rows])
 
 
 class Landmarks:
-    """Some words, indexed by their subsequences."""
-
-    def __init__(self, words: pa.Array) -> None:
-        rows, sizes, codes, values = map(np.concatenate, zip(*_feature_vectors(words)))
-        order = np.argsort(codes)
-        self.count, self.owners = len(words), np.repeat(rows, sizes)[order]
-        self.codes, self.values = codes[order], values[order]
-
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """The kernel values, with a row for each word and a column for each landmark."""
-        result = np.zeros((len(words), self.count), np.float32)
-        for rows, sizes, codes, values in _feature_vectors(words):
-            firsts = np.searchsorted(self.codes, codes)
-            hits = np.searchsorted(self.codes, codes, side="right") - firsts
-            met = np.repeat(firsts, hits) + places_within(hits)
-            cells = np.arange(len(rows)).repeat(sizes).repeat(hits) * self.count + self.owners[met]
-            sums = np.bincount(
-                cells, values.repeat(hits) * self.values[met], len(rows) * self.count
-            )
-            result[rows] = sums.reshape(len(rows), -1)
-        return result
-
-    def weighted_sum(self, coefficients: np.ndarray) -> KernelSum:
-        """``kernel(words) @ coefficients``, at a cost that does not grow with the landmarks."""
-        firsts = np.flatnonzero(run_starts(self.codes))
-        weights = np.add.reduceat(self.values * coefficients[self.owners], firsts)
-        return KernelSum(self.codes[firsts], weights.astype(np.float32))
-
-
-def _feature_vectors(words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sparse unit vectors of words that are not empty, a group of equally long words at a time.
-
-    Yields the words' rows, the size of each vector, and all codes and values end to end.
+    """Short readings that all others are compared with."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        self.texts, by_initial = list(texts), defaultdict(dict)
+        for column, text in enumerate(texts):
+            by_initial[ord(text[0])][column] = text
+        self._tries = {initial: _Trie(own) for initial, own in by_initial.items()}
+
+    def kernel(self, readings: Readings) -> np.ndarray:
+        """The kernel values, with a row for each reading and a column for each landmark."""
+        return self.weighted_sums(readings, np.eye(len(self.texts)))
+
+    def weighted_sums(self, readings: Readings, coefficients: np.ndarray) -> np.ndarray:
+        """``kernel(readings) @ coefficients``, without holding that matrix."""
+        mixes = np.atleast_2d(coefficients.T)
+        sums = np.zeros((len(readings.starts), len(mixes)))
+        initials = readings.letters[readings.starts]
+        for initial, trie in self._tries.items():
+            rows = np.flatnonzero(initials == initial)
+            lengths = np.minimum(readings.stops[rows] - readings.starts[rows], trie.reach)
+            order = np.argsort(lengths.astype(np.uint8), kind="stable")
+            used = np.flatnonzero(mixes[:, trie.columns].any(axis=1))
+            own, step = mixes[np.ix_(used, trie.columns)], _STATES_AT_ONCE // len(trie.letters) + 1
+            for part in np.split(order, range(0, len(order), step))[1:]:
+                starts = readings.starts[rows[part]]
+                found = trie.recurse(readings.letters, starts, lengths[part], own)
+                sums[np.ix_(rows[part], used)] = found
+        return sums.reshape(len(sums), *coefficients.shape[1:])
+
+
+class _Trie:
+    """The landmarks with one initial, and the kernel's recursion over their shared prefixes.
+
+    Each node has a state: the weight of the common subsequences that its letter can extend. A match
+    adds that weight to the nodes below it, and to the totals of their landmarks. The decay depends
+    only on where a subsequence ends, so only the totals need it.
     """
-    for rows, letters in _by_length(words):
-        codes, weights = _subsequences(letters)
-        found = np.sort(codes.T.astype(np.int64, order="C") << 32 | np.arange(len(weights)))
-        codes = (found >> 32).astype(np.uint32).ravel()
-        is_new = run_starts(codes).reshape(found.shape)
-        is_new[:, 0] = True
-        firsts, sizes = np.flatnonzero(is_new), is_new.sum(axis=1)
-        values = np.add.reduceat(weights.take(found.ravel() & (2**32 - 1)), firsts)
-        yield rows, sizes, codes[firsts], values / _norms(letters).repeat(sizes)
-
-
-def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded groups of equally long words: their rows, and their letters between edges."""
-    lengths = pc.utf8_length(words).to_numpy()
-    for length in np.unique(lengths).tolist():
-        group = np.flatnonzero(lengths == length)
-        step = max(1, _SUBSEQUENCES_AT_ONCE // sum(comb(length + 2, size) for size in LENGTHS))
-        for rows in np.split(group, range(step, len(group), step)):
-            joined = " " + "  ".join(words.take(rows).to_numpy(zero_copy_only=False)) + " "
-            yield rows, np.frombuffer(joined.encode("utf-32-le"), np.uint32).reshape(len(rows), -1)
-
-
-def _subsequences(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each choice of places (rows) in each word (columns), and each choice's weight."""
-    mixed, codes, weights = np.zeros((1, len(letters)), np.uint32), [], []
-    for turn in range(max(LENGTHS)):
-        shorter, last, weight = _choices(letters.shape[1], turn + 1)
-        mixed = mixed.take(shorter, axis=0)
-        mixed += scramble(letters.T, turn).astype(np.uint32, order="C").take(last, axis=0)
-        if turn + 1 in LENGTHS:
-            codes.append(mixed >> (32 - _CODE_BITS))
-            weights.append(weight)
-    return np.concatenate(codes), np.concatenate(weights)
-
-
-@cache
-def _choices(width: int, length: int) -> tuple[np.ndarray, ...]:
-    """Every choice of ``length`` places: the shorter one it extends, its last place, its weight."""
-    numbers = {places: at for at, places in enumerate(combinations(range(width), length - 1))}
-    found = [(numbers[each[:-1]], each[0], each[-1]) for each in combinations(range(width), length)]
-    shorter, first, last = np.array(found, np.int64).reshape(-1, 3).T.copy()
-    return shorter, last, DECAY ** (last - first + 1 - length)
-
-
-def _norms(letters: np.ndarray) -> np.ndarray:
-    """The root of each word's kernel with itself, by the recursion over subsequence lengths."""
-    places = np.arange(letters.shape[1])
-    gaps = np.tril(DECAY ** (places[:, None] - places - 1.0), -1)
-    equal = (letters[:, :, None] == letters[:, None, :]).astype(np.float64)
-    ending_here, total = equal, np.zeros(len(letters))
-    for length in range(1, max(LENGTHS) + 1):
-        if length > 1:
-            ending_here = equal * (gaps @ ending_here @ gaps.T)
-        if length in LENGTHS:
-            total += ending_here.sum(axis=(1, 2))
-    return np.sqrt(total)
+
+    def __init__(self, texts: Mapping[int, str]) -> None:
+        prefixes = {text[:size] for text in texts.values() for size in range(1, len(text) + 1)}
+        nodes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
+        depths = np.array([len(node) - 1 for node in nodes])
+        self.columns, self.reach = list(texts), depths[-1] + _NEGLIGIBLE_SKIPS
+        self.letters = np.array([_NO_LETTER, *(ord(node[-1]) for node in nodes[1:])], np.uint32)
+        self.levels = [
+            (slice(begin, end), np.array([nodes.index(node[:-1]) for node in nodes[begin:end]]))
+            for begin, end in pairwise(offsets_of(np.bincount(depths))[2:])
+        ]
+        is_above = [[text.startswith(node) for node in nodes] for text in texts.values()]
+        self.to_totals = is_above * DECAY**depths
+
+    def recurse(
+        self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, mixes: np.ndarray
+    ) -> np.ndarray:
+        """Weighted sums of the kernel values of some readings, taking a letter of all at a time."""
+        places = np.arange(1, lengths.max())
+        read = letters.take(starts[:, None] + places, mode="clip") * (places < lengths[:, None])
+        alphabet, spelling = np.unique(self.letters, return_inverse=True)
+        weights = np.ones((len(self.letters), len(starts)), np.float32)
+        to_totals = (mixes @ self.to_totals).astype(np.float32)
+        totals = np.repeat(mixes.sum(axis=1, keepdims=True), len(starts), axis=1)
+        for place, row in zip(places, np.ascontiguousarray(read.T)):
+            matched = ((row == alphabet[:, None]) * np.float32(GAIN / DECAY**2)).take(spelling, 0)
+            matched *= weights
+            totals += to_totals @ matched * DECAY**place
+            for nodes, parents in self.levels:
+                from_above = matched.take(parents, axis=0)
+                weights[nodes] += from_above
+                matched[nodes] += from_above
+        return totals.T

@@ -1,12 +1,14 @@
 """Toxicity by a subsequence string-kernel SVM with Nyström landmarks.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence. The SVM is trained
-on labelled sentences in that sense (Andrews et al., 2002): each pass represents a sentence by its
-highest-scoring word and fits again. The kernel forgives inserted and missing letters; marks inside
-a word are dropped and spelled-out letters are joined before it sees them.
+A sentence is as toxic as its worst reading, from any of its words on, and a document as its worst
+sentence. The SVM is trained on labelled sentences in that sense (Andrews et al., 2002): each pass
+represents a sentence by its highest-scoring reading and fits again. The first landmarks are stems
+that cover the toxic sentences, and each pass adds the words that it judges worst. Virtual examples,
+toxic readings with characters put in, widen an insult's margin as far as clean text allows.
+Marks inside a word are dropped and spelled-out letters are joined before the kernel sees them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import log
 
 import numpy as np
@@ -15,49 +17,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import Words, as_bytes, lists_of, run_starts, split_words
-from costloom.llm.optimize import minimize
-from costloom.llm.steps import (
-    BATCH_BYTES,
-    Store,
-    bounded_sample,
-    keep,
-    over_texts,
-    unwrap,
-    workspace,
-    wrap,
-)
-from costloom.llm.string_kernel import KernelSum, Landmarks
+from costloom.llm.arrays import Words, as_bytes, lists_of, offsets_of, run_starts, split_words
+from costloom.llm.optimize import fit_svm, minimize
+from costloom.llm.steps import Store, bounded_sample, keep, over_texts, unwrap, workspace, wrap
+from costloom.llm.string_kernel import LONGEST_LANDMARK, Landmarks, Readings
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
-# A longer word is read in overlapping pieces of this many letters.
-_LONGEST_WORD = 20
 _STEM_LETTERS = (4, 5, 7)
 # A marker is this many times more common in toxic texts than in clean ones.
 _MARKER_RATIO = 8
-_FIRST_CLEAN_WORDS = 50
-_PASSES = 6
-_SVM_COST = 4.0
+_PASSES = 4
+_SVM_COST = 0.01
+# What a virtual example has put into its first word, where ``*`` matches nothing, and its weight.
+_INSERTIONS = {" ": 0.05, "*": 0.05, "**": 0.05, "***": 0.01}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's SVM decision is ``kernel(word) + bias``; a sigmoid makes that a probability."""
+    """A reading's decision is ``kernel @ coefficients + bias``; a sigmoid gives its score."""
 
-    kernel: KernelSum | None = None
+    landmarks: Landmarks = field(default_factory=lambda: Landmarks([]))
+    coefficients: np.ndarray = field(default_factory=lambda: np.zeros(0))
     bias: float = -1.0
     slope: float = 4.0
     shift: float = 0.0
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """Score whole texts. One without words counts as a plainly clean sentence."""
-        decisions = np.full(len(texts), -1.0)
-        if self.kernel:
-            words = _plain_words(texts)
-            scores = self.kernel(words.distinct)[words.ids] + self.bias
-            firsts = np.flatnonzero(run_starts(words.rows))
-            decisions[words.rows[firsts]] = np.maximum.reduceat(scores, firsts)
-        return pa.array(_sigmoid(self.slope * decisions + self.shift))
+        words, ends_sentence = _plain_words(texts)
+        readings = _readings(words, ends_sentence)
+        scores = self.landmarks.weighted_sums(readings, self.coefficients) + self.bias
+        decisions = np.full(len(texts), min(self.bias, -1.0))
+        np.maximum.at(decisions, words.rows, scores)
+        return pa.array(_sigmoid(self.slope * _softened(decisions) + self.shift))
 
 
 def score_toxicity(
@@ -65,9 +57,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` up, without a shuffle.
 
-    Only the text counts, all of it. Null and empty texts get a low score; repeated rows stay.
+    Only the text counts, all of it. Null and empty texts get a low score; repeated rows stay, an
+    empty table gives an empty one, and the added columns replace their namesakes.
     """
-    score = over_texts(model.probabilities, "text", "double", BATCH_BYTES)
+    score = over_texts(model.probabilities, "text", "double", 4 << 20)
     scored = wrap(docs, text=text_col).withColumn("score", score)
     predicted = (F.col("score") >= threshold).cast("int")
     return unwrap(scored.withColumn("predicted", predicted), "score", "predicted")
@@ -105,26 +98,19 @@ def label_sentences(
 
 
 def fit_toxicity(
-    sentences: DataFrame, *, sentences_per_class: int = 100_000, landmarks: int = 800
+    sentences: DataFrame, *, sentences_per_class: int = 100_000, landmarks: int = 48
 ) -> ToxicityModel:
     """Fit on at most ``sentences_per_class`` distinct ``(text, toxic)`` rows of each class.
 
-    Rows with a null or without words are ignored. Without examples of both classes nothing can be
-    learned, and the model gives every text the same low score.
+    The SVM sees every sampled sentence that has a word; rows with a null are ignored. There should
+    be about as many ``landmarks`` as families of insults, and scoring takes time in proportion.
+    Without examples of both classes nothing can be learned, and every text gets the same low score.
     """
     distinct = sentences.select("text", F.col("toxic").cast("boolean")).dropna().distinct()
     with workspace(sentences.sparkSession, "toxicity") as store:
-        sample = store(
-            _of_each_class(store(distinct), sentences_per_class, "text")
-            .withColumns({"unit": F.xxhash64("text", "toxic"), "words": _word_lists("text")})
-            .where("size(words) > 0")
-        )
-        witnesses = _marked_words(sample, store).groupBy("unit").agg(
-            F.max(F.struct("evidence", "word"))["word"].alias("witness")
-        )
-        known = sample.drop("text").join(witnesses, "unit", "left")
-        rows = known.where("witness IS NOT NULL OR NOT toxic").toArrow()
-    return _fit(rows.sort_by("unit").combine_chunks(), landmarks)
+        sample = _of_each_class(store(distinct), sentences_per_class, "text").toArrow()
+    sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
+    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), landmarks)
 
 
 def _of_each_class(rows: DataFrame, limit: int, key: str) -> DataFrame:
@@ -134,7 +120,7 @@ def _of_each_class(rows: DataFrame, limit: int, key: str) -> DataFrame:
 
 def _word_lists(text_col: str) -> Column:
     def listed(texts: pa.Array) -> pa.Array:
-        words = _plain_words(texts)
+        words, _ = _plain_words(texts)
         sizes = np.bincount(words.rows, minlength=len(texts))
         return lists_of(words.distinct.take(words.ids), sizes)
 
@@ -171,109 +157,147 @@ def _marked_words(sentences: DataFrame, store: Store) -> DataFrame:
     return marked.join(best, "unit").where("3 * evidence >= best")
 
 
-def _fit(sentences: pa.Table, n_landmarks: int) -> ToxicityModel:
-    is_toxic = sentences["toxic"].to_numpy()
+def _fit(texts: pa.Array, labels: np.ndarray, n_landmarks: int) -> ToxicityModel:
+    words, ends_sentence = _plain_words(texts)
+    firsts = np.flatnonzero(run_starts(words.rows))
+    is_toxic = labels[words.rows[firsts]]
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel()
-    coded = pc.list_flatten(sentences["words"]).combine_chunks().dictionary_encode()
-    words, ids = coded.dictionary, coded.indices.to_numpy()
-    owners = pc.list_parent_indices(sentences["words"]).to_numpy()
-    firsts = np.flatnonzero(run_starts(owners))
-
-    def tally(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(chosen, minlength=len(words))
-
-    toxic = tally(pc.index_in(sentences["witness"].drop_null(), words).to_numpy())
-    clean = tally(ids[~is_toxic[owners]])
-    # The commonest clean words make a start. Others take part once they have crossed the margin.
-    danger = np.zeros(len(words))
-    danger[_largest(clean, _FIRST_CLEAN_WORDS)] = 1e-3
-    for _ in range(_PASSES):
-        landmarks = np.union1d(*(_largest(v, n_landmarks // 2) for v in (toxic, danger)))
-        used = np.flatnonzero(toxic + danger)
-        kernel, bias = _fit_svm(words.take(landmarks), words.take(used), toxic[used], clean[used])
-
-        scores = kernel(words) + bias
-        by_score = np.argsort(scores)
-        heads = by_score[np.maximum.reduceat(np.argsort(by_score)[ids], firsts)]
-        toxic = tally(heads[is_toxic])
-        worst = _largest((scores + 1) * (tally(heads[~is_toxic]) > 0), 2 * n_landmarks)
-        danger[worst] += (scores[worst] + 1) / (scores[worst].max(initial=0) + 1)
-    return ToxicityModel(kernel, bias, *_fit_sigmoid(scores[heads], is_toxic))
-
-
-def _largest(values: np.ndarray, count: int) -> np.ndarray:
-    """The places of at most ``count`` values, the largest that are above 0."""
-    return np.argsort(-values, kind="stable")[: min(count, np.count_nonzero(values > 0))]
-
-
-def _fit_svm(
-    landmark_words: pa.Array, words: pa.Array, toxic: np.ndarray, clean: np.ndarray
-) -> tuple[KernelSum, float]:
-    """Minimize the squared hinge loss, given each word's number of sentences of each class.
-
-    The Nyström features are a word's coordinates in the span of the landmarks.
-    """
-    landmarks = Landmarks(landmark_words)
-    values, vectors = np.linalg.eigh(landmarks.kernel(landmark_words))
-    whitening = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
-    design = np.column_stack([landmarks.kernel(words) @ whitening, np.ones(len(words))])
-
-    def objective(solution: np.ndarray) -> tuple[float, np.ndarray]:
-        decisions, weights = design @ solution, np.append(solution[:-1], 0)
-        short, over = np.maximum(0, 1 - decisions), np.maximum(0, 1 + decisions)
-        loss = weights @ weights + _SVM_COST * (toxic @ short**2 + clean @ over**2)
-        return loss / 2, weights + design.T @ (_SVM_COST * (clean * over - toxic * short))
-
-    solution = minimize(objective, np.zeros(design.shape[1]), steps=200)
-    return landmarks.weighted_sum(whitening @ solution[:-1]), float(solution[-1])
+    readings = _readings(words, ends_sentence)
+    word_sizes = pc.utf8_length(words.distinct).to_numpy()[words.ids]
+
+    def worst_readings(landmarks: Landmarks, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
+        sums = landmarks.weighted_sums(readings, coefficients)
+        best = np.maximum.reduceat(sums, firsts)
+        winners = np.flatnonzero(sums == np.repeat(best, np.diff(firsts, append=len(sums))))
+        return winners[run_starts(words.rows[winners])], best
+
+    chosen = _covering_stems(words, labels, n_landmarks - n_landmarks // 3)
+    landmarks = Landmarks(chosen)
+    heads, _ = worst_readings(landmarks, 1 / landmarks.kernel(Readings.of(chosen)).diagonal())
+    clean = heads[~is_toxic]
+    for passes_left in reversed(range(_PASSES)):
+        toxic, clean = heads[is_toxic], np.union1d(clean, heads[~is_toxic])
+        examples = [(readings.take(clean), -1.0), (readings.take(toxic), 1.0)]
+        for insertion, weight in _INSERTIONS.items():
+            virtual = _disguised(readings.take(toxic), word_sizes[toxic], insertion)
+            examples.append((virtual, weight))
+        landmarks = Landmarks(chosen)
+        kernel = np.vstack([landmarks.kernel(own) for own, _ in examples])
+        costs = np.concatenate([np.full(len(own.starts), weight) for own, weight in examples])
+        among = landmarks.kernel(Readings.of(chosen))
+        coefficients, bias = fit_svm(kernel, among, np.sign(costs), _SVM_COST * np.abs(costs))
+        heads, sums = worst_readings(landmarks, coefficients)
+        if passes_left:
+            losses = np.maximum(1 - np.where(is_toxic, 1, -1) * (sums + bias), 0) ** 2
+            misjudged = _by_weight(words.distinct.take(words.ids[heads]), losses)
+            room = (n_landmarks - len(chosen)) // passes_left
+            chosen = chosen + [word for word in misjudged if word not in chosen][:room]
+    return ToxicityModel(landmarks, coefficients, bias, *_fit_sigmoid(sums + bias, is_toxic))
+
+
+def _by_weight(words: pa.Array, weights: np.ndarray) -> list[str]:
+    """The distinct words that have any weight, as landmarks, the heaviest first."""
+    ended = pc.binary_join_element_wise(words, "", " ")
+    coded = pc.utf8_slice_codeunits(ended, 0, LONGEST_LANDMARK).dictionary_encode()
+    totals = np.bincount(coded.indices.to_numpy(), weights)
+    heaviest = np.argsort(-totals, kind="stable")[: np.count_nonzero(totals)]
+    return coded.dictionary.take(heaviest).to_pylist()
+
+
+def _covering_stems(words: Words, labels: np.ndarray, limit: int) -> list[str]:
+    """Landmarks: each is the start of a word that best explains the toxic sentences still left."""
+    ended = pc.binary_join_element_wise(words.distinct, "", " ")
+    in_toxic = labels[words.rows]
+    used, uses = np.unique(words.ids[in_toxic], return_inverse=True)
+    clean_uses = np.bincount(words.ids[~in_toxic], minlength=len(ended))
+    # Longer stems come first, so the most specific of equally good ones is chosen.
+    sizes = range(LONGEST_LANDMARK, 2, -1)
+    stems = pa.concat_arrays([pc.utf8_slice_codeunits(ended.take(used), 0, size) for size in sizes])
+    stems = stems.dictionary_encode()
+    of_word, misses = stems.indices.to_numpy().reshape(len(sizes), -1), 0
+    for size in sizes:
+        found = pc.index_in(pc.utf8_slice_codeunits(ended, 0, size), stems.dictionary).fill_null(-1)
+        counts = np.bincount(found.to_numpy() + 1, clean_uses, len(stems.dictionary) + 1)
+        misses = np.maximum(misses, counts[1:])
+
+    chosen, rows = [], words.rows[in_toxic]
+    while len(chosen) < limit and len(rows):
+        left = np.bincount(uses, minlength=len(used))
+        hits = np.max([np.bincount(own, left, len(misses)) for own in of_word], axis=0)
+        best = np.argmax(hits - misses)
+        if chosen and hits[best] <= misses[best]:
+            break
+        chosen.append(stems.dictionary[best].as_py())
+        is_left = ~np.isin(rows, rows[(of_word == best).any(axis=0)[uses]])
+        rows, uses = rows[is_left], uses[is_left]
+    return chosen
+
+
+def _disguised(readings: Readings, word_sizes: np.ndarray, insertion: str) -> Readings:
+    """The start of each reading, with ``insertion`` at a random place inside its first word."""
+    width, inserted = 2 * LONGEST_LANDMARK, Readings.of([insertion]).letters
+    at = np.random.default_rng(0).integers(1, np.maximum(word_sizes, 2))[:, None]
+    past = np.arange(width) - at
+    places = readings.starts[:, None] + np.arange(width) - np.clip(past, 0, len(inserted))
+    letters = np.where(
+        (past >= 0) & (past < len(inserted)),
+        inserted.take(past, mode="clip"),
+        readings.letters.take(places, mode="clip"),
+    )
+    starts = width * np.arange(len(at))
+    sizes = np.minimum(readings.stops - readings.starts + len(inserted), width)
+    return Readings(letters.ravel(), starts, starts + sizes)
 
 
 def _fit_sigmoid(decisions: np.ndarray, is_toxic: np.ndarray) -> list[float]:
-    """Platt's slope and shift, with both classes weighing the same and a little doubt left."""
-    targets = np.where(is_toxic, 0.99, 0.01)
-    weights = np.where(is_toxic, 1 / is_toxic.sum(), 1 / (~is_toxic).sum())
-    design = np.column_stack([np.maximum(decisions, -1), np.ones(len(decisions))])
+    """Platt's slope and shift, with as much doubt left as the number of examples calls for."""
+    targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
+    design = np.column_stack([_softened(decisions), np.ones(len(decisions))])
 
     def objective(solution: np.ndarray) -> tuple[float, np.ndarray]:
         odds = design @ solution
-        loss = weights @ (np.logaddexp(0, odds) - targets * odds)
-        return loss, design.T @ (weights * (_sigmoid(odds) - targets))
+        loss = np.sum(np.logaddexp(0, odds) - targets * odds)
+        return loss, design.T @ (_sigmoid(odds) - targets)
 
     return minimize(objective, np.array([1.0, 0.0]), steps=50).tolist()
 
 
+def _softened(decisions: np.ndarray) -> np.ndarray:
+    """Far beyond the margin, a decision's size says little more."""
+    return np.arcsinh(decisions)
+
+
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(odds / 2)) / 2
 
 
-def _plain_words(texts: pa.Array) -> Words:
-    """Each text's words, in no order, as lower-case letters and digits of bounded length.
-
-    Three or more single letters in a row also count as one word.
-    """
+def _plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words as lower-case letters and digits, without empty ones, and which end a sentence."""
     raw = split_words(texts)
     valid = pa.array([word.decode(errors="ignore") for word in as_bytes(raw.distinct)], pa.string())
     plain = pc.replace_substring_regex(pc.utf8_lower(valid), r"[^\pL\pN]+", "")
+    is_word = (pc.binary_length(plain).to_numpy() > 0)[raw.ids]
+    ids, rows = raw.ids[is_word], raw.rows[is_word]
+    is_stop = pc.is_in(pc.utf8_slice_codeunits(valid, -1), pa.array(list(".!?")))
+    ends_sentence = is_stop.to_numpy(zero_copy_only=False)[ids] | np.roll(run_starts(rows), -1)
+    return Words(plain, ids, rows), ends_sentence
 
-    singles = np.flatnonzero((pc.utf8_length(plain).to_numpy() == 1)[raw.ids])
-    firsts = np.flatnonzero(run_starts(singles - np.arange(len(singles)), raw.rows[singles]))
-    sizes = np.diff(firsts, append=len(singles))
-    spelled = pc.binary_join(lists_of(plain.take(raw.ids[singles]), sizes).filter(sizes > 2), "")
-    ids = np.concatenate([raw.ids, len(plain) + np.arange(len(spelled))])
-    rows = np.concatenate([raw.rows, raw.rows[singles[firsts[sizes > 2]]]])
-    order = np.argsort(rows, kind="stable")
-
-    pieces = [_pieces(word) for word in pa.concat_arrays([plain, spelled]).to_numpy(False)]
-    pieces = pa.array(pieces, pa.list_(pa.string()))
-    coded = pieces.flatten().dictionary_encode()
-    used = pa.ListArray.from_arrays(pieces.offsets, coded.indices).take(ids[order])
-    owners = np.repeat(rows[order], np.diff(used.offsets.to_numpy()))
-    return Words(coded.dictionary, used.flatten().to_numpy(), owners)
-
-
-def _pieces(word: str) -> list[str]:
-    if len(word) <= _LONGEST_WORD:
-        return [word] if word else []
-    half = _LONGEST_WORD // 2
-    return [word[at : at + _LONGEST_WORD] for at in range(0, len(word) - half, half)]
+
+def _readings(words: Words, ends_sentence: np.ndarray) -> Readings:
+    """A reading from each word to the end of its sentence.
+
+    A space follows every word, except between three or more single letters in a row.
+    """
+    spelled = Readings.of(pc.binary_join_element_wise(words.distinct, "", " ").to_numpy(False))
+    sizes = spelled.stops - spelled.starts
+    letters, sizes = lists_of(spelled.letters, sizes).take(words.ids).flatten(), sizes[words.ids]
+
+    singles = np.flatnonzero(sizes == 2)
+    opens = run_starts(singles - np.arange(len(singles)), words.rows[singles])
+    runs = np.cumsum(opens)
+    is_joined = np.zeros(len(sizes), bool)
+    is_joined[singles] = (np.bincount(runs)[runs] > 2) & ~np.roll(opens, -1)
+    letters = np.delete(letters.to_numpy(), np.cumsum(sizes)[is_joined] - 1)
+    edges, lasts = offsets_of(sizes - is_joined), np.flatnonzero(ends_sentence & ~is_joined)
+    return Readings(letters, edges[:-1], np.repeat(edges[lasts + 1], np.diff(lasts, prepend=-1)))

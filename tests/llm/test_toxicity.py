@@ -1,16 +1,17 @@
 """The string kernel and the classifier. All insults here are made up for the tests."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.llm.optimize import fit_svm
 from costloom.llm.queries import read_table, toxicity_scores
-from costloom.llm.string_kernel import DECAY, LENGTHS, Landmarks
+from costloom.llm.string_kernel import DECAY, GAIN, Landmarks, Readings
 from costloom.llm.toxicity import fit_toxicity, label_sentences, score_toxicity
 from tests.llm.support import documents, plan_of, prose, records, sample_rows
 from tests.support import data_folder
@@ -19,18 +20,19 @@ INSULTS = ["blockhead", "numbskull", "dimwit"]
 
 
 def plain_kernel(one: str, other: str) -> float:
-    def vector(word: str) -> Counter:
-        padded, weights = f" {word} ", Counter()
-        for length in LENGTHS:
-            for places in combinations(range(len(padded)), length):
-                skips = places[-1] - places[0] + 1 - length
-                weights["".join(padded[at] for at in places)] += DECAY**skips
+    """The sum over all common subsequences that start at the first letter, by listing them."""
+
+    def vector(text: str) -> Counter:
+        weights = Counter()
+        for further in range(len(text)):
+            for places in combinations(range(1, len(text)), further):
+                skips = max(places, default=0) - further
+                letters = text[0] + "".join(text[at] for at in places)
+                weights[letters] += GAIN ** (further / 2) * DECAY**skips
         return weights
 
-    def product(left: str, right: str) -> float:
-        return sum(weight * vector(right)[key] for key, weight in vector(left).items())
-
-    return product(one, other) / np.sqrt(product(one, one) * product(other, other))
+    others = vector(other)
+    return sum(weight * others[letters] for letters, weight in vector(one).items())
 
 
 @pytest.fixture(scope="module")
@@ -41,26 +43,48 @@ def model(spark):
 
 
 def test_the_kernel_is_the_sum_over_shared_subsequences():
-    marks, words = ["idiot", "banana", "a"], ["idiot", "idiiot", "ananas", "é1", "a", "dot"]
-    landmarks = Landmarks(pa.array(marks))
-    wanted = np.array([[plain_kernel(word, mark) for mark in marks] for word in words])
-    np.testing.assert_allclose(landmarks.kernel(pa.array(words)), wanted, atol=1e-5)
-    weights = np.array([2.0, -1.0, 0.5])
-    summed = landmarks.weighted_sum(weights)(pa.array(words))
-    np.testing.assert_allclose(summed, wanted @ weights, atol=1e-5)
+    marks = ["idiot", "idiot ", "idle", "banana", "a"]
+    texts = ["idiot", "id iot now", "idiiot", "bananas", "é1", "a", "an a", "dot"]
+    landmarks, readings = Landmarks(marks), Readings.of(texts)
+    wanted = np.array([[plain_kernel(text, mark) for mark in marks] for text in texts])
+    np.testing.assert_allclose(landmarks.kernel(readings), wanted, rtol=1e-5)
+    weights = np.array([2.0, 0.1, -1.0, 0.5, 3.0])
+    np.testing.assert_allclose(landmarks.weighted_sums(readings, weights), wanted @ weights, 1e-5)
+
+
+def test_with_every_example_as_a_landmark_the_svm_is_the_exact_one():
+    dice = random.Random(0)
+    texts = sorted({"a" + "".join(dice.choices("ab c", k=4)) for _ in range(40)})
+    signs = np.array([1.0 if "bc" in text.replace(" ", "") else -1.0 for text in texts])
+    exact, cost = np.array([[plain_kernel(one, other) for other in texts] for one in texts]), 1e-3
+
+    # The dual problem, by exact steps on two multipliers at a time.
+    dual, multipliers = exact + np.eye(len(texts)) / cost, np.zeros(len(texts))
+    for i, j in list(combinations(range(len(texts)), 2)) * 60:
+        slope = signs[i] - signs[j] - (dual[i] - dual[j]) @ multipliers
+        step = slope / (dual[i, i] + dual[j, j] - 2 * dual[i, j])
+        for at, way in ((i, 1), (j, -1)):
+            if signs[at] * (multipliers[at] + way * step) < 0:
+                step = -way * multipliers[at]
+        multipliers[[i, j]] += step, -step
+
+    kernel = Landmarks(texts).kernel(Readings.of(texts))
+    coefficients, _ = fit_svm(kernel, kernel, signs, np.full(len(texts), cost))
+    np.testing.assert_allclose(kernel @ coefficients, exact @ multipliers, atol=1e-3)
 
 
 @pytest.mark.parametrize("inserted", [3, 5, 8])
 def test_subsequences_bridge_a_gap_of_any_length(inserted):
-    # Every subsequence that the two words share crosses the gap.
+    # Beyond their first letter, the two words share only the subsequence that crosses the gap.
     word = f"a{'x' * inserted}b"
-    ((found,),) = Landmarks(pa.array(["ab"])).kernel(pa.array([word]))
-    assert found > 0
+    ((found,),) = Landmarks(["ab"]).kernel(Readings.of([word]))
+    assert found > 1
     assert found == pytest.approx(plain_kernel(word, "ab"), rel=1e-5)
 
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     disguises = ["BLOCKHEAD!!", "blockxhead", "numbskuull", "d.i.m.w.i.t", "d i m w i t", "dim-wit"]
+    disguises += ["block head", "nu mb skull", "dixxmwit", "blxocxkhead"]
     toxic = [f"{prose(900, 30)} {word} {prose(901, 30)}" for word in disguises]
     toxic.append(f"{prose(902, 100_000)} dimwit")
     clean = [None, "", "!!!", prose(903, 2_000), "x" * 200_000, "日本語 😀"]
