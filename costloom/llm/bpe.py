@@ -1,8 +1,9 @@
 """Byte-level BPE: ranked merges as a fold of Spark's higher-order functions, and decoding.
 
-Texts are split into words by ``SPLIT_PATTERN``. The distinct words of the corpus are merged once,
-and the ids of the most frequent are broadcast. Any other word is merged where it stands, by the
-same expression, so no text is ever shuffled. Python only splits texts and looks words up.
+Texts are split into words by ``SPLIT_PATTERN``, and further between any two bytes that stand side
+by side in no piece, since no merge can cross there. The distinct words of the corpus are merged
+once, and the ids of the most frequent are broadcast. Any other word is merged where it stands, by
+the same expression, so no text is ever shuffled. Python only splits texts and looks words up.
 """
 
 import base64
@@ -21,7 +22,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import Words, as_bytes, lists_of, offsets_of, packed, slices, struct_of
+from costloom.llm.arrays import (
+    Words,
+    as_bytes,
+    blobs_of,
+    lists_of,
+    offsets_of,
+    packed,
+    slices,
+    struct_of,
+)
 from costloom.llm.steps import (
     BATCH_BYTES,
     compacted,
@@ -40,6 +50,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LONGEST_SHARED_WORD = 48
 _KNOWN = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _SHORT_WORD = 64
+_FEW_PLACES = 16
 _BUCKETS = 12_007
 _ID_BITS = 21
 _NO_ID = (1 << _ID_BITS) - 1
@@ -104,6 +115,15 @@ class Vocabulary:
         as_strings = _literal(by_id, "array<binary>").cast("array<string>")
         return F.array_join(_with_constant(ids, as_strings, look_up), "").cast("binary")
 
+    @cached_property
+    def neighbors(self) -> np.ndarray:
+        """For each two bytes, whether any piece holds the second right after the first."""
+        table = np.zeros((256, 256), bool)
+        for piece in self.ranks:
+            for pair in pairwise(piece):
+                table[pair] = True
+        return table
+
     @cached_property
     def _rank_map(self) -> Column:
         """The rank of each pair of ids that makes a piece.
@@ -197,10 +217,11 @@ def _merge_all(links: Column, steps: Column, ranked: _Ranker) -> Column:
 
 
 def _merge(links: Column, ranked: _Ranker) -> Column:
-    """Merge the first pair of the lowest rank, or in a long word all of them, left to right.
+    """Merge the first pair of the lowest rank, or all of them where a long word has many.
 
-    Both lead to the same ids. The second keeps a long run of one character to a few steps. When
-    no pair is left, the links become bare ids.
+    Both lead to the same ids. The first ranks only the two pairs beside the merge, and the second
+    keeps a long run of one character to a few steps. When no pair is left, the links become bare
+    ids.
     """
 
     def merge_least(least: Column) -> Column:
@@ -209,7 +230,7 @@ def _merge(links: Column, ranked: _Ranker) -> Column:
         def merge_one(at: Column) -> Column:
             before, after = _id_of(F.get(links, at)), _next_id_of(F.get(links, at + 2))
             around = ranked(F.array(_pair(before, merged), _pair(merged, after)))
-            return _joined(F.slice(links, 1, at), around, F.slice(links, at + 4, _SHORT_WORD))
+            return _joined(F.slice(links, 1, at), around, F.slice(links, at + 4, F.size(links)))
 
         def merge_marked(own: Column, mark: Column) -> Column:
             return F.when(mark == "-", _id_of(own)).when(mark == "[", merged)
@@ -219,9 +240,11 @@ def _merge(links: Column, ranked: _Ranker) -> Column:
         marks = F.split(F.regexp_replace(F.array_join(pairs, ""), "x.", "[]"), "")
         shorter = F.filter(F.zip_with(links, marks, merge_marked), lambda own: own != _NO_ID)
         before_first = F.array_position(links, least).cast("int") - 2
+        places = F.size(links) - F.size(F.array_remove(links, least))
+        is_rare = (F.size(links) <= _SHORT_WORD) | (places <= _FEW_PLACES)
         return (
             F.when(merged == _NO_ID, F.transform(links, _id_of))
-            .when(F.size(links) <= _SHORT_WORD, let(before_first, merge_one))
+            .when(is_rare, let(before_first, merge_one))
             .otherwise(ranked(let(shorter, _pairs)))
         )
 
@@ -234,15 +257,17 @@ def encode_texts(
     """Add ``token_ids``, the encoding of each whole text without special tokens.
 
     At most ``shared_words`` words of up to 48 bytes are broadcast; the ids do not depend on that.
-    A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay.
+    A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay, an empty
+    table gives an empty one, and ``token_ids`` replaces its namesake. Texts and words of any length
+    are encoded whole; a stretch that cannot be cut takes a pass for each distinct merge in it.
     """
-    spark = docs.sparkSession
+    spark, neighbors = docs.sparkSession, vocabulary.neighbors
     limit_batches(spark)
     texts = wrap(docs, text=text_col)
     with workspace(spark, "bpe") as store:
         counts = (
             texts.select("text")
-            .mapInArrow(_count_words, "word binary, count long")
+            .mapInArrow(lambda batches: _count_words(batches, neighbors), "word binary, count long")
             .where(F.length("word") <= _LONGEST_SHARED_WORD)
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
@@ -254,7 +279,7 @@ def encode_texts(
     shared = spark.sparkContext.broadcast([row.part for row in known])
 
     looked_up = over_texts(
-        lambda part: _look_up(part, shared.value),
+        lambda part: _look_up(part, neighbors, shared.value),
         "text",
         "array<struct<ids: array<int>, next_word: binary>>",
         BATCH_BYTES,
@@ -269,8 +294,8 @@ def encode_texts(
     return unwrap(encoded, "token_ids")
 
 
-def _split(texts: pa.Array) -> Words:
-    """The matches of ``SPLIT_PATTERN`` in each text.
+def _split(texts: pa.Array, neighbors: np.ndarray) -> Words:
+    """The matches of ``SPLIT_PATTERN`` in each text, cut between bytes that are no ``neighbors``.
 
     A match always opens at a space beside a visible ASCII character, and at an ASCII character
     that ends a run of ASCII letters. Texts are cut there first. Most chunks are then one plain
@@ -292,9 +317,15 @@ def _split(texts: pa.Array) -> Words:
     plain, others = distinct.filter(is_plain), distinct.filter(~is_plain)
     matches = [find_all(chunk.decode(errors="replace")) for chunk in as_bytes(others)]
     found = pa.array(list(chain.from_iterable(matches)), pa.binary())
-    words = pa.concat_arrays([plain.cast(pa.binary()), found]).dictionary_encode()
+    data, edges = packed(pa.concat_arrays([plain.cast(pa.binary()), found]))
+    is_seam = np.ones(len(data) + 1, bool)
+    is_seam[1:-1] = ~neighbors[data[:-1], data[1:]]
+    is_seam[edges] = True
+    seams = np.flatnonzero(is_seam)
+    words = blobs_of(data, np.diff(seams)).dictionary_encode()
 
     sizes = np.append(np.ones(is_plain.sum(), int), np.fromiter(map(len, matches), int))
+    sizes = np.diff(np.searchsorted(seams, edges[offsets_of(sizes)]))
     places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
     in_order = lists_of(words.indices, sizes).take(places).take(chunks.indices)
     per_text = np.diff(in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
@@ -302,9 +333,11 @@ def _split(texts: pa.Array) -> Words:
     return Words(words.dictionary, in_order.flatten().to_numpy(), rows)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    batches: Iterable[pa.RecordBatch], neighbors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in map(_split, slices(batch["text"], BATCH_BYTES)):
+        for words in (_split(part, neighbors) for part in slices(batch["text"], BATCH_BYTES)):
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.ids)})
 
 
@@ -326,9 +359,9 @@ def _known_among(words: pa.Array, compressed: Sequence[bytes]) -> tuple[np.ndarr
     return places.drop_null().to_numpy(), known["ids"].filter(places.is_valid()).combine_chunks()
 
 
-def _look_up(texts: pa.Array, compressed: Sequence[bytes]) -> pa.ListArray:
+def _look_up(texts: pa.Array, neighbors: np.ndarray, compressed: Sequence[bytes]) -> pa.ListArray:
     """Each text as runs: the ``ids`` of known words, up to an unknown ``next_word`` or the end."""
-    words = _split(texts)
+    words = _split(texts, neighbors)
     places, known_ids = _known_among(words.distinct, compressed)
     entries = np.full(len(words.distinct), -1)
     entries[places] = np.arange(len(places))

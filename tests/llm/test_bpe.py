@@ -2,11 +2,14 @@
 
 import hashlib
 import random
+import string
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from costloom.llm import bpe
 from costloom.llm.bpe import Vocabulary, encode_texts
 from costloom.llm.queries import token_round_trip
 from tests.llm.support import documents, library_encoding, plan_of, prose, records, sample_rows
@@ -79,6 +82,14 @@ def test_one_word_of_a_million_bytes(spark):
     assert row["token_ids"] == [256, 99, 100] * 250_000
 
 
+def test_one_word_of_very_many_random_letters(spark):
+    vocabulary = Vocabulary.load()
+    word = "".join(random.Random(1).choices(string.ascii_lowercase, k=200_000))
+    assert max(map(len, bpe._split(pa.array([word]), vocabulary.neighbors).distinct.tolist())) < 999
+    (row,) = records(encode_texts(documents(spark, [word]), vocabulary))
+    assert row["token_ids"] == library_encoding(vocabulary).encode_ordinary(word)
+
+
 def test_the_sample_corpus(spark):
     library = library_encoding(Vocabulary.load())
     rows = records(token_round_trip(spark, data_folder("sf0.01")), "doc_id")
