@@ -10,12 +10,14 @@ windows with one anchor form a *stretch*.
    reversed text before them, into two sparse suffix arrays. Two windows are equal exactly if they
    lie in the same interval of both.
 3. A frequent anchor is dealt over several tasks. Each passes on one copy of every distinct window,
-   and these are sorted once more, now shuffled by their whole content.
+   and these are sorted again, now shuffled by their whole content. Where the copies of a window
+   are still too many for one sort, they are dealt and passed on in turn.
 4. The repeated windows of a document are merged into spans and cut out.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +52,7 @@ _DOCUMENTS_PER_TASK = 50_000
 _STRETCHES = """row_hash long, row_check long, anchor long, parts long, lead long, body binary,
     starts array<long>, is_copied boolean"""
 # A repeated span, or with ``body`` a window that has yet to meet those of other tasks.
-_FINDINGS = "row_hash long, row_check long, start long, stop long, body binary"
+_FINDINGS = "row_hash long, row_check long, start long, stop long, parts long, body binary"
 
 
 class _Stretches(NamedTuple):
@@ -78,7 +80,8 @@ def remove_repeats(
     ``kept_bytes``, and ``kept_text``, which also lacks the characters that a span cuts through.
 
     A null text counts as empty. Every row is a document whatever its id, so repeated rows remove
-    each other. Long texts are scanned in pieces. ``stretches_per_sort`` only steers partitioning.
+    each other. Long texts are scanned in pieces, an empty table gives an empty one, and the added
+    columns replace their namesakes. ``stretches_per_sort`` only steers partitioning.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
@@ -93,12 +96,17 @@ def remove_repeats(
             .mapInArrow(lambda batches: _cut_stretches(batches, min_bytes), _STRETCHES)
         )
         found = store(_sort_by_anchor(stretches, min_bytes))
-        passed_on = found.where("body IS NOT NULL").selectExpr(
-            *ROW_KEY,
-            *("xxhash64(body) AS anchor", "1L AS parts", "0L AS lead"),
-            *("body", "array(start) AS starts", "false AS is_copied"),
-        )
-        repeated = found.where("body IS NULL").union(_sort_by_anchor(passed_on, min_bytes))
+        repeated = found.where("body IS NULL")
+        parts = shared.selectExpr("max(array_max(shared.parts))").first()[0] or 1
+        fan_in = max(2, stretches_per_sort)
+        while parts > 1:
+            passed_on = found.where("body IS NOT NULL").selectExpr(
+                *ROW_KEY,
+                *("xxhash64(body) AS anchor", f"ceil(parts / {fan_in}) AS parts", "0L AS lead"),
+                *("body", "array(start) AS starts", "false AS is_copied"),
+            )
+            found, parts = store(_sort_by_anchor(passed_on, min_bytes)), ceil(parts / fan_in)
+            repeated = repeated.union(found.where("body IS NULL"))
         spans = keep(compacted(maximal_spans(repeated)), "repeats")
 
     marked = lookup_join(
@@ -300,4 +308,5 @@ def _findings(
 ) -> pa.RecordBatch:
     body = pa.array(bodies, pa.binary()) if bodies else pa.nulls(len(rows), pa.binary())
     keys = {name: batch[name].take(rows) for name in ROW_KEY}
-    return pa.record_batch({**keys, "start": starts, "stop": stops, "body": body})
+    parts = batch["parts"].take(rows)
+    return pa.record_batch({**keys, "start": starts, "stop": stops, "parts": parts, "body": body})

@@ -6,7 +6,9 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from costloom.llm import repeats
 from costloom.llm.queries import repeated_passages
 from costloom.llm.repeats import remove_repeats
 from costloom.llm.suffix_sort import sort_suffixes
@@ -71,6 +73,20 @@ def test_a_passage_in_many_documents_is_dealt_over_several_sorts(spark):
     assert_as_brute_force(spark, texts, 200, stretches_per_sort=8)
 
 
+def test_no_sort_grows_with_the_copies_of_a_window(spark, monkeypatch):
+    sort_by_anchor, largest = repeats._sort_by_anchor, []
+
+    def measure_and_sort(stretches, length):
+        groups = stretches.groupBy("anchor", F.pmod("row_hash", "parts")).count()
+        largest.append(groups.agg(F.max("count")).first()[0])
+        return sort_by_anchor(stretches, length)
+
+    monkeypatch.setattr(repeats, "_sort_by_anchor", measure_and_sort)
+    texts = [f"{n}: a common footer" for n in range(900)]
+    assert_as_brute_force(spark, texts, 16, stretches_per_sort=10)
+    assert len(largest) == 3 and max(largest) <= 30
+
+
 def test_texts_longer_than_a_scan(spark):
     long = prose(7, 40_000)
     texts = [long, long[65_400:65_900], "a" * 150_000, long[-250:] + long[131_000:131_300]]
