@@ -1,8 +1,14 @@
 """Finding and telling apart license wordings. The notices here are made up for the tests."""
 
+import random
 import textwrap
+from pathlib import Path
 
-from costloom.llm.license_templates import TEMPLATES
+import pyarrow as pa
+import pytest
+
+from costloom.llm import licenses
+from costloom.llm.license_templates import CUES, TEMPLATES
 from costloom.llm.licenses import find_licenses
 from costloom.llm.queries import license_scan
 from tests.llm.support import documents, plan_of, prose, records, sample_rows
@@ -15,16 +21,21 @@ def scanned(spark, texts):
     return [row["findings"] for row in records(find_licenses(documents(spark, texts)), "doc_id")]
 
 
+def verdicts(*texts, cues=CUES):
+    return licenses._Scanner(TEMPLATES, cues, 0.2).scan(pa.array(texts)).to_pylist()
+
+
 def named(findings):
     return [(each["license"], each["kind"]) for each in findings]
 
 
 def test_every_template_is_found_as_itself_inside_a_comment(spark):
+    worded = [entry for entry in TEMPLATES if entry.kind != "tag"]
     texts = [
         "\n * ".join([prose(n, 200), *textwrap.wrap(entry.wording, 60), prose(-n, 99)])
-        for n, entry in enumerate(TEMPLATES)
+        for n, entry in enumerate(worded)
     ]
-    for entry, findings in zip(TEMPLATES, scanned(spark, texts), strict=True):
+    for entry, findings in zip(worded, scanned(spark, texts), strict=True):
         assert named(findings) == [(entry.license, entry.kind)]
         assert findings[0]["missing"] == findings[0]["added"] == []
         assert findings[0]["saved_bytes"] > 0
@@ -42,6 +53,71 @@ def test_differences_are_listed_and_decisive_ones_reject(spark):
     assert others == [[]] * len(refused)
 
 
+MIT = WORDINGS["MIT", "text"].replace("<THE AUTHORS OR COPYRIGHT HOLDERS>", "EXAMPLE LTD")
+FOUR_CLAUSES = WORDINGS["BSD-3-Clause", "text"].replace(
+    "[3.]",
+    "* All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgment: This product includes software developed by the Example Group. *",
+)
+
+
+@pytest.mark.parametrize(
+    ("text", "license", "stated", "modified"),
+    [
+        (f"Copyright Example. All rights reserved. {MIT}", "MIT", "All-Rights-Reserved MIT", ""),
+        (f"MIT License {MIT} Commercial use of the Software is prohibited.", None, "", "MIT"),
+        (MIT.replace("and/or sell ", ""), None, "", "MIT"),
+        ("For research purposes only. Released under the MIT License.", None, "", "MIT"),
+        (FOUR_CLAUSES, "BSD-4-Clause", "BSD-4-Clause", ""),
+        ("This file is not under the MIT License.", None, "", ""),
+        ("It isn't under GPLv3 but under the ISC License.", "ISC", "ISC", ""),
+        ("ISC License or MIT License", "ISC", "ISC MIT", ""),
+        ("MIT License or ISC License", "MIT", "ISC MIT", ""),
+        ("// SPDX-License-Identifier: MIT-0\nor else", "MIT-0", "MIT-0", ""),
+        ("<!-- SPDX-License-Identifier: EPL-2.0 --> MIT License", "EPL-2.0", "EPL-2.0 MIT", ""),
+        (
+            "/* SPDX-License-Identifier: MIT or (GPL-2.0+ WITH Linux-syscall-note) */",
+            *("MIT OR (GPL-2.0+ WITH Linux-syscall-note)", "GPL-2.0+ MIT", ""),
+        ),
+        ("SPDX-License-Identifier: (MIT", None, "", ""),
+    ],
+)
+def test_the_wording_decides_what_is_stated(text, license, stated, modified):
+    (found,) = verdicts(text)
+    assert found["license"] == license
+    assert (found["licenses"], found["modified"]) == (stated.split(), modified.split())
+
+
+@pytest.mark.parametrize(
+    ("name", "license"),
+    [
+        *((name, name) for name in "Apache-2.0 CC0-1.0 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()),
+        *((name, f"{name}.0") for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()),
+        *(("Artistic", "Artistic-1.0-Perl"), ("BSD", "BSD-3-Clause")),
+    ],
+)
+def test_the_systems_license_texts_state_only_themselves(name, license):
+    if not (path := Path("/usr/share/common-licenses", name)).exists():
+        pytest.skip("this system has no copy of the license")
+    (found,) = verdicts(f"{path.read_text()}\n{prose(1, 80)} The icons are under CC BY 4.0.")
+    assert found["license"] == license
+    assert {*found["licenses"]} - {"All-Rights-Reserved"} == {license, "CC-BY-4.0"}
+
+
+def test_compression_loses_nothing_against_aligning_every_template_everywhere(monkeypatch):
+    dice, texts = random.Random(0), []
+    for seed, entry in enumerate(TEMPLATES):
+        words = [word for word in entry.wording.split() if dice.random() > 0.03]
+        texts.append(f"{prose(seed, 90)} {' '.join(words)} {prose(-seed, 90)}")
+    ranked = verdicts(*texts)
+    monkeypatch.setattr(licenses, "_MIN_GAIN", -float("inf"))
+    everywhere = verdicts(*texts, cues=".")
+    for verdict in (*ranked, *everywhere):
+        for finding in verdict["findings"]:
+            del finding["saved_bytes"]
+    assert ranked == everywhere
+
+
 def test_all_wordings_of_a_long_text_are_placed(spark):
     chatter = "The license and the rights. " * 900
     text = f"😀 mit licence. All Rights Reserved. {chatter}{WORDINGS['ISC', 'text']} {chatter}"
