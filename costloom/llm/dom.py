@@ -2,12 +2,17 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
 
+# What may stand between a text and the one before it, from the weakest break to the strongest.
+BREAKS = ("", " ", "\n")
+NO_BREAK, SPACE, NEW_BLOCK = range(3)
+
 # Elements that start a new block. Other tags only style the text around them.
 BLOCK_TAGS = (
     *("address", "article", "aside", "blockquote", "caption", "center", "dd", "details", "dialog"),
@@ -16,7 +21,6 @@ BLOCK_TAGS = (
     *("section", "summary", "table", "td", "th", "tr", "ul"),
 )
 _BLOCKS = frozenset(BLOCK_TAGS)
-_RUNNING_TEXT = frozenset({"p", "pre", "li", "td", "dd", "blockquote", "h1", "h2", "h3", "h4"})
 _VOID = frozenset({"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "wbr"})
 _FRAME = frozenset({"html", "head", "body"})
 
@@ -48,7 +52,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Node(NamedTuple):
-    """An element or a text block. ``names`` holds an element's class, id and role."""
+    """An element, or a text: a whole block, or its piece in or beside an element set apart.
+
+    ``names`` holds an element's class, id and role. A text ``opens_with`` one of the ``BREAKS``.
+    """
 
     parent: int
     depth: int
@@ -56,6 +63,7 @@ class Node(NamedTuple):
     names: str = ""
     text: str = ""
     link_chars: int = 0
+    opens_with: int = NO_BREAK
 
 
 @dataclass(slots=True)
@@ -65,10 +73,10 @@ class _Open:
     is_hidden: bool
 
 
-def read_page(html: str, set_apart: re.Pattern) -> list[Node]:
+def read_page(html: str, set_apart: Callable[[str], object]) -> list[Node]:
     """The root, and in page order the elements that hold text and their text blocks.
 
-    An inline element outside running text counts as a block if ``set_apart`` matches its names.
+    An inline element gets a node if ``set_apart`` says so of its names. Its block goes on.
     """
     tree, unended, place = _Tree(set_apart), set(), 0
     while markup := _MARKUP.search(html, place):
@@ -96,12 +104,12 @@ def read_page(html: str, set_apart: re.Pattern) -> list[Node]:
 class _Tree:
     """Collects nodes. An open element becomes one only when text turns up inside it."""
 
-    def __init__(self, set_apart: re.Pattern) -> None:
+    def __init__(self, set_apart: Callable[[str], object]) -> None:
         self.set_apart = set_apart
         self.nodes = [Node(-1, 0, "body")]
         self.open, self.open_tags, self.path = [_Open("body", "", False)], Counter(), [0]
         self.pieces, self.link_chars, self.link_depth = [], 0, 0
-        self.inner_tags = Counter()
+        self.inner_tags, self.pending_break = Counter(), NEW_BLOCK
 
     def add_text(self, raw: str) -> None:
         if not self.open[-1].is_hidden:
@@ -118,8 +126,7 @@ class _Tree:
             if tag in _BLOCKS:
                 while self.open[-1].tag == "p" or self.open[-1].tag in _CLOSES.get(tag, ()):
                     self._pop()
-            stands_alone = names and self.open[-1].tag not in _RUNNING_TEXT
-            if tag in _BLOCKS or is_hidden or (stands_alone and self.set_apart.search(names)):
+            if tag in _BLOCKS or is_hidden or (names and self.set_apart(names)):
                 self._push(_Open(tag, names, is_hidden or self.open[-1].is_hidden))
             elif self.open_tags[tag]:
                 self.inner_tags[tag] += 1
@@ -138,22 +145,36 @@ class _Tree:
             self.end_block()
 
     def end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
+        self._end_text()
+        self.pending_break = NEW_BLOCK
+
+    def _end_text(self) -> None:
+        raw = "".join(self.pieces)
+        opens_with = max(self.pending_break, SPACE if raw[:1].isspace() else NO_BREAK)
+        if text := " ".join(raw.split()):
             for element in self.open[len(self.path) :]:
                 self.nodes.append(Node(self.path[-1], len(self.path), element.tag, element.names))
                 self.path.append(len(self.nodes) - 1)
-            self.nodes.append(Node(self.path[-1], len(self.path), TEXT, "", text, self.link_chars))
-        self.pieces, self.link_chars = [], 0
+            place = self.path[-1], len(self.path)
+            self.nodes.append(Node(*place, TEXT, "", text, self.link_chars, opens_with))
+            opens_with = SPACE if raw[-1].isspace() else NO_BREAK
+        self.pieces, self.link_chars, self.pending_break = [], 0, opens_with
+
+    def _pass_edge(self, element: _Open) -> None:
+        if element.is_hidden:
+            return
+        if element.tag in _BLOCKS:
+            self.end_block()
+        else:
+            self._end_text()
 
     def _push(self, element: _Open) -> None:
-        if not element.is_hidden:
-            self.end_block()
+        self._pass_edge(element)
         self.open.append(element)
         self.open_tags[element.tag] += 1
 
     def _pop(self) -> str:
-        if not self.open[-1].is_hidden:
-            self.end_block()
+        self._pass_edge(self.open[-1])
         tag = self.open.pop().tag
         self.open_tags[tag] -= 1
         del self.path[len(self.open) :]

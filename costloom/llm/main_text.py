@@ -4,10 +4,15 @@ Every node is boilerplate, content, or a wrapper around both. Its features give
 each state, and a learned potential ties it to its parent. Messages passed up and down the tree
 give each text block its probability of being content. So a short line is kept because it stands
 among paragraphs, and a long reader comment goes because of the section that holds it.
+
+Class names enter as one feature, through learned weights of their words. Where they would leave a
+page without any article, the model has learned to trust the prose more.
 """
 
-import re
-from itertools import chain, compress
+from collections.abc import Callable
+from functools import cache
+from itertools import chain
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import as_bytes, lists_of, offsets_of
-from costloom.llm.dom import BLOCK_TAGS, TEXT, Node, read_page
+from costloom.llm.arrays import as_bytes, lists_of, offsets_of, run_starts
+from costloom.llm.dom import BLOCK_TAGS, BREAKS, NEW_BLOCK, NO_BREAK, TEXT, Node, read_page
+from costloom.llm.element_names import NameWeights
 from costloom.llm.steps import bounded_sample, over_texts, unwrap, wrap
 from costloom.llm.tree_model import Forest, TreeModel
 
 BOILERPLATE, WRAPPER, CONTENT = range(3)
 
 _TAGS = (TEXT, "body", *BLOCK_TAGS)
-_SLOTS, _VALUES_PER_SLOT = 12, 64
-
-# Tags, and words in class names, ids and roles, that mark the parts around an article.
-_ASIDE_TAGS = ("nav", "aside", "footer", "form", "menu", "dialog")
-_ASIDE_NAMES = re.compile(
-    r"(?i)(?:^|[^a-z])(?:ads?|nav|side|foot|tags|meta|cta|rail|reply|replies)(?:$|[^a-z])"
-    r"|navbar|navigation|topnav|topbar|menu|breadcrumb|pagination|pager|masthead|banner|footer"
-    r"|contentinfo|sidebar|complementary|widget|related|recommend|trending|popular|advert|adsby"
-    r"|adbox|adslot|sponsor|promo|cookie|consent|gdpr|notice|alert|popup|modal|dialog|newsletter"
-    r"|subscri|signup|login|search|shar(?:e|ing)|social|comment(?:$|[^a])|disqus|discussion"
-    r"|respon(?:d|ses)|feedback|copyright|legal|toolbar|skip"
-)
+_SLOTS, _VALUES_PER_SLOT = 15, 64
+
+# Tags that mark the parts around an article.
+_ASIDE_TAGS = ("nav", "aside", "footer", "menu", "dialog")
+# From these log odds on, its names mark an element in the same way.
+_ASIDE_ODDS = 2.0
 _HEADER_NAMES = r"(?i)header|(?:^|[^a-z])(?:head|hdr|top)(?:$|[^a-z])"
 _CONTENT_NAMES = r"(?i)article|content|entry|post|story|main|prose"
 
@@ -51,28 +51,54 @@ _NOTICE_PHRASES = (
 )
 
 
-def extract_main_text(pages: DataFrame, model: TreeModel, *, html_col: str = "html") -> DataFrame:
+class Extractor(NamedTuple):
+    """The weights of the words in names, and the model of the tree."""
+
+    names: NameWeights
+    tree: TreeModel
+
+    def main_texts(self, html: pa.Array) -> pa.Array:
+        """The texts of each page that are more likely content than not."""
+        read = _Pages.by_names(html, self.names)
+        marginals = self.tree.infer(read.forest, read.features()).marginals
+        return read.joined(marginals[:, CONTENT] > 0.5)
+
+    @classmethod
+    def fit(cls, html: pa.Array, main_texts: list[str]) -> Self:
+        """Learn the names, and then the tree with them."""
+        names = _fit_names(html, main_texts)
+        read, shape = _Pages.by_names(html, names), (_SLOTS * _VALUES_PER_SLOT, 3)
+        tree = TreeModel.fit(read.forest, read.features(), read.states(main_texts), shape)
+        return cls(names, tree)
+
+
+def extract_main_text(pages: DataFrame, model: Extractor, *, html_col: str = "html") -> DataFrame:
     """Add ``text``, the blocks that are likely content joined by line breaks, and ``n_chars``.
 
     Character references are decoded, and white space and ``<br>`` in a block become one space.
     Pages are read whole, broken or not, and without a shuffle. A null page, or one without
-    content, has an empty text. Repeated rows stay.
+    content, has an empty text. Repeated rows stay, an empty table gives an empty one, and the added
+    columns replace their namesakes.
     """
-
-    def extract(html: pa.Array) -> pa.Array:
-        read = _Pages(html)
-        marginals = model.infer(read.forest, read.features()).marginals
-        return read.joined(marginals[:, CONTENT] > 0.5)
-
-    found = wrap(pages, html=html_col).withColumn("text", over_texts(extract, "html", "string"))
+    text = over_texts(model.main_texts, "html", "string")
+    found = wrap(pages, html=html_col).withColumn("text", text)
     return unwrap(found.withColumn("n_chars", F.length("text").cast("long")), "text", "n_chars")
 
 
-def label_by_markup(pages: DataFrame, *, max_pages: int = 100, html_col: str = "html") -> DataFrame:
-    """Labelled ``(html, main_text)`` rows from those of a sample that mark up their own article."""
+def label_by_markup(
+    pages: DataFrame,
+    names: NameWeights = NameWeights({}),
+    *,
+    max_pages: int = 100,
+    html_col: str = "html",
+) -> DataFrame:
+    """Labelled ``(html, main_text)`` rows from those of a sample that mark up their own article.
+
+    Parts of the article that their tags or the given ``names`` set aside are left out.
+    """
 
     def label(html: pa.Array) -> pa.Array:
-        read = _Pages(html)
+        read = _Pages.by_names(html, names)
         return read.joined(read.forest.within(read.is_article) & ~read.in_aside)
 
     sample = bounded_sample(pages.select(F.col(html_col).alias("html")), max_pages, "html")
@@ -80,22 +106,45 @@ def label_by_markup(pages: DataFrame, *, max_pages: int = 100, html_col: str = "
     return labelled.where("main_text != ''")
 
 
-def fit_extractor(labelled: DataFrame, *, max_pages: int = 1000) -> TreeModel:
+def fit_names(labelled: DataFrame, *, max_pages: int = 1000) -> NameWeights:
+    """The weights of names alone, from the same sample as ``fit_extractor``."""
+    return _fit_names(*_sample(labelled, max_pages))
+
+
+def fit_extractor(labelled: DataFrame, *, max_pages: int = 1000) -> Extractor:
     """Fit on at most ``max_pages`` rows of ``html`` and its ``main_text``, one block a line."""
+    return Extractor.fit(*_sample(labelled, max_pages))
+
+
+def _sample(labelled: DataFrame, max_pages: int) -> tuple[pa.Array, list[str]]:
     known = labelled.select("html", "main_text").dropna()
     sample = known.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).toArrow()
     if not len(sample):
         raise ValueError("there is no labelled page to learn from")
-    read = _Pages(sample["html"].combine_chunks())
-    states = read.states(sample["main_text"].to_pylist())
-    return TreeModel.fit(read.forest, read.features(), states, (_SLOTS * _VALUES_PER_SLOT, 3))
+    return sample["html"].combine_chunks(), sample["main_text"].to_pylist()
+
+
+def _fit_names(html: pa.Array, main_texts: list[str]) -> NameWeights:
+    """Inside boilerplate a name tells nothing, so only its outermost element is an example."""
+    read = _Pages(html, lambda names: 0.0, set_apart=bool)
+    is_boilerplate = read.states(main_texts) == BOILERPLATE
+    telling = np.flatnonzero(~is_boilerplate[read.forest.parents] & ~read.is_text)
+    return NameWeights.fit(read.names.take(telling).to_pylist(), is_boilerplate[telling])
 
 
 class _Pages:
     """The nodes of some pages as arrays."""
 
-    def __init__(self, html: pa.Array) -> None:
-        trees = [read_page(page.decode(errors="replace"), _ASIDE_NAMES) for page in as_bytes(html)]
+    @classmethod
+    def by_names(cls, html: pa.Array, names: NameWeights) -> Self:
+        """Read pages, with a node for each inline element that is named like boilerplate."""
+        odds = cache(names.odds)
+        return cls(html, odds, lambda own: odds(own) >= _ASIDE_ODDS)
+
+    def __init__(
+        self, html: pa.Array, odds: Callable[[str], float], set_apart: Callable[[str], bool]
+    ) -> None:
+        trees = [read_page(page.decode(errors="replace"), set_apart) for page in as_bytes(html)]
         self.starts = offsets_of(np.fromiter(map(len, trees), int))
         self.pages = np.repeat(np.arange(len(trees)), np.diff(self.starts))
         self.roots = self.starts[self.pages]
@@ -107,16 +156,22 @@ class _Pages:
         self.own_chars = pc.utf8_length(self.texts).to_numpy()
         self.link_chars = np.minimum(nodes.link_chars, self.own_chars)
 
+        self.breaks = np.array(nodes.opens_with)
+        self.odds = np.fromiter(map(odds, nodes.names), np.float64)
+
         self.is_text = self._has_tag(TEXT)
         # A wrapper may be named after its sidebar, or be a form, and still hold the whole article.
         has_title = self.forest.below(self._has_tag("h1")) > 0
         has_prose = self.forest.below(self._has_tag("p")) > 1
         is_frame = (has_title & has_prose) | (self.forest.below(self._has_tag("main")) > 0)
-        is_marked = self._has_tag(*_ASIDE_TAGS) | _matches(self.names, _ASIDE_NAMES.pattern)
         self.is_main = self._has_tag("main") | _matches(self.names, _CONTENT_NAMES)
         in_content = self.forest.within(self.is_main | self._has_tag("article"))
         is_banner = self._has_tag("header") & ~in_content
-        self.is_aside = (is_marked | is_banner | self._opens_with(_ASIDE_HEADINGS)) & ~is_frame
+        is_plain = self._has_tag(*_ASIDE_TAGS) | is_banner | self._opens_with(_ASIDE_HEADINGS)
+        is_own_header = in_content & _matches(self.names, _HEADER_NAMES)
+        is_suspect = self._has_tag("form") | (self.odds >= _ASIDE_ODDS) & ~is_own_header
+        self.is_spared = self._last_resorts(is_plain & ~is_frame, is_suspect & ~is_frame)
+        self.is_aside = (is_plain | is_suspect) & ~is_frame & ~self.is_spared
         self.in_aside = self.forest.within(self.is_aside)
         self.is_article = self._has_tag("article") & ~self.in_aside
 
@@ -139,7 +194,7 @@ class _Pages:
         is_header = self._has_tag("header") | _matches(self.names, _HEADER_NAMES)
         is_notice = _matches(pc.if_else(self.own_chars < 200, self.texts, ""), _NOTICE_PHRASES)
         ends_sentence = _matches(pc.utf8_slice_codeunits(self.texts, -1), "[.!?…。]")
-        in_article = article == 1
+        in_article, named = article == 1, np.digitize(self.odds, [-1, 1, _ASIDE_ODDS])
         slots = [
             (self.tags, len(_TAGS) + 1),
             (self.tags[forest.parents] * is_text, len(_TAGS) + 1),
@@ -153,6 +208,9 @@ class _Pages:
             (title, 4, titles > titles[self.roots], 2, in_article, 2, is_text, 2),
             (is_header, 2, title, 4, in_article, 2, main == 1, 2),
             (is_notice, 2, ends_sentence, 2, in_article, 2, densest == 1, 2),
+            (named, 4, self.is_spared, 2, in_article, 2, densest, 4),
+            (forest.within(self.is_spared), 2, is_text, 2, length, 6, densest == 1, 2),
+            (self.in_aside, 2, forest.within(self._has_tag("h1")), 2, article == 3, 2, is_text, 2),
         ]
         values = np.stack([np.ravel_multi_index(slot[::2], slot[1::2]) for slot in slots])
         return values + _VALUES_PER_SLOT * np.arange(_SLOTS)[:, None]
@@ -160,20 +218,46 @@ class _Pages:
     def states(self, main_texts: list[str]) -> np.ndarray:
         """The true state of each node, found by matching each page's main text in order."""
         texts, is_content = self.texts.to_pylist(), np.zeros(len(self.texts), bool)
-        for begin, end, main_text in zip(self.starts, self.starts[1:], main_texts):
-            lines = iter(main_text.split("\n"))
-            wanted = next(lines)
-            for node in compress(range(begin, end), self.is_text[begin:end]):
-                if texts[node] == wanted:
-                    is_content[node], wanted = True, next(lines, None)
+        nodes, page = np.flatnonzero(self.is_text), None
+        for block in np.split(nodes, np.flatnonzero(self.breaks[nodes] == NEW_BLOCK))[1:]:
+            if page != (page := self.pages[block[0]]):
+                lines = iter(main_texts[page].split("\n"))
+                wanted = next(lines)
+            rest, taken = wanted, []
+            for node in block:
+                if rest.startswith(texts[node]):
+                    rest = rest[len(texts[node]) :].lstrip()
+                    taken.append(node)
+            if taken and not rest:
+                is_content[taken], wanted = True, next(lines, "")
         content, blocks = self.forest.below(is_content), self.forest.below(self.is_text)
         return np.select([content == 0, content < blocks], [BOILERPLATE, WRAPPER], CONTENT)
 
     def joined(self, chosen: np.ndarray) -> pa.Array:
-        """Each page's chosen text blocks, one a line."""
-        chosen = chosen & self.is_text
-        sizes = np.bincount(self.pages[chosen], minlength=len(self.starts) - 1)
-        return pc.binary_join(lists_of(self.texts.filter(chosen), sizes), "\n")
+        """Each page's chosen texts, with the strongest break that stood between each two."""
+        nodes = np.flatnonzero(chosen & self.is_text)
+        between = np.maximum.reduceat(np.append(self.breaks, NO_BREAK), np.append(0, nodes + 1))
+        breaks = np.where(run_starts(self.pages[nodes]), NO_BREAK, between[:-1])
+        led = pc.binary_join_element_wise(pa.array(BREAKS).take(breaks), self.texts.take(nodes), "")
+        sizes = np.bincount(self.pages[nodes], minlength=len(self.starts) - 1)
+        return pc.binary_join(lists_of(led, sizes), "")
+
+    def _last_resorts(self, is_plain: np.ndarray, is_suspect: np.ndarray) -> np.ndarray:
+        """On each page without a paragraph outside its asides, the suspect most like an article.
+
+        That is the outermost one with the most prose of its own, if it has sibling paragraphs.
+        """
+        forest, parents = self.forest, self.forest.parents
+        prose = (self.own_chars - self.link_chars) * ~forest.within(is_plain)
+        in_suspect = forest.within(is_suspect)
+        own = prose * in_suspect * ~forest.within(is_suspect & in_suspect[parents])
+        is_paragraph = self._has_tag("p") & (forest.below(own) > 0)
+        has_run = forest.below(np.bincount(parents, is_paragraph, len(own)) > 1) > 0
+        amounts = forest.below(own) * (is_suspect & ~in_suspect[parents] & has_run)
+        elsewhere = forest.below(prose * ~in_suspect * self._has_tag("p", "div", "td")[parents])
+        is_largest = amounts == forest.below(amounts, np.maximum)[self.roots]
+        has_paragraph = forest.below(prose * ~in_suspect * self._has_tag("p")[parents]) > 0
+        return is_largest & (amounts > 3 * elsewhere[self.roots]) & ~has_paragraph[self.roots]
 
     def _has_tag(self, *tags: str) -> np.ndarray:
         return np.isin(self.tags, [_TAGS.index(tag) for tag in tags])

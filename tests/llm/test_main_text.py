@@ -9,14 +9,14 @@ import pytest
 
 from costloom.llm.dom import read_page
 from costloom.llm.main_text import extract_main_text, fit_extractor, label_by_markup
-from costloom.llm.queries import read_table
+from costloom.llm.queries import article_texts, read_table
 from costloom.llm.tree_model import Forest, TreeModel
 from tests.llm.support import documents, plan_of, prose, records
 from tests.support import data_folder
 
 
 def blocks(page: str) -> list[str]:
-    return [node.text for node in read_page(page, re.compile("advert")) if node.text]
+    return [node.text for node in read_page(page, re.compile("advert").search) if node.text]
 
 
 def labelled_page(seed: int) -> tuple[str, str]:
@@ -83,6 +83,21 @@ def test_unseen_and_odd_pages(spark, model):
     assert extract_main_text(pages.limit(0), model).count() == 0
 
 
+def test_names_count_by_their_learned_words(spark, model):
+    assert min(map(model.names.odds, ["ad", "topAds", "reader_comments", "adcomments"])) > 2
+    assert max(map(model.names.odds, ["post", "road", "commentary", "admiral"])) <= 0
+
+    page, main = labelled_page(71)
+    first, rest = main.split("\n")[2].split(" ", 1)
+    html = [
+        page.replace("class=post", "class=road-commentary"),
+        page.replace(f"{first} {rest}", f"{first}<span class=ad> Buy boots! </span> {rest}"),
+    ]
+    pages = documents(spark, html, url=["u"] * 2).toDF("page_id", "html", "url")
+    labelled = spark.createDataFrame(map(labelled_page, range(30)), "html string, main_text string")
+    assert [row["text"] for row in records(article_texts(pages, labelled))] == [main] * 2
+
+
 def test_pages_can_be_labelled_by_their_own_markup(spark):
     pages = read_table(spark, data_folder("sf0.01"), "pages")
     model = fit_extractor(label_by_markup(pages.where("page_id % 2 = 0")))
