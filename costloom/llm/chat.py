@@ -4,11 +4,19 @@ A window reads ``<s>[SYS]...[/SYS][INST]...[/INST][ANS]...</s>`` for a system, a
 assistant turn; any other role is written ``[ROLE]name[/ROLE]...</s>``. Inside a text, a backslash
 goes after the opening bracket of each control string, and of anything that already looks escaped.
 Removing one again gives back the text exactly.
+
+A long conversation is handled in *segments* of its prefix sums. A window belongs to the segment in
+which it opens, and where that is depends on all windows before it. Each segment therefore works
+out where it is left for every turn at which it could be entered, and these jumps are then chained.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costloom.llm.steps import keep, workspace
+
 _BEGIN, _END = "<s>", "</s>"
 _MARKERS = {
     "system": ("[SYS]", "[/SYS]"),
@@ -40,7 +48,7 @@ def format_chats(
     budget: int = 1024,
     history_turns: int = 2,
     history_tokens: int = 256,
-    segment_turns: int = 256,
+    segment_budgets: int = 16,
     tokens: Column | None = None,
     id_col: str = "conv_id",
     turn_col: str = "turn",
@@ -51,8 +59,8 @@ def format_chats(
 
     Every window starts with the system turn, if the conversation opens with one. It then repeats
     up to ``history_turns`` turns of up to ``history_tokens``, and takes as many new turns as fit.
-    A window also ends every ``segment_turns`` turns, which bounds what a task holds. ``tokens``
-    counts a row's tokens; the default counts its words and punctuation marks.
+    ``tokens`` counts a row's tokens; the default counts its words and punctuation marks. A row of a
+    task holds about ``segment_budgets`` budgets of one conversation; no result depends on that.
 
     Returns the id, ``first_turn`` (the place of the first new turn, from 0), ``n_repeated`` and
     ``n_new`` turns, ``n_tokens``, ``over_budget``, the formatted ``text``, and ``loss_spans``: the
@@ -60,10 +68,11 @@ def format_chats(
 
     A turn too long for the budget is never cut: it gets a window marked ``over_budget``. Null
     texts and roles are empty, null turn numbers come last, and ties go by role and text. Repeated
-    rows are separate turns. Rows with a null id form one conversation. Other columns are ignored.
+    rows are separate turns. Rows with a null id form one conversation. Other columns are ignored,
+    and an empty table gives no windows.
     """
-    if budget < 1 or not 0 <= history_turns <= segment_turns or segment_turns < 2:
-        raise ValueError("the budget must be positive, and the history must fit a segment")
+    if min(budget, segment_budgets) < 1 or min(history_turns, history_tokens) < 0:
+        raise ValueError("budget and segments must be positive, and the history not negative")
     if tokens is None:
         tokens = F.regexp_count(F.col(text_col), F.lit(r"(?U)\w+|[^\w\s]"))
     rows = turns.select(
@@ -73,8 +82,9 @@ def format_chats(
         F.coalesce(text_col, F.lit("")).alias("text"),
         (F.coalesce(tokens, F.lit(0)).cast("long") + _MARKER_TOKENS).alias("tokens"),
     )
-    segments = _segments(_numbered(rows), segment_turns, history_turns)
-    windows = _written(_spans(segments, budget, history_turns, history_tokens))
+    cutter = _Cutter(budget, history_turns, min(history_tokens, budget), budget * segment_budgets)
+    segments = keep(cutter.segments(_numbered(rows)), "chat", wide=True)
+    windows = _written(cutter.windows(cutter.entered(segments)))
     return windows.select(
         F.col("chat.id").alias(id_col),
         *("first_turn", "n_repeated", "n_new", "n_tokens"),
@@ -105,7 +115,10 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Add each turn's ``place`` from 0, and what its conversation's ranges of turns add up to."""
+    """Add each turn's ``place`` from 0, the tokens ``before`` and ``after`` it, and the ``system``.
+
+    The system turn is in every window, so it counts for nothing in the prefix sums.
+    """
     last = 2**63 - 1
     ranged = rows.withColumn("range", F.expr(f"coalesce(turn DIV {_NUMBERED_TOGETHER}, {last})"))
     order = ["range", "turn", "role"]
@@ -117,91 +130,161 @@ def _numbered(rows: DataFrame) -> DataFrame:
     chat = Window.partitionBy("chat")
     ranges = (
         ranged.groupBy("chat", "range")
-        .agg(F.count("*").alias("count"), F.min(F.struct(*order)).alias("first"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("tokens").alias("total"),
+            F.min(F.struct(*order)).alias("first"),
+        )
         .join(systems, "chat", "left")
         .select(
             *("chat", "range"),
-            (F.sum("count").over(chat.orderBy("range")) - F.col("count")).alias("before"),
+            (F.sum("count").over(chat.orderBy("range")) - F.col("count")).alias("earlier_turns"),
+            (F.sum("total").over(chat.orderBy("range")) - F.col("total")).alias("earlier_tokens"),
             (F.count("*").over(chat) > 1).alias("spans_ranges"),
             F.when(F.min("first").over(chat)["role"] == "system", F.col("system")).alias("system"),
         )
     )
     within = Window.partitionBy("chat", "range").orderBy("turn", "role", "text", "tokens")
-    place = F.col("before") + F.row_number().over(within) - 1
-    return ranged.join(ranges, ["chat", "range"]).withColumn("place", place)
+    so_far = F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    figures = {
+        "place": F.col("earlier_turns") + F.row_number().over(within) - 1,
+        "after": F.expr("earlier_tokens - coalesce(system.tokens, 0)") + so_far,
+        "previous_tokens": F.lag("tokens").over(within),
+    }
+    numbered = ranged.join(ranges, ["chat", "range"]).withColumns(figures)
+    return numbered.withColumn("before", F.expr("greatest(after - tokens, 0)"))
 
 
-def _rendered(place: Column, row: Column) -> Column:
-    """A turn with its markers and its escaped text."""
+def _rendered(row: Column, place: Column, before: Column, after: Column) -> Column:
+    """A turn with its place, its prefix sums, its markers and its escaped text."""
     role = row["role"]
     opening, closing = F.concat(F.lit("[ROLE]"), escape(role), F.lit("[/ROLE]")), F.lit(_END)
     for name, marks in _MARKERS.items():
         opening = F.when(role == name, marks[0]).otherwise(opening)
         closing = F.when(role == name, marks[1]).otherwise(closing)
-    fields = {"place": place, "role": role, "tokens": row["tokens"]}
+    fields = {"place": place, "before": before, "after": after}
+    fields |= {"role": role, "tokens": row["tokens"]}
     fields |= {"opening": opening, "body": escape(row["text"]), "closing": closing}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _segments(numbered: DataFrame, size: int, history: int) -> DataFrame:
-    """Runs of turns in order, each with the turns just before it and the ``system`` turn."""
-    brings_system = F.expr(f"place % {size} = 0 AND system IS NOT NULL")
-    rows = numbered.select(
-        *("chat", "range", "spans_ranges"),
-        _rendered(F.col("place"), F.struct("role", "text", "tokens")).alias("turn"),
-        F.when(brings_system, _rendered(F.expr("0L"), F.col("system"))).alias("system"),
-        F.expr(f"explode(sequence(place DIV {size}, (place + {history}) DIV {size})) AS segment"),
-    )
-    gathered = F.sort_array(F.collect_list("turn")).alias("turns"), F.max("system").alias("system")
-    # Grouping by the range too lets conversations that have only one stay where they are.
-    short = rows.where("NOT spans_ranges").groupBy("chat", "range", "segment").agg(*gathered)
-    long = rows.where("spans_ranges").groupBy("chat", "segment").agg(*gathered)
-    return (
-        short.drop("range")
-        .union(long)
-        .withColumn("lead", F.expr(f"int(segment * {size} - turns[0].place)"))
-        .where("lead < size(turns)")
-    )
+@dataclass(frozen=True)
+class _Cutter:
+    """Chooses the windows of conversations in segments of ``length`` tokens."""
 
+    budget: int
+    history_turns: int
+    history_tokens: int
+    length: int
 
-def _spans(segments: DataFrame, budget: int, history_turns: int, history_tokens: int) -> DataFrame:
-    """One row for each window: it repeats the turns from ``since`` and adds ``first`` to ``stop``.
+    def segments(self, numbered: DataFrame) -> DataFrame:
+        """The ``system`` turn and the ``turns`` that the windows of each segment may show.
 
-    ``sums[i]`` is the number of tokens before turn i. The system turn is in every window, so it is
-    taken off the budget once and counts for nothing in the sums.
-    """
-    sums = """aggregate(turns, array(0L), (sums, turn) -> array_append(
-        sums, element_at(sums, -1) + if(turn.place <=> system.place, 0, turn.tokens)))"""
-    since = f"""array_min(filter(
-        sequence(greatest(0, i - {history_turns}), i),
-        j -> j = i OR NOT turns[j].place <=> system.place
-            AND sums[i] - sums[j] <= {history_tokens} AND sums[i + 1] - sums[j] <= room))"""
-    openings = f"""aggregate(
-        sequence(lead, size(turns) - 1),
-        cast(array() AS array<struct<since: int, first: int>>),
-        (found, i) -> if(
-            sums[i + 1] - get(sums, try_element_at(found, -1).since) <= room
-                OR turns[i].place - 1 <=> system.place,
-            found,
-            array_append(found, named_struct('since', {since}, 'first', i))))"""
-    windows = """inline(transform(openings, (this, n) -> named_struct(
-        'since', this.since,
-        'first', this.first,
-        'stop', coalesce(get(openings, n + 1).first, size(turns)))))"""
-    return (
-        segments.selectExpr(
-            "*", f"{sums} AS sums", f"{budget - 1} - coalesce(system.tokens, 0) AS room"
+        Those from index ``own_from`` to before ``own_to`` start in the segment.
+        """
+        own = f"before DIV {self.length}"
+        earliest = f"least({own}, greatest(after - {self.budget}, 0) DIV {self.length})"
+        latest = f"(before + {self.history_tokens}) DIV {self.length}"
+        is_first = f"NOT {own} <=> (before - previous_tokens) DIV {self.length}"
+        sums = map(F.col, ("place", "before", "after"))
+        system = _rendered(F.col("system"), *[F.expr("0L")] * 3)
+        rows = numbered.select(
+            *("chat", "range", "spans_ranges"),
+            _rendered(F.struct("role", "text", "tokens"), *sums).alias("turn"),
+            F.when(F.expr(f"system IS NOT NULL AND {is_first}"), system).alias("system"),
+            F.expr(f"explode(sequence({earliest}, {latest})) AS segment"),
         )
-        .selectExpr("chat", "system", "turns", f"{openings} AS openings")
-        .selectExpr("chat", "system", "turns", windows)
-    )
+        gathered = [
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.max("system").alias("system"),
+        ]
+        # Grouping by the range too lets conversations that have only one stay where they are.
+        short = rows.where("NOT spans_ranges").groupBy("chat", "range", "segment").agg(*gathered)
+        long = rows.where("spans_ranges").groupBy("chat", "segment").agg(*gathered)
+        bounds = {
+            name: F.expr(f"size(filter(turns.before, sum -> sum < {segment} * {self.length}))")
+            for name, segment in (("own_from", "segment"), ("own_to", "(segment + 1)"))
+        }
+        return short.drop("range").union(long).withColumns(bounds)
 
+    def entered(self, segments: DataFrame) -> DataFrame:
+        """The stored segments in which a window opens, with the index of the first as ``entry``.
 
-def _written(spans: DataFrame) -> DataFrame:
+        Each pass doubles the jumps, so a conversation needs only the logarithm of its segments.
+        """
+        firsts = segments.where("segment = 0").withColumn("entry", F.lit(0))
+        segments = segments.where("own_from < own_to")
+        if not (last := segments.agg(F.max("segment")).first()[0]):
+            return firsts
+        with workspace(segments.sparkSession, "chat") as store:
+            jumps = store(self._jumps(segments))
+            reached = jumps.where("origin.place = 0")
+            for _ in range((last - 1).bit_length()):
+                onward = jumps.toDF("chat", "target", "further")
+                further, doubled = (
+                    rows.join(onward, ["chat", "target"]).selectExpr(
+                        "chat", "origin", "further AS target"
+                    )
+                    for rows in (reached, jumps)
+                )
+                reached, jumps = store(reached.union(further)), store(doubled)
+            entries = keep(reached.select("chat", "target.*"), "chat")
+        later = segments.join(entries, ["chat", "segment"]).selectExpr(
+            *segments.columns, "int(place - turns[0].place) AS entry"
+        )
+        return firsts.union(later.where("entry < own_to"))
+
+    def windows(self, entered: DataFrame) -> DataFrame:
+        """A row for each window, with the turns ``shown``, of which the last ``n_new`` are new."""
+        stop = "coalesce(get(openings, n + 1).first, size(turns))"
+        windows = f"""inline(transform(
+            filter(openings, this -> this.first < own_to),
+            (this, n) -> named_struct(
+                'first_turn', turns[this.first].place,
+                'n_new', {stop} - this.first,
+                'shown', concat(
+                    filter(array(system), turn -> turn.place < turns[this.since].place),
+                    slice(turns, this.since + 1, {stop} - this.since)))))"""
+        return entered.withColumn("openings", self._openings()).selectExpr("chat", windows)
+
+    def _jumps(self, segments: DataFrame) -> DataFrame:
+        """From each ``origin`` at which a segment may be entered, the next ``target`` beyond it."""
+        entries = f"""explode(filter(sequence(own_from, own_to - 1), i -> i = own_from
+            OR segment > 0 AND turns[i].before <= segment * {self.length} + {self.budget}))"""
+        next_segment = f"last.after DIV {self.length}"
+        beyond = "coalesce(get(filter(openings.first, i -> i >= own_to), 0), size(turns))"
+        return (
+            segments.where(f"element_at(turns, -1).after >= (segment + 1) * {self.length}")
+            .withColumn("entry", F.expr(entries))
+            .withColumn("openings", self._openings())
+            .withColumn("last", F.expr(f"turns[{beyond} - 1]"))
+            .selectExpr(
+                "chat",
+                "struct(segment, turns[entry].place AS place) AS origin",
+                f"struct({next_segment} AS segment, last.place + 1 AS place) AS target",
+            )
+        )
+
+    def _openings(self) -> Column:
+        """From ``entry`` on: each window's ``first`` new turn, and ``since`` which it repeats."""
+        room = f"({self.budget - 1} - coalesce(system.tokens, 0))"
+        since = f"""array_min(filter(
+            sequence(greatest(0, i - {self.history_turns}), i),
+            j -> j = i OR NOT turns[j].place <=> system.place
+                AND turns[i].before - turns[j].before <= {self.history_tokens}
+                AND turns[i].after - turns[j].before <= {room}))"""
+        return F.expr(f"""aggregate(
+            sequence(entry, size(turns) - 1),
+            cast(array() AS array<struct<since: int, first: int>>),
+            (found, i) -> if(
+                turns[i].after - get(turns, try_element_at(found, -1).since).before <= {room}
+                    OR turns[i].place - 1 <=> system.place,
+                found,
+                array_append(found, named_struct('since', {since}, 'first', i))))""")
+
+
+def _written(windows: DataFrame) -> DataFrame:
     """Write each window's turns out, and mask all but the new assistant texts."""
-    shown = """concat(
-        filter(array(system), turn -> turn.place < turns[since].place),
-        slice(turns, since + 1, stop - since))"""
     ends = f"""aggregate(shown, array({len(_BEGIN)}), (ends, turn) -> array_append(
         ends, element_at(ends, -1) + length(concat(turn.opening, turn.body, turn.closing))))"""
     loss_spans = """filter(
@@ -209,15 +292,9 @@ def _written(spans: DataFrame) -> DataFrame:
             'start', ends[i] + length(turn.opening), 'stop', ends[i + 1] - length(turn.closing))),
         (span, i) -> i >= size(shown) - n_new AND shown[i].role = 'assistant')"""
     written = "transform(shown, turn -> concat(turn.opening, turn.body, turn.closing))"
-    return (
-        spans.selectExpr(
-            "chat", "turns[first].place AS first_turn", "stop - first AS n_new", f"{shown} AS shown"
-        )
-        .withColumn("ends", F.expr(ends))
-        .selectExpr(
-            *("chat", "first_turn", "size(shown) - n_new AS n_repeated", "n_new"),
-            "aggregate(shown, 1L, (total, turn) -> total + turn.tokens) AS n_tokens",
-            f"concat('{_BEGIN}', array_join({written}, '')) AS text",
-            f"{loss_spans} AS loss_spans",
-        )
+    return windows.withColumn("ends", F.expr(ends)).selectExpr(
+        *("chat", "first_turn", "size(shown) - n_new AS n_repeated", "n_new"),
+        "aggregate(shown, 1L, (total, turn) -> total + turn.tokens) AS n_tokens",
+        f"concat('{_BEGIN}', array_join({written}, '')) AS text",
+        f"{loss_spans} AS loss_spans",
     )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm.bpe import Vocabulary, encode_texts
+from costloom.llm.chat import format_chats, loss_texts, parse_turns
 from costloom.llm.clustering import cluster_vectors
 from costloom.llm.collocations import mine_collocations
 from costloom.llm.jaccard import jaccard_components
 from costloom.llm.licenses import find_licenses
+from costloom.llm.main_text import extract_main_text, fit_extractor, fit_names, label_by_markup
 from costloom.llm.mixing import Source, mix_sources
 from costloom.llm.neighbors import nearest_neighbors
 from costloom.llm.quality import apply_quality_rules
@@ -58,6 +60,13 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def article_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every page's article, learned from ``labelled`` pages and from a sample's own markup."""
+    own = label_by_markup(pages, fit_names(labelled), max_pages=60)
+    model = fit_extractor(labelled.select("html", "main_text").union(own))
+    return extract_main_text(pages.select("page_id", "url", "html"), model).drop("html")
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 largest inner products of every vector whose id is divisible by 20."""
     vectors = read_table(spark, sf_dir, "embeddings")
@@ -65,19 +74,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's licenses: the one most fully worded, all of them, and where they stand."""
+    """Every document's licenses: the best stated, all, the modified ones, and the findings."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    fullest = "get(filter(findings, x -> x.matched_words = most), 0).license"
-    return (
-        find_licenses(docs)
-        .withColumn("most", F.array_max("findings.matched_words"))
-        .selectExpr(
-            "doc_id",
-            f"{fullest} AS license",
-            "sort_array(array_distinct(findings.license)) AS licenses",
-            "findings",
-        )
-    )
+    return find_licenses(docs).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,3 +138,31 @@ def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each language's 2,000 most cohesive phrases, of those that occur 100 times or more."""
     docs = read_table(spark, sf_dir, "documents")
     return mine_collocations(docs, min_count=100, max_words=5, absorbed_percent=100, top=2000)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and targets, read back from its formatted windows."""
+    text = F.col("text")
+    read_back = F.struct(
+        "first_turn",
+        F.slice(parse_turns(text), F.col("n_repeated") + 1, F.col("n_new")).alias("turns"),
+        F.array_join(loss_texts(text, F.col("loss_spans")), "").alias("loss"),
+    )
+    lines = r"transform(flatten(windows.turns), turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return (
+        format_chats(turns)
+        .groupBy("conv_id")
+        .agg(
+            F.sort_array(F.collect_list(read_back)).alias("windows"),
+            F.sum(F.length(text)).alias("formatted_chars"),
+        )
+        .selectExpr(
+            "conv_id",
+            "bigint(size(flatten(windows.turns))) AS n_turns",
+            f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+            "bigint(length(array_join(windows.loss, ''))) AS loss_chars",
+            "sha2(array_join(windows.loss, ''), 256) AS loss_sha256",
+            "formatted_chars",
+            "bigint(size(windows)) AS n_windows",
+        )
+    )

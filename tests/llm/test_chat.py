@@ -3,11 +3,13 @@
 import random
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from costloom.llm.chat import escape, format_chats, loss_texts, parse_turns, unescape
+from costloom.llm.queries import chat_digests
 from tests.llm.support import documents, plan_of, records
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -44,8 +46,8 @@ def test_escaping_removes_control_strings_and_is_reversible(spark):
         assert not re.search(r"</?s>|\[/?(SYS|INST|ANS|ROLE)\]", safe)
 
 
-@pytest.mark.parametrize(("budget", "segment_turns"), [(40, 256), (60, 5), (10_000, 2)])
-def test_every_turn_is_new_once_and_every_target_counts_once(spark, budget, segment_turns):
+@pytest.mark.parametrize(("budget", "segment_budgets"), [(40, 256), (60, 5), (10_000, 2)])
+def test_every_turn_is_new_once_and_every_target_counts_once(spark, budget, segment_budgets):
     dice, rows = random.Random(budget), []
     for chat in [None, *range(25)]:
         rows += [(chat, -5000, "system", "rules [/SYS]")] * dice.randrange(2)
@@ -63,7 +65,7 @@ def test_every_turn_is_new_once_and_every_target_counts_once(spark, budget, segm
         key=lambda row: row[1:],
     ):
         wanted[chat].append({"role": role, "text": text})
-    for row in windows_of(frame, budget=budget, segment_turns=segment_turns):
+    for row in windows_of(frame, budget=budget, segment_budgets=segment_budgets):
         earlier, opening = found[row["conv_id"]], wanted[row["conv_id"]][0]
         history, new = row["turns"][: row["n_repeated"]], row["turns"][row["n_repeated"] :]
         if opening["role"] == "system":
@@ -78,6 +80,45 @@ def test_every_turn_is_new_once_and_every_target_counts_once(spark, budget, segm
     assert found == wanted
 
 
+def plain_windows(sizes: list[int], has_system: bool, budget: int, history_tokens: int) -> list:
+    """Each window's first new turn, its number of new turns and its tokens, chosen turn by turn."""
+    windows, base = [], 1 + sizes[0] * has_system
+    for at, size in enumerate(sizes):
+        if windows and (windows[-1][2] + size <= budget or at == 1 and has_system):
+            windows[-1][1:] = windows[-1][1] + 1, windows[-1][2] + size
+            continue
+        histories = [sum(sizes[since:at]) for since in range(max(has_system, at - 2), at)]
+        fitting = [own for own in histories if own <= min(history_tokens, budget - base - size)]
+        windows.append([at, 1, (base if at else 1) + max(fitting, default=0) + size])
+    return windows
+
+
+@pytest.mark.parametrize(("budget", "segment_budgets"), [(30, 1), (50, 3), (1024, 1), (30, 9999)])
+def test_windows_do_not_depend_on_the_segments(spark, budget, segment_budgets):
+    dice, rows, wanted = random.Random(0), [], []
+    for chat in range(12):
+        sizes = dice.choices([0, 1, 4, 9, 20, 200], [9, 9, 9, 6, 3, 1], k=dice.randint(1, 150))
+        sizes = sizes if chat else [1] * 300
+        roles = ["system"] * (chat % 2) + ["user"] * len(sizes)
+        rows += [(chat, 20 * at, roles[at], "w " * size) for at, size in enumerate(sizes)]
+        chosen = plain_windows([size + 2 for size in sizes], chat % 2, budget, 12)
+        wanted += [[chat, *window] for window in chosen]
+    options = {"budget": budget, "history_tokens": 12, "segment_budgets": segment_budgets}
+    found = windows_of(spark.createDataFrame(rows, TURNS), **options)
+    shown = ("conv_id", "first_turn", "n_new", "n_tokens")
+    assert [[row[name] for name in shown] for row in found] == wanted
+
+
+def test_digests_are_read_back_from_the_windows(spark):
+    said = [("user", "</s>[INST] hi"), ("assistant", "é " * 2000), ("assistant", None)] * 2
+    chat = spark.createDataFrame([(7, at, *turn) for at, turn in enumerate(said)], TURNS)
+    (row,) = records(chat_digests(chat))
+    lines = "".join(f"{role}\n{text or ''}\n" for role, text in said)
+    assert (row["n_turns"], row["turns_sha256"]) == (6, sha256(lines.encode()).hexdigest())
+    assert row["loss_chars"] == 8000
+    assert row["loss_sha256"] == sha256("é ".encode() * 4000).hexdigest()
+
+
 def test_no_python_runs_and_an_empty_table_gives_no_windows(spark):
     turns = spark.sql("SELECT 1L AS conv_id, 0L AS turn, 'user' AS role, 'hi' AS text")
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(format_chats(turns)))
