@@ -1,10 +1,11 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``,
-with ``n_chars`` following any change to the text.
+with ``n_chars`` following any change to the text. Every stage reads texts of any length whole,
+ignores further columns and gives an empty table for an empty one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.bpe import Vocabulary, encode_texts
@@ -23,32 +24,51 @@ def _as_documents(rows: DataFrame, text_col: str) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that the rules reject, null and empty ones among them."""
+    """Remove bad lines, and the documents that the rules reject, null and empty ones among them.
+
+    Repeated rows are judged alike and all stay or go.
+    """
     return _as_documents(apply_quality_rules(docs).where("kept"), "clean_text")
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is 80% alike in five-word shingles."""
+    """Keep the least id of each group that is 80% alike in five-word shingles.
+
+    Repeated rows become one and null ids come last. Null and blank texts match nothing and stay.
+    """
     return _as_documents(drop_near_duplicates(docs, shingle_words=5, threshold=0.8), "text")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 200 bytes that occur twice, and drop documents left without a word."""
+    """Cut out passages of 200 bytes that occur twice, and drop documents left without a word.
+
+    Null texts go with those. Ids play no part, so repeated rows of that length remove each other.
+    """
     cut = _as_documents(remove_repeats(docs, min_bytes=200), "kept_text")
     return cut.where(F.col("text").rlike(r"\S"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources. A document comes once, under its own id, for each epoch that has it."""
+    """Resample the sources. A document comes once, under its own id, for each epoch that has it.
+
+    Null is a source like any other, a null text has nothing to take, and every row is a document.
+    """
     return _as_documents(mix_sources(docs, rotating_weights).documents(), "text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids; ``round_trip`` says that they decode to it again."""
+    """Replace each text by its token ids; ``round_trip`` says that they decode to it again.
+
+    ``epoch`` numbers the rows of one id from 0, the longest first, since a mix takes a document in
+    part only in its last epoch. Rows without an id go by their text. A null text has no tokens.
+    """
     vocabulary = Vocabulary.load()
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return encode_texts(docs, vocabulary).select(
-        *("doc_id", "lang", "source", "token_ids"),
+    same_document = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.xxhash64("text")))
+    epoch = F.row_number().over(same_document.orderBy(F.octet_length("text").desc(), "text")) - 1
+    numbered = keep(docs.select("doc_id", "lang", "source", "text", epoch.alias("epoch")), "epochs")
+    return encode_texts(numbered, vocabulary).select(
+        *("doc_id", "lang", "source", "epoch", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         (vocabulary.decode(F.col("token_ids")) == original).alias("round_trip"),
     )

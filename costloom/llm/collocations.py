@@ -102,7 +102,7 @@ def _weakest_links(parts: DataFrame, max_words: int) -> DataFrame:
         parts.groupBy("lang", "phrase")
         .agg(
             F.max("a").alias("a"),
-            *(F.expr(f"max(count) FILTER (WHERE {test}) AS {name}") for name, test in counts.items()),
+            *(F.expr(f"max(if({test}, count, NULL)) AS {name}") for name, test in counts.items()),
         )
         .withColumn("weakest", F.expr(f"array_min(array({', '.join(cuts)}))"))
         .select("lang", "phrase", "a", "n", "weakest.*")

@@ -133,7 +133,8 @@ def mix_sources(
     columns in ``carry`` are stored with it; ``blocks`` and ``documents`` need the text among them.
 
     Null is a source like any other, and a source without a weight gives nothing. A null or blank
-    text has size 0, and a long one spans blocks. Every row is a document, whatever its id.
+    text has size 0, and a long one spans blocks. Every row is a document, whatever its id, and
+    an empty table gives an empty mix. The columns that a ``Mix`` adds replace their namesakes.
     """
     if min(block_tokens, shard_blocks, max_epochs) < 1 or total_share < 0:
         raise ValueError("sizes and epochs must be positive, and the share not negative")

@@ -31,7 +31,8 @@ WITH pieces AS (
 ), worded AS (
     SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
 ), counts AS MATERIALIZED (
-    SELECT lang, array_to_string(words[place : place + size - 1], ' ') AS phrase, size, count(*) AS f
+    SELECT lang, array_to_string(words[place : place + size - 1], ' ') AS phrase, size,
+           count(*) AS f
     FROM (SELECT *, unnest(range(1, 6)) AS size
           FROM (SELECT *, generate_subscripts(words, 1) AS place FROM worded))
     WHERE place + size - 1 <= len(words) GROUP BY ALL

@@ -66,7 +66,8 @@ def test_random_and_repeated_texts(
     dice = random.Random(chunk_words)
     bits = [*["a ", "b ", "A ", "c\t"] * 6, "É ", "é ", "～ ", "😀 ", "\xa0", *".,;:!?\n\x0b\x0c\r "]
     texts = ["".join(dice.choices(bits, k=dice.randrange(120))) for _ in range(90)]
-    texts += [texts[0]] * 400 + [None, "", "...", "z " * 30_000, "".join(dice.choices(bits, k=10**5))]
+    texts += [texts[0]] * 400 + [None, "", "...", "z " * 30_000]
+    texts.append("".join(dice.choices(bits, k=100_000)))
     langs = [dice.choice(["en", "", None]) for _ in texts]
     options = {"min_count": min_count, "max_words": max_words, "top": top}
     options["absorbed_percent"] = absorbed_percent

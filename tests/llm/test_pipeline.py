@@ -4,6 +4,8 @@ import os
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 import corpus_pipeline
 from costloom.llm import cli
 from costloom.llm.bpe import Vocabulary
@@ -45,6 +47,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     library = library_encoding(Vocabulary.load())
     wanted = sorted(library.encode_ordinary(row["text"]) for row in mixed)
     assert sorted(row["token_ids"] for row in encoded if row["round_trip"]) == wanted
+    epochs = sorted((row["epoch"], row["n_tokens"]) for row in encoded if row["doc_id"] == 0)
+    assert [epoch for epoch, _ in epochs] == [0, 1] and epochs[0][1] > epochs[1][1]
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [(0, {1, 2}), (1, {1, 2, 3, None}), (2, {2}), (3, {1, 2}), (4, {1, 2, 3, None})],
+)
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, stage, ids):
+    texts = [prose(1, 60), prose(1, 60), prose(2, 60_000), None, ""]
+    mine = dict.fromkeys(("lang", "source", "epoch", "row"), [None] * 5)
+    docs = documents(spark, texts, [1, 1, 2, 3, None], **mine)
+    _, apply = corpus_pipeline.STAGES[stage]
+    assert {row["doc_id"] for row in records(apply(spark, docs, "unused"))} == ids
+    assert apply(spark, docs.limit(0), "unused").count() == 0
 
 
 def test_commands_chain_through_parquet_folders(spark, tmp_path):
