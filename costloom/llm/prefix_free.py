@@ -25,13 +25,15 @@ from costloom.llm.arrays import (
     first_of_each,
     hashes_of,
     kinds_of,
+    offsets_of,
+    packed,
     places_within,
     scramble,
     split_words,
     word_runs,
 )
 from costloom.llm.steps import limit_batches
-from costloom.llm.tally import Tally, in_pages
+from costloom.llm.tally import Tally, dealt, in_pages
 
 # No phrase crosses these characters. In a chunk, a run of them is the one token ``_BREAK``.
 _BREAKS = r"[.,;:!?\n-\r][.,;:!?\t-\r ]*"
@@ -57,15 +59,16 @@ class PhraseCounter:
         """
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_phrases = n_bytes * self.max_words // _BYTES_PER_PHRASE_START
-        likely = Tally.of_about(texts.sparkSession, n_phrases, self.min_count).consult(
+        tally = Tally.of_about(texts.sparkSession, n_phrases, self.min_count)
+        likely = tally.consult(
             self.dictionary(texts, n_bytes),
             self._weighted_hashes,
             (self.min_count,),
-            self._count_by_words,
-            "lang string, phrase string, count long",
+            lambda page, totals_of: self._count_by_words(page, totals_of, tally.buckets),
+            "bucket int, keys binary, sizes binary, counts binary",
         )
-        counts = likely.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-        return counts.where(F.col("count") >= self.min_count)
+        buckets = dealt(likely, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(self._add_up, "lang string, phrase string, count long")
 
     def dictionary(self, texts: DataFrame, n_bytes: int) -> DataFrame:
         """Each distinct ``lang`` and ``chunk`` with its ``frequency``, on a ``page``."""
@@ -123,31 +126,58 @@ class PhraseCounter:
         return hashes, page["frequency"].to_numpy()[words.rows[starts]]
 
     def _count_by_words(
-        self, page: pa.RecordBatch, totals_of: Callable[[np.ndarray], np.ndarray]
+        self, page: pa.RecordBatch, totals_of: Callable[[np.ndarray], np.ndarray], buckets: int
     ) -> pa.Table:
-        """A page's exact counts of the empty phrase and of those whose hash is frequent."""
+        """A page's exact counts of the empty phrase and of those whose hash is frequent.
+
+        They are packed into a row for each bucket. A key is a phrase, a line break and a language.
+        """
         words = split_words(page["chunk"])
         langs = page["lang"].dictionary_encode().indices.to_numpy()[words.rows]
         weights = page["frequency"].to_numpy()[words.rows]
         found = []
 
-        def count(starts: np.ndarray, length: int) -> None:
+        def count(starts: np.ndarray, hashes: np.ndarray, length: int) -> None:
             columns = [langs[starts], *(words.ids[starts + step] for step in range(length))]
             kinds = kinds_of(np.column_stack(columns))
-            firsts = starts[first_of_each(kinds)]
-            totals = np.zeros(len(firsts), np.int64)
-            np.add.at(totals, kinds, weights[starts])
-            found.append((firsts, np.full(len(firsts), length), totals))
+            firsts = first_of_each(kinds)
+            totals = _totals(kinds, weights[starts], len(firsts))
+            lengths = np.full(len(firsts), length)
+            found.append((hashes[firsts] % buckets, starts[firsts], lengths, totals))
 
         for length, (starts, hashes) in enumerate(self._phrases(page, words), 1):
             if length == 1:
-                count(starts, 0)
-            count(starts[totals_of(hashes) > 0], length)
-        starts, lengths, totals = map(np.concatenate, zip(*found))
+                count(starts, np.zeros_like(hashes), 0)
+            is_likely = totals_of(hashes) > 0
+            count(starts[is_likely], hashes[is_likely], length)
+        targets, *columns = map(np.concatenate, zip(*found))
+        order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+        starts, lengths, totals = (column[order] for column in columns)
+
+        parts = word_runs(words, starts, lengths), page["lang"].take(words.rows[starts])
+        keys, edges = packed(pc.binary_join_element_wise(*parts, "\n"))
+        used, shares = np.unique(targets.astype(np.int32), return_counts=True)
         return pa.table(
             {
-                "lang": page["lang"].take(words.rows[starts]),
-                "phrase": word_runs(words, starts, lengths),
-                "count": totals,
+                "bucket": used,
+                "keys": blobs_of(keys, np.diff(edges[offsets_of(shares)])),
+                "sizes": blobs_of(np.diff(edges).astype(np.int32), shares),
+                "counts": blobs_of(totals, shares),
             }
         )
+
+    def _add_up(self, bucket: pa.Table) -> pa.Table:
+        """The frequent phrases of a whole bucket, from the packed counts of all pages."""
+        keys, sizes, counts = (packed(part.combine_chunks())[0] for part in bucket.columns[1:])
+        coded = blobs_of(keys, sizes.view(np.int32)).view(pa.string()).dictionary_encode()
+        totals = _totals(coded.indices.to_numpy(), counts.view(np.int64), len(coded.dictionary))
+        is_frequent = totals >= self.min_count
+        parts = pc.split_pattern(coded.dictionary.filter(is_frequent), "\n", max_splits=1)
+        phrase, lang = (pc.list_element(parts, at) for at in (0, 1))
+        return pa.table({"lang": lang, "phrase": phrase, "count": totals[is_frequent]})
+
+
+def _totals(kinds: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    totals = np.zeros(size, np.int64)
+    np.add.at(totals, kinds, counts)
+    return totals
