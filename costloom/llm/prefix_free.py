@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from costloom.llm.arrays import (
     Words,
+    blobs_of,
     first_of_each,
     hashes_of,
     kinds_of,
