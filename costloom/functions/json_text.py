@@ -16,14 +16,24 @@ def parse_json(text: Column | str, data_type: str, **options: str) -> Column:
     return F.from_json(text, data_type, {**_STRICT, **options})
 
 
-def is_one_object(text: str) -> Column:
-    """Whether the column ``text`` is exactly one complete JSON object; false for null.
+def parse_object(text: str, fields: str = "") -> Column:
+    """The ``fields`` of the column ``text`` if it is exactly one complete JSON object, else null.
 
     Spark's parser stops at the end of the first value and ignores what follows. The text is
     therefore read as the first element of a pair, whose second is reached only if nothing stands
     in between.
     """
     pair = F.expr(f"""concat('[', {text}, ',{{"bytes_before":', octet_length({text}), '}}]')""")
-    marks = parse_json(pair, "array<struct<bytes_before: string>>")["bytes_before"]
-    is_pair = F.slice(marks, 2, 2) == F.expr(f"array(string(octet_length({text})))")
-    return F.coalesce(F.col(text).rlike(r"\A\s*+\{") & is_pair, F.lit(False))
+    wanted = ", ".join(filter(None, ["bytes_before: string", fields]))
+    parsed = F.when(F.col(text).rlike(r"\A\s*+\{"), parse_json(pair, f"array<struct<{wanted}>>"))
+
+    def first_of_pair(items: Column) -> Column:
+        mark = F.expr(f"array(string(octet_length({text})))")
+        return F.when(F.slice(items["bytes_before"], 2, 2) == mark, F.get(items, 0))
+
+    return F.transform(F.array(parsed), first_of_pair)[0]
+
+
+def is_one_object(text: str) -> Column:
+    """Whether the column ``text`` is exactly one complete JSON object; false for null."""
+    return parse_object(text).isNotNull()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from costloom.catalog import ENTERPRISE_SUPPORT, SERVICE_BUCKETS
 from costloom.functions.dates import extract_date
-from costloom.functions.json_text import is_one_object, parse_json
+from costloom.functions.json_text import parse_json, parse_object
 from costloom.functions.numbers import AMOUNT, number_or_zero, total, totals
 from costloom.operators.billing import by_service_bucket
 from costloom.operators.relational import top_per_group
 from costloom.settings import DEFAULTS, Settings
 
-_BODY = "ResultsByTime array<string>"
+_BODY = "ResultsByTime: array<string>"
 _PERIOD = "TimePeriod struct<Start: string>, Groups array<string>"
 _GROUP = """Keys array<string>, Metrics struct<
     NetAmortizedCost: struct<Amount: string>, UsageQuantity: struct<Amount: string>>"""
@@ -28,9 +28,10 @@ def _parsed(responses: DataFrame) -> DataFrame:
         groups = F.transform(period["Groups"], lambda text: parse_json(text, _GROUP))
         return F.struct(period["TimePeriod"].alias("TimePeriod"), groups.alias("Groups"))
 
-    texts = F.when(F.col("readable"), parse_json("body", _BODY)["ResultsByTime"])
+    texts = F.col("document.ResultsByTime")
     periods = F.transform(F.transform(texts, lambda text: parse_json(text, _PERIOD)), with_groups)
-    return responses.withColumn("readable", is_one_object("body")).withColumn("periods", periods)
+    documents = responses.withColumn("document", parse_object("body", _BODY))
+    return documents.withColumns({"readable": F.isnotnull("document"), "periods": periods})
 
 
 def _groups(parsed: DataFrame) -> DataFrame:

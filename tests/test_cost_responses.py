@@ -35,6 +35,12 @@ def test_repeated_keys_and_deep_nesting_are_readable(spark):
     assert rows_of(buckets, "status", "total") == [("ok", 5)] * 4
 
 
+def test_results_of_the_wrong_type_are_readable_and_empty(spark):
+    bodies = [f'{{"ResultsByTime": {value}}}' for value in ("7", '"x"', '{"a": [1]}', "[7, []]")]
+    buckets = cost_responses.response_buckets(responses(spark, *bodies))
+    assert rows_of(buckets, "status") == [("empty",)] * 4
+
+
 def test_a_body_of_over_128_mib_is_readable(spark):
     padding = F.repeat(F.lit('"' + "x" * 997 + '",'), (F.col("id") + 140_000).cast("int"))
     body = F.concat(F.lit('{"Meta": ['), padding, F.lit("0], " + answer((catalog.S3, "5"))[1:]))
