@@ -69,7 +69,9 @@ class PhraseCounter:
             "bucket int, keys binary, sizes binary, counts binary",
         )
         buckets = dealt(likely, "bucket").groupBy("bucket")
-        return buckets.applyInArrow(self._add_up, "lang string, phrase string, count long")
+        return buckets.applyInArrow(
+            lambda bucket: self._add_up(bucket), "lang string, phrase string, count long"
+        )
 
     def dictionary(self, texts: DataFrame, n_bytes: int) -> DataFrame:
         """Each distinct ``lang`` and ``chunk`` with its ``frequency``, on a ``page``."""
