@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import packed, places_within, scramble
+from costloom.llm.arrays import packed, places_within, scramble, word_starts
 from costloom.llm.steps import compacted, keep, let, over_texts, unwrap
 
 Source = str | None
@@ -194,10 +194,7 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
 
 def _count_words(texts: pa.Array) -> pa.Array:
     data, offsets = packed(texts)
-    is_solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    may_open = np.append(True, ~is_solid)
-    may_open[offsets] = True
-    return pa.array(np.diff(np.searchsorted(np.flatnonzero(is_solid & may_open[:-1]), offsets)))
+    return pa.array(np.diff(np.searchsorted(word_starts(data, offsets), offsets)))
 
 
 def _source_table(rows: DataFrame, weights: Weights, share: float, max_epochs: int) -> pa.Table:

@@ -75,7 +75,7 @@ class TreeModel:
         states: np.ndarray,
         shape: tuple[int, int],
         penalty: float = 0.5,
-        steps: int = 80,
+        steps: int = 160,
     ) -> Self:
         """Maximize the penalized likelihood of ``states``; ``shape`` is (features, states)."""
         n_features, n_states = shape

@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from costloom.llm import mixing
+from costloom.llm.arrays import scramble
 from costloom.llm.mixing import mix_sources, permute, share_targets
 from costloom.llm.queries import source_mix
 from tests.llm.support import documents, records, sample_rows, words_of
@@ -90,3 +92,37 @@ def test_the_sample_corpus(spark):
     )
     for source, target in targets.items():
         assert sum(row["taken"] for row in rows if row["source"] == source) == round(target)
+
+
+def test_the_blocks_equal_those_of_a_draw_made_slot_by_slot(corpus, monkeypatch):
+    monkeypatch.setattr(mixing, "_SHARDS_PER_TASK", 10_000)
+    mix = mix_sources(corpus, WEIGHTS, **SETTINGS)
+    laid_out = records(mix.rows.join(mix.layout, "row_id"), "source_no", "offset")
+    names = list(dict.fromkeys(row["source"] for row in laid_out))
+    queues = []
+    for number, name in enumerate(names):
+        own = [row for row in laid_out if row["source"] == name]
+        words = [word for row in own for word in words_of(row["row"]["text"])]
+        full, owed, queue = len(words) // 16, round(own[0]["target"]), []
+        for epoch in range(3):
+            key = scramble(scramble(np.array([number]), 0) + np.uint64(epoch))
+            order = permute(np.arange(full), np.full(full, full), key.repeat(full))
+            for block in [*order, full]:
+                if tokens := words[16 * block : 16 * block + min(16, owed)]:
+                    queue.append((name, epoch, tokens))
+                    owed -= len(tokens)
+        queues.append(queue)
+
+    dice, wanted = np.random.default_rng([0, 0]), []
+    while any(queues):
+        taken = [[] for _ in queues]
+        while any(queues) and (room := 8 - sum(map(len, taken))):
+            left = np.array([len(queue) for queue in queues])
+            counts = dice.multinomial(min(room, sum(left)), left / sum(left))
+            for source, count in enumerate(counts):
+                taken[source] += queues[source][:count]
+                del queues[source][:count]
+        shard, blocks = len(wanted) // 8, sum(taken, [])
+        wanted += [(shard, at, *block) for at, block in zip(dice.permutation(len(blocks)), blocks)]
+    found = [tuple(row.values()) for row in records(mix.blocks(), "shard", "position")]
+    assert found == sorted(wanted, key=lambda row: row[:2])
