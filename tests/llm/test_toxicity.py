@@ -130,3 +130,15 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path)
     assert [row["score"] for row in again] == pytest.approx(
         [row["score"] for row in rows], abs=1e-6
     )
+
+
+def test_the_sample_insults_are_caught_across_spaces_and_inserted_letters(spark):
+    docs, labels = (read_table(spark, data_folder("sf0.1"), t) for t in ("documents", "labels"))
+    sentences = label_sentences(docs, labels.where("crc32(string(doc_id)) % 4 != 2"))
+    # 'More on' is an insult with two characters put in; only clean examples can tell them apart.
+    harmless = [(f"More on {prose(seed, 6)}", False) for seed in range(20)]
+    model = fit_toxicity(sentences.union(spark.createDataFrame(harmless, sentences.schema)))
+    toxic = ["id iot", "mo ron", "stu pid", "idxiot", "idxxiot", "What a pa the tic idea."]
+    clean = ["An idiom in the studio.", "More on that later.", "The path is ethical."]
+    rows = records(score_toxicity(documents(spark, toxic + clean), model), "doc_id")
+    assert [row["predicted"] for row in rows] == [1] * len(toxic) + [0] * len(clean)
