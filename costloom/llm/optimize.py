@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+_EXAMPLES_AT_ONCE = 8192
+
 
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int
@@ -35,19 +37,22 @@ def fit_svm(
     squared hinge loss is minimized in the span of the landmarks by Newton steps (Chapelle, 2007).
     """
     scale = np.append(1 / among.diagonal(), 1)
-    signed = np.column_stack([kernel, np.ones(len(kernel))])
-    signed *= scale
-    signed *= signs[:, None]
     penalty = np.pad(among, (0, 1)) * scale * scale[:, None]
 
+    def shortfalls(point: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (kernel @ (point * scale)[:-1] + point[-1]), 0)
+
     def loss(point: np.ndarray) -> float:
-        return point @ penalty @ point + costs @ np.maximum(1 - signed @ point, 0) ** 2
+        return point @ penalty @ point + costs @ shortfalls(point) ** 2
 
     point = np.zeros(len(scale))
     for _ in range(steps):
-        is_short, before = signed @ point < 1, loss(point)
-        weighted = signed[is_short].T * costs[is_short]
-        move = np.linalg.lstsq(penalty + weighted @ signed[is_short], weighted.sum(1))[0] - point
+        short, curvature, pull = np.flatnonzero(shortfalls(point)), penalty.copy(), 0
+        for rows in np.array_split(short, len(short) // _EXAMPLES_AT_ONCE + 1):
+            design = np.pad(kernel[rows], ((0, 0), (0, 1)), constant_values=1) * scale
+            curvature += (design.T * costs[rows]) @ design
+            pull += design.T @ (costs[rows] * signs[rows])
+        move, before = np.linalg.lstsq(curvature, pull)[0] - point, loss(point)
         tries = (point + size * move for size in 0.5 ** np.arange(20))
         point = next((tried for tried in tries if loss(tried) < before), point)
         if loss(point) > before * (1 - 1e-9):

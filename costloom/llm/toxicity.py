@@ -183,10 +183,7 @@ def _fit(texts: pa.Array, labels: np.ndarray, n_landmarks: int) -> ToxicityModel
             virtual = _disguised(readings.take(toxic), word_sizes[toxic], insertion)
             examples.append((virtual, weight))
         landmarks = Landmarks(chosen)
-        kernel = np.vstack([landmarks.kernel(own) for own, _ in examples])
-        costs = np.concatenate([np.full(len(own.starts), weight) for own, weight in examples])
-        among = landmarks.kernel(Readings.of(chosen))
-        coefficients, bias = fit_svm(kernel, among, np.sign(costs), _SVM_COST * np.abs(costs))
+        coefficients, bias = _fit_examples(landmarks, examples)
         heads, sums = worst_readings(landmarks, coefficients)
         if passes_left:
             losses = np.maximum(1 - np.where(is_toxic, 1, -1) * (sums + bias), 0) ** 2
@@ -196,6 +193,16 @@ def _fit(texts: pa.Array, labels: np.ndarray, n_landmarks: int) -> ToxicityModel
     return ToxicityModel(landmarks, coefficients, bias, *_fit_sigmoid(sums + bias, is_toxic))
 
 
+def _fit_examples(
+    landmarks: Landmarks, examples: list[tuple[Readings, float]]
+) -> tuple[np.ndarray, float]:
+    """The SVM of groups of readings with their weights, which are negative for clean ones."""
+    kernel = np.vstack([landmarks.kernel(own) for own, _ in examples])
+    weights = np.concatenate([np.full(len(own.starts), weight) for own, weight in examples])
+    among = landmarks.kernel(Readings.of(landmarks.texts))
+    return fit_svm(kernel, among, np.sign(weights), _SVM_COST * np.abs(weights))
+
+
 def _by_weight(words: pa.Array, weights: np.ndarray) -> list[str]:
     """The distinct words that have any weight, as landmarks, the heaviest first."""
     ended = pc.binary_join_element_wise(words, "", " ")
