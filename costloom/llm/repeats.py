@@ -5,7 +5,7 @@ substring with the lowest hash, so equal windows have equal anchors at the same
 windows with one anchor form a *stretch*.
 
 1. Anchors are counted over the corpus. Only stretches whose anchor occurs twice go on, and
-   equal texts send theirs once.
+   equal texts, compared byte by byte, send theirs once.
 2. Stretches are shuffled by anchor. A task sorts the suffixes that start at the anchors, and the
    reversed text before them, into two sparse suffix arrays. Two windows are equal exactly if they
    lie in the same interval of both.
@@ -72,6 +72,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     stretches_per_sort: int = 2048,
+    key_seed: int = 0,
 ) -> DataFrame:
     """Remove each byte inside a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere.
 
@@ -82,16 +83,16 @@ def remove_repeats(
     A null text counts as empty. Every row is a document whatever its id, so repeated rows remove
     each other. Long texts are scanned in pieces, an empty table gives an empty one, and the added
     columns replace their namesakes. ``stretches_per_sort`` only steers partitioning.
+    Should two different texts share a 128-bit key, the job fails and needs another ``key_seed``.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     text = F.coalesce(text_col, F.lit("")).cast("binary")
-    keyed = wrap(docs, id=id_col, text=text, **row_key(text))
+    keyed = wrap(docs, id=id_col, text=text, **row_key(F.lit(key_seed), text))
     with workspace(docs.sparkSession, "repeats") as store:
         shared = _shared_anchors(keyed, min_bytes, stretches_per_sort, store)
         stretches = (
-            keyed.groupBy(*ROW_KEY)
-            .agg(F.first("text").alias("text"), F.expr("count(*) > 1 AS is_copied"))
+            _distinct_texts(keyed)
             .join(shared, ROW_KEY)
             .mapInArrow(lambda batches: _cut_stretches(batches, min_bytes), _STRETCHES)
         )
@@ -119,6 +120,13 @@ def remove_repeats(
     return unwrap(cut, "removed_spans", "kept_bytes", "kept_text")
 
 
+def _distinct_texts(keyed: DataFrame) -> DataFrame:
+    """One row per key. Its texts are all equal if the least equals the greatest."""
+    collision = F.raise_error("two different texts share a key; choose another key_seed")
+    text = F.when(F.min("text") == F.max("text"), F.min("text")).otherwise(collision)
+    return keyed.groupBy(*ROW_KEY).agg(text.alias("text"), F.expr("count(*) > 1 AS is_copied"))
+
+
 def _shared_anchors(keyed: DataFrame, length: int, per_sort: int, store: Store) -> DataFrame:
     """Each text's anchors that occur twice or more, with the number of sorts that they need."""
     anchors = over_texts(lambda texts: _anchors(texts, length), "text", "array<long>", 4 << 20)

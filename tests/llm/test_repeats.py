@@ -6,11 +6,13 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from costloom.llm import repeats
 from costloom.llm.queries import repeated_passages
 from costloom.llm.repeats import remove_repeats
+from costloom.llm.steps import row_key
 from costloom.llm.suffix_sort import sort_suffixes
 from tests.llm.support import documents, prose, records, repeated_spans, sample_rows
 from tests.support import data_folder
@@ -87,6 +89,17 @@ def test_no_sort_grows_with_the_copies_of_a_window(spark, monkeypatch):
     assert len(largest) == 3 and max(largest) <= 30
 
 
+def test_different_texts_with_one_key_are_never_taken_for_copies(spark, monkeypatch):
+    def key_by_length_at_first(seed, text):
+        return row_key(F.length(text), F.when(seed > 0, text))
+
+    monkeypatch.setattr(repeats, "row_key", key_by_length_at_first)
+    texts = ["a shared start, then this", "a shared start, then that"]
+    with pytest.raises(SparkRuntimeException, match="share a key"):
+        remove_repeats(documents(spark, texts), 16)
+    assert_as_brute_force(spark, texts, 16, key_seed=1)
+
+
 def test_texts_longer_than_a_scan(spark):
     long = prose(7, 40_000)
     texts = [long, long[65_400:65_900], "a" * 150_000, long[-250:] + long[131_000:131_300]]
