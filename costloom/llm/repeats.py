@@ -37,6 +37,7 @@ from costloom.llm.steps import (
     maximal_spans,
     over_texts,
     row_key,
+    shuffle_tasks,
     unwrap,
     workspace,
     wrap,
@@ -47,6 +48,8 @@ from costloom.operators.skew import lookup_join
 _ANCHOR_BASE = 0x9E3779B97F4A7C13
 _WINDOWS_PER_SCAN = 1 << 16
 _DOCUMENTS_PER_TASK = 50_000
+_SORTS_PER_TASK = 4
+_SMALLEST_SORT = 128
 
 # ``lead`` is the anchor's offset in ``body``, and ``starts`` are the body's places in the document.
 _STRETCHES = """row_hash long, row_check long, anchor long, parts long, lead long, body binary,
@@ -82,7 +85,9 @@ def remove_repeats(
 
     A null text counts as empty. Every row is a document whatever its id, so repeated rows remove
     each other. Long texts are scanned in pieces, an empty table gives an empty one, and the added
-    columns replace their namesakes. ``stretches_per_sort`` only steers partitioning.
+    columns replace their namesakes.
+
+    ``stretches_per_sort`` only steers partitioning; sorts are smaller where tasks have few rows.
     Should two different texts share a 128-bit key, the job fails and needs another ``key_seed``.
     """
     if min_bytes < 2:
@@ -90,16 +95,16 @@ def remove_repeats(
     text = F.coalesce(text_col, F.lit("")).cast("binary")
     keyed = wrap(docs, id=id_col, text=text, **row_key(F.lit(key_seed), text))
     with workspace(docs.sparkSession, "repeats") as store:
-        shared = _shared_anchors(keyed, min_bytes, stretches_per_sort, store)
+        shared = _shared_anchors(keyed, min_bytes, store)
+        per_sort, parts = _size_sorts(shared, stretches_per_sort)
         stretches = (
             _distinct_texts(keyed)
             .join(shared, ROW_KEY)
-            .mapInArrow(lambda batches: _cut_stretches(batches, min_bytes), _STRETCHES)
+            .mapInArrow(lambda batches: _cut_stretches(batches, min_bytes, per_sort), _STRETCHES)
         )
         found = store(_sort_by_anchor(stretches, min_bytes))
         repeated = found.where("body IS NULL")
-        parts = shared.selectExpr("max(array_max(shared.parts))").first()[0] or 1
-        fan_in = max(2, stretches_per_sort)
+        fan_in = max(2, per_sort)
         while parts > 1:
             passed_on = found.where("body IS NOT NULL").selectExpr(
                 *ROW_KEY,
@@ -127,17 +132,24 @@ def _distinct_texts(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy(*ROW_KEY).agg(text.alias("text"), F.expr("count(*) > 1 AS is_copied"))
 
 
-def _shared_anchors(keyed: DataFrame, length: int, per_sort: int, store: Store) -> DataFrame:
-    """Each text's anchors that occur twice or more, with the number of sorts that they need."""
+def _size_sorts(shared: DataFrame, limit: int) -> tuple[int, int]:
+    """The stretches that one sort takes, and the sorts that the most frequent anchor then needs."""
+    stretches, most = shared.selectExpr("sum(size(shared))", "max(array_max(shared.count))").first()
+    share = (stretches or 0) // (_SORTS_PER_TASK * shuffle_tasks(shared.sparkSession))
+    per_sort = min(limit, max(_SMALLEST_SORT, share))
+    return per_sort, ceil((most or 1) / per_sort)
+
+
+def _shared_anchors(keyed: DataFrame, length: int, store: Store) -> DataFrame:
+    """Each text's anchors that occur twice or more, with their counts."""
     anchors = over_texts(lambda texts: _anchors(texts, length), "text", "array<long>", 4 << 20)
     listed = store(keyed.select(*ROW_KEY, anchors.alias("anchors")))
     uses = listed.select("row_hash", F.explode("anchors").alias("anchor"))
-    counts = uses.groupBy("anchor").count().where("count > 1")
-    shared = counts.select("anchor", F.ceil(F.col("count") / per_sort).alias("parts"))
+    shared = uses.groupBy("anchor").count().where("count > 1")
     by_text = (
         lookup_join(uses, shared, ["anchor"], spread_by=["row_hash"])
         .groupBy("row_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("anchor", "parts"))).alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("anchor", "count"))).alias("shared"))
         .join(listed.select(*ROW_KEY).distinct(), "row_hash")
     )
     return store(compacted(by_text))
@@ -221,12 +233,14 @@ def _anchors(texts: pa.Array, length: int) -> pa.ListArray:
     return lists_of(np.concatenate(found), sizes)
 
 
-def _cut_stretches(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut_stretches(
+    batches: Iterable[pa.RecordBatch], length: int, per_sort: int
+) -> Iterator[pa.RecordBatch]:
     """The stretches with shared anchors. Those that a periodic text repeats travel as one row."""
     for batch in batches:
         listed = batch["shared"].flatten()
         shared, firsts = np.unique(listed.field("anchor").to_numpy(), return_index=True)
-        parts = listed.field("parts").to_numpy()[firsts]
+        parts = (listed.field("count").to_numpy()[firsts] - 1) // per_sort + 1
         data, offsets = packed(batch["text"])
         raw = data.tobytes()
         for found in _scan(data, offsets, length):

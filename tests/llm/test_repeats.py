@@ -75,7 +75,9 @@ def test_a_passage_in_many_documents_is_dealt_over_several_sorts(spark):
     assert_as_brute_force(spark, texts, 200, stretches_per_sort=8)
 
 
-def test_no_sort_grows_with_the_copies_of_a_window(spark, monkeypatch):
+@pytest.fixture
+def largest(monkeypatch):
+    """Fills with the size of the largest sort of each level."""
     sort_by_anchor, largest = repeats._sort_by_anchor, []
 
     def measure_and_sort(stretches, length):
@@ -84,11 +86,20 @@ def test_no_sort_grows_with_the_copies_of_a_window(spark, monkeypatch):
         return sort_by_anchor(stretches, length)
 
     monkeypatch.setattr(repeats, "_sort_by_anchor", measure_and_sort)
+    return largest
+
+
+def test_no_sort_grows_with_the_copies_of_a_window(spark, largest):
     texts = [f"{n}: a common footer" for n in range(900)]
     assert_as_brute_force(spark, texts, 16, stretches_per_sort=10)
     assert len(largest) == 3 and max(largest) <= 30
 
 
+def test_sorts_are_sized_by_the_rows_of_a_task(spark, largest):
+    assert_as_brute_force(spark, [f"{n}: a common footer" for n in range(1500)], 16)
+    assert max(largest) <= 200
+
+
 def test_different_texts_with_one_key_are_never_taken_for_copies(spark, monkeypatch):
     def key_by_length_at_first(seed, text):
         return row_key(F.length(text), F.when(seed > 0, text))
