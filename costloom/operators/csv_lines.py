@@ -2,15 +2,19 @@
 
 A quoted field may hold line breaks, so what a line means depends on whether it starts inside
 quotes. Each line keeps that state, flips it, or ends the same either way, and so does any run of
-lines. Runs are worked out for both starting states at once; a short pass over the runs of each
-file then tells which one holds.
+lines. The task that reads a run works it out for both starting states at once. Only a summary of
+each run is shuffled, and a short pass over those of a file tells which state holds.
 """
 
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ from costloom.functions.csv_text import quotes_are_closed
 from costloom.operators.relational import values_at_max
 from costloom.session import materialize
 
+# Task code travels with its job, so executors need no installed copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_PER_RUN = 50_000
 
 _RUN = ["file_name", "split_start", "run"]
@@ -34,6 +41,26 @@ class SplitFiles(NamedTuple):
     records: DataFrame
 
 
+@dataclass
+class _Reading:
+    """How far a run has come under one starting state."""
+
+    is_quoted: bool
+    records: int = 0
+
+    def advance(
+        self, from_outside: np.ndarray, from_inside: np.ndarray, is_filled: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each further line starts inside quotes, and the records opened up to its end."""
+        is_flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+        settles = from_outside == from_inside
+        settled = np.append(self.is_quoted, (from_outside ^ is_flipped)[settles])
+        states = np.append(self.is_quoted, settled[np.cumsum(settles)] ^ is_flipped)
+        records = self.records + np.cumsum(~states[:-1] & is_filled)
+        self.is_quoted, self.records = states[-1], records[-1]
+        return states[:-1], records
+
+
 def split_files(lines: DataFrame) -> SplitFiles:
     """Turn the rows of ``read_lines`` into records, without the empty lines between them."""
     steps, runs = _walk(_steps(lines))
@@ -47,7 +74,7 @@ def unordered_records(lines: DataFrame) -> DataFrame:
 
     The files are read once. Most lines with a quoted field end outside quotes however they start,
     and from there on the task that reads them knows that a line is a record. Only the lines before
-    that, and those of records with line breaks, are shuffled and walked as ``split_files`` does.
+    that, and those of records with line breaks, are shuffled, then walked as in ``split_files``.
 
     From a quote that is never closed to the end of its file, each line comes on its own, marked
     ``is_cut_off``.
@@ -63,7 +90,8 @@ def unordered_records(lines: DataFrame) -> DataFrame:
     if not seen.get["n"]:
         return records
     # Taking whole records out of a file leaves the others as they are.
-    others = _records(*_walk(steps.where(~is_whole)))
+    doubtful = steps.where(~is_whole).repartition(*_RUN).sortWithinPartitions(*_RUN, "line_id")
+    others = _records(*_walk(doubtful))
     return records.union(others.drop("record_no").withColumn("is_header", F.lit(False)))
 
 
@@ -108,22 +136,47 @@ def _place_in_split() -> Column:
 
 
 def _walk(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the steps with their states for both starts of their run, and the ``_runs``."""
-    in_run = Window.partitionBy(*_RUN).orderBy("line_id")
-    for start, is_quoted in (("outside", False), ("inside", True)):
-        opens = F.expr(f"NOT quoted_{start} AND {_IS_FILLED}")
-        steps = steps.withColumn(f"quoted_{start}", _quoted_before(in_run, is_quoted))
-        steps = steps.withColumn(f"records_{start}", F.count_if(opens).over(in_run))
-    steps = materialize(steps, "csv-lines")
+    """Store the steps with their states for both starts of their run, and the ``_runs``.
+
+    The lines of a run must come together and in order, as they do from their file.
+    """
+    steps = steps.withColumn("states", _states_in_run())
+    steps = materialize(steps.select("*", "states.*").drop("states"), "csv-lines")
     return steps, materialize(_runs(steps), "csv-runs")
 
 
-def _quoted_before(order: WindowSpec, at_start: bool) -> Column:
-    """Whether each step starts inside quotes: the last settled state, flipped by later steps."""
+def _states_in_run() -> Column:
+    """Both ``_Reading``s of each step. Only its flags leave the JVM, not its text."""
+    types = {
+        "quoted_outside": "boolean",
+        "records_outside": "long",
+        "quoted_inside": "boolean",
+        "records_inside": "long",
+    }
+
+    @F.arrow_udf(", ".join(map(" ".join, types.items())))
+    def states(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        last_run = None
+        for batch in batches:
+            runs, *marks = map(np.array, batch)
+            pieces, cuts = [], np.flatnonzero(runs[1:] != runs[:-1]) + 1
+            for begin, end in pairwise([0, *cuts, len(runs)]):
+                if runs[begin] != last_run:
+                    last_run, outside, inside = runs[begin], _Reading(False), _Reading(True)
+                flags = [mark[begin:end] for mark in marks]
+                pieces.append((*outside.advance(*flags), *inside.advance(*flags)))
+            yield pa.StructArray.from_arrays(list(map(np.concatenate, zip(*pieces))), list(types))
+
+    flags = map(F.expr, ["from_outside", "from_inside", _IS_FILLED])
+    return states.asNondeterministic()(F.xxhash64(*_RUN), *flags)
+
+
+def _quoted_before(order: WindowSpec) -> Column:
+    """Whether each run starts inside quotes: the last settled state, flipped by later runs."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     is_flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(earlier) % 2 == 1
     settled = F.when(F.expr("from_outside = from_inside"), F.col("from_outside") != is_flipped)
-    return F.coalesce(F.last(settled, True).over(earlier), F.lit(at_start)) != is_flipped
+    return F.coalesce(F.last(settled, True).over(earlier), F.lit(False)) != is_flipped
 
 
 def _runs(steps: DataFrame) -> DataFrame:
@@ -143,7 +196,7 @@ def _runs(steps: DataFrame) -> DataFrame:
     return (
         ends.groupBy(*_RUN)
         .agg(*last, F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"))
-        .withColumn("run_quoted", _quoted_before(in_file, False))
+        .withColumn("run_quoted", _quoted_before(in_file))
         .withColumn("records", F.expr("if(run_quoted, records_inside, records_outside)"))
         .select(
             *_RUN,

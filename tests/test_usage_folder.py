@@ -61,6 +61,22 @@ def test_one_long_file_is_read_by_many_tasks(spark, tmp_path, configure):
     assert parse_usage_folder(spark, folder).records.where(right).count() == 120_000
 
 
+def test_lines_become_records_without_a_shuffle(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    materialize, plans = csv_lines.materialize, {}
+
+    def note_plan(rows, purpose):
+        plans[purpose] = rows._jdf.queryExecution().executedPlan().toString()
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(csv_lines, "materialize", note_plan)
+    wanted = [f'{n},"' + "\n" * (n % 4) + '"' for n in range(100)]
+    folder = folder_of(tmp_path / "files", {"a.csv": "\n\n".join(wanted)})
+    records = csv_lines.split_files(read_usage_lines(spark, folder)).records
+    assert sorted(rows_of(records, "record_no", "record")) == list(enumerate(wanted))
+    assert "Exchange" not in plans["csv-lines"] and "Sort" not in plans["csv-lines"]
+
+
 def test_a_folder_becomes_the_customer_history(spark, tmp_path):
     ids = ["007", " +7 ", "1.0", "", str(2**63)]
     first = "".join(
