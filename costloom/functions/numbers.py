@@ -23,12 +23,17 @@ def parse_decimal(value: str, data_type: str) -> Column:
     A number is ASCII digits with optional sign, point, exponent and outer spaces. Vanishingly
     small ones go straight to 0, since rescaling ``1e-999999999`` would stall the task.
     """
-    return F.expr(f"""
+    return F.expr(decimal_sql(value, data_type))
+
+
+def decimal_sql(value: str, data_type: str) -> str:
+    """``parse_decimal`` as SQL, for use inside a SQL lambda."""
+    return f"""
         CASE WHEN {value} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({value} AS {data_type})
              WHEN {value} RLIKE r'{_SCIENTIFIC_NUMBER}' THEN try_cast(
                  if(abs(try_cast({value} AS double)) < 1e-40, '0', {value}) AS {data_type})
         END
-    """)
+    """
 
 
 def parse_integer(value: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from costloom.catalog import ENTERPRISE_SUPPORT, SERVICE_BUCKETS
 from costloom.functions.dates import extract_date
 from costloom.functions.json_text import parse_json, parse_object
-from costloom.functions.numbers import AMOUNT, number_or_zero, total, totals
-from costloom.operators.billing import by_service_bucket
+from costloom.functions.labels import quoted
+from costloom.functions.numbers import AMOUNT, decimal_sql, number_or_zero, total
 from costloom.operators.relational import top_per_group
 from costloom.settings import DEFAULTS, Settings
 
@@ -85,22 +85,31 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
 
 
 def response_buckets(responses: DataFrame) -> DataFrame:
-    """Each response's status, its total with and without support, and its service buckets."""
-    is_support = F.col("group_key").eqNullSafe(ENTERPRISE_SUPPORT)
-    status = """CASE WHEN NOT bool_and(readable) THEN 'unreadable'
-                     WHEN count(group_pos) = 0 THEN 'empty' ELSE 'ok' END AS status"""
+    """Each response's status, its total with and without support, and its service buckets.
+
+    A response holds all its groups, so they are added up in its row and nothing is shuffled.
+    """
+    cost = decimal_sql("item.Metrics.NetAmortizedCost.Amount", AMOUNT)
+    charges = f"""transform(
+        flatten(array_compact(periods.Groups)),
+        item -> struct(get(item.Keys, 0) AS service, coalesce({cost}, 0) AS cost))"""
+    status = """CASE WHEN NOT readable THEN 'unreadable'
+                     WHEN size(charges) = 0 THEN 'empty' ELSE 'ok' END AS status"""
+    counted = {
+        "total": "true",
+        "total_without_support": f"NOT charge.service <=> {quoted(ENTERPRISE_SUPPORT)}",
+        **{name: f"charge.service = {quoted(key)}" for name, key in SERVICE_BUCKETS.items()},
+    }
+    # Adding to 38 digits would round off a decimal place.
+    sums = (
+        f"""aggregate(charges, CAST(0 AS decimal(38,10)), (sum, charge) ->
+                if({condition}, CAST(sum AS decimal(37,10)) + charge.cost, sum)) AS {name}"""
+        for name, condition in counted.items()
+    )
     return (
-        _groups(_parsed(responses))
-        .select(
-            "response_id",
-            "readable",
-            "group_pos",
-            F.col("cost").alias("total"),
-            F.when(~is_support, F.col("cost")).alias("total_without_support"),
-            *by_service_bucket("cost", service="group_key"),
-        )
-        .groupBy("response_id")
-        .agg(F.expr(status), *totals("total", "total_without_support", *SERVICE_BUCKETS))
+        _parsed(responses)
+        .selectExpr("response_id", "readable", f"coalesce({charges}, array()) AS charges")
+        .selectExpr("response_id", status, *sums)
     )
 
 

@@ -71,6 +71,16 @@ def test_keyless_groups_count_toward_both_totals(spark):
     assert rows_of(buckets, "total", "total_without_support", "s3") == [(3, 1, 0)]
 
 
+def test_buckets_are_exact_and_need_no_shuffle(spark):
+    largest = "999999999999999999.9999999999"
+    saved = responses(spark, answer((catalog.S3, largest), (catalog.S3, largest), ("x", "1e-10")))
+    buckets = cost_responses.response_buckets(saved)
+    assert rows_of(buckets, "total", "s3") == [
+        (Decimal("1999999999999999999.9999999999"), Decimal("1999999999999999999.9999999998"))
+    ]
+    assert "Exchange" not in buckets._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_last_group_wins_even_if_it_is_zero(spark):
     stored = answer(("service$z", "5"), ("service$a", "0"), metric="UsageQuantity")
     saved = responses(spark, stored, answer((catalog.S3, "1")))
