@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from costloom.sources.schemas import SCHEMAS
-
 
 def data_folder(name: str) -> str:
     """The sample tables of one size."""
@@ -23,11 +21,9 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the input tables in a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
