@@ -1,5 +1,7 @@
 """The wordings that a license scan looks for: texts, openings, headers, names and SPDX tags."""
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 RESERVED = "All-Rights-Reserved"
@@ -9,14 +11,15 @@ class Template(NamedTuple):
     """One wording of a license: its ``text``, ``opening``, ``header`` or ``name``, or a ``tag``.
 
     Words in ``<angle brackets>`` may be replaced, and those in ``[square brackets]`` left out. All
-    others are fixed. An opening stands for a long text of ``total_words``. A tag has no license of
-    its own: an SPDX expression follows it.
+    others are fixed. An opening comes with the ``sections`` of the long text that it begins: first
+    all of it up to the end of its terms, then the appendices that a copy may leave out. A tag has
+    no license of its own: an SPDX expression follows it.
     """
 
     license: str
     kind: str
     wording: str
-    total_words: int = 0
+    sections: tuple[str, ...] = ()
 
 
 # The published texts and standard headers of the licenses, without their copyright lines.
@@ -84,23 +87,29 @@ If a copy of the MPL was not distributed with this file, You can obtain one at
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-# How the long license texts open, and how many words they have in all.
+# How the long license texts open. The folder ``license_texts`` holds them as published.
 _OPENINGS = {
-    "Apache-2.0": ("Apache License Version 2.0, January 2004", 1605),
-    "Artistic-1.0-Perl": ('The "Artistic License" Preamble The intent of this document', 983),
-    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", 1094),
-    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002 Copyright", 3327),
-    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008 Copyright", 3745),
-    "GPL-1.0": ("GNU GENERAL PUBLIC LICENSE Version 1, February 1989 Copyright", 2082),
-    "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright", 2989),
-    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright", 5702),
-    "LGPL-2.0": ("GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright", 4215),
-    "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright", 4414),
-    "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright", 1245),
-    "MPL-1.1": ("MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions", 3721),
-    "MPL-2.0": ("Mozilla Public License Version 2.0 1. Definitions", 2370),
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0-Perl": 'The "Artistic License" Preamble The intent of this document',
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002 Copyright",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008 Copyright",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989 Copyright",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
 }
 
+# What differs between true copies of a long text: blanks to fill in, notes, links and addresses.
+_VARIABLE = re.compile(r"<[^>]+>|\[[^\]]+\]|_{3,}|19yy|19xx|https?://\S+|51 Franklin[^U]+USA")
+_APPENDIX = re.compile(
+    r"(?m)^(?= *(?:END OF TERMS|(?:APPENDIX: |Appendix: |ADDENDUM: )?How to |(?i:Exhibit [AB]) -))"
+)
+
 # The GNU software licenses: the short name, the full name and its versions.
 _GNU_FAMILY = (
     ("GPL", "GNU General Public License", ("1", "2", "3")),
@@ -129,6 +138,13 @@ _COMMONS_FAMILY = {
 }
 
 
+def _sections(spdx: str) -> tuple[str, ...]:
+    """A long text, cut before each appendix. Its variable parts may stay, go or be replaced."""
+    published = (files(__package__) / "license_texts" / f"{spdx}.txt").read_text(encoding="utf-8")
+    marked = _VARIABLE.sub(lambda part: f"<>[{part[0].strip('<>[]')}]", published)
+    return tuple(_APPENDIX.split(marked))
+
+
 def _standard_templates() -> tuple[Template, ...]:
     found = [
         Template("MIT", "text", _MIT.format(condition=_MIT_CONDITION)),
@@ -140,7 +156,7 @@ def _standard_templates() -> tuple[Template, ...]:
         Template("MPL-2.0", "header", _MOZILLA),
         Template("Unlicense", "header", _UNLICENSE),
         Template("CC0-1.0", "name", "CC0 1.0"),
-        *(Template(spdx, "opening", *opening) for spdx, opening in _OPENINGS.items()),
+        *(Template(spdx, "opening", title, _sections(spdx)) for spdx, title in _OPENINGS.items()),
     ]
     clauses = "", f"[3.] {_BSD_ENDORSING}", f"[3.] {_BSD_ADVERTISING} [4.] {_BSD_ENDORSING}"
     for count, further in enumerate(clauses, 2):
