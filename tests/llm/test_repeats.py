@@ -100,6 +100,33 @@ def test_sorts_are_sized_by_the_rows_of_a_task(spark, largest):
     assert max(largest) <= 200
 
 
+def test_the_edges_of_a_common_passage_do_not_travel_window_by_window(spark, monkeypatch):
+    sort_by_anchor, made = repeats._sort_by_anchor, []
+
+    def sort_and_measure(stretches, length):
+        found = sort_by_anchor(stretches, length)
+        made.append(found.selectExpr("count(*)", "coalesce(sum(length(body)), 0)").first())
+        return found
+
+    monkeypatch.setattr(repeats, "_sort_by_anchor", sort_and_measure)
+    texts = [f"{prose(n, 30)} {prose(0, 60)} {prose(1000 + n, 30)}" for n in range(1, 601)]
+    assert_as_brute_force(spark, texts, 200)
+    rows, sent_bytes = map(sum, zip(*made))
+    assert rows < 50 * len(texts) and sent_bytes < 8 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize(("length", "per_sort"), [(40, 2), (75, 5), (200, 4), (450, 6)])
+def test_near_copies_meet_at_every_width(spark, length, per_sort):
+    dice = random.Random(length)
+    original = "".join(dice.choices("ab", k=3 * length)) + "ab" * length
+    texts = [
+        "".join(letter if dice.random() > 1.5 / length else "c" for letter in original)
+        for _ in range(70)
+    ]
+    texts += [text[dice.randrange(length) :][: length + dice.randrange(9)] for text in texts[:30]]
+    assert_as_brute_force(spark, [*texts, texts[40]], length, stretches_per_sort=per_sort)
+
+
 def test_different_texts_with_one_key_are_never_taken_for_copies(spark, monkeypatch):
     def key_by_length_at_first(seed, text):
         return row_key(F.length(text), F.when(seed > 0, text))
