toxicity_scores (op7): stop shuffling a row for every word stem

Symptom: Labelling the training sentences shuffled over 300 MB for a sample of about 10 MB of text.
Evidence: On 0.51 GB, 4.1 million stem rows, each with its whole sentence, were shuffled (256 MB) to meet 241 markers, and 3.6 million more (49 MB) only to drop repeats within a document.
Fix: Stem rows now stay in the task that makes them. A document's stems are made distinct in its own row, the strong markers are stored so that Spark sees their size and broadcasts them only within its limit, and matches are combined by sentence before they move.
Effect: at 0.6 GB of input CPU 458 -> 440 s, shuffle 0.09 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 76 -> 69 MB; at 6 GB of input CPU 2560 -> 2503 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.16 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 76 -> 69 MB; with hot keys, at 0.6 GB of input CPU 250 -> 246 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 72 -> 69 MB.

@@ -14,7 +14,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import Words, as_bytes, lists_of, offsets_of, run_starts, split_words
@@ -84,15 +84,16 @@ def label_sentences(
     known = known.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(_of_each_class(known, documents_per_class, "id"))
     with workspace(docs.sparkSession, "toxicity") as store:
-        sentences = store(
+        units = store(
             wrap(docs, id=id_col, text=text_col)
             .join(chosen, "id")
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"), F.xxhash64("text").alias("unit"))
-            .withColumn("text", F.explode(F.split("text", _SENTENCE_BREAK)))
-            .withColumn("words", _word_lists("text"))
+            .select("unit", "toxic", F.split("text", _SENTENCE_BREAK).alias("sentences"))
         )
-        marked = _marked_words(sentences, store).select("text", "toxic")
+        sentences = units.select("unit", "toxic", F.explode("sentences").alias("text"))
+        sentences = store(sentences.withColumn("words", _word_lists("text")))
+        marked = _marked_words(units, sentences, store).select("text", "toxic")
         clean = sentences.where("NOT toxic").select("text", "toxic")
         return keep(marked.union(clean).distinct(), "sentences")
 
@@ -118,7 +119,7 @@ def _of_each_class(rows: DataFrame, limit: int, key: str) -> DataFrame:
     return toxic.union(clean)
 
 
-def _word_lists(text_col: str) -> Column:
+def _word_lists(text_col: Column | str) -> Column:
     def listed(texts: pa.Array) -> pa.Array:
         words, _ = _plain_words(texts)
         sizes = np.bincount(words.rows, minlength=len(texts))
@@ -127,34 +128,44 @@ def _word_lists(text_col: str) -> Column:
     return F.array_distinct(over_texts(listed, text_col, "array<string>"))
 
 
-def _marked_words(sentences: DataFrame, store: Store) -> DataFrame:
-    """The words of toxic units that hold a marker, with its ``evidence``.
+def _markers_of(word: Column) -> Column:
+    stems = (F.substring(word, 1, letters) for letters in _STEM_LETTERS)
+    return F.array(*stems, F.concat(word, F.lit(" ")))
+
+
+def _marked_words(units: DataFrame, sentences: DataFrame, store: Store) -> DataFrame:
+    """The sentences of toxic units whose words hold a marker, with the best one's ``evidence``.
 
     A marker is a word, or the start of one, that toxic units hold far more often than clean ones.
     Its evidence is how unlikely that is by chance. It must exceed what the luckiest of all
     candidates would reach or, where labels are too few for that, come close to the strongest.
     Beside a much stronger one it is ignored: near copies of a toxic text share harmless words too.
     """
-    stems = (F.substring("word", 1, letters) for letters in _STEM_LETTERS)
-    words = sentences.withColumn("word", F.explode("words")).withColumn(
-        "marker", F.explode(F.array(*stems, F.concat("word", F.lit(" "))))
-    )
+    words = units.select("toxic", _word_lists(F.array_join("sentences", " ")).alias("words"))
+    candidates = F.array_distinct(F.flatten(F.transform("words", _markers_of)))
     sizes = dict(sentences.groupBy("toxic").agg(F.sum(F.size("words"))).collect())
     n_toxic, n_clean = sizes.get(True, 0) + 1, sizes.get(False, 0) + 1
     surprise = log((n_toxic + n_clean) / n_toxic)
     markers = store(
-        words.select("marker", "unit", "toxic")
-        .distinct()
+        words.select("toxic", F.explode(candidates).alias("marker"))
         .groupBy("marker")
         .agg(F.expr("count_if(toxic) AS hits"), F.expr("count_if(NOT toxic) AS misses"))
         .where(f"hits * {n_clean} >= misses * {_MARKER_RATIO * n_toxic}")
         .selectExpr("marker", f"hits * hits / (hits + 4 * misses) * {surprise}D AS evidence")
     )
     bar = markers.selectExpr("least(ln(count(*)), 0.7D * max(evidence))").first()[0]
-    strong = markers.where(F.col("evidence") >= bar)
-    marked = store(words.where("toxic").drop("words").join(strong, "marker"))
-    best = marked.groupBy("unit").agg(F.max("evidence").alias("best"))
-    return marked.join(best, "unit").where("3 * evidence >= best")
+    # Stored, the few strong markers show their true size, and Spark broadcasts them if it fits.
+    strong = store(markers.where(F.col("evidence") >= bar))
+    return (
+        sentences.where("toxic")
+        .withColumn("word", F.explode("words"))
+        .withColumn("marker", F.explode(_markers_of(F.col("word"))))
+        .join(strong, "marker")
+        .groupBy("unit", "text", "toxic")
+        .agg(F.max("evidence").alias("evidence"))
+        .withColumn("best", F.max("evidence").over(Window.partitionBy("unit")))
+        .where("3 * evidence >= best")
+    )
 
 
 def _fit(texts: pa.Array, labels: np.ndarray, n_landmarks: int) -> ToxicityModel:

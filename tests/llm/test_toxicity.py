@@ -1,6 +1,7 @@
 """The string kernel and the classifier. All insults here are made up for the tests."""
 
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.llm import steps
 from costloom.llm.optimize import fit_svm
 from costloom.llm.queries import read_table, toxicity_scores
 from costloom.llm.string_kernel import DECAY, GAIN, Landmarks, Readings
@@ -109,6 +111,37 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     assert {row["predicted"] for row in scored} == {0}
 
 
+def test_only_the_counts_of_markers_are_shuffled(spark, monkeypatch):
+    write, plans = steps._write, []
+    monkeypatch.setattr(
+        steps, "_write", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path)
+    )
+    docs, labels = (read_table(spark, data_folder("sf0.01"), t) for t in ("documents", "labels"))
+    label_sentences(docs, labels)
+    keys = re.findall(r"Exchange hashpartitioning\((.*)#\w+, \d+\)", "".join(plans))
+    assert [key for key in keys if "marker" in key] == ["marker"]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_sentences_are_labelled_among_odd_documents(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    toxic = [(n, f"Good day. You dimwit {n}!\nDimwits, dim-wits") for n in range(6)]
+    # A word counts once for a text, however often it stands there and however many copies exist.
+    toxic += [(n, "Zebra zebra. " * 20) for n in range(6, 14)]
+    toxic += [(0, "Same id, dimwit"), (None, "No id, dimwit"), (14, None), (15, ""), (16, "?!")]
+    clean = [(20, "Good day. You too.\n")] * 2 + [(21, None), (22, "日本語")]
+    ids, texts = zip(*toxic, *clean, (23, "No label, dimwit"))
+    labels = [(n, 1) for n, _ in toxic] + [(n, 0) for n, _ in clean] + [(1, 0), (23, None)]
+    labelled = label_sentences(
+        documents(spark, texts, ids), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    marked = ["Dimwits, dim-wits", "Same id, dimwit", *(f"You dimwit {n}!" for n in range(6))]
+    assert records(labelled, "toxic", "text") == [
+        *({"text": text, "toxic": False} for text in ["", "Good day.", "You too.", "日本語"]),
+        *({"text": text, "toxic": True} for text in marked),
+    ]
+
+
 def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path):
     folder = data_folder("sf0.1")
     rows = records(toxicity_scores(spark, folder), "doc_id")
