customer_history: shuffle the usage rows once instead of twice

Symptom: Loading 807,265 usage rows shuffled 113 MB, many times their size in Parquet.
Evidence: Every row moved twice: 69 MB by customer to pick its last listing, then 45 MB by file to be stored.
Fix: One shuffle now serves both. The pass that lists irregular files also gives each file's size, by which tasks get even stretches of at most about 250,000 rows, with long files cut by customer. Only that list, a row per deployment and day, is broadcast. If one file repeats a customer over 25,000 times, the load keeps both shuffles, so that the repeats are combined on the map side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 373 -> 331 s, shuffle 1.15 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 185 -> 75 MB; at 6 GB of input CPU 1154 -> 1036 s, shuffle 6.90 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.92 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 503 -> 75 MB; with hot keys, at 1 GB of input CPU 361 -> 359 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,15 +4,17 @@ A customer is a ``(deployment, customerid)``. The history has one row per custom
 every window over a customer is bounded by the calendar, however often a file repeats one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.catalog import USAGE_MEASURES
 from costloom.functions.numbers import total
-from costloom.operators.relational import values_at_max
+from costloom.operators.relational import literal_rows, values_at_max
 from costloom.operators.skew import broadcast_if_small
 from costloom.operators.usage import (
     COUNTED_TYPES,
@@ -26,6 +28,7 @@ from costloom.settings import DEFAULTS, Settings
 CUSTOMER = ["deployment", "customerid"]
 # Spark sorts fastest when the first key tells most rows apart.
 BY_CUSTOMER = ["customerid", "deployment"]
+LISTINGS_PER_TASK = 250_000
 _STATUS = ["customer_state", "customer_type"]
 _METERS = {
     "seat_days": "licensed_users",
@@ -41,18 +44,43 @@ def _listings(usage: DataFrame, settings: Settings) -> DataFrame:
     return dated.where("customerid IS NOT NULL AND snapshot_date IS NOT NULL")
 
 
+def _dealt_by_file(listings: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Lay the files end to end and give each ``task`` an even stretch, cutting by customer.
+
+    ``repartitionByRange`` would read all rows once more, to learn what ``sizes`` already tells.
+    """
+    spark, rows = listings.sparkSession, sum(sizes.values())
+    tasks = max(ceil(rows / LISTINGS_PER_TASK), spark.sparkContext.defaultParallelism)
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    files = literal_rows(
+        spark,
+        ({"file_name": name, "start": start, "size": sizes[name]} for name, start in starts),
+        "file_name string, start bigint, size bigint",
+    )
+    task = F.expr(f"int((start + pmod(xxhash64(customerid), size)) * {tasks} DIV {rows})")
+    placed = listings.join(F.broadcast(files), "file_name").withColumn("task", task)
+    return placed.repartitionById(tasks, "task")
+
+
 def customer_history(
-    usage: DataFrame, settings: Settings = DEFAULTS, *, details: Sequence[str] = ()
+    usage: DataFrame,
+    settings: Settings = DEFAULTS,
+    *,
+    details: Sequence[str] = (),
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """One typed row per customer and snapshot date; of several in a file, the last counts.
 
-    ``details`` names further columns to keep from that row.
+    ``details`` names further columns to keep from that row. Given the ``sizes`` of all regular
+    files that list a customer, the rows come out file by file, ready to be stored without another
+    shuffle. A file's repeats of one customer then meet in one task, uncombined.
     """
-    latest = (
-        _listings(usage, settings)
-        .groupBy(*BY_CUSTOMER, "snapshot_date")
-        .agg(*values_at_max("row_id", *_STATUS, *USAGE_MEASURES, *details))
-    )
+    listings, key = _listings(usage, settings), [*BY_CUSTOMER, "snapshot_date"]
+    if sizes:
+        listings = _dealt_by_file(listings, sizes)
+        key = ["deployment", "snapshot_date", "customerid", "task"]
+    values = values_at_max("row_id", *_STATUS, *USAGE_MEASURES, *details)
+    latest = listings.groupBy(*key).agg(*values)
     return coerce_measures(latest).selectExpr(
         *CUSTOMER, "snapshot_date", *_STATUS, f"{IS_LIVE} AS is_live", *USAGE_MEASURES, *details
     )

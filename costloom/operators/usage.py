@@ -110,9 +110,27 @@ def month_end_usage(usage: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return total_usage(usage.join(last_files, "file_name"), ["period_start", "deployment"])
 
 
-def irregular_files(usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The files whose names give no known deployment and real date, with their row counts."""
-    files = usage.groupBy("file_name").agg(F.count("*").alias("row_count"))
+def file_sizes(usage: DataFrame) -> DataFrame:
+    """Each file's ``row_count``, its ``listings`` of customers, and the ``most_repeats`` of one.
+
+    The last is an estimate, which may miss a customer with under a fiftieth of the listings.
+    """
+    top = "approx_top_k(customerid, 1, 100) FILTER (WHERE customerid IS NOT NULL)"
+    return usage.groupBy("file_name").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(customerid) AS listings"),
+        F.expr(f"coalesce(get({top}, 0).count, 0) AS most_repeats"),
+    )
+
+
+def irregular_files(
+    usage: DataFrame, settings: Settings = DEFAULTS, *, weight: str = "1"
+) -> DataFrame:
+    """The files whose names give no known deployment and real date, with their row counts.
+
+    ``weight`` names the column of counts, if the rows have been counted already.
+    """
+    files = usage.groupBy("file_name").agg(total(weight).alias("row_count"))
     unusable = with_snapshot(files, settings).where("snapshot_date IS NULL")
     return unusable.select("file_name", "row_count")
 

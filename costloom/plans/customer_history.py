@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from costloom.catalog import USAGE_MEASURES
 from costloom.functions.labels import quoted
 from costloom.functions.numbers import MEASURE, parse_integer
-from costloom.operators.customers import customer_history, merge_spells, state_spells
-from costloom.operators.usage import irregular_files, with_snapshot
+from costloom.operators.customers import (
+    LISTINGS_PER_TASK,
+    customer_history,
+    merge_spells,
+    state_spells,
+)
+from costloom.operators.usage import file_sizes, irregular_files, with_snapshot
 from costloom.plans.loads import parse_usage_folder, set_aside
 from costloom.session import materialize
 from costloom.settings import DEFAULTS, Settings
@@ -67,12 +72,22 @@ def spells_table(spark: SparkSession, output: str) -> PartitionedTable:
 def load_history(usage: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load whole usage files, replacing earlier loads of them; returns the whole history.
 
-    Files whose names give no deployment and date go to ``irregular_files``.
+    Files whose names give no deployment and date go to ``irregular_files``. The rows are shuffled
+    once, unless one customer's repeats in a file would overload a task: then repeats are combined
+    on the map side, and the result is rebalanced.
     """
-    set_aside(irregular_files(usage, settings), f"{output}/irregular_files")
+    files = materialize(file_sizes(usage), "usage-files")
+    set_aside(irregular_files(files, settings, weight="row_count"), f"{output}/irregular_files")
+
+    regular = with_snapshot(files, settings).where("snapshot_date IS NOT NULL AND listings > 0")
+    # There is at most one row per deployment and day.
+    counted = sorted(regular.collect())
+    is_skewed = any(file.most_repeats > LISTINGS_PER_TASK / 10 for file in counted)
+    sizes = None if is_skewed else {file.file_name: file.listings for file in counted}
+
     table = history_table(usage.sparkSession, output)
-    history = customer_history(usage, settings, details=["customer_name"])
-    table.replace(history.withColumn("further_columns", F.lit(None)))
+    history = customer_history(usage, settings, details=["customer_name"], sizes=sizes)
+    table.replace(history.withColumn("further_columns", F.lit(None)), rebalance=is_skewed)
     return table.read().drop(*_DETAILS)
 
 
