@@ -7,7 +7,7 @@ each run is shuffled, and a short pass over those of a file tells which state ho
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_PER_RUN = 50_000
 
+# Stores rows in one pass, and returns a scan of those ``pending`` values that are not null.
+Sink = Callable[[DataFrame], DataFrame]
+
 _RUN = ["file_name", "split_start", "run"]
 _IS_FILLED = r"line NOT IN ('', '\r')"
 _WITHOUT_RETURN = r"if(endswith(line, '\r'), left(line, len(line) - 1), line)"
@@ -69,7 +72,7 @@ def split_files(lines: DataFrame) -> SplitFiles:
     return SplitFiles(files, records.drop("is_cut_off"))
 
 
-def unordered_records(lines: DataFrame) -> DataFrame:
+def unordered_records(lines: DataFrame, sink: Sink | None = None) -> DataFrame:
     """Each ``record`` of the rows of ``read_lines``, with its ``file_name`` and ``is_header``.
 
     The files are read once. Most lines with a quoted field end outside quotes however they start,
@@ -78,15 +81,26 @@ def unordered_records(lines: DataFrame) -> DataFrame:
 
     From a quote that is never closed to the end of its file, each line comes on its own, marked
     ``is_cut_off``.
+
+    A ``sink`` saves a scratch copy of all lines. It takes the known records as they are read, with
+    the other lines as ``pending`` rows, and only the records of those lines are returned.
     """
+    record = ["file_name", f"{_WITHOUT_RETURN} AS record", "false AS is_cut_off", "is_header"]
     seen = Observation()
     steps = _steps(lines).withColumn("place", _place_in_split())
     steps = steps.select("*", "place.*").drop("place")
-    steps = materialize(steps.observe(seen, F.expr("count_if(from_outside) AS n")), "csv-lines")
+    steps = steps.observe(seen, F.expr("count_if(from_outside) AS n"))
+    if sink:
+        rows = (
+            steps.where(f"NOT is_whole OR {_IS_FILLED}")
+            .selectExpr(*record, "if(is_whole, NULL, struct(*)) AS pending")
+            .withColumn("record", F.expr("if(pending IS NULL, record, NULL)"))
+        )
+        steps = sink(rows).select("pending.*")
+    else:
+        steps = materialize(steps, "csv-lines")
     is_whole = F.col("is_whole") if seen.get["n"] else F.lit(True)
-    records = steps.where(is_whole).where(_IS_FILLED).selectExpr(
-        "file_name", f"{_WITHOUT_RETURN} AS record", "false AS is_cut_off", "is_header"
-    )
+    records = steps.where(is_whole).where(_IS_FILLED).selectExpr(*record)
     if not seen.get["n"]:
         return records
     # Taking whole records out of a file leaves the others as they are.

@@ -44,21 +44,34 @@ def load_billing_export(
     Unfit records are written beside the good ones in the same pass, and listed from there in
     ``billing_rejects`` with their ``export`` and, if it can be read, their ``usage_month``. Those
     of earlier loads stay listed until that month or that export is loaded again.
+
+    A record is stored by the task that reads it. Only those with line breaks, and those that the
+    task cannot tell from them, follow in a second write.
     """
-    records = read_billing_export(spark, export, multi_line=multi_line)
-    seen, month = Observation(), F.trunc("usage_date", "MM")
-    dated = records.withColumn("usage_month", F.when(F.isnull("problem"), month))
+    writes, month = [], F.trunc("usage_date", "MM")
     figures = F.expr("count(problem) AS unfit"), F.expr("collect_set(usage_month) AS months")
+
+    def dated(records: DataFrame) -> DataFrame:
+        writes.append(seen := Observation())
+        rows = records.withColumn("usage_month", F.when(F.isnull("problem"), month))
+        return rows.observe(seen, *figures)
+
     table = billing_table(spark, output)
-    table.replace(dated.observe(seen, *figures), rebalance=False)
+    with table.transaction() as draft:
+        rest = read_billing_export(
+            spark, export, multi_line=multi_line, sink=lambda rows: draft.write_ahead(dated(rows))
+        )
+        draft.replace(dated(rest), rebalance=False)
+    unfit = sum(seen.get["unfit"] for seen in writes)
+    months = [loaded for seen in writes for loaded in seen.get["months"]]
 
     listed, source = f"{output}/billing_rejects", F.lit(Folder(spark, export).uri())
-    rejects = table.read().where(F.isnull("usage_month") & F.lit(seen.get["unfit"] > 0))
+    rejects = table.read().where(F.isnull("usage_month") & F.lit(unfit > 0))
     rejects = rejects.select(
         "problem", "record", month.alias("usage_month"), source.alias("export")
     )
     if has_finished_write(spark, listed):
-        is_reloaded = F.col("usage_month").isin(seen.get["months"]) | (F.col("export") == source)
+        is_reloaded = F.col("usage_month").isin(months) | (F.col("export") == source)
         earlier = union_all([rejects.limit(0), load_table(spark, listed)])
         rejects = rejects.union(earlier.where(~is_reloaded.eqNullSafe(True)))
     set_aside(rejects, listed)

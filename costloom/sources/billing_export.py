@@ -1,12 +1,14 @@
 """Billing lines exported as CSV, with a header and the tags as JSON text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import extract_date
 from costloom.functions.labels import first_label
 from costloom.functions.numbers import AMOUNT, parse_decimal
-from costloom.operators.csv_lines import unordered_records
+from costloom.operators.csv_lines import Sink, unordered_records
 from costloom.sources.filesystem import STRICT_READ, read_lines
 from costloom.sources.schemas import SCHEMAS, ddl
 from costloom.sources.validation import InputError
@@ -24,20 +26,43 @@ _DIALECT = {
 }
 
 
-def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def read_billing_export(
+    spark: SparkSession, path: str, *, multi_line: bool = True, sink: Sink | None = None
+) -> DataFrame:
     """The typed lines of an export, plus a ``problem`` and the raw ``record`` where one is unfit.
 
     A file of any length is read once and by many tasks, also if its quoted fields hold line breaks.
     If none does, ``multi_line=False`` saves a scratch copy of the lines. A header that differs from
     the declared columns fails the read.
+
+    A ``sink`` saves that copy too. It takes the lines that can be typed as they are read, and only
+    the others are returned. Headers are known to be right only once this function returns.
     """
-    if multi_line:
-        text = _fields_of_records(unordered_records(read_lines(spark, path)))
-    else:
+    if not multi_line:
         reader = spark.read.schema(_AS_TEXT).options(**_DIALECT, **STRICT_READ)
-        text = reader.csv(path, header=True, enforceSchema=False).selectExpr(
-            "*", "false AS is_cut_off"
-        )
+        text = reader.csv(path, header=True, enforceSchema=False)
+        return _typed(text.withColumn("is_cut_off", F.lit(False)))
+    if sink:
+        records = unordered_records(read_lines(spark, path), partial(_type_into, sink))
+    else:
+        records = unordered_records(read_lines(spark, path))
+        _refuse_header(records.agg(_wrong_header()).first()["file_name"])
+    return _typed(_fields_of_records(records))
+
+
+def _type_into(sink: Sink, records: DataFrame) -> DataFrame:
+    """Pass records on to ``sink`` as typed lines, and check their headers on the way."""
+    seen = Observation()
+    text = _fields_of_records(records.observe(seen, _wrong_header()), "pending")
+    # A pending row has no fields yet, which does not make it unfit.
+    unfit = {name: F.expr(f"if(pending IS NULL, {name}, NULL)") for name in ("problem", "record")}
+    pending = sink(_typed(text, "pending").withColumns(unfit))
+    _refuse_header(seen.get["file_name"])
+    return pending
+
+
+def _typed(text: DataFrame, *carry: str) -> DataFrame:
+    """Give the fields their declared types, and name the ``problem`` of an unfit record."""
     typed = {
         "usage_date": extract_date("raw.usage_date"),
         "tags": F.from_json("raw.tags", _COLUMNS["tags"]),
@@ -59,21 +84,30 @@ def read_billing_export(spark: SparkSession, path: str, *, multi_line: bool = Tr
             *_COLUMNS,
             "problem",
             "if(problem IS NULL, NULL, coalesce(misshapen, to_json(raw))) AS record",
+            *carry,
         )
     )
 
 
-def _fields_of_records(records: DataFrame) -> DataFrame:
-    """Check every file's header, and cut the other records into the declared columns."""
+def _wrong_header() -> Column:
+    """An aggregate of records: the first ``file_name`` whose header is not the declared one."""
     expected = ",".join(f'(?:{name}|"{name}")' for name in _COLUMNS)
     is_wrong = F.col("is_header") & ~F.col("record").rlike(f"(?i)^{expected}$")
-    if wrong := records.where(is_wrong).agg(F.min("file_name")).first()[0]:
+    return F.min(F.when(is_wrong, F.col("file_name"))).alias("file_name")
+
+
+def _refuse_header(wrong: str | None) -> None:
+    if wrong:
         raise InputError(f"the header of {wrong} is not {','.join(_COLUMNS)}")
+
+
+def _fields_of_records(records: DataFrame, *carry: str) -> DataFrame:
+    """Cut all records but the headers into the declared columns."""
     fields = F.from_csv("record", F.lit(_AS_TEXT), _DIALECT).alias("fields")
     return (
         records.where("NOT is_header")
-        .select("record", "is_cut_off", fields)
-        .select("is_cut_off", "record", "fields.*")
+        .select("record", "is_cut_off", fields, *carry)
+        .select("is_cut_off", "record", "fields.*", *carry)
         .withColumn("misshapen", F.expr("if(is_cut_off, record, misshapen)"))
     )
 

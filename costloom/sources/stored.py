@@ -7,8 +7,10 @@ A table allows one writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -23,6 +25,8 @@ _FINISHED = "_FINISHED"
 _WHOLE = "_FINISHED_WHOLE"
 # Keeps the folder of a partition that has lost all its rows.
 _EMPTY = "_EMPTY"
+# Names the partition in which a transaction holds its unfinished work.
+_PENDING = "__PENDING__"
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -68,6 +72,34 @@ class PartitionedTable:
     path: str
     schema: Schema
     partition_by: Sequence[str]
+    # The unfinished version that the writes of a ``transaction`` go to.
+    draft: str | None = None
+
+    @contextmanager
+    def transaction(self) -> Iterator[Self]:
+        """This table, with the rows of ``write_ahead`` and ``replace`` adding up to one version.
+
+        The version counts once the block has ended without an error.
+        """
+        table = Folder(self.spark, self.path)
+        version = _next_version(table)
+        with table.working_subfolder(f"{version}/{self.partition_by[0]}={_PENDING}"):
+            yield type(self)(self.spark, self.path, self.schema, self.partition_by, version)
+        table.touch(f"{version}/{_FINISHED}")
+
+    def write_ahead(self, rows: DataFrame) -> DataFrame:
+        """Write the rows whose ``pending`` is null, and set the others aside in the same pass.
+
+        Returns a scan of their ``pending`` values, which lasts as long as the transaction.
+        """
+        if not self.draft:
+            raise RuntimeError("only a transaction can write ahead")
+        path, first = f"{self.path}/{self.draft}", self.partition_by[0]
+        folder = F.expr(f"if(pending IS NULL, string({first}), '{_PENDING}')")
+        rows = rows.selectExpr(*casts(self.schema), "pending").withColumn(first, folder)
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(path)
+        reader = self.spark.read.schema(rows.select("pending").schema).options(**STRICT_READ)
+        return reader.parquet(f"{path}/{first}={_PENDING}")
 
     def replace(
         self, rows: DataFrame, *, covering: Iterable[Sequence] = (), rebalance: bool = True
@@ -82,13 +114,15 @@ class PartitionedTable:
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         table = Folder(self.spark, self.path)
-        version = _next_version(table)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{table.path}/{version}")
+        version = self.draft or _next_version(table)
+        writer = rows.write.mode("append" if self.draft else "error")
+        writer.partitionBy(*self.partition_by).parquet(f"{table.path}/{version}")
         if wanted := [f"{version}/{self._subfolder(values)}" for values in covering]:
             written = set(map(_partition_of, table.glob(version + "/*=*" * len(self.partition_by))))
             for folder in {folder for folder in wanted if _partition_of(folder) not in written}:
                 table.touch(f"{folder}/{_EMPTY}")
-        table.touch(f"{version}/{_FINISHED}")
+        if not self.draft:
+            table.touch(f"{version}/{_FINISHED}")
 
     def replace_partition(self, rows: DataFrame, **partition: object) -> None:
         """Make ``rows`` the whole content of the named partition, even if there are none."""

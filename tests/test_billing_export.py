@@ -4,8 +4,11 @@ import csv
 import io
 import random
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from costloom.operators import csv_lines
@@ -14,6 +17,7 @@ from costloom.sources.billing_export import read_billing_export
 from costloom.sources.filesystem import read_lines
 from costloom.sources.schemas import SCHEMAS
 from costloom.sources.stored import load_table
+from costloom.sources.tables import billing_table, loaded_billing
 from costloom.sources.validation import InputError
 from tests.support import rows_of
 
@@ -76,6 +80,44 @@ def test_one_export_is_read_by_many_tasks_and_few_lines_are_shuffled(
     assert walked[0] < 150
 
 
+def test_a_load_stores_nearly_every_line_only_once(spark, tmp_path, small_splits, monkeypatch):
+    write, stored = DataFrameWriter.parquet, {}
+
+    def counted(writer, path):
+        write(writer, path)
+        for file in Path(path.removeprefix("file:")).rglob("*.parquet"):
+            stored[file] = pq.read_metadata(file).num_rows
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    records = [record(n, "" if n % 500 else '"two\nlines"') for n in range(3000)]
+    export = export_of(tmp_path / "export.csv", *records)
+    assert load_billing_export(spark, export, f"{tmp_path}/out").count() == 3000
+    assert sum(stored.values()) < 3100
+    version = tmp_path / "out/billing_line/version=000000001"
+    assert [folder.name for folder in version.glob("*=*")] == ["usage_month=2024-02-01"]
+
+
+@pytest.mark.parametrize("ending", [[], [record(1, '"a\n\nb"', "2024-03-01"), 'A,"open', "B,more"]])
+def test_a_load_keeps_the_odd_records_that_a_read_finds(spark, tmp_path, small_splits, ending):
+    unquoted = "A,2024-01-01,,S,Usage,,,,,,,,2024-01-02T00:00:00Z"
+    odd = ["", "," * 12, "cut,off", record("n/a"), record("", '""'), record(1), record(1)]
+    records = [*odd, *[unquoted] * 1000, *odd, *ending]
+    export = export_of(tmp_path / "export.csv", *records)
+    load_billing_export(spark, export, f"{tmp_path}/out")
+    read = read_billing_export(spark, export)
+    stored = rows_of(billing_table(spark, f"{tmp_path}/out").read(), *read.columns)
+    assert stored == rows_of(read)
+    assert len(stored) == len(records) - records.count("")
+
+
+def test_a_load_that_fails_on_a_header_replaces_nothing(spark, tmp_path):
+    load_billing_export(spark, export_of(tmp_path / "a", record(1)), f"{tmp_path}/out")
+    renamed = export_of(tmp_path / "renamed.csv", record(2), header=HEADER.replace("tags", "notes"))
+    with pytest.raises(InputError, match="renamed.csv"):
+        load_billing_export(spark, renamed, f"{tmp_path}/out")
+    assert rows_of(loaded_billing(spark, f"{tmp_path}/out"), "net_amortized_cost") == [(1,)]
+
+
 def test_a_quote_that_never_closes_rejects_the_rest_line_by_line(spark, tmp_path):
     export = export_of(tmp_path / "export.csv", record(1), 'A,"open', "B,more")
     assert rows_of(read_billing_export(spark, export), "problem", "record") == [
